@@ -24,34 +24,44 @@ _FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def parse_timestamp(text: Column, patterns: Sequence[str] = (ISO_PATTERN,)) -> Column:
-    """Read `text` by the first pattern whose shape it has; null unless it is a real time.
+def parse_timestamp(column: str, patterns: Sequence[str] = (ISO_PATTERN,)) -> Column:
+    """Read a text column by the first pattern whose shape it has; null unless it is a real time.
 
-    Patterns are made of yyyy, MM, dd, HH, mm, ss and literal characters. Absent parts of the
-    time of day are zero.
+    Patterns are made of yyyy, MM, dd, HH, mm, ss and ASCII separators. Absent parts of the time
+    of day are zero. The fields are cut out as bytes, put in ISO order and cast, which takes less
+    than half the time of a regular expression or a date formatter.
     """
-    iso_text = F.coalesce(*(F.when(_fits(text, p), _to_iso(text, p)) for p in patterns))
-    return iso_text.try_cast("timestamp_ntz")
+    text = f"binary({column})"
+    cases = " ".join(f"WHEN {_has_shape(text, it)} THEN {_in_iso_order(text, it)}" for it in patterns)
+    return F.expr(f"try_cast(string(CASE {cases} END) AS timestamp_ntz)")
 
 
-def _fits(text: Column, pattern: str) -> Column:
-    def digits(field: re.Match) -> str:
-        return "(?!0000)[0-9]{4}" if field[0] == "yyyy" else "[0-9][0-9]"
+def _bytes(literal: str) -> str:
+    return f"X'{literal.encode('ascii').hex()}'"
 
-    return text.rlike(rf"\A{_FIELD.sub(digits, re.escape(pattern))}\z")
 
+def _has_shape(text: str, pattern: str) -> str:
+    shape = _FIELD.sub(lambda field: "0" * len(field[0]), pattern)
+    separators = [
+        f"substr({text}, {position}, 1) = {_bytes(character)}"
+        for position, character in enumerate(shape, start=1)
+        if character != "0"
+    ]
+    return " AND ".join([f"length({text}) = {len(pattern)}", *separators])
 
-def _to_iso(text: Column, pattern: str) -> Column:
-    def piece(token: str) -> Column:
+
+def _in_iso_order(text: str, pattern: str) -> str:
+    def piece(token: str) -> str:
         if not _FIELD.fullmatch(token):
-            return F.lit(token)
+            return _bytes(token)
         if token not in pattern:
-            return F.lit("00")
-        return F.substring(text, pattern.index(token) + 1, len(token))
+            return _bytes("00")
+        field = f"substr({text}, {pattern.index(token) + 1}, {len(token)})"
+        return f"nullif({field}, {_bytes('0000')})" if token == "yyyy" else field
 
-    if pattern == ISO_PATTERN:
-        return text
-    return F.concat(*(piece(token) for token in _FIELD.split(ISO_PATTERN) if token))
+    # The added fraction keeps the cast from taking a last character for padding or a zone.
+    tokens = _FIELD.split(f"{ISO_PATTERN}.0")
+    return f"concat({', '.join(piece(token) for token in tokens if token)})"
 
 
 def _epoch() -> Column:

@@ -27,7 +27,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         "drink_catalog": ("drink_name", "glass_name"),
     }
     conversions = {
-        "sale_time": parse_timestamp(F.col("sale_time"), SALE_TIME_PATTERNS),
+        "sale_time": parse_timestamp("sale_time", SALE_TIME_PATTERNS),
         "stock": leading_integer(F.col("stock")),
     }
     counts = {

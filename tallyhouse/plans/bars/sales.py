@@ -25,7 +25,7 @@ _SKETCHED_DRINKS = 20_000
 def judge_till_rows(till_rows: DataFrame) -> DataFrame:
     """Add the parsed ``sold_at``, and the ``reason`` why a row is no sale, or null."""
     reason = first_reason(no_drink=F.col("drink").isNull(), bad_time=F.col("sold_at").isNull())
-    sold_at = once(parse_timestamp(F.col("sale_time"), SALE_TIME_PATTERNS))
+    sold_at = once(parse_timestamp("sale_time", SALE_TIME_PATTERNS))
     return till_rows.withColumn("sold_at", sold_at).withColumn("reason", reason)
 
 

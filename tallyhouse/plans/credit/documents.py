@@ -106,7 +106,7 @@ def parse_reports(report_docs: DataFrame) -> DataFrame:
         REPORT_PATHS,
         REPORT_FIELDS,
         account_id=parse_integer(document["account-id"]),
-        pulled_at=parse_timestamp(document["pulled-timestamp"], PULLED_PATTERNS),
+        pulled_at=parse_timestamp("json.`pulled-timestamp`", PULLED_PATTERNS),
         score=score_of(only_element(blocks)),
         first_score=score_of(F.get(blocks, 0)),
         score_blocks=block_count,

@@ -84,12 +84,12 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     Typing comes before de-duplication because numbers shuffle and aggregate faster than text.
     """
     passengers = F.col("passenger_count")
-    parsed = complete_rows(raw).withColumn("_pickup", once(parse_timestamp(F.col("pickup_datetime"))))
+    parsed = complete_rows(raw).withColumn("_pickup", once(parse_timestamp("pickup_datetime")))
     typed = {
         "id": parse_serial(F.col("id"), prefix="id"),
         "pickup_datetime": F.col("_pickup"),
         "unreadable_pickup": F.when(F.col("_pickup").isNull(), F.col("pickup_datetime")),
-        "dropoff_datetime": parse_timestamp(F.col("dropoff_datetime")),
+        "dropoff_datetime": parse_timestamp("dropoff_datetime"),
         "passenger_count": F.when(passengers == 0, 1).otherwise(passengers),
         "store_and_fwd_flag": encode_flag(F.col("store_and_fwd_flag")),
         "copy_count": F.lit(1).cast("long"),
@@ -148,7 +148,7 @@ def duration_mismatches(trips: DataFrame) -> DataFrame:
 
 def unreadable_trips(raw: DataFrame) -> DataFrame:
     """The complete raw rows with a pickup or drop-off time that cannot be read."""
-    pickup, dropoff = (parse_timestamp(F.col(f"{end}_datetime")) for end in ("pickup", "dropoff"))
+    pickup, dropoff = (parse_timestamp(f"{end}_datetime") for end in ("pickup", "dropoff"))
     return complete_rows(raw).where(pickup.isNull() | dropoff.isNull())
 
 

@@ -84,7 +84,7 @@ def parse_feed_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     split = lines.where((F.col("line") != "") & ~is_header.eqNullSafe(True)).withColumn(
         "fields", once(by_layout(lambda it: _split(it.separator, it.quoted, it.fields)))
     )
-    sold_at = by_layout(lambda it: parse_timestamp(F.col("fields.sale_time"), [it.time_pattern]))
+    sold_at = by_layout(lambda it: parse_timestamp("fields.sale_time", [it.time_pattern]))
     return _judge(split, sold_at, *lines.columns)
 
 

@@ -73,7 +73,7 @@ class PickupWindowStream:
     def writer(self, raw_trips: DataFrame) -> DataStreamWriter:
         is_outside = ~CITY.contains(*map(F.col, PICKUP)).eqNullSafe(True)
         totals = (
-            raw_trips.withColumn("pickup", once(parse_timestamp(F.col("pickup_datetime"))))
+            raw_trips.withColumn("pickup", once(parse_timestamp("pickup_datetime")))
             .dropna(subset=["vendor_id", "pickup"])
             .groupBy(F.window("pickup", self.length, self.slide), "vendor_id")
             .agg(F.count("*").alias("trip_count"), F.count_if(is_outside).alias("outside_count"))
