@@ -28,40 +28,50 @@ def parse_timestamp(column: str, patterns: Sequence[str] = (ISO_PATTERN,)) -> Co
     """Read a text column by the first pattern whose shape it has; null unless it is a real time.
 
     Patterns are made of yyyy, MM, dd, HH, mm, ss and ASCII separators. Absent parts of the time
-    of day are zero. The fields are cut out as bytes, put in ISO order and cast, which takes less
-    than half the time of a regular expression or a date formatter.
+    of day are zero. Nearly every job parses a time per row, so the text's bytes are put in ISO
+    order and cast, which takes a third of the time of a regular expression.
     """
     text = f"binary({column})"
-    cases = " ".join(f"WHEN {_has_shape(text, it)} THEN {_in_iso_order(text, it)}" for it in patterns)
-    return F.expr(f"try_cast(string(CASE {cases} END) AS timestamp_ntz)")
-
-
-def _bytes(literal: str) -> str:
-    return f"X'{literal.encode('ascii').hex()}'"
+    cases = (f"WHEN {_has_shape(text, it)} THEN {_in_iso_order(text, it)}" for it in patterns)
+    return F.expr(f"try_cast(string(CASE {' '.join(cases)} END) AS timestamp_ntz)")
 
 
 def _has_shape(text: str, pattern: str) -> str:
-    shape = _FIELD.sub(lambda field: "0" * len(field[0]), pattern)
+    """SQL that tests the length and separators of `text`, and that its year is not 0."""
     separators = [
         f"substr({text}, {position}, 1) = {_bytes(character)}"
-        for position, character in enumerate(shape, start=1)
+        for position, character in enumerate(_zeroed(pattern), start=1)
         if character != "0"
     ]
-    return " AND ".join([f"length({text}) = {len(pattern)}", *separators])
+    real_year = f"{_cut(text, pattern, 'yyyy')} <> {_bytes('0000')}"
+    return " AND ".join([f"length({text}) = {len(pattern)}", *separators, real_year])
 
 
 def _in_iso_order(text: str, pattern: str) -> str:
-    def piece(token: str) -> str:
-        if not _FIELD.fullmatch(token):
-            return _bytes(token)
-        if token not in pattern:
-            return _bytes("00")
-        field = f"substr({text}, {pattern.index(token) + 1}, {len(token)})"
-        return f"nullif({field}, {_bytes('0000')})" if token == "yyyy" else field
-
+    """SQL that rewrites `text` in the ISO pattern, moving stretches as long as possible."""
+    stretches: list[str] = []
+    for token in filter(None, _FIELD.split(ISO_PATTERN)):
+        if stretches and stretches[-1] + token in pattern:
+            stretches[-1] += token
+        else:
+            stretches.append(token)
     # The added fraction keeps the cast from taking a last character for padding or a zone.
-    tokens = _FIELD.split(f"{ISO_PATTERN}.0")
-    return f"concat({', '.join(piece(token) for token in tokens if token)})"
+    pieces = [*(_cut(text, pattern, stretch) for stretch in stretches), _bytes(".0")]
+    return f"concat({', '.join(pieces)})"
+
+
+def _cut(text: str, pattern: str, stretch: str) -> str:
+    if stretch not in pattern:
+        return _bytes(_zeroed(stretch))
+    return f"substr({text}, {pattern.index(stretch) + 1}, {len(stretch)})"
+
+
+def _zeroed(pattern: str) -> str:
+    return _FIELD.sub(lambda field: "0" * len(field[0]), pattern)
+
+
+def _bytes(literal: str) -> str:
+    return f"X'{literal.encode('ascii').hex()}'"
 
 
 def _epoch() -> Column:

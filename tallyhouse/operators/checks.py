@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tallyhouse.scratch import checkpoint_and_measure
-
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be stored have a missing value or a repeated primary key."""
@@ -54,18 +52,17 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def enforce_constraints(df: DataFrame, table: str, primary_key: Sequence[str] = ()) -> DataFrame:
-    """Raise `ConstraintViolation` if any value is missing or the primary key repeats.
-
-    Returns the rows as checkpointed, so that what is stored afterwards is what was checked.
-    """
-    counts = {column: F.count_if(is_missing(df, column)) for column in df.columns}
-    df, missing = checkpoint_and_measure(df, **counts)
-    if gaps := {column: count for column, count in missing.items() if count}:
+def require_complete(df: DataFrame, table: str) -> None:
+    """Raise `ConstraintViolation` if any column has a missing value."""
+    missing = df.agg(*(F.count_if(is_missing(df, column)) for column in df.columns)).first()
+    if gaps := {column: count for column, count in zip(df.columns, missing) if count}:
         raise ConstraintViolation(f"{table} has missing values: {gaps}")
-    if primary_key and (repeated := repeated_keys(df, primary_key).first()):
+
+
+def require_unique(df: DataFrame, table: str, primary_key: Sequence[str]) -> None:
+    """Raise `ConstraintViolation` if the primary key repeats."""
+    if repeated := repeated_keys(df, primary_key).first():
         raise ConstraintViolation(f"{table} repeats its primary key: {repeated.asDict()}")
-    return df
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -41,14 +41,3 @@ def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFr
 def only_element(array: Column) -> Column:
     """The element of an array that has exactly one, else null."""
     return F.when(F.size(array) == 1, F.get(array, 0))
-
-
-def use_all_cores(df: DataFrame, row_id: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly parsing.
-
-    Documents compress so well that a small file holds a lot of work. Large inputs are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, row_id)

@@ -1,7 +1,7 @@
 """Walking and editing JSON documents whose shape is not known.
 
 Spark's JSON functions need a fixed depth, and its variant type respells numbers (``1.0`` comes
-back as ``1``). These two operators therefore decode each document in Python, in Arrow batches.
+back as ``1``). These operators therefore decode each document in Python, in Arrow batches.
 Text that is not a valid JSON object gives no row.
 """
 
@@ -14,7 +14,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LEAF = pa.schema(
     {"path": pa.string(), "kind": pa.string(), "value": pa.string(), "array_length": pa.int32()}
 )
-_FIELD = pa.schema({"path": pa.string(), "kind": pa.string()})
+_SHAPE = pa.schema({"shape": pa.string()})
 _PRUNED = pa.schema(
     {"removed_count": pa.int32(), "kept_sections": pa.string(), "pruned_doc": pa.string()}
 )
@@ -58,13 +59,24 @@ def json_leaves(df: DataFrame, text: str, promote: tuple[str, str] | None = None
     return _expand(df, text, rows, _LEAF)
 
 
-def json_fields(df: DataFrame, text: str) -> DataFrame:
-    """Replace column `text` by one row per distinct ``path`` and ``kind`` of its leaves."""
+def json_shapes(df: DataFrame, text: str) -> DataFrame:
+    """Replace column `text` by ``shape``, which is equal for documents with the same fields.
+
+    Documents have far fewer shapes than fields, so group by it before calling `fields_of`.
+    """
+
+    def rows(document: dict) -> Iterator[tuple]:
+        fields = {(path, _KINDS[type(value)]) for path, value in _walk(document)}
+        yield (json.dumps(sorted(fields)),)
+
+    return _expand(df, text, rows, _SHAPE)
 
-    def rows(document: dict) -> Iterable[tuple]:
-        return dict.fromkeys((path, _KINDS[type(value)]) for path, value in _walk(document))
 
-    return _expand(df, text, rows, _FIELD)
+def fields_of(shape: str) -> Column:
+    """One row per distinct ``path`` and ``kind`` in a column made by `json_shapes`."""
+    pairs = F.from_json(shape, "array<array<string>>")
+    fields = F.transform(pairs, lambda pair: F.struct(pair[0].alias("path"), pair[1].alias("kind")))
+    return F.inline(fields)
 
 
 def drop_sections(df: DataFrame, text: str, parent: str, names: Collection[str]) -> DataFrame:

@@ -4,7 +4,7 @@ A plain window sends all rows of a key to one task. Here the rows are sorted by
 into Spark's range partitions, called slices, so a hot key spans as many slices as it needs.
 Each slice is processed alone and corrected by a one-row summary of the slices before it.
 
-The order must tell rows apart, since equal rows share a slice: count copies first.
+Rows that tie in the order follow each other in no particular order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 
 SLICE = "_slice"
 ROW = "_row"
@@ -27,11 +27,16 @@ _ROW_MASK = (1 << 33) - 1
 def in_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort `df`, adding each row's slice and its number from 0 within the slice.
 
-    Spark samples the slice boundaries anew for each run of a plan, so checkpoint the result
-    before using it twice.
+    Ties are broken by the partition that a row comes from, so that even a flood of copies of
+    one row is spread over several slices. Spark samples the slice boundaries anew for each run
+    of a plan, so checkpoint the result before using it twice.
     """
-    return df.orderBy(*order).withColumns(
-        {SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+    return (
+        df.withColumn("_origin", F.spark_partition_id())
+        .orderBy(*order, "_origin")
+        .withColumns({SLICE: F.spark_partition_id(), ROW: row_in_partition})
+        .drop("_origin")
     )
 
 
@@ -39,9 +44,9 @@ def with_position(
     df: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Number all rows consecutively from `start` in the given order."""
-    sliced = checkpoint(in_slices(df, order))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    earlier_slices = range(max(sizes, default=0))
+    sliced, measured = checkpoint_and_measure(in_slices(df, order), last_slice=F.max(SLICE))
+    earlier_slices = range(measured["last_slice"] or 0)
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if earlier_slices else {}
     offsets = accumulate((sizes.get(number, 0) for number in earlier_slices), initial=start)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col(SLICE)]
     return sliced.withColumn(name, offset + F.col(ROW)).drop(SLICE, ROW)

@@ -1,4 +1,4 @@
-"""Stacking tables and flattening nested columns."""
+"""Changing the form of tables: stacking them, flattening nested columns, dealing out rows."""
 
 from __future__ import annotations
 
@@ -41,3 +41,14 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
     return df.select(
         *(leaf for f in df.schema for leaf in leaves(column(f.name), f.name, f.dataType))
     )
+
+
+def use_all_cores(df: DataFrame, *row_key: str) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly parsing.
+
+    Raw text compresses so well that a small file holds a lot of work. Large inputs are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *row_key)

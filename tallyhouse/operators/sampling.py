@@ -22,7 +22,8 @@ def sample_per_group(
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
     tickets = df.withColumns({"_ticket": ticket, "_level": F.floor(F.log2(ticket + 1.0))})
 
-    lower_tickets = F.sum("count").over(Window.partitionBy(*keys).orderBy("_level")) - F.col("count")
+    rising_levels = Window.partitionBy(*keys).orderBy("_level")
+    lower_tickets = F.sum("count").over(rising_levels) - F.col("count")
     winning_levels = (
         tickets.groupBy(*keys, "_level")
         .count()

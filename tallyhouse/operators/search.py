@@ -24,8 +24,8 @@ def substring_join(terms: DataFrame, term: str, names: DataFrame, name: str) ->
     def pieces(length: int) -> Column:
         return F.transform(starts, lambda start: F.substring(text, start, length))
 
-    anchors = F.concat(F.array(F.lit("")), *map(pieces, range(1, _ANCHOR_LENGTH + 1)))
-    index = names.where(text.isNotNull()).withColumn("_anchor", F.explode(F.array_distinct(anchors)))
+    anchors = F.array_distinct(F.concat(*map(pieces, range(_ANCHOR_LENGTH + 1))))
+    index = names.where(text.isNotNull()).withColumn("_anchor", F.explode(anchors))
     return (
         terms.withColumn("_anchor", F.substring(term, 1, _ANCHOR_LENGTH))
         .join(index, "_anchor")

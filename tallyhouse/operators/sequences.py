@@ -35,9 +35,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of `columns` from the key's preceding row, null for its first.
 
-    `order` is unique within a key and `period` is a coarser form of it, such as the month of a
-    time. That bounds the rows of one key and period, and only the first and last row of each
-    period meet the key's other periods.
+    `order` is unique within a key and `period` is a coarser form of it, such as the date of a
+    time or the row's slice. That bounds the rows of one key and period, and only the first and
+    last row of each period meet the key's other periods.
     """
     in_period = Window.partitionBy(*keys, period).orderBy(order)
     values = F.struct(*columns)
@@ -74,8 +74,9 @@ def missing_ranges(df: DataFrame, keys: Sequence[str], index: str) -> DataFrame:
     firsts = indexes_without(F.shiftleft(bits, 1)).alias("first")
     lasts = indexes_without(F.shiftrightunsigned(bits, 1)).alias("last")
     present = bitmaps.select(*keys, F.inline(F.arrays_zip(firsts, lasts)))
+    sliced = checkpoint(in_slices(present, [*keys, "first"]))
     return (
-        with_previous(present, keys, "first", F.shiftright("first", 24), ["last"])
+        with_previous(sliced, keys, "first", F.col(SLICE), ["last"])
         .where(F.col("previous.last") + 1 < F.col("first"))
         .select(
             *keys,
@@ -159,7 +160,8 @@ def join_as_of(df: DataFrame, changes: DataFrame, keys: Sequence[str], day: str)
         changes.select(*keys, day, F.struct(*values).alias("_change")), allowMissingColumns=True
     )
     is_row = F.col("_change").isNull()
-    so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    changes_first = Window.partitionBy(*keys).orderBy(day, is_row)
+    so_far = changes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         timeline.withColumn("_latest", F.last("_change", ignorenulls=True).over(so_far))
         .where(is_row)

@@ -6,6 +6,7 @@ case. Entries with the very name come first, then the others in catalog order.
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import descending, first_per_key, last_per_key
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.json_objects import use_all_cores, with_json_object
+from tallyhouse.operators.json_objects import with_json_object
+from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.operators.search import substring_join
 from tallyhouse.session import run_together
 from tallyhouse.sources.arrivals import OPENING_BATCH, pending_batches
@@ -25,7 +27,7 @@ _HIT_ORDER = ("is_partial", "catalog_order")
 
 
 def catalog_hits(drinks: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pair each distinct ``drink`` of a table with its hits; ``is_partial`` unless names are equal."""
+    """Pair each distinct ``drink`` with its hits; a hit ``is_partial`` unless names are equal."""
     terms = drinks.select("drink").distinct().withColumn("term", F.lower("drink"))
     entries = catalog.withColumn("name", F.lower("drink_name"))
     hits = substring_join(terms, "term", entries, "name")
@@ -150,17 +152,19 @@ def upsert_drink_catalog(
     catalog = read_input(spark, data_dir, "drink_catalog").dropna(subset=["drink_name"])
     snapshot = first_per_key(catalog.withColumns(names), ["drink_key"], ["catalog_order"])
     as_stored = {"in_snapshot": F.lit(True), "snapshot_glass": F.col("glass_name")}
-    table.load(OPENING_BATCH, snapshot.withColumns(as_stored))
+    table.merge(OPENING_BATCH, snapshot.withColumns(as_stored))
 
     responses = read_input(spark, data_dir, "catalog_responses")
+    logged_after = partial(pending_batches, responses, "response_id", batches=1)
 
     def merge_hits() -> None:
-        for batch_id, batch in pending_batches(responses, "response_id", table.last_batch(), 1):
-            table.load(batch_id, response_hits(batch).withColumns(names).dropna(subset=list(names)))
+        for batch_id, batch in logged_after(table.last_batch()):
+            hits = response_hits(batch).withColumns(names)
+            table.merge(batch_id, hits.dropna(subset=list(names)))
 
     def set_aside_invalid() -> None:
-        for batch_id, batch in pending_batches(responses, "response_id", quarantine.last_batch(), 1):
-            quarantine.load(batch_id, parse_responses(batch).where(F.col("reply").isNull()))
+        for batch_id, batch in logged_after(quarantine.last_batch()):
+            quarantine.append(batch_id, parse_responses(batch).where(F.col("reply").isNull()))
 
     run_together(spark, merge_hits, set_aside_invalid)
     action = (

@@ -5,31 +5,27 @@ Both stores remember the last ``received_at`` that they loaded and take up the r
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import week_start
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.bars.catalog import with_glass
-from tallyhouse.plans.bars.sales import rejected_till_rows, valid_sales
+from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
+from tallyhouse.plans.bars.sales import judge_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
 from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock, daily_usage
+from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import arrival_number, arrived_after, cut_at, pending_batches
+from tallyhouse.sources.arrivals import arrival_number, arrived_after, pending_batches
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable
 from tallyhouse.sources.inputs import SCHEMAS, read_input
 from tallyhouse.sources.outputs import Outputs
 
-# Row indexes rise with time, so a batch touches few blocks of them. Blocks wrap around to keep
-# the number of partitions bounded whatever indexes a till sends.
-_ROWS_PER_BLOCK = 1 << 15
-_SALES_PARTITIONS = 256
-
 _WEEK_OF_REFRESH = datetime(2023, 3, 13)
 
 
@@ -39,7 +35,11 @@ def _newest_version(sales: DataFrame) -> DataFrame:
 
 
 class SalesStore:
-    """A drink dimension whose ids never change, and sales in which a resent row is a correction."""
+    """A drink dimension whose ids never change, and sales in which a resent row is a correction.
+
+    A batch is a week of arrivals. Sales are partitioned by the batch that first sent them, so a
+    load rewrites its own week and only those earlier weeks that it may correct.
+    """
 
     def __init__(self, outputs: Outputs) -> None:
         spark, path = outputs.spark, outputs.path
@@ -49,50 +49,61 @@ class SalesStore:
             path("current_sales"),
             """bar_id bigint, source_row bigint, sold_at timestamp_ntz, drink_id bigint,
             price double, first_batch date, last_batch date, received_at timestamp_ntz""",
-            F.pmod(floor_div(F.col("source_row"), _ROWS_PER_BLOCK), F.lit(_SALES_PARTITIONS)),
+            F.col("first_batch"),
             _newest_version,
         )
         self.quarantine = AppendTable(
             spark, path("quarantined_batches"), f"{SCHEMAS['till_rows']}, reason string"
         )
-        self.loaded = AppendTable(
-            spark, path("loaded_batches"), "batch date, row_count bigint, through timestamp_ntz"
-        )
+        self.loaded = AppendTable(spark, path("loaded_batches"), f"batch date, {RANGE_FIELDS}")
 
     def catch_up(self, till_rows: DataFrame) -> None:
-        """Load the rows received since the last load, one week at a time."""
+        """Load the rows received since the last load, one week at a time.
+
+        A week is recorded as loaded last of all. After a stop it is therefore offered again, and
+        the tables that already have it are left alone.
+        """
+        spark = till_rows.sparkSession
         pending = arrived_after(till_rows, "received_at", self.loaded.last_batch())
-        weeks = pending.groupBy(_batch_week()).agg(F.max(arrival_number(pending, "received_at")))
-        marks = sorted(mark for _, mark in weeks.collect())
-        for batch_id, batch in cut_at(pending, "received_at", marks):
-            self.load(batch_id, batch)
-
-    def load(self, batch_id: int, till_rows: DataFrame) -> None:
-        """Load one batch. After a stop, the tables that already have it are left alone."""
-        run_together(
-            till_rows.sparkSession,
-            lambda: self._merge_sales(batch_id, valid_sales(till_rows)),
-            lambda: self.quarantine.load(
-                batch_id,
-                rejected_till_rows(arrived_after(till_rows, "received_at", self.quarantine.last_batch())),
-            ),
+        pending = pending.withColumn("batch", week_start(F.col("received_at")))
+        last_arrival = F.max(arrival_number(pending, "received_at")).alias("mark")
+        staged, ranges = run_together(
+            spark,
+            lambda: Outputs(spark).replace_table("pending", judge_till_rows(pending), ["batch"]),
+            lambda: checkpoint(row_ranges(pending, last_arrival)),
         )
-        entry = till_rows.groupBy(_batch_week().alias("batch")).agg(
-            F.count("*").alias("row_count"), F.max("received_at").alias("through")
+        marks = dict(ranges.groupBy("batch").agg(F.max("mark")).collect())
+        if not marks:
+            return
+
+        is_sale = F.col("reason").isNull()
+        corrected_weeks, *_ = run_together(
+            spark,
+            lambda: overlapping_batches(ranges, self.loaded.read().union(ranges.drop("mark"))),
+            lambda: self._add_drinks(max(marks.values()), staged.where(is_sale)),
+            lambda: self._set_aside(max(marks.values()), staged.where(~is_sale)),
         )
-        self.loaded.load(batch_id, entry)
+        for week, batch_id in sorted(marks.items()):
+            in_week = F.col("batch") == week
+            touched = [week, *corrected_weeks.get(week, ())]
+            self._merge_sales(batch_id, staged.where(in_week & is_sale), touched)
+            self.loaded.append(batch_id, ranges.where(in_week))
 
-    def _merge_sales(self, batch_id: int, sales: DataFrame) -> None:
+    def _add_drinks(self, batch_id: int, sales: DataFrame) -> None:
         known = self.drinks.read()
-        new_drinks = sales.select("drink").distinct().join(known, "drink", "left_anti")
-        self.drinks.load(batch_id, with_position(new_drinks, ["drink"], "drink_id", known.count()))
-        facts = lookup_join(sales, self.drinks.read(), ["drink"])
-        weeks = {"first_batch": _batch_week(), "last_batch": _batch_week()}
-        self.sales.load(batch_id, facts.withColumns(weeks))
+        first_seen = sales.groupBy("drink").agg(F.min("batch").alias("batch"))
+        new_drinks = first_seen.join(known, "drink", "left_anti")
+        numbered = with_position(new_drinks, ["batch", "drink"], "drink_id", start=known.count())
+        self.drinks.append(batch_id, numbered)
 
+    def _set_aside(self, batch_id: int, rejected: DataFrame) -> None:
+        unseen = arrived_after(rejected, "received_at", self.quarantine.last_batch())
+        self.quarantine.append(batch_id, unseen)
 
-def _batch_week() -> Column:
-    return week_start(F.col("received_at"))
+    def _merge_sales(self, batch_id: int, sales: DataFrame, touched: list[date]) -> None:
+        facts = lookup_join(sales, self.drinks.read(), ["drink"])
+        weeks = {"first_batch": F.col("batch"), "last_batch": F.col("batch")}
+        self.sales.merge(batch_id, facts.withColumns(weeks), [str(week) for week in touched])
 
 
 def incremental_sales_load(
@@ -133,7 +144,7 @@ def add_new_sales(
     """Count the till rows that the report has not seen yet, whenever they were sold."""
     for batch_id, batch in pending_batches(till_rows, "received_at", report.last_batch(), 1):
         usage = daily_usage(valid_sales(with_glass(batch, catalog)))
-        report.load(batch_id, beside_stock(usage, stock))
+        report.merge(batch_id, beside_stock(usage, stock))
 
 
 def refresh_daily_usage(

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import parse_feed_lines, parse_unknown_lines
-from tallyhouse.sources.inputs import has_table, read_input
+from tallyhouse.sources.inputs import has_raw_files, has_table, read_input
 from tallyhouse.sources.outputs import Outputs
 
 _SALE_COLUMNS = ("file_id", "bar_id", "source_row", "sold_at", "drink", "price")
 
 
+def _read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_input(spark, data_dir, "feed_lines"), "file_id", "line_no")
+
+
 def _store_feed(parsed: DataFrame, outputs: Outputs, *extra_columns: str) -> DataFrame:
     """Write accepted lines to ``feed_sales`` and the others to ``quarantined_feed_lines``."""
     accepted = F.col("reason").isNull()
@@ -28,31 +33,35 @@ def _store_feed(parsed: DataFrame, outputs: Outputs, *extra_columns: str) -> Dat
     return stored
 
 
-def ingest_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_feed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read feed files of all three layouts into one typed table, tagged by file and bar.
 
     Writes ``feed_sales``, and each rejected line with its text to ``quarantined_feed_lines``.
     """
-    lines = read_input(spark, data_dir, "feed_lines")
+    lines = _read_feed_lines(spark, data_dir)
     return _store_feed(parse_feed_lines(lines), Outputs(spark, output_dir))
 
 
-def load_unknown_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_unknown_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load feeds without a declared layout, guessing separator, header and time formats.
 
     Writes the same tables as `ingest_feed_files`. Each sale also shows its ``line_no`` and what
     was guessed for its file, so that the guess can be checked before a layout is declared.
     """
-    parsed = parse_unknown_lines(read_input(spark, data_dir, "feed_lines").drop("layout"))
+    parsed = parse_unknown_lines(_read_feed_lines(spark, data_dir).drop("layout"))
     outputs = Outputs(spark, output_dir)
     return _store_feed(parsed, outputs, "line_no", "separator", "has_header", "day_first")
 
 
 def read_or_ingest_till_rows(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """The data folder's till rows; if it has only raw feed files, those are ingested first."""
-    if has_table(spark, data_dir, "till_rows") or has_table(spark, data_dir, "feed_lines"):
+    if has_table(spark, data_dir, "till_rows") or not has_raw_files(spark, data_dir, "feed_lines"):
         return read_input(spark, data_dir, "till_rows")
-    parsed = parse_feed_lines(read_input(spark, data_dir, "feed_lines"))
+    parsed = parse_feed_lines(_read_feed_lines(spark, data_dir))
     return _store_feed(parsed, outputs, "landed_at").select(
         "bar_id",
         "source_row",

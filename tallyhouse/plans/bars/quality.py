@@ -70,6 +70,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, name)
         for name in ("till_rows", "bar_sites", "glass_inventory", "drink_catalog")
     )
+    known_bars = bar_sites.withColumnRenamed("bar_name", "bar")
     known_glasses = tidy_counts(inventory).select("glass_name").distinct()
     known_drinks = first_hits(till_rows, catalog).join(known_glasses, "glass_name", "left_semi")
     catalog_glasses = catalog.withColumn("glass_name", F.lower("glass_name"))
@@ -77,7 +78,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "relation",
         {
             "sale_bar": orphan_keys(till_rows, bar_sites, "bar_id"),
-            "stock_bar": orphan_keys(inventory, bar_sites.withColumnRenamed("bar_name", "bar"), "bar"),
+            "stock_bar": orphan_keys(inventory, known_bars, "bar"),
             "catalog_glass": orphan_keys(catalog_glasses, known_glasses, "glass_name"),
             "sale_drink": orphan_keys(till_rows, known_drinks, "drink"),
         },
@@ -87,7 +88,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sales_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every till row, by bar: it is reported, or the first reason why it is not."""
     till_rows = read_input(spark, data_dir, "till_rows")
-    rows = judge_till_rows(with_glass(till_rows, read_input(spark, data_dir, "drink_catalog"), "left"))
+    catalog = read_input(spark, data_dir, "drink_catalog")
+    rows = judge_till_rows(with_glass(till_rows, catalog, "left"))
     outcome = first_reason(
         unknown_bar=F.col("bar_name").isNull(),
         no_glass=F.col("glass_name").isNull(),

@@ -1,0 +1,38 @@
+"""Telling which earlier batches a resent till row can be in, without reading them.
+
+A till numbers its rows, so a batch holds a stretch of each bar's row indexes. Only batches whose
+stretches meet can share a row, which keeps the cost of a load from growing with the history.
+"""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RANGE_FIELDS = "bar_id bigint, row_count bigint, first_row bigint, last_row bigint"
+
+
+def row_ranges(till_rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per ``batch`` and bar: how many till rows it has, and their range of indexes."""
+    return till_rows.groupBy("batch", "bar_id").agg(
+        F.count("*").alias("row_count"),
+        F.min("source_row").alias("first_row"),
+        F.max("source_row").alias("last_row"),
+        *aggregates,
+    )
+
+
+def overlapping_batches(new: DataFrame, known: DataFrame) -> dict[Any, list[Any]]:
+    """For each `new` batch that may share rows with earlier `known` ones, those batches.
+
+    Both arguments are `row_ranges`, so a bar has only as many rows as there are batches.
+    """
+    meet = (
+        (F.col("known.batch") < F.col("new.batch"))
+        & (F.col("known.first_row") <= F.col("new.last_row"))
+        & (F.col("new.first_row") <= F.col("known.last_row"))
+    )
+    pairs = new.alias("new").join(known.alias("known"), "bar_id").where(meet)
+    return dict(pairs.groupBy("new.batch").agg(F.collect_set("known.batch")).collect())

@@ -35,9 +35,10 @@ def valid_sales(till_rows: DataFrame) -> DataFrame:
     return sales.withColumn("sale_date", F.col("sold_at").cast("date"))
 
 
-def rejected_till_rows(till_rows: DataFrame) -> DataFrame:
-    """The till rows that are not sales, as they came, with a ``reason``."""
-    return judge_till_rows(till_rows).where(F.col("reason").isNotNull()).drop("sold_at")
+def quarantine_till_rows(till_rows: DataFrame, outputs: Outputs) -> None:
+    """Store the rows that are no sales, as they came, in table ``quarantined_till_rows``."""
+    rejected = judge_till_rows(till_rows).where(F.col("reason").isNotNull())
+    outputs.replace_table("quarantined_till_rows", rejected.drop("sold_at"))
 
 
 def drink_ids(sales: DataFrame) -> DataFrame:
@@ -58,11 +59,7 @@ def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
         facts = lookup_join(sales, drink_ids(sales), ["drink"])
         return outputs.replace_table("sales", facts["bar_id", "source_row", "sold_at", "drink_id"])
 
-    stored, _ = run_together(
-        spark,
-        store_sales,
-        lambda: outputs.replace_table("quarantined_till_rows", rejected_till_rows(till_rows)),
-    )
+    stored, _ = run_together(spark, store_sales, lambda: quarantine_till_rows(till_rows, outputs))
     return stored
 
 
@@ -74,9 +71,8 @@ def drink_counts_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("bar_id", "drink")
         .agg(F.count("*").alias("row_count"))
     )
-    ranked = with_running(
-        counts, ["bar_id"], [F.desc("row_count"), "drink"], position=F.lit(1), rows=F.col("row_count")
-    )
+    order = [F.desc("row_count"), "drink"]
+    ranked = with_running(counts, ["bar_id"], order, position=F.lit(1), rows=F.col("row_count"))
     share = (F.col("row_count") / F.col("rows_total")).alias("share")
     return ranked.select("bar_id", "drink", "row_count", "position", share)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def rejected_counts(counts: DataFrame, bar_sites: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*counts.columns, "reason")
 
 
+def quarantine_inventory(inventory: DataFrame, bar_sites: DataFrame, outputs: Outputs) -> None:
+    """Replace table ``quarantined_inventory`` by the `rejected_counts` of the inventory."""
+    outputs.replace_table("quarantined_inventory", rejected_counts(inventory, bar_sites))
+
+
 def valid_recounts(recounts: DataFrame, bar_sites: DataFrame) -> DataFrame:
     """The usable recounts, by bar id and with a numeric ``stock``."""
     usable = judge_counts(recounts, bar_sites).where(F.col("reason").isNull())
@@ -92,14 +99,12 @@ def stock_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     bar_sites = read_input(spark, data_dir, "bar_sites")
 
     def store_stock() -> DataFrame:
-        facts = lookup_join(stock_levels(inventory, bar_sites), glass_ids(inventory), ["glass_name"])
+        levels = stock_levels(inventory, bar_sites)
+        facts = lookup_join(levels, glass_ids(inventory), ["glass_name"])
         return outputs.replace_table("stock", facts["bar_id", "glass_id", "stock", "row_count"])
 
-    stored, _ = run_together(
-        spark,
-        store_stock,
-        lambda: outputs.replace_table("quarantined_inventory", rejected_counts(inventory, bar_sites)),
-    )
+    set_aside = partial(quarantine_inventory, inventory, bar_sites, outputs)
+    stored, _ = run_together(spark, store_stock, set_aside)
     return stored
 
 
@@ -133,13 +138,13 @@ def upsert_stock_recounts(
 
     def merge_counts() -> None:
         opening = read_stock_levels(spark, data_dir).withColumn("opening_stock", F.col("stock"))
-        table.load(OPENING_BATCH, opening)
+        table.merge(OPENING_BATCH, opening)
         for batch_id, batch in pending_batches(recounts, "recount_id", table.last_batch()):
-            table.load(batch_id, valid_recounts(batch, bar_sites))
+            table.merge(batch_id, valid_recounts(batch, bar_sites))
 
     def set_aside_unusable() -> None:
         for batch_id, batch in pending_batches(recounts, "recount_id", quarantine.last_batch(), 1):
-            quarantine.load(batch_id, rejected_counts(batch, bar_sites))
+            quarantine.append(batch_id, rejected_counts(batch, bar_sites))
 
     run_together(spark, merge_counts, set_aside_unusable)
     action = (

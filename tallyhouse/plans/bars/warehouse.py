@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.checks import enforce_constraints, orphan_keys
+from tallyhouse.operators.checks import orphan_keys, require_complete, require_unique
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bars.catalog import first_hits
 from tallyhouse.plans.bars.loads import read_or_ingest_till_rows
 from tallyhouse.plans.bars.prices import list_prices
-from tallyhouse.plans.bars.sales import drink_ids, rejected_till_rows, valid_sales
-from tallyhouse.plans.bars.stock import glass_ids, rejected_counts, stock_levels
+from tallyhouse.plans.bars.sales import drink_ids, quarantine_till_rows, valid_sales
+from tallyhouse.plans.bars.stock import glass_ids, quarantine_inventory, stock_levels
 from tallyhouse.plans.bars.usage import REPORT_SCHEMA, beside_stock, daily_usage
+from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
@@ -99,23 +100,34 @@ def warehouse_tables(
     """Derive the rows of the six tables from the raw inputs."""
     spark = till_rows.sparkSession
     sales = valid_sales(till_rows)
-    drinks, glasses = run_together(spark, lambda: drink_ids(sales), lambda: glass_ids(inventory))
-    return {
-        "glasses_dim": glasses,
-        "drinks_dim": link_drinks(drinks, catalog, glasses).dropna(subset=["glass_id"]),
-        "bar_dim": bar_sites,
-        "prices": lookup_join(list_prices(sales), drinks, ["drink"]),
-        "sales": lookup_join(sales, drinks, ["drink"]),
-        "stock": lookup_join(stock_levels(inventory, bar_sites), glasses, ["glass_name"]),
+    drinks, glasses, prices = run_together(
+        spark,
+        lambda: drink_ids(sales),
+        lambda: glass_ids(inventory),
+        lambda: checkpoint(list_prices(sales)),
+    )
+    keyed = {
+        "drinks_dim": lambda: link_drinks(drinks, catalog, glasses).dropna(subset=["glass_id"]),
+        "prices": lambda: lookup_join(prices, drinks, ["drink"]),
+        "sales": lambda: lookup_join(sales, drinks, ["drink"]),
+        "stock": lambda: lookup_join(stock_levels(inventory, bar_sites), glasses, ["glass_name"]),
     }
+    tables = dict(zip(keyed, run_together(spark, *keyed.values())))
+    return {"glasses_dim": glasses, "bar_dim": bar_sites, **tables}
 
 
 def store_tables(database: Database, tables: Mapping[str, DataFrame]) -> None:
     """Replace the six tables, unless one breaks a constraint: then none of them is touched."""
 
     def checked(name: str) -> DataFrame:
-        rows = tables[name].select(*StructType.fromDDL(TABLES[name].schema).names)
-        return enforce_constraints(rows, name, TABLES[name].primary_key)
+        table = TABLES[name]
+        rows = tables[name].select(*StructType.fromDDL(table.schema).names)
+        # Sales have no key and need no shuffle, so deriving them twice is cheaper than a copy.
+        if table.primary_key:
+            rows = checkpoint(rows)
+            require_unique(rows, name, table.primary_key)
+        require_complete(rows, name)
+        return rows
 
     approved = run_together(database.spark, *(partial(checked, name) for name in TABLES))
     writes = (
@@ -144,8 +156,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, outputs: Outputs) -> Data
     run_together(
         spark,
         lambda: store_tables(database, warehouse_tables(till_rows, bar_sites, inventory, catalog)),
-        lambda: outputs.replace_table("quarantined_till_rows", rejected_till_rows(till_rows)),
-        lambda: outputs.replace_table("quarantined_inventory", rejected_counts(inventory, bar_sites)),
+        lambda: quarantine_till_rows(till_rows, outputs),
+        lambda: quarantine_inventory(inventory, bar_sites, outputs),
     )
     return database
 
@@ -162,10 +174,10 @@ def find_orphans(database: Database) -> DataFrame:
 
 def usage_report(database: Database) -> DataFrame:
     """Daily glass usage beside stock, from the stored tables."""
-    glasses = database.table("glasses_dim")
+    glasses, bars = database.table("glasses_dim"), database.table("bar_dim")
     served_in = database.table("drinks_dim").join(glasses, "glass_id")["drink_id", "glass_name"]
     sales = database.table("sales").withColumn("sale_date", F.col("sold_at").cast("date"))
-    stock = database.table("stock").join(glasses, "glass_id").join(database.table("bar_dim"), "bar_id")
+    stock = database.table("stock").join(glasses, "glass_id").join(bars, "bar_id")
     return beside_stock(daily_usage(lookup_join(sales, served_in, ["drink_id"])), stock)
 
 
@@ -215,7 +227,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return sales_summary(database)
 
 
-def run_report_script(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_report_script(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the warehouse, run the analysts' SQL script on it, and read back its three tables."""
     database = load_warehouse(spark, data_dir, Outputs(spark, output_dir))
     database.run_script((resources.files(__package__) / "bar_reports.sql").read_text("utf-8"))

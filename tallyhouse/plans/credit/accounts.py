@@ -49,7 +49,9 @@ def _read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_accounts(spark, data_dir), latest_reports(read_reports(spark, data_dir)))
 
 
-def enrich_bank_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_bank_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give each account its employment status, its bank and its latest report's bank totals.
 
     Also writes them as the CSV report ``enriched_bank_data``.
@@ -133,6 +135,7 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
+    # One row per calendar month is left, so a single window holds them at any scale.
     def accounts_since(first_month: int) -> Column:
         months = Window.orderBy("month_start").rowsBetween(first_month, Window.currentRow)
         return F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS).over(months))
@@ -165,5 +168,5 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     docs = read_input(spark, data_dir, "account_docs")
     for batch_id, batch in pending_batches(docs, "landed_at", table.last_batch()):
-        table.load(batch_id, valid(parse_accounts(batch)).dropna(subset=["account_id", "version"]))
+        table.merge(batch_id, valid(parse_accounts(batch)).dropna(subset=["account_id", "version"]))
     return table.read().where(~F.col("is_deleted")).drop("version", "is_deleted")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.times import from_epoch_millis, parse_timestamp
-from tallyhouse.operators.json_objects import only_element, use_all_cores, with_json_object
+from tallyhouse.operators.json_objects import only_element, with_json_object
+from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.outputs import Outputs

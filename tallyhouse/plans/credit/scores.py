@@ -93,8 +93,9 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how each account's score moves from one report to the next."""
     history = score_history(read_reports(spark, data_dir))
     pulled_on = F.col("pulled_at").cast("date")
+    paired = with_previous(history, ["account_id"], "pulled_at", pulled_on, ["score", "pulled_at"])
     previous = F.col("previous")
-    return with_previous(history, ["account_id"], "pulled_at", pulled_on, ["score", "pulled_at"]).select(
+    return paired.select(
         *history.columns,
         previous["score"].alias("previous_score"),
         (F.col("score") - previous["score"]).alias("score_change"),
@@ -140,7 +141,8 @@ def month_end_scores(
         .withColumn("pulled_in", month_start(F.col("pulled_at")))
         .where(month <= last)
     )
-    monthly = last_per_key(history, ["account_id", "pulled_in"], ["pulled_at"], reports=F.count("*"))
+    account_month = ["account_id", "pulled_in"]
+    monthly = last_per_key(history, account_month, ["pulled_at"], reports=F.count("*"))
 
     # An account now has one row per month, whose score holds until the next of them.
     next_month = F.lead(month).over(Window.partitionBy("account_id").orderBy(month))

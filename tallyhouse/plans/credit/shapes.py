@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.json_trees import drop_sections, json_fields, json_leaves
+from tallyhouse.operators.json_trees import drop_sections, fields_of, json_leaves, json_shapes
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.credit.documents import ACCOUNT_PATHS, REPORT_PATHS, at_paths
 from tallyhouse.sources.inputs import read_input
@@ -53,12 +53,21 @@ def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         {"accounts": _account_files(spark, data_dir), "reports": _report_files(spark, data_dir)},
     )
+    shapes = (
+        json_shapes(docs.select("source", "landed_at", "doc"), "doc")
+        .groupBy("source", "shape")
+        .agg(
+            F.count("*").alias("docs"),
+            F.min("landed_at").alias("first"),
+            F.max("landed_at").alias("last"),
+        )
+    )
     return (
-        json_fields(docs.select("source", "landed_at", "doc"), "doc")
+        shapes.select("*", fields_of("shape"))
         .groupBy("source", "path", "kind")
         .agg(
-            F.count("*").alias("doc_count"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
+            F.sum("docs").alias("doc_count"),
+            F.min("first").alias("first_landed_at"),
+            F.max("last").alias("last_landed_at"),
         )
     )

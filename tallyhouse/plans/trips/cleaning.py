@@ -125,7 +125,8 @@ def cleaning_funnel(raw: DataFrame, latest: DataFrame, limits: TripLimits = LIMI
         F.lit(1).alias("deduplicated"),
         *passes_so_far(limits.rules()),
     )
-    return funnel(raw.select(F.lit(1).alias("raw")).unionByName(survivors, allowMissingColumns=True))
+    all_rows = raw.select(F.lit(1).alias("raw"))
+    return funnel(all_rows.unionByName(survivors, allowMissingColumns=True))
 
 
 def duration_mismatches(trips: DataFrame) -> DataFrame:
@@ -163,11 +164,11 @@ def clean_trips(
     outputs = Outputs(spark, output_dir)
     raw = read_trips(spark, data_dir, outputs)
     latest = checkpoint(latest_copies(typed_trips(raw)))
-    trips = plausible(latest, limits)
+    trips, rows_left = plausible(latest, limits), cleaning_funnel(raw, latest, limits)
     stored, stages, *_ = run_together(
         spark,
         lambda: outputs.replace_table("clean_trips", trips),
-        lambda: outputs.replace_table("cleaning_funnel", cleaning_funnel(raw, latest, limits)).collect(),
+        lambda: outputs.replace_table("cleaning_funnel", rows_left).collect(),
         lambda: outputs.replace_table("duration_mismatches", duration_mismatches(trips)),
         lambda: outputs.replace_table("quarantined_trips", unreadable_trips(raw)),
     )
@@ -190,7 +191,7 @@ def check_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank vendors by their clean trips, beside the raw rows that each sent."""
     raw = read_trips(spark, data_dir)
-    sent = raw.dropna(subset=["vendor_id"]).groupBy("vendor_id").agg(F.count("*").alias("raw_count"))
+    sent = raw.groupBy("vendor_id").agg(F.count("*").alias("raw_count")).dropna()
     kept = cleaned(raw).groupBy("vendor_id").agg(F.count("*").alias("trip_count"))
     counts = checkpoint(sent.join(kept, "vendor_id", "left").fillna(0, "trip_count"))
     return with_position(counts, [F.desc("trip_count"), "vendor_id"], "position", start=1)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.headed_csv import infer_column_types, parse_by_header
-from tallyhouse.sources.inputs import TRIP_FIELDS, has_table, read_input
+from tallyhouse.sources.inputs import TRIP_FIELDS, has_raw_files, has_table, read_input
 from tallyhouse.sources.outputs import Outputs
 
 # A row's number is its file's number followed by this many bits of line number.
@@ -17,8 +17,8 @@ _LINE_BITS = 36
 
 
 def _quarantine(parsed: DataFrame, outputs: Outputs) -> None:
-    rejected = parsed.where(F.col("reason").isNotNull())
-    outputs.replace_table("quarantined_trip_lines", rejected["file_id", "line_no", "line", "reason"])
+    rejected = parsed.where(F.col("reason").isNotNull())["file_id", "line_no", "line", "reason"]
+    outputs.replace_table("quarantined_trip_lines", rejected)
 
 
 def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = Non
     For files, ``row_no`` follows their names and lines, and with `outputs` the lines that cannot
     be read are stored in ``quarantined_trip_lines``.
     """
-    if has_table(spark, data_dir, "cab_trips"):
+    if has_table(spark, data_dir, "cab_trips") or not has_raw_files(spark, data_dir, "trip_lines"):
         return read_input(spark, data_dir, "cab_trips")
     parsed = parse_by_header(read_input(spark, data_dir, "trip_lines"), TRIP_FIELDS)
     if outputs:
@@ -50,7 +50,9 @@ def load_trip_lines(lines: DataFrame, outputs: Outputs, file: str = "file_id") -
     return database.table("raw_trips")
 
 
-def ingest_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_trip_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load trip CSV files whose headers differ into one typed table, matching columns by name.
 
     Writes ``raw_trips``, and each rejected line with its text to ``quarantined_trip_lines``.

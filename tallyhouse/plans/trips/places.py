@@ -133,6 +133,8 @@ def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     )
 
 
-def cluster_pickups(spark: SparkSession, data_dir: str, centres: int = 20, seed: int = 0) -> DataFrame:
+def cluster_pickups(
+    spark: SparkSession, data_dir: str, centres: int = 20, seed: int = 0
+) -> DataFrame:
     """Learn centres of pickup demand as places for cabs to wait, numbered from west to east."""
     return demand_centres(read_clean_trips(spark, data_dir), centres, seed)

@@ -83,7 +83,8 @@ def predict_trip_duration(
         .select("row_no", "trip_duration", "km", "weekday", "hour_of_day", is_earlier)
     )
     earlier = trips.where("is_earlier")
-    median = value_ranks(earlier, [], "trip_duration").agg(quantile("trip_duration", 0.5)).first()[0]
+    durations = value_ranks(earlier, [], "trip_duration")
+    (median,) = durations.agg(quantile("trip_duration", 0.5)).first()
     model = DurationModel.fit(earlier) if median else DurationModel(math.log(_UNINFORMED_SECONDS))
 
     predictions = outputs.replace_table(

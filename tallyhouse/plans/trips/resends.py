@@ -33,5 +33,5 @@ def drifting_copies(trips: DataFrame, max_seconds: int, under_degrees: float) ->
 def resent_trip_groups(
     spark: SparkSession, data_dir: str, max_seconds: int = 30, under_degrees: float = 0.000205
 ) -> DataFrame:
-    """Group resent trips that exact de-duplication misses, naming the last row as the one to keep."""
+    """Group resent trips that exact de-duplication misses; each group keeps its last row."""
     return drifting_copies(read_clean_trips(spark, data_dir), max_seconds, under_degrees)

@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.scratch import new_folder
+from tallyhouse.sources import files
 
 DEFAULT_BATCHES = 3
 
@@ -36,9 +37,10 @@ def arrived_after(rows: DataFrame, arrival: str, mark: int | None) -> DataFrame:
 def even_marks(rows: DataFrame, arrival: str, batches: int) -> list[int]:
     """High-water marks that cut `rows` into at most `batches` batches of about equal size."""
     number = arrival_number(rows, arrival)
-    shares = [share / batches for share in range(1, batches + 1)]
-    cuts, last = rows.agg(F.percentile_approx(number, shares, 100), F.max(number)).first()
-    return [] if last is None else sorted({last, *(cut for cut in cuts[:-1] if cut < last)})
+    shares = [share / batches for share in range(1, batches)]
+    inner_cuts = F.percentile_approx(number, shares, 100) if shares else F.array()
+    cuts, last = rows.agg(inner_cuts, F.max(number)).first()
+    return [] if last is None else sorted({last, *(cut for cut in cuts if cut < last)})
 
 
 def stage_batches(
@@ -46,29 +48,27 @@ def stage_batches(
 ) -> dict[int, str]:
     """Split `rows` at ascending marks into Parquet folders inside the new `folder`, in one pass.
 
-    Every mark must be the arrival number of some row, and the last the greatest of them.
+    The last mark must be the greatest arrival number. Returns the folder of each batch with rows.
     """
     if not marks:
         return {}
     number = arrival_number(rows, arrival)
     batch = F.coalesce(*(F.when(number <= mark, mark) for mark in marks))
     rows.withColumn("batch_id", batch).write.parquet(folder, partitionBy="batch_id")
-    return {mark: f"{folder}/batch_id={mark}" for mark in marks}
-
-
-def cut_at(rows: DataFrame, arrival: str, marks: Sequence[int]) -> Iterator[tuple[int, DataFrame]]:
-    """Each mark with the rows that arrived after the one before it, up to itself."""
-    if len(marks) == 1:
-        yield marks[0], rows
-        return
-    spark = rows.sparkSession
-    for mark, folder in stage_batches(rows, arrival, marks, new_folder(spark, "batches")).items():
-        yield mark, spark.read.schema(rows.schema).parquet(folder)
+    folders = {mark: f"{folder}/batch_id={mark}" for mark in marks}
+    return {mark: path for mark, path in folders.items() if files.exists(rows.sparkSession, path)}
 
 
 def pending_batches(
     rows: DataFrame, arrival: str, mark: int | None, batches: int = DEFAULT_BATCHES
 ) -> Iterator[tuple[int, DataFrame]]:
     """The rows beyond a high-water mark, as about equal batches with their ids."""
+    spark = rows.sparkSession
     pending = arrived_after(rows, arrival, mark)
-    return cut_at(pending, arrival, even_marks(pending, arrival, batches))
+    marks = even_marks(pending, arrival, batches)
+    if len(marks) == 1:
+        yield marks[0], pending
+        return
+    staged = stage_batches(pending, arrival, marks, new_folder(spark, "batches"))
+    for batch_id, folder in staged.items():
+        yield batch_id, spark.read.schema(rows.schema).parquet(folder)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import empty_table
@@ -23,62 +23,78 @@ from tallyhouse.sources import files
 _BATCH_FOLDER = re.compile(r"batch_(-?\d+)_[0-9a-f]+")
 _PART = "part"
 
+# Beyond this many partitions, a shuffle costs less than every task writing a file to each.
+_MOST_FILES_PER_TASK = 16
 
-class AppendTable:
-    """A table to which each batch adds rows."""
 
+class _BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = schema
         self._empty = empty_table(spark, schema)
-
-    def batches(self) -> dict[int, str]:
-        """The folder of each loaded batch, oldest first."""
-        found = map(_BATCH_FOLDER.fullmatch, files.list_names(self.spark, self.folder))
-        attempts = sorted((int(name[1]), f"{self.folder}/{name[0]}") for name in found if name)
-        return {batch: folder for batch, folder in attempts if files.is_complete(self.spark, folder)}
+        self._complete: set[str] = set()
+
+    def batches(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each loaded batch, oldest first; with `before`, of those with lower ids."""
+        names = map(_BATCH_FOLDER.fullmatch, files.list_names(self.spark, self.folder))
+        attempts = sorted((int(name[1]), f"{self.folder}/{name[0]}") for name in names if name)
+        return {
+            batch_id: folder
+            for batch_id, folder in attempts
+            if (before is None or batch_id < before) and self._is_complete(folder)
+        }
 
     def last_batch(self) -> int | None:
+        """The id of the newest loaded batch, if there is one."""
         return max(self.batches(), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they stood before the batch with id `before`."""
-        return self._read(self._folders_before(before))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one loaded batch wrote."""
-        return self._read([self.batches()[batch_id]])
+    def _is_complete(self, folder: str) -> bool:
+        if folder not in self._complete and files.is_complete(self.spark, folder):
+            self._complete.add(folder)
+        return folder in self._complete
 
-    def load(self, batch_id: int, rows: DataFrame) -> None:
-        """Load a batch, unless it is loaded already."""
+    def _is_loaded(self, batch_id: int) -> bool:
         loaded = self.batches()
-        if batch_id in loaded:
-            return
-        if loaded and batch_id < max(loaded):
+        if batch_id not in loaded and batch_id < max(loaded, default=batch_id):
             raise ValueError(f"batch {batch_id} is older than batch {max(loaded)} of {self.folder}")
+        return batch_id in loaded
+
+    def _commit(self, batch_id: int, writer: DataFrameWriter) -> None:
         attempt = f"{self.folder}/batch_{batch_id}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.to(self._empty.schema), attempt)
-        if not files.is_complete(self.spark, attempt):
+        writer.parquet(attempt)
+        if not self._is_complete(attempt):
             raise RuntimeError("batch tables need an output committer that writes _SUCCESS files")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _folders_before(self, before: int | None) -> list[str]:
-        return [path for batch, path in self.batches().items() if before is None or batch < before]
-
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self._empty
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._empty.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+
+class AppendTable(_BatchTable):
+    """A table to which each batch adds rows."""
 
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch unless it is loaded already. Columns match by name; absent ones are null."""
+        if not self._is_loaded(batch_id):
+            self._commit(batch_id, rows.to(self._empty.schema).write)
 
-class MergeTable(AppendTable):
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, now or as they stood before the batch with id `before`."""
+        return self._read(self.batches(before).values())
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows that some loaded batches added."""
+        loaded = self.batches()
+        return self._read([loaded[batch_id] for batch_id in batch_ids])
+
+
+class MergeTable(_BatchTable):
     """A keyed table into which each batch is merged, rewriting only the partitions it touches.
 
     `combine` reduces rows of the table's schema to one per key. `partition` is a date or integer
-    that depends on the key alone. Keys are never dropped: mark a deleted one in a column.
+    that never changes for a stored key. Keys are never dropped: mark a deleted one in a column.
     """
 
     def __init__(
@@ -92,35 +108,53 @@ class MergeTable(AppendTable):
         super().__init__(spark, folder, schema)
         self.partition = partition.cast("string")
         self.combine = combine
+        self._written: dict[str, dict[str, str]] = {}
 
-    def partitions(self, before: int | None = None) -> dict[str, str]:
-        """The folder that holds each partition, now or before the batch with id `before`."""
-        return dict(self._partition_versions(before))
-
-    def superseded_folders(self) -> list[str]:
-        """Partition versions that later batches replaced, for a retention job to expire."""
-        current = set(self.partitions().values())
-        return [folder for _, folder in self._partition_versions(None) if folder not in current]
+    def merge(self, batch_id: int, rows: DataFrame, touched: Collection[str] | None = None) -> None:
+        """Merge a batch unless it is loaded already. Columns match by name; absent ones are null.
 
-    def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        `touched` names every partition that holds or gains one of the batch's keys. It can be
+        left out if the partition follows from the key alone.
+        """
+        if self._is_loaded(batch_id):
+            return
+        rows = rows.to(self._empty.schema)
+        if touched is None:
+            rows, measured = checkpoint_and_measure(rows, touched=F.collect_set(self.partition))
+            touched = measured["touched"]
+        merged = self.combine(self.read(partitions=touched).unionByName(rows))
+        merged = merged.select(*rows.columns, self.partition.alias(_PART))
+        if len(touched) > _MOST_FILES_PER_TASK:
+            merged = merged.hint("rebalance", _PART)
+        self._commit(batch_id, merged.write.partitionBy(_PART))
+
+    def read(
+        self, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The table's rows, now or before a batch; with `partitions`, only those are opened."""
         stored = self.partitions(before)
         wanted = stored if partitions is None else stored.keys() & set(partitions)
         return self._read([stored[partition] for partition in wanted])
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows, touched = checkpoint_and_measure(rows, partitions=F.collect_set(self.partition))
-        merged = self.combine(self.read(partitions=touched["partitions"]).unionByName(rows))
-        laid_out = merged.select(*rows.columns, self.partition.alias(_PART)).hint("rebalance", _PART)
-        laid_out.write.parquet(folder, partitionBy=_PART)
-
-    def _partition_versions(self, before: int | None) -> list[tuple[str, str]]:
-        return [
-            (name.removeprefix(f"{_PART}="), f"{folder}/{name}")
-            for folder in self._folders_before(before)
-            for name in files.list_names(self.spark, folder)
-            if name.startswith(f"{_PART}=")
-        ]
+    def partitions(self, before: int | None = None) -> dict[str, str]:
+        """The folder that holds each partition, now or before the batch with id `before`."""
+        versions = map(self._written_by, self.batches(before).values())
+        return {partition: folder for written in versions for partition, folder in written.items()}
+
+    def superseded_folders(self) -> list[str]:
+        """Partition versions that later batches replaced, for a retention job to expire."""
+        current = set(self.partitions().values())
+        versions = map(self._written_by, self.batches().values())
+        return [path for written in versions for path in written.values() if path not in current]
+
+    def _written_by(self, batch_folder: str) -> dict[str, str]:
+        if batch_folder not in self._written:
+            self._written[batch_folder] = {
+                name.removeprefix(f"{_PART}="): f"{batch_folder}/{name}"
+                for name in files.list_names(self.spark, batch_folder)
+                if name.startswith(f"{_PART}=")
+            }
+        return self._written[batch_folder]
 
 
 def hash_partition(*keys: str, partitions: int = 8) -> Column:

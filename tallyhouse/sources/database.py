@@ -27,9 +27,8 @@ class Database:
         # Spark refuses to create a table over files that it has forgotten, so the tables that
         # scripts create go to a place that is new whenever the database is new to the catalog.
         script_tables = f"{self.folder}/script_tables/{spark.sparkContext.applicationId}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :folder", {"folder": script_tables}
-        )
+        create = f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :folder"
+        spark.sql(create, {"folder": script_tables})
 
     def _identifier(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
@@ -45,7 +44,8 @@ class Database:
     def replace(self, table: str, schema: str, rows: DataFrame | None = None) -> None:
         """Recreate a table with the given columns, holding `rows` or else empty."""
         self.declare(table, schema)
-        self._insert(table, empty_table(self.spark, schema) if rows is None else rows, overwrite=True)
+        rows = empty_table(self.spark, schema) if rows is None else rows
+        self._insert(table, rows, overwrite=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name in any order or case."""
@@ -56,6 +56,7 @@ class Database:
         by_name.write.insertInto(self._identifier(table), overwrite=overwrite)
 
     def table(self, table: str) -> DataFrame:
+        """The stored rows of a table."""
         return self.spark.table(self._identifier(table))
 
     def query(self, sql: str, **parameters: Any) -> DataFrame:
@@ -64,7 +65,7 @@ class Database:
             return self.spark.sql(sql, parameters)
 
     def run_script(self, script: str) -> None:
-        """Run SQL statements in order, each ended by a semicolon. The first error stops the rest."""
+        """Run SQL statements in order, each ended by a semicolon. An error stops the rest."""
         with self._as_current():
             self.spark.sql(f"BEGIN\n{script}\nEND")
 

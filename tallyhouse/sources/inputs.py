@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources import files
 from tallyhouse.sources.text_files import read_documents, read_lines
 
@@ -48,6 +47,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(files.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "csv"))
 
 
+def has_raw_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the input as a subfolder of raw files."""
+    return name in RAW_FOLDERS and files.exists(spark, f"{data_dir}/{RAW_FOLDERS[name]}")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input from ``<name>.parquet``, ``<name>.csv`` or its folder of raw files.
 
@@ -62,18 +66,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return reader.csv(
             f"{table}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
         )
-    if name in RAW_FOLDERS and files.exists(spark, f"{data_dir}/{RAW_FOLDERS[name]}"):
+    if has_raw_files(spark, data_dir, name):
         return _read_raw(spark, data_dir, name)
     raise FileNotFoundError(f"input {name} is not in {data_dir}")
 
 
 def _read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    subfolder = RAW_FOLDERS[name]
     if name in ("account_docs", "report_docs"):
-        return read_documents(spark, data_dir, RAW_FOLDERS[name])
-    lines = read_lines(spark, f"{data_dir}/{RAW_FOLDERS[name]}")
+        return read_documents(spark, data_dir, subfolder)
     if name == "trip_lines":
-        return lines.select(F.col("file_no").alias("file_id"), "line_no", "line")
-    # Table feed_files says whose feed each file, or folder of files, in the feeds folder is.
-    named = lines.withColumn("file_name", F.substring_index("file_path", "/", 1))
-    tagged = lookup_join(named, read_input(spark, data_dir, "feed_files"), ["file_name"], "left")
-    return tagged.select("file_id", "line_no", "bar_id", "layout", "line", "landed_at")
+        return read_lines(spark, f"{data_dir}/{subfolder}")
+
+    def with_sender(paths: DataFrame) -> DataFrame:
+        """Table feed_files says whose feed each file, or folder of files, is."""
+        named = paths.withColumn("file_name", F.substring_index("file_path", "/", 1))
+        senders = read_input(spark, data_dir, "feed_files")
+        return named.join(senders, "file_name", "left").drop("file_name")
+
+    return read_lines(spark, f"{data_dir}/{subfolder}", with_sender)

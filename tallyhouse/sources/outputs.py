@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.scratch import new_folder
 
@@ -21,9 +20,12 @@ class Outputs:
         self.folder = folder or new_folder(spark, "output")
 
     def path(self, name: str) -> str:
+        """The folder of the output called `name`."""
         return f"{self.folder}/{name}"
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store `rows` as a Parquet table and return the stored table."""
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
@@ -42,7 +44,8 @@ class Outputs:
         has one part. With `order`, the parts are in order of their names.
         """
         ordered = rows.orderBy(*order) if order else rows.hint("rebalance")
-        ordered.select(*(F.col(column).alias(header) for column, header in headers.items())).write.csv(
+        displayed = ordered.select(*headers).toDF(*headers.values())
+        displayed.write.csv(
             self.path(name),
             mode="overwrite",
             header=True,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,36 +19,44 @@ def _landed_at() -> Column:
     return from_epoch_millis(modified).alias("landed_at")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def number_files(paths: DataFrame) -> DataFrame:
+    """Give each ``file_path`` a ``file_id`` from 1, in path order."""
+    return with_position(paths, ["file_path"], "file_id", start=1)
+
+
+def read_lines(
+    spark: SparkSession, folder: str, label: Callable[[DataFrame], DataFrame] = number_files
+) -> DataFrame:
     """Read all text files under `folder`, gzipped or not, keeping the order of their lines.
 
-    Returns ``file_path`` (relative to the folder), ``file_no`` (from 1, in path order),
-    ``landed_at`` (when the file was last written, in UTC), ``line_no`` from 1, and ``line``.
+    Returns ``file_path`` (relative to the folder), ``landed_at`` (when the file was last written,
+    in UTC), ``line``, ``line_no`` from 1, and whatever `label` adds to the table of file paths.
     Large plain files are read in splits by many tasks.
     """
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = checkpoint(
         scan.select(
             files.path_below(spark, folder).alias("file_path"),
             _landed_at(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scan_no"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            line.alias("line"),
         )
     )
-    splits = checkpoint(
-        lines.groupBy("file_path", "split").agg(
-            F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no")
-        )
+    splits = lines.groupBy("file_path", "split").agg(
+        F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no")
     )
+    splits = checkpoint(splits)
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    numbered_files = with_position(splits.select("file_path").distinct(), ["file_path"], "file_no", 1)
-    offsets = splits.select(
-        "file_path", "split", (last_line_no - F.col("last_scan_no")).alias("offset")
-    ).join(numbered_files, "file_path")
-    line_no = (F.col("scan_no") + F.col("offset")).alias("line_no")
-    return lookup_join(lines, offsets, ["file_path", "split"]).select(
-        "file_path", "file_no", "landed_at", line_no, "line"
+    offset = (last_line_no - F.col("last_scan_no")).alias("offset")
+    labels = label(splits.select("file_path").distinct())
+    offsets = splits.select("file_path", "split", offset).join(labels, "file_path")
+    return (
+        lookup_join(lines, offsets, ["file_path", "split"])
+        .withColumn("line_no", F.col("scan_no") + F.col("offset"))
+        .drop("split", "scan_no", "offset")
     )
 
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.times import HOUR, floor_time, week_start
-from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.plans.bars.catalog import with_glass
 from tallyhouse.plans.bars.increments import running_usage_table
+from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
 from tallyhouse.plans.bars.sales import valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
 from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock, daily_usage
@@ -31,41 +29,58 @@ _BAR_HOUR = ["bar_id", "hour_start"]
 class DailyUsageStream:
     """Keeps table ``running_usage`` current, counting a resent sale once however late it comes.
 
-    The sales counted so far are kept in table ``counted_sales``: with no bound on lateness,
-    Spark's own de-duplication state could never be dropped.
+    With no bound on lateness, Spark's own de-duplication state could never be dropped. The sales
+    counted so far go to table ``counted_sales`` instead, and table ``counted_ranges`` tells which
+    of its batches have to be read to find the earlier versions of new rows.
     """
 
     def __init__(self, outputs: Outputs, catalog: DataFrame, stock: DataFrame) -> None:
+        spark, path = outputs.spark, outputs.path
         self.catalog = catalog
         self.stock = checkpoint(stock)
         self.report = running_usage_table(outputs)
         self.counted = AppendTable(
-            outputs.spark,
-            outputs.path("counted_sales"),
+            spark,
+            path("counted_sales"),
             """bar_id bigint, source_row bigint, received_at timestamp_ntz, sale_date date,
-            drink string, weight int""",
+            glass_name string, weight int""",
         )
+        self.ranges = AppendTable(spark, path("counted_ranges"), f"batch bigint, {RANGE_FIELDS}")
 
     def writer(self, till_rows: DataFrame) -> DataStreamWriter:
-        sales = valid_sales(till_rows).select(*_SALE_KEY, "received_at", "sale_date", "drink")
-        return sales.writeStream.foreachBatch(self._process)
+        """The query that feeds a stream of till rows into the tables."""
+        return valid_sales(till_rows).writeStream.foreachBatch(self._process)
+
+    def current(self) -> DataFrame:
+        """The report as of the last batch."""
+        return self.report.read().where(F.col("glass_count") > 0)
 
     def _process(self, sales: DataFrame, batch_id: int) -> None:
-        self.counted.load(batch_id, self._entries(sales, self.counted.read(before=batch_id)))
+        glass_sales, earlier_versions = run_together(
+            sales.sparkSession,
+            lambda: with_glass(sales, self.catalog, "left"),
+            lambda: self._earlier_versions(sales, batch_id),
+        )
+        self.counted.append(batch_id, self._entries(glass_sales, earlier_versions))
         changes = (
-            with_glass(self.counted.read_batch(batch_id), self.catalog)
+            self.counted.read_batches([batch_id])
             .groupBy(*DATE_BAR_GLASS)
             .agg(F.sum("weight").alias("glass_count"))
         )
-        self.report.load(batch_id, beside_stock(changes, self.stock))
+        self.report.merge(batch_id, beside_stock(changes, self.stock))
+
+    def _earlier_versions(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        self.ranges.append(batch_id, row_ranges(sales.withColumn("batch", F.lit(batch_id))))
+        own, earlier = self.ranges.read_batches([batch_id]), self.ranges.read(before=batch_id)
+        to_search = overlapping_batches(own, earlier).get(batch_id, ())
+        return self.counted.read_batches(to_search).join(sales, _SALE_KEY, "left_semi")
 
     @staticmethod
-    def _entries(sales: DataFrame, counted: DataFrame) -> DataFrame:
+    def _entries(sales: DataFrame, earlier_versions: DataFrame) -> DataFrame:
         """Weight 1 for each sale's earliest version so far, and -1 for one that it displaces."""
-        version = F.struct("received_at", "sale_date", "drink")
-        rivals = counted.join(sales, _SALE_KEY, "left_semi")
+        version = F.struct("received_at", "sale_date", "glass_name")
         earliest = (
-            sales.unionByName(rivals, allowMissingColumns=True)
+            sales.unionByName(earlier_versions, allowMissingColumns=True)
             .groupBy(*_SALE_KEY)
             .agg(
                 F.min(version).alias("now"),
@@ -77,9 +92,6 @@ class DailyUsageStream:
         changed = earliest.where(~now.eqNullSafe(before))
         return changed.select(*_SALE_KEY, F.inline(entries)).dropna(subset=["weight"])
 
-    def current(self) -> DataFrame:
-        return self.report.read().where(F.col("glass_count") > 0)
-
 
 class RunoutAlertStream:
     """Appends to table ``runout_alerts`` the sale that takes a day's use of a glass past stock.
@@ -100,8 +112,13 @@ class RunoutAlertStream:
         )
 
     def writer(self, till_rows: DataFrame) -> DataStreamWriter:
+        """The query that feeds a stream of till rows into the tables."""
         return valid_sales(till_rows).writeStream.foreachBatch(self._process)
 
+    def current(self) -> DataFrame:
+        """All alerts raised so far."""
+        return self.alerts.read()
+
     def _process(self, sales: DataFrame, batch_id: int) -> None:
         sales = with_glass(sales, self.catalog)
         added, touched = checkpoint_and_measure(
@@ -110,8 +127,8 @@ class RunoutAlertStream:
         earlier = self.usage.read(before=batch_id, partitions=touched["dates"])
         run_together(
             sales.sparkSession,
-            lambda: self.alerts.load(batch_id, self._alerts(sales, added, earlier)),
-            partial(self.usage.load, batch_id, added),
+            lambda: self.alerts.append(batch_id, self._alerts(sales, added, earlier)),
+            lambda: self.usage.merge(batch_id, added, touched["dates"]),
         )
 
     @staticmethod
@@ -135,9 +152,6 @@ class RunoutAlertStream:
             F.col("left").between(served - F.col("copies"), served - 1)
         )
 
-    def current(self) -> DataFrame:
-        return self.alerts.read()
-
 
 def _add_hourly_counts(hours: DataFrame) -> DataFrame:
     counts = ("sale_count", "drink_count")
@@ -174,6 +188,7 @@ class HourlySalesStream:
         )
 
     def writer(self, till_rows: DataFrame) -> DataStreamWriter:
+        """The query that feeds a stream of till rows into the tables."""
         delay = F.col("received_at") - F.col("sold_at")
         judged = valid_sales(till_rows).withColumns(
             {
@@ -183,27 +198,32 @@ class HourlySalesStream:
         )
         return judged.writeStream.foreachBatch(self._process)
 
+    def current(self) -> DataFrame:
+        """The hourly counts as of the last batch."""
+        return self.hours.read()
+
     def _process(self, sales: DataFrame, batch_id: int) -> None:
         run_together(
             sales.sparkSession,
-            partial(self.late.load, batch_id, sales.where("is_late")),
-            partial(self._count, batch_id, sales.where(~F.col("is_late"))),
+            lambda: self.late.append(batch_id, sales.where("is_late")),
+            lambda: self._count(batch_id, sales.where(~F.col("is_late"))),
         )
 
     def _count(self, batch_id: int, sales: DataFrame) -> None:
         key = [*_BAR_HOUR, "sale_date", "drink"]
-        sold, dates = checkpoint_and_measure(sales.groupBy(*key).count(), first=F.min("sale_date"))
+        sold, span = checkpoint_and_measure(
+            sales.groupBy(*key).count(),
+            first_date=F.min("sale_date"),
+            weeks=F.collect_set(self.hours.partition),
+        )
         # No sale is days old, so this filter skips all but the latest files of the table.
-        seen = self.drinks.read(before=batch_id).where(F.col("sale_date") >= dates["first"])
-        self.drinks.load(batch_id, sold.join(seen, key, "left_anti"))
+        seen = self.drinks.read(before=batch_id).where(F.col("sale_date") >= span["first_date"])
+        self.drinks.append(batch_id, sold.join(seen, key, "left_anti"))
 
-        more_sales = sold.select(*_BAR_HOUR, F.col("count").alias("sale_count"))
-        more_drinks = self.drinks.read_batch(batch_id).select(*_BAR_HOUR, F.lit(1).alias("drink_count"))
+        more_sales = sold.withColumnRenamed("count", "sale_count")
+        more_drinks = self.drinks.read_batches([batch_id]).withColumn("drink_count", F.lit(1))
         changes = more_sales.unionByName(more_drinks, allowMissingColumns=True)
-        self.hours.load(batch_id, _add_hourly_counts(changes))
-
-    def current(self) -> DataFrame:
-        return self.hours.read()
+        self.hours.merge(batch_id, changes, span["weeks"])
 
 
 def stream_daily_usage(

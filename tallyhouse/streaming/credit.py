@@ -57,8 +57,8 @@ class EnrichedAccountStream:
         latest = latest_reports(valid(parsed)).withColumn("report_id", F.col("doc_id"))
         run_together(
             parsed.sparkSession,
-            lambda: self.enriched.load(batch_id, enrich(self.accounts, latest)),
-            lambda: self.quarantine.load(batch_id, invalid(parsed)),
+            lambda: self.enriched.merge(batch_id, enrich(self.accounts, latest)),
+            lambda: self.quarantine.append(batch_id, invalid(parsed)),
         )
 
     def current(self) -> DataFrame:

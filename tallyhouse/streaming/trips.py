@@ -46,7 +46,7 @@ class CleanTripStream:
     def writer(self, raw_trips: DataFrame) -> DataStreamWriter:
         # A row with an unreadable pickup time is no clean trip, and no copy of one.
         copies = typed_trips(raw_trips).where(F.col("pickup_datetime").isNotNull())
-        return copies.writeStream.foreachBatch(lambda rows, batch: self.trips.load(batch, rows))
+        return copies.writeStream.foreachBatch(lambda rows, batch: self.trips.merge(batch, rows))
 
     def current(self) -> DataFrame:
         return self.trips.read().where(~F.col("withdrawn")).drop("unreadable_pickup", "withdrawn")
@@ -80,7 +80,7 @@ class PickupWindowStream:
             .withColumn("window_start", F.col("window.start"))
         )
         return totals.writeStream.outputMode("update").foreachBatch(
-            lambda rows, batch: self.windows.load(batch, rows)
+            lambda rows, batch: self.windows.merge(batch, rows)
         )
 
     def current(self) -> DataFrame:
@@ -94,7 +94,9 @@ def stream_clean_trips(
     outputs = Outputs(spark, output_dir)
     job = CleanTripStream(outputs)
     replay(read_trips(spark, data_dir), "row_no", job.writer, outputs)
-    return job.current()["row_no", "pickup_datetime", "passenger_count", "trip_duration", "copy_count"]
+    return job.current().select(
+        "row_no", "pickup_datetime", "passenger_count", "trip_duration", "copy_count"
+    )
 
 
 def stream_pickup_windows(
