@@ -22,7 +22,12 @@ def has_definition(job: str) -> bool:
     return bool(_statements(job))
 
 
+def with_shared_terms(statement: str) -> str:
+    """Precede a statement by the shared terms, such as ``sales``, that it may use."""
+    return f"WITH\n{','.join(_statements(_SHARED_TERMS))}SELECT * FROM (\n{statement})"
+
+
 def definition_sql(job: str) -> str:
-    """The job's statement, preceded by the shared terms, such as ``sales``, that it may use."""
+    """The job's statement, ready to run over views of the input tables."""
     (statement,) = _statements(job)
-    return f"WITH\n{','.join(_statements(_SHARED_TERMS))}SELECT * FROM (\n{statement})"
+    return with_shared_terms(statement)

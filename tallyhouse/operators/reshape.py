@@ -43,12 +43,12 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
     )
 
 
-def use_all_cores(df: DataFrame, *row_key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly parsing.
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out a scan that has far fewer splits than there are cores, ahead of costly parsing.
 
     Raw text compresses so well that a small file holds a lot of work. Large inputs are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or df.rdd.getNumPartitions() > cores // 2:
         return df
-    return df.repartition(cores, *row_key)
+    return df.repartition(cores)

@@ -64,19 +64,21 @@ def missing_ranges(df: DataFrame, keys: Sequence[str], index: str) -> DataFrame:
     bitmaps = df.groupBy(*keys, F.col(index).bitwiseAND(-64).alias("base")).agg(
         F.expr(f"bit_or(shiftleft(1L, int(`{index}` & 63)))").alias("bits")
     )
+    bitmaps = checkpoint(in_slices(bitmaps, [*keys, "base"]))
     bits = F.col("bits")
+    # Most bitmaps are full, and a full one begins and ends only at its outer bits.
+    offsets = F.sequence(F.lit(0), F.lit(63), F.when(bits == -1, 63).otherwise(1))
 
     def indexes_without(neighbours: Column) -> Column:
         marked = bits.bitwiseAND(F.bitwise_not(neighbours))
-        offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(marked, bit) == 1)
-        return F.transform(offsets, lambda bit: F.col("base") + bit)
+        found = F.filter(offsets, lambda bit: F.getbit(marked, bit) == 1)
+        return F.transform(found, lambda bit: F.col("base") + bit)
 
     firsts = indexes_without(F.shiftleft(bits, 1)).alias("first")
     lasts = indexes_without(F.shiftrightunsigned(bits, 1)).alias("last")
-    present = bitmaps.select(*keys, F.inline(F.arrays_zip(firsts, lasts)))
-    sliced = checkpoint(in_slices(present, [*keys, "first"]))
+    present = bitmaps.select(*keys, SLICE, F.inline(F.arrays_zip(firsts, lasts)))
     return (
-        with_previous(sliced, keys, "first", F.col(SLICE), ["last"])
+        with_previous(present, keys, "first", F.col(SLICE), ["last"])
         .where(F.col("previous.last") + 1 < F.col("first"))
         .select(
             *keys,

@@ -10,11 +10,17 @@ from tallyhouse.plans.bars.catalog import (
 from tallyhouse.plans.bars.forecast import forecast_glass_demand
 from tallyhouse.plans.bars.increments import incremental_sales_load, refresh_daily_usage
 from tallyhouse.plans.bars.loads import ingest_feed_files, load_unknown_feed
-from tallyhouse.plans.bars.prices import daily_takings_vs_list_price, first_prices, price_history
+from tallyhouse.plans.bars.prices import (
+    daily_takings_vs_list_price,
+    first_prices,
+    price_history,
+    suspect_list_prices,
+)
 from tallyhouse.plans.bars.quality import (
     check_foreign_keys,
     check_not_null,
     check_unique_keys,
+    feed_delays,
     feed_sequence_gaps,
     reconcile_sales_to_report,
     suggest_name_fixes,
@@ -24,6 +30,7 @@ from tallyhouse.plans.bars.stock import glass_dimension, stock_fact, upsert_stoc
 from tallyhouse.plans.bars.usage import (
     daily_usage_vs_stock,
     glass_purchase_plan,
+    glass_transfer_plan,
     peak_glasses_in_use,
     shortage_streaks,
     usage_vs_stock_as_of,
@@ -44,11 +51,13 @@ __all__ = [
     "drink_counts_by_bar",
     "drink_dimension",
     "explode_catalog_responses",
+    "feed_delays",
     "feed_sequence_gaps",
     "first_prices",
     "forecast_glass_demand",
     "glass_dimension",
     "glass_purchase_plan",
+    "glass_transfer_plan",
     "incremental_sales_load",
     "ingest_feed_files",
     "load_unknown_feed",
@@ -61,6 +70,7 @@ __all__ = [
     "shortage_streaks",
     "stock_fact",
     "suggest_name_fixes",
+    "suspect_list_prices",
     "upsert_drink_catalog",
     "upsert_stock_recounts",
     "usage_vs_stock_as_of",

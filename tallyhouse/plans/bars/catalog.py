@@ -88,8 +88,7 @@ def catalog_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each logged response's ``reply``, which is null unless its body is a JSON object."""
-    spread = use_all_cores(responses, "response_id")
-    return with_json_object(spread, "body", "drinks: array<string>", "reply")
+    return with_json_object(use_all_cores(responses), "body", "drinks: array<string>", "reply")
 
 
 def response_hits(responses: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _SALE_COLUMNS = ("file_id", "bar_id", "source_row", "sold_at", "drink", "price")
 
 
 def _read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_input(spark, data_dir, "feed_lines"), "file_id", "line_no")
+    return use_all_cores(read_input(spark, data_dir, "feed_lines"))
 
 
 def _store_feed(parsed: DataFrame, outputs: Outputs, *extra_columns: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import first_reason
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup_join
@@ -62,3 +63,34 @@ def daily_takings_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame
             F.count_if(charged != F.col("list_price")).alias("off_list_count"),
         )
     )
+
+
+def suspect_list_prices(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Find list prices that were probably mistyped, before they distort the takings.
+
+    The list keeps whichever price was rung up first. It is suspect if it is not positive, or is
+    `factor` times above or below the ``usual_price``: the one charged most often, and of several
+    the lowest.
+    """
+    first_sale = F.min(F.struct(*_FILE_ORDER)).alias("first_sale")
+    sales, listed, usual = F.col("sales"), F.col("list_price"), F.col("usual_price")
+    fault = first_reason(
+        not_positive=listed <= 0,
+        too_high=(usual > 0) & (listed >= usual * factor),
+        too_low=listed * factor <= usual,
+    )
+    return (
+        valid_sales(read_input(spark, data_dir, "till_rows"))
+        .dropna(subset=["price"])
+        .groupBy(*_BAR_DRINK, "price")
+        .agg(F.count("*").alias("sales"), first_sale)
+        .groupBy(*_BAR_DRINK)
+        .agg(
+            F.min_by("price", "first_sale").alias("list_price"),
+            F.min_by("price", F.struct(-sales, "price")).alias("usual_price"),
+            F.max(sales).alias("usual_count"),
+            F.sum(sales).alias("sale_count"),
+        )
+        .withColumn("fault", fault)
+        .dropna(subset=["fault"])
+    )

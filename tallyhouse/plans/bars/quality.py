@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_reason
-from tallyhouse.functions.numbers import leading_integer
-from tallyhouse.functions.times import parse_timestamp
+from tallyhouse.functions.numbers import floor_div, leading_integer
+from tallyhouse.functions.times import HOUR, epoch_micros, parse_timestamp
 from tallyhouse.operators.checks import missing_value_counts, orphan_keys, repeated_keys
 from tallyhouse.operators.dedupe import first_per_key
+from tallyhouse.operators.quantiles import VALUE_COUNT, quantile, value_ranks
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.search import edit_distance_join
 from tallyhouse.operators.sequences import missing_ranges
 from tallyhouse.plans.bars.catalog import first_hits, with_glass
-from tallyhouse.plans.bars.sales import SALE_TIME_PATTERNS, judge_till_rows
+from tallyhouse.plans.bars.sales import SALE_TIME_PATTERNS, judge_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels, tidy_counts
 from tallyhouse.sources.inputs import read_input
 
@@ -112,6 +113,35 @@ def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
 
 
+def feed_delays(spark: SparkSession, data_dir: str, late_hours: int = 72) -> DataFrame:
+    """Show how long each bar's sales take to arrive, to find slow uploads and wrong till clocks.
+
+    Delays are in whole hours, rounded down. A sale is late after more than `late_hours`, and
+    early if it arrived before its own time.
+    """
+    micros = epoch_micros(F.col("received_at")) - epoch_micros(F.col("sold_at"))
+    micros_per_hour = HOUR * 1_000_000
+    delays = valid_sales(read_input(spark, data_dir, "till_rows")).select(
+        "bar_id",
+        floor_div(micros, micros_per_hour).alias("hours"),
+        (micros > late_hours * micros_per_hour).alias("late"),
+        (micros < 0).alias("early"),
+    )
+    subtotals = F.count_if("late").alias("late"), F.count_if("early").alias("early")
+    return (
+        value_ranks(delays, ["bar_id"], "hours", *subtotals)
+        .groupBy("bar_id")
+        .agg(
+            F.sum(VALUE_COUNT).alias("sale_count"),
+            F.sum("late").alias("late_count"),
+            F.sum("early").alias("early_count"),
+            quantile("hours", 0.5).alias("median_hours"),
+            quantile("hours", 0.95).alias("p95_hours"),
+            F.max("hours").alias("max_hours"),
+        )
+    )
+
+
 def name_fixes(typed: DataFrame, proper: DataFrame, max_distance: int) -> DataFrame:
     """The nearest proper name for each typed name that is near one but equals none.
 

@@ -1,16 +1 @@
-WITH days AS (
-    SELECT bar_id, glass_name, coalesce(stock, 0) AS stock, coalesce(glass_count, 0) AS glass_count
-    FROM daily_usage
-    FULL JOIN stock_levels USING (bar_id, glass_name)
-),
-peaks AS (
-    SELECT bar_id, glass_name, stock, max(glass_count) AS peak_daily_count,
-        count(*) FILTER (glass_count > stock) AS days_over_stock
-    FROM days
-    JOIN bar_sites USING (bar_id)
-    GROUP BY ALL
-)
-SELECT *,
-    greatest(peak_daily_count - stock, 0) AS to_buy,
-    greatest(stock - peak_daily_count, 0) AS spare
-FROM peaks
+SELECT * FROM purchase_plan

@@ -75,6 +75,20 @@ daily_usage AS (
 stocked_sales AS (
     SELECT * FROM sales JOIN drink_glasses USING (drink) JOIN stock_levels USING (bar_id, glass_name)
 ),
+purchase_plan AS (
+    SELECT bar_id, glass_name, stock, max(glass_count) AS peak_daily_count,
+        count(*) FILTER (glass_count > stock) AS days_over_stock,
+        greatest(max(glass_count) - stock, 0) AS to_buy,
+        greatest(stock - max(glass_count), 0) AS spare
+    FROM (
+        SELECT bar_id, glass_name,
+            coalesce(stock, 0) AS stock, coalesce(glass_count, 0) AS glass_count
+        FROM daily_usage
+        FULL JOIN stock_levels USING (bar_id, glass_name)
+    )
+    JOIN bar_sites USING (bar_id)
+    GROUP BY bar_id, glass_name, stock
+),
 replies AS (
     SELECT *, if(json_type(reply) = 'OBJECT', coalesce(json_array_length(reply, '$.drinks'), 0), NULL)::INT
         AS hit_count

@@ -9,10 +9,12 @@ from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.intervals import load_at_events
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.sequences import join_as_of, with_streak
 from tallyhouse.plans.bars.catalog import with_glass
 from tallyhouse.plans.bars.sales import valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels, valid_recounts
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.outputs import Outputs
 
@@ -98,6 +100,36 @@ def glass_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def glass_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cover the purchase plan from other bars' spare glasses first, and buy only what is left.
+
+    For each glass, the bars with the most to spare send first and those that lack the most
+    receive first, so few bars are involved. Bars that need do nothing are left out.
+    """
+    plan = glass_purchase_plan(spark, data_dir).withColumnRenamed("to_buy", "lacking")
+    # Hand-typed counts can be absurd, so their running totals get room beyond a bigint.
+    lacking, spare = (F.col(name).cast("decimal(28,0)") for name in ("lacking", "spare"))
+    queued = with_running(
+        checkpoint(plan.select(*BAR_GLASS, "lacking", "spare")),
+        ["glass_name"],
+        [F.desc("lacking"), F.desc("spare"), "bar_id"],
+        asked=lacking,
+        offered=spare,
+    )
+
+    def within(amount: Column, so_far: str, limit: str) -> Column:
+        left_for_bar = F.col(limit) - (F.col(so_far) - amount)
+        return F.greatest(F.least(amount, left_for_bar), F.lit(0)).cast("long")
+
+    to_receive = within(lacking, "asked", "offered_total")
+    return queued.select(
+        *BAR_GLASS,
+        within(spare, "offered", "asked_total").alias("to_send"),
+        to_receive.alias("to_receive"),
+        (F.col("lacking") - to_receive).alias("to_buy"),
+    ).where(F.greatest("to_send", "to_receive", "to_buy") > 0)
+
+
 def peak_glasses_in_use(spark: SparkSession, data_dir: str, minutes_held: int = 60) -> DataFrame:
     """Find how many glasses of a type each bar has out at once, and how many orders find none.
 
@@ -105,15 +137,14 @@ def peak_glasses_in_use(spark: SparkSession, data_dir: str, minutes_held: int =
     """
     sales = read_glass_sales(spark, data_dir)
     loads = load_at_events(sales, BAR_GLASS, "sold_at", minutes_held * MINUTE)
+    short_sales = F.when(F.col("load") > F.col("stock"), F.col("event_count")).otherwise(0)
     return (
         lookup_join(loads, read_stock_levels(spark, data_dir).drop("bar_name"), BAR_GLASS)
         .groupBy(*BAR_GLASS, "stock")
         .agg(
             F.max("load").alias("peak_in_use"),
             F.min_by("sold_at", F.struct(-F.col("load"), "sold_at")).alias("peak_at"),
-            F.sum(F.when(F.col("load") > F.col("stock"), F.col("event_count")).otherwise(0)).alias(
-                "short_sales"
-            ),
+            F.sum(short_sales).alias("short_sales"),
         )
     )
 

@@ -11,6 +11,7 @@ from tallyhouse.plans.credit.accounts import (
 from tallyhouse.plans.credit.documents import load_account_documents, load_report_documents
 from tallyhouse.plans.credit.pack import credit_report_pack
 from tallyhouse.plans.credit.scores import (
+    conflicting_reports,
     latest_report_per_account,
     mean_credit_score,
     month_end_scores,
@@ -29,6 +30,7 @@ __all__ = [
     "account_report_coverage",
     "approx_distinct_accounts",
     "bank_exposure_summary",
+    "conflicting_reports",
     "credit_report_pack",
     "document_field_census",
     "employment_status_counts",

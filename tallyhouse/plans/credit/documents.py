@@ -51,7 +51,7 @@ _FILE_COLUMNS = ("doc_id", "file_path", "landed_at")
 def at_paths(docs: DataFrame, pattern: str) -> DataFrame:
     """The documents whose path fits `pattern`, in which a star never matches a slash."""
     expression = re.escape(pattern).replace(r"\*", "[^/]*")
-    return use_all_cores(docs.where(F.col("file_path").rlike(rf"\A{expression}\z")), "doc_id")
+    return use_all_cores(docs.where(F.col("file_path").rlike(rf"\A{expression}\z")))
 
 
 def _parse(docs: DataFrame, pattern: str, fields: str, **columns: Column) -> DataFrame:

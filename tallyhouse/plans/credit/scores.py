@@ -71,6 +71,29 @@ def latest_report_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_reports(read_reports(spark, data_dir))
 
 
+def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times at which an account has reports that disagree, so that load order decides.
+
+    Reports disagree if their score or a bank total differs, a missing value included.
+    ``kept_doc_id`` is the first loaded, which is the one that can be the account's latest.
+    """
+    return (
+        read_reports(spark, data_dir)
+        .dropna(subset=["account_id", "pulled_at"])
+        .groupBy(*(column for column in REPORT_COLUMNS if column != "doc_id"))
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+        .groupBy("account_id", "pulled_at")
+        .agg(
+            F.sum("copies").alias("report_count"),
+            F.count("*").alias("version_count"),
+            F.min("doc_id").alias("kept_doc_id"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+        )
+        .where(F.col("version_count") > 1)
+    )
+
+
 def mean_credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the credit score over all reports, not just each account's latest."""
     return score_summary(read_reports(spark, data_dir))

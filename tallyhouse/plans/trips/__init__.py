@@ -7,6 +7,7 @@ from tallyhouse.plans.trips.cleaning import (
     vendor_trip_counts,
 )
 from tallyhouse.plans.trips.demand import (
+    band_density_grid,
     hour_band_counts,
     sample_trips_per_band,
     trip_density_grid,
@@ -35,6 +36,7 @@ from tallyhouse.plans.trips.traffic import (
 
 __all__ = [
     "approx_duration_quantiles",
+    "band_density_grid",
     "check_trip_duration",
     "clean_trips",
     "cluster_pickups",

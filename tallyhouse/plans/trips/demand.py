@@ -27,17 +27,17 @@ BAND_HOURS = 4
 TRIPS_PER_BAND = 10_000
 
 
-def grid_counts(trips: DataFrame) -> DataFrame:
-    """The ``pickup_count`` and ``dropoff_count`` of each grid cell that holds a point."""
+def grid_counts(trips: DataFrame, *by: str) -> DataFrame:
+    """The ``pickup_count`` and ``dropoff_count`` of each grid cell that holds a point, per `by`."""
 
     def point(position: tuple[str, str]) -> Column:
         cell = CENTRE.cell(*map(F.col, position), CELLS_PER_SIDE)
         return F.struct(cell.alias("cell"), F.lit(position == PICKUP).alias("is_pickup"))
 
     return (
-        trips.select(F.inline(F.array(point(PICKUP), point(DROPOFF))))
+        trips.select(*by, F.inline(F.array(point(PICKUP), point(DROPOFF))))
         .where(F.col("cell").isNotNull())
-        .groupBy("cell.ix", "cell.iy")
+        .groupBy(*by, "cell.ix", "cell.iy")
         .agg(
             F.count_if("is_pickup").alias("pickup_count"),
             F.count_if(~F.col("is_pickup")).alias("dropoff_count"),
@@ -81,6 +81,14 @@ def trip_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_counts(read_clean_trips(spark, data_dir))
 
 
+def band_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the city centre's demand in each four-hour band from all its trips, not from a sample.
+
+    A trip belongs to the band of its pickup hour, the opening hour included.
+    """
+    return grid_counts(with_hour_band(read_clean_trips(spark, data_dir)), "band_start")
+
+
 def hour_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count clean trips in six four-hour bands, both without and with each band's opening hour."""
     counts = {"open_count": F.count_if("inside_band"), "closed_left_count": F.count("*")}

@@ -28,17 +28,21 @@ trips AS (
     FROM latest_trips
     WHERE rules_passed = 5
 ),
-grid_cells AS (
-    SELECT
+grid_points AS (
+    SELECT *,
         least(floor((x + 74.025) / 0.105 * 199), 198)::INT AS ix,
-        least(floor((y - 40.7) / 0.12 * 199), 198)::INT AS iy,
-        count(*) FILTER (is_pickup) AS pickup_count,
-        count(*) FILTER (NOT is_pickup) AS dropoff_count
+        least(floor((y - 40.7) / 0.12 * 199), 198)::INT AS iy
     FROM (
-        SELECT pickup_longitude AS x, pickup_latitude AS y, true AS is_pickup FROM trips
-        UNION ALL SELECT dropoff_longitude, dropoff_latitude, false FROM trips
+        SELECT hour_of_day, pickup_longitude AS x, pickup_latitude AS y, true AS is_pickup FROM trips
+        UNION ALL SELECT hour_of_day, dropoff_longitude, dropoff_latitude, false FROM trips
     )
     WHERE x BETWEEN -74.025 AND -73.92 AND y BETWEEN 40.7 AND 40.82
+),
+grid_cells AS (
+    SELECT ix, iy,
+        count(*) FILTER (is_pickup) AS pickup_count,
+        count(*) FILTER (NOT is_pickup) AS dropoff_count
+    FROM grid_points
     GROUP BY ALL
 ),
 histograms AS (

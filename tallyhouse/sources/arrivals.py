@@ -21,6 +21,8 @@ DEFAULT_BATCHES = 3
 # The id of the batch that fills a table before anything arrives.
 OPENING_BATCH = -(2**63)
 
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def arrival_number(rows: DataFrame, arrival: str) -> Column:
     """Column `arrival` as an integer: itself, or its microseconds if it is a time."""
@@ -54,7 +56,11 @@ def stage_batches(
         return {}
     number = arrival_number(rows, arrival)
     batch = F.coalesce(*(F.when(number <= mark, mark) for mark in marks))
-    rows.withColumn("batch_id", batch).write.parquet(folder, partitionBy="batch_id")
+    # Rows that arrived together lie together, so a batch is cut into a file for each core.
+    file_count = len(marks) * rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(rows.count() // file_count + 1, _LEAST_ROWS_PER_FILE)
+    writer = rows.withColumn("batch_id", batch).write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder, partitionBy="batch_id")
     folders = {mark: f"{folder}/batch_id={mark}" for mark in marks}
     return {mark: path for mark, path in folders.items() if files.exists(rows.sparkSession, path)}
 

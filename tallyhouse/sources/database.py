@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.reshape import empty_table
 from tallyhouse.sources import files
 
+# All threads of a session share its current database, so they take turns at changing it.
+_current_database = threading.Lock()
+
 
 class Database:
     """A catalog database whose tables are the subfolders of `folder`.
@@ -71,9 +75,10 @@ class Database:
 
     @contextmanager
     def _as_current(self) -> Iterator[None]:
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.name)
-        try:
-            yield
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with _current_database:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.name)
+            try:
+                yield
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)

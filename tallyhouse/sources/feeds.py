@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ class Layout:
     quoted: bool
     has_header: bool
     time_pattern: str
-    fields: str = FEED_FIELDS
+    schema: str = FEED_FIELDS
 
 
 LAYOUTS = {
@@ -37,19 +38,27 @@ LAYOUTS = {
 # Separators that a feed of unknown layout may use, and whether its fields may then be quoted.
 GUESSED_SEPARATORS = {",": True, ";": True, "|": True, "\t": False}
 
+# A date in numbers with the year first or last, then optionally a time on a 24 or 12-hour clock.
+_ANY_TIME = (
+    r"(?i)\A(\d{4}[-/.]\d\d[-/.]\d\d|\d{4}[-/.]\d\d?[-/.]\d\d?(?=[ T])|\d\d?[-/.]\d\d?[-/.]\d{4})"
+    r"([ T]\d\d?:\d\d(:[0-5]\d)?| (0?[1-9]|1[0-2]):\d\d(:[0-5]\d)? ?[AP]M)?\z"
+)
 
-def _split(separator: str, quoted: bool, fields: str = FEED_FIELDS) -> Column:
-    """The fields of column ``line``; ``misfit`` is set if there are too few or too many."""
-    options = {
-        "sep": separator,
-        "quote": '"' if quoted else "",
-        "escape": '"' if quoted else "",
-        "columnNameOfCorruptRecord": "misfit",
-    }
-    return F.from_csv("line", f"{fields}, misfit string", options)
 
+def _split(separator: str, quoted: bool, schema: str = FEED_FIELDS) -> Column:
+    """The fields of column ``line``; null unless it has exactly those of the schema.
 
-def _judge(lines: DataFrame, sold_at: Column, *kept: str) -> DataFrame:
+    The test comes first because Spark's CSV parser stops the job at a line with too many fields.
+    """
+    mark = re.escape(separator)
+    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)' if quoted else f"[^{mark}]*+"
+    whole_line = mark.join([field] * len(schema.split(",")))
+    quote = '"' if quoted else ""
+    fields = F.from_csv("line", schema, {"sep": separator, "quote": quote, "escape": quote})
+    return F.when(F.col("line").rlike(rf"\A{whole_line}\z"), fields)
+
+
+def _judge(lines: DataFrame, has_layout: Column, sold_at: Column, *kept: str) -> DataFrame:
     """Type the split ``fields`` of each line, and give a ``reason`` if the line is unusable."""
     fields = F.col("fields")
     typed = F.struct(
@@ -59,8 +68,8 @@ def _judge(lines: DataFrame, sold_at: Column, *kept: str) -> DataFrame:
         parse_decimal(fields["price"]).alias("price"),
     )
     reason = first_reason(
-        unknown_layout=fields.isNull(),
-        field_count=fields["misfit"].isNotNull(),
+        unknown_layout=~has_layout,
+        field_count=fields.isNull(),
         bad_row_index=F.col("typed.source_row").isNull(),
         bad_time=F.col("typed.sold_at").isNull(),
         no_drink=F.coalesce(fields["drink"], F.lit("")) == "",
@@ -80,20 +89,24 @@ def parse_feed_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
         cases = (F.when(F.col("layout") == name, value_of(it)) for name, it in layouts.items())
         return F.coalesce(*cases)
 
-    is_header = (F.col("line_no") == 1) & by_layout(lambda it: F.lit(it.has_header))
-    split = lines.where((F.col("line") != "") & ~is_header.eqNullSafe(True)).withColumn(
-        "fields", once(by_layout(lambda it: _split(it.separator, it.quoted, it.fields)))
-    )
+    has_header = by_layout(lambda it: F.lit(it.has_header))
+    fields = by_layout(lambda it: _split(it.separator, it.quoted, it.schema))
     sold_at = by_layout(lambda it: parse_timestamp("fields.sale_time", [it.time_pattern]))
-    return _judge(split, sold_at, *lines.columns)
+    split = _records(lines, has_header).withColumn("fields", once(fields))
+    return _judge(split, has_header.isNotNull(), sold_at, *lines.columns)
+
+
+def _records(lines: DataFrame, has_header: Column) -> DataFrame:
+    is_header = (F.col("line_no") == 1) & has_header.eqNullSafe(True)
+    return lines.where((F.col("line") != "") & ~is_header)
 
 
 def guess_layouts(lines: DataFrame) -> DataFrame:
     """Guess each file's ``separator``, ``has_header`` and ``day_first`` by a vote of its lines.
 
     The separator is the one that splits the most lines into four fields. The first line is a
-    header if it holds neither a time nor a price. Dates such as 03-04-2023 are read month first,
-    unless more of the file's times make sense day first.
+    header if it has four fields but neither a time nor a price. Dates such as 03-04-2023 are read
+    month first, unless more of the file's times make sense day first.
     """
     fields = F.col("fields")
     reads = {order: _guess_time(F.lit(order)).isNotNull() for order in (False, True)}
@@ -104,8 +117,8 @@ def guess_layouts(lines: DataFrame) -> DataFrame:
         .transform(_split_as_guessed)
         .groupBy("file_id", "separator")
         .agg(
-            F.count_if(fields["misfit"].isNull()).alias("fitting"),
-            F.bool_or((F.col("line_no") == 1) & ~is_data).alias("has_header"),
+            F.count(fields).alias("fitting"),
+            F.bool_or((F.col("line_no") == 1) & fields.isNotNull() & ~is_data).alias("has_header"),
             (F.count_if(reads[True]) > F.count_if(reads[False])).alias("day_first"),
         )
     )
@@ -115,16 +128,9 @@ def guess_layouts(lines: DataFrame) -> DataFrame:
 def parse_unknown_lines(lines: DataFrame) -> DataFrame:
     """Like `parse_feed_lines` for files of no declared layout; also adds what was guessed."""
     guessed = lookup_join(lines, guess_layouts(lines), ["file_id"], "left")
-    is_header = (F.col("line_no") == 1) & F.col("has_header").eqNullSafe(True)
-    split = guessed.where((F.col("line") != "") & ~is_header).transform(_split_as_guessed)
-    return _judge(split, _guess_time(F.col("day_first")), *guessed.columns)
-
-
-# A date in numbers with the year first or last, then optionally a time on a 24 or 12-hour clock.
-_ANY_TIME = (
-    r"(?i)\A(\d{4}[-/.]\d\d[-/.]\d\d|\d{4}[-/.]\d\d?[-/.]\d\d?(?=[ T])|\d\d?[-/.]\d\d?[-/.]\d{4})"
-    r"([ T]\d\d?:\d\d(:[0-5]\d)?| (0?[1-9]|1[0-2]):\d\d(:[0-5]\d)? ?[AP]M)?\z"
-)
+    split = _split_as_guessed(_records(guessed, F.col("has_header")))
+    sold_at = _guess_time(F.col("day_first"))
+    return _judge(split, F.col("separator").isNotNull(), sold_at, *guessed.columns)
 
 
 def _split_as_guessed(lines: DataFrame) -> DataFrame:

@@ -43,8 +43,11 @@ class Outputs:
         The report is a folder of standard UTF-8 CSV parts, each with the header; a small report
         has one part. With `order`, the parts are in order of their names.
         """
-        ordered = rows.orderBy(*order) if order else rows.hint("rebalance")
-        displayed = ordered.select(*headers).toDF(*headers.values())
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance")
+        displayed = rows.select(*headers).toDF(*headers.values())
         displayed.write.csv(
             self.path(name),
             mode="overwrite",

@@ -70,10 +70,13 @@ class DailyUsageStream:
         self.report.merge(batch_id, beside_stock(changes, self.stock))
 
     def _earlier_versions(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """The counted sales that lie within the batch's row ranges, and so may be sent again."""
         self.ranges.append(batch_id, row_ranges(sales.withColumn("batch", F.lit(batch_id))))
         own, earlier = self.ranges.read_batches([batch_id]), self.ranges.read(before=batch_id)
         to_search = overlapping_batches(own, earlier).get(batch_id, ())
-        return self.counted.read_batches(to_search).join(sales, _SALE_KEY, "left_semi")
+        counted = self.counted.read_batches(to_search)
+        in_range = F.col("source_row").between(F.col("first_row"), F.col("last_row"))
+        return lookup_join(counted, own, ["bar_id"]).where(in_range).select(*counted.columns)
 
     @staticmethod
     def _entries(sales: DataFrame, earlier_versions: DataFrame) -> DataFrame:
