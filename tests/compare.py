@@ -1,13 +1,17 @@
-"""Comparing a job's result with its SQL definition."""
+"""Reading results back, and comparing them with their SQL definitions."""
 
 from __future__ import annotations
 
+import csv
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallyhouse.definitions import definition_sql, with_shared_terms
 from tallyhouse.sources.inputs import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -20,13 +24,50 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            # Parquet statistics leave NaN out, so DuckDB must not settle comparisons by them.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {table} AS FROM {scan}")
     return connection
 
 
+def query(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The sorted rows of a DuckDB query over the inputs and the definitions' shared terms."""
+    with connect(data_dir) as connection:
+        return in_order(connection.sql(with_shared_terms(sql)).fetchall())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows, with nulls first and NaN last."""
+
+    def key(value: object) -> tuple:
+        if value is None:
+            return (0,)
+        return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
+
+    return sorted(rows, key=lambda row: tuple(map(key, row)))
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows as sorted tuples, nulls first."""
-    return _sorted([tuple(row) for row in df.select(*columns or "*").collect()])
+    """The frame's rows as sorted tuples."""
+    return in_order(tuple(row) for row in df.select(*columns or "*").collect())
+
+
+def stored_rows(folder: Path, *columns: str) -> list[tuple]:
+    """The sorted rows of a stored Parquet table, as a program other than Spark reads them."""
+    table = pq.read_table(folder, columns=list(columns) or None)
+    return in_order(tuple(row.values()) for row in table.to_pylist())
+
+
+def csv_rows(folder: Path) -> list[list[str]]:
+    """The header and rows of a small CSV report, as a program other than Spark reads them."""
+    (part,) = folder.glob("*.csv")
+    with part.open(encoding="utf-8", newline="") as file:
+        return list(csv.reader(file))
+
+
+def assert_matches_definition(result: DataFrame, job: str, data_dir: str | Path) -> None:
+    """Require a result to be what the SQL definition of `job` gives on the inputs."""
+    assert_matches_sql(result, definition_sql(job), data_dir)
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
@@ -35,7 +76,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(it).lower(), str(it).lower()) for it in relation.types]
         expected_columns = list(zip(relation.columns, types))
-        expected = _sorted(relation.fetchall())
+        expected = in_order(relation.fetchall())
     assert result.dtypes == expected_columns, (result.dtypes, expected_columns)
     actual = rows_of(result)
     for got, wanted in zip(actual, expected):
@@ -48,12 +89,3 @@ def _same(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
-
-
-def _sorted(rows: list[tuple]) -> list[tuple]:
-    def key(value: object) -> tuple:
-        if value is None:
-            return (0,)
-        return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
-
-    return sorted(rows, key=lambda row: tuple(map(key, row)))
