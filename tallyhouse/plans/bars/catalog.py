@@ -98,13 +98,14 @@ def response_hits(responses: DataFrame) -> DataFrame:
     )
     return (
         parse_responses(responses)
+        .withColumn("hit_count", hit_count)
         .select("*", F.posexplode_outer("reply.drinks").alias("place", "hit"))
         .select(
             "response_id",
             F.coalesce(F.col("place") + 1, F.lit(0)).alias("position"),
             "fetched_at",
             "term",
-            hit_count.alias("hit_count"),
+            "hit_count",
             F.json_tuple("hit", "strDrink", "strGlass").alias("drink_name", "glass_name"),
         )
     )

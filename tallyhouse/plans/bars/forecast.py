@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import once
 from tallyhouse.plans.bars.usage import BAR_GLASS, read_glass_sales
 from tallyhouse.scratch import checkpoint_and_measure
 from tallyhouse.sources.outputs import Outputs
@@ -22,7 +23,7 @@ _CHAIN_WEIGHT_IN_SALES = 500
 def forecast_week(glass_sales: DataFrame, first_day: date, history_weeks: int) -> DataFrame:
     """Forecast seven days from `first_day` for each bar and glass sold in the weeks before it.
 
-    The expected count is the glass's mean weekly use times the weekday's share of the bar's
+    The expected count is the glass's usual weekly use times the weekday's share of the bar's
     week; a quiet bar borrows that share from the chain. The forecast is the median of a Poisson
     count with that mean, which minimises the absolute error. Each row also has the
     ``actual_count`` and the ``last_week_count`` to compare it with.
@@ -30,14 +31,16 @@ def forecast_week(glass_sales: DataFrame, first_day: date, history_weeks: int) -
     history = history_weeks * _WEEK
     day = F.date_diff("sale_date", F.lit(first_day - timedelta(days=history)))
     daily = F.array(*(F.count_if(day == number) for number in range(history + _WEEK)))
-    counts = F.col("counts")
-    weekdays = [sum(counts[n] for n in range(weekday, history, _WEEK)) for weekday in range(_WEEK)]
+    counts, usual = F.col("counts"), F.col("usual")
+    weekdays = [sum(usual[n] for n in range(weekday, history, _WEEK)) for weekday in range(_WEEK)]
     weekday_totals = F.array(*map(F.sum, weekdays))
 
     series, chain = checkpoint_and_measure(
         glass_sales.where(day.between(0, history + _WEEK - 1))
         .groupBy(*BAR_GLASS)
-        .agg(daily.alias("counts"), F.count_if(day < history).alias("sold"))
+        .agg(daily.alias("counts"))
+        .withColumn("usual", once(_without_spikes(F.slice(counts, 1, history))))
+        .withColumn("sold", sum(weekdays))
         .where(F.col("sold") > 0),
         weekdays=weekday_totals,
         sold=F.sum("sold"),
@@ -64,6 +67,16 @@ def forecast_week(glass_sales: DataFrame, first_day: date, history_weeks: int) -
     )
 
 
+def _without_spikes(counts: Column) -> Column:
+    """Learn from a day as at most about twice the third busiest one.
+
+    A party, or a till that sent its rows over and over, says nothing about the week after.
+    """
+    ceiling = 2 * F.sort_array(counts, asc=False)[2] + 2
+    ceilings = F.array_repeat(ceiling, F.size(counts))
+    return F.zip_with(counts, ceilings, lambda count, most: F.least(count, most))
+
+
 def _poisson_median(mean: Column) -> Column:
     return F.when(mean < 0.5, 0.0).otherwise(F.floor(mean + 1 / 3 - 0.02 / mean))
 

@@ -5,11 +5,10 @@ from datetime import date
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.plans import bars
 from tallyhouse.plans.bars.forecast import forecast_week
-from tests.compare import query, rows_of, stored_rows
+from tests.compare import query, rows_of, stored_rows, within_edits
 from tests.tables import frame, till_row, write_bar_inputs
 
 
@@ -55,6 +54,20 @@ def test_the_nearest_proper_name_is_suggested(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("inputs", ["small_sample", "odd_inputs"])
+def test_drink_suggestions_are_those_found_by_trying_every_name(spark, request, inputs):
+    data_dir = request.getfixturevalue(inputs)
+    typed = query(data_dir, "SELECT lower(drink), count(*) FROM till_rows GROUP BY ALL")
+    proper = {name for (name,) in query(data_dir, "SELECT lower(drink_name) FROM drink_catalog")}
+    expected = []
+    for name, row_count in typed:
+        if name is not None and name not in proper:
+            near = [(n, it) for it in proper - {None} for n in (1, 2) if within_edits(name, it, n)]
+            expected += [(name, it, distance, row_count) for distance, it in sorted(near)[:1]]
+    fixes = bars.suggest_name_fixes(spark, data_dir).where("kind = 'drink'").drop("kind")
+    assert expected and rows_of(fixes) == expected
+
+
 def test_guessing_layouts_loads_the_same_sales_as_declaring_them(spark, medium_sample, tmp_path):
     declared = bars.ingest_feed_files(spark, medium_sample, str(tmp_path / "declared"))
     guessed = bars.load_unknown_feed(spark, medium_sample, str(tmp_path / "guessed"))
@@ -89,12 +102,22 @@ def test_every_glass_with_a_history_is_forecast_for_seven_days(spark, request, i
     assert all(0 <= count < 1e6 for (count,) in rows_of(forecast, "forecast_count"))
 
 
-def test_sales_in_the_forecast_week_do_not_move_the_forecast(spark):
-    first_day = date(2023, 3, 22)
-    rows = [(1, "flute", date(2023, 3, day)) for day in range(1, 29) for _ in range(day)]
+def forecast_of(spark, daily_counts):
+    """The forecast for the fourth week of March from one glass's counts since the first."""
+    rows = [
+        (1, "flute", date(2023, 3, day))
+        for day, count in enumerate(daily_counts, start=1)
+        for _ in range(count)
+    ]
     sales = frame(spark, "bar_id bigint, glass_name string, sale_date date", rows)
-    hindsight, foresight = (
-        rows_of(forecast_week(known, first_day, 3), "forecast_date", "forecast_count")
-        for known in (sales, sales.where(F.col("sale_date") < first_day))
-    )
-    assert hindsight == foresight
+    forecast = forecast_week(sales, date(2023, 3, 22), history_weeks=3)
+    return [count for _, count in rows_of(forecast, "forecast_date", "forecast_count")]
+
+
+def test_a_weekly_rhythm_is_continued_whatever_is_sold_later(spark):
+    week = [5, 5, 20, 30, 10, 0, 2]
+    assert forecast_of(spark, week * 3) == forecast_of(spark, week * 3 + [99] * 7) == week
+
+
+def test_one_flooded_day_hardly_moves_the_forecast(spark):
+    assert max(forecast_of(spark, [10] * 9 + [20_000] + [10] * 11)) < 15

@@ -65,6 +65,16 @@ def csv_rows(folder: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
+def within_edits(one: str, other: str, edits: int) -> bool:
+    """Whether so many insertions, deletions and substitutions can make two texts equal."""
+    if one == other or edits == 0 or abs(len(one) - len(other)) > edits:
+        return one == other
+    if one[:1] == other[:1]:
+        return within_edits(one[1:], other[1:], edits)
+    rests = [(one[1:], other), (one, other[1:]), (one[1:], other[1:])]
+    return any(within_edits(*rest, edits - 1) for rest in rests)
+
+
 def assert_matches_definition(result: DataFrame, job: str, data_dir: str | Path) -> None:
     """Require a result to be what the SQL definition of `job` gives on the inputs."""
     assert_matches_sql(result, definition_sql(job), data_dir)
