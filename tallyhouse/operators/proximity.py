@@ -1,28 +1,32 @@
 """Grouping points that are linked by chains of near neighbours, without listing the links.
 
-Space is cut into cells so small that all points of a cell are near each other. A cell is then a
-single node, however many points it holds, and can only be linked to the 26 cells around it.
+1. Space is cut into cells so small that all points of a cell are near each other. A cell is then
+   a single node, however many points it holds, and can only be linked to the cells around it.
+2. The bounding boxes of two such cells nearly always tell whether they are linked.
+3. Where they do not, a sweep over the two cells' points decides.
+4. The groups are the connected components of the linked cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.dedupe import rows_sharing_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.scratch import checkpoint
 
 _CELL = ("_cell_0", "_cell_1", "_cell_2")
-_BLOCK = ("_block_0", "_block_1", "_block_2")
-_CELLS_PER_BLOCK = 32
-_FORWARD_STEPS = [list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
+# Cells look for neighbours within blocks of this many cells a side, which bounds every window.
+_BLOCK_SIDES = {"_block_0": 1024, "_block_1": 8, "_block_2": 8}
 
 
 class Axis(NamedTuple):
@@ -38,83 +42,113 @@ def proximity_groups(
     """Group the rows that are connected by being equal in `keys` and near on all three axes.
 
     Returns `row_id`, ``group_id`` (the group's greatest row id) and ``group_size`` for the rows
-    in groups of two or more. Points at a cell border are repeated up to the reach of the first
-    axis, so that should be the one with the shortest reach.
+    in groups of two or more. The sweep repeats a point up to the reach of the first axis, so
+    that should be the one with the shortest reach.
     """
-    cell_key = [*keys, *_CELL]
+    cell_key, coordinates = [*keys, *_CELL], [axis.column for axis in axes]
     cell_of = {cell: floor_div(F.col(a.column), a.reach + 1) for cell, a in zip(_CELL, axes)}
-    points = checkpoint(df.select(row_id, *keys, *(a.column for a in axes))).withColumns(cell_of)
-    cells = points.groupBy(*cell_key).agg(F.max(row_id).alias("node"), F.count("*").alias("size"))
-    cells = checkpoint(_without_loners(cells, keys))
-    members = checkpoint(lookup_join(points, cells.drop("size"), cell_key).drop(*cell_key))
-
-    components = connected_components(_linked_cells(members, _adjacent_cells(cells, keys), axes))
-    cells = cells.join(components, "node", "left").select(
-        "node", "size", F.coalesce("component", "node").alias("component")
+    points = checkpoint(df.select(row_id, *keys, *coordinates)).withColumns(cell_of)
+    cells = points.groupBy(*cell_key).agg(
+        F.max(row_id).alias("node"),
+        F.count("*").alias("size"),
+        F.array(*map(F.min, coordinates)).alias("low"),
+        F.array(*map(F.max, coordinates)).alias("high"),
     )
-    groups = (
-        cells.groupBy("component")
-        .agg(F.max("node").alias("group_id"), F.sum("size").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    grouped_cells = lookup_join(cells, groups, ["component"]).drop("component", "size")
-    return lookup_join(members, grouped_cells, ["node"]).select(row_id, "group_id", "group_size")
+    along_block = Window.partitionBy(*keys, *_BLOCK_SIDES).orderBy(_CELL[0])
+    cells = checkpoint(_without_loners(_in_blocks(cells), along_block))
+    pairs = checkpoint(_cells_within_reach(cells, along_block, axes))
+    members = checkpoint(_members(points, cells, row_id, cell_key, coordinates))
 
+    is_linked = F.size(F.array_remove("step", 0)) <= 1
+    links = pairs.where(is_linked)["a", "b"].union(_sweep(members, pairs.where(~is_linked), axes))
+    labelled = lookup_join(members[row_id, "node"], connected_components(links), ["node"], "left")
+    labelled = checkpoint(labelled.select(row_id, F.coalesce("component", "node").alias("group")))
+    groups = rows_sharing_key(labelled, ["group"], group_id=F.max(row_id))
+    return groups.select(row_id, "group_id", "group_size")
 
-def _without_loners(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the single points with no other in their block of cells, which most points are.
 
-    Blocks overlap by one cell, so any two adjacent cells share a block.
-    """
-    in_blocks = cells
-    for cell, block in zip(_CELL, _BLOCK):
-        own, lower = (floor_div(F.col(cell) - back, _CELLS_PER_BLOCK) for back in (0, 1))
-        in_blocks = in_blocks.withColumn(block, F.explode(F.sequence(lower, own)))
-    return (
-        in_blocks.withColumn("_points", F.sum("size").over(Window.partitionBy(*keys, *_BLOCK)))
-        .where(F.col("_points") > 1)
-        .select(*cells.columns)
-        .distinct()
-    )
+def _members(
+    points: DataFrame, cells: DataFrame, row_id: str, cell_key: list[str], coordinates: list[str]
+) -> DataFrame:
+    """Each ``point`` of the cells with its cell's ``node``. A cell of one point is that point."""
+    cells = cells.select(*cell_key, "node", "size", "low").distinct()
+    is_single = F.col("size") == 1
+    singles = cells.where(is_single).select(F.col("node").alias(row_id), "node", "low")
+    others = lookup_join(points, cells.where(~is_single).select(*cell_key, "node"), cell_key)
+    return others.select(row_id, "node", F.array(*coordinates).alias("point")).union(singles)
+
+
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """Put cells in blocks that overlap by one cell, so that any two neighbours share a block."""
+    for cell, (block, side) in zip(_CELL, _BLOCK_SIDES.items()):
+        own, lower = (floor_div(F.col(cell) - back, side) for back in (0, 1))
+        cells = cells.withColumn(block, F.explode(F.sequence(lower, own)))
+    return cells
 
 
-def _adjacent_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each pair of occupied cells that touch, as ``a``, ``b`` and the ``step`` from a to b."""
-    stepped = (
-        cells.withColumn("step", F.explode(F.lit(_FORWARD_STEPS)))
-        .withColumns({cell: F.col(cell) + F.col("step")[i] for i, cell in enumerate(_CELL)})
-        .withColumnRenamed("node", "a")
+def _without_loners(cells: DataFrame, along_block: WindowSpec) -> DataFrame:
+    """Drop the single points that have their stretch of a block to themselves, as most do."""
+    company = F.sum("size").over(along_block.rangeBetween(-1, 1))
+    return cells.withColumn("company", company).where(F.col("company") > 1)
+
+
+def _cells_within_reach(
+    cells: DataFrame, along_block: WindowSpec, axes: Sequence[Axis]
+) -> DataFrame:
+    """The pairs of cells ``a`` and ``b`` whose bounding boxes are near on every axis.
+
+    For each axis, ``step`` is 0 if all their points are near on it, and else the direction from
+    a to b. So if at most one step is not 0, two of the points are certain to be near.
+    """
+    cell = F.struct("node", F.array(*_CELL).alias("place"), "low", "high")
+    cells_ahead = F.collect_list(cell).over(along_block.rangeBetween(0, 1))
+    a, b = F.col("a"), F.col("b")
+
+    def are_near(number: int, outer: str, inner: str) -> Column:
+        apart = F.greatest(b[outer][number] - a[inner][number], a[outer][number] - b[inner][number])
+        return apart <= axes[number].reach
+
+    some_near = [are_near(number, "low", "high") for number in range(len(axes))]
+    steps = [
+        F.when(are_near(number, "high", "low"), 0).otherwise(b.place[number] - a.place[number])
+        for number in range(len(axes))
+    ]
+    return (
+        cells.select(cell.alias("a"), cells_ahead.alias("ahead"))
+        .select("a", F.explode("ahead").alias("b"))
+        .where(reduce(and_, some_near, a.place < b.place))
+        .select(a.node, b.node, a.low[0], a.high[0], F.array(*steps))
+        .toDF("a", "b", "a_start", "a_end", "step")
     )
-    targets = cells.withColumnRenamed("node", "b")
-    return stepped.join(targets, [*keys, *_CELL]).select("a", "b", "step")
 
 
-def _linked_cells(members: DataFrame, adjacent: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    """Keep the adjacent cells in which some point of ``a`` is near some point of ``b``.
+def _sweep(members: DataFrame, pairs: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Keep the pairs of cells in which some point of ``a`` is near some point of ``b``.
 
-    Axes are turned to point from a to b, and a's points are moved forward by the reach. A link
-    then exists if a point of b lies at or behind a point of a on every axis. For each value of
-    the first axis, a sweep along the second tracks the rearmost b on the third.
+    Axes are turned to point from a to b, and b's points are moved back by the reach. A link then
+    exists if a point of b lies at or behind a point of a on every axis. For each value that a
+    may have on the first axis, a sweep along the second tracks the rearmost b on the third.
     """
-    sides = adjacent.withColumn("node", F.explode(F.array("a", "b")))
+    sides = pairs.withColumn("node", F.explode(F.array("a", "b")))
     in_a = F.col("node") == F.col("a")
 
     def turned(number: int) -> Column:
-        step, axis = F.col("step")[number], axes[number]
-        return step * F.col(axis.column) + F.when(in_a & (step != 0), axis.reach).otherwise(0)
+        step = F.col("step")[number]
+        moved_back = F.when(in_a | (step == 0), 0).otherwise(axes[number].reach)
+        return step * F.col("point")[number] - moved_back
 
-    # Steps never go back on the first axis, so a point of b is behind the rest of its cell.
-    first, span = turned(0), axes[0].reach + 1
-    cell_end = first - F.pmod(first, F.lit(span)) + (span - 1)
-    last = F.when(in_a | (F.col("step")[0] == 0), first).otherwise(cell_end)
+    # Steps never go back on the first axis, so turning it keeps or flattens the span of a.
+    a_start, a_end = (F.col("step")[0] * F.col(end) for end in ("a_start", "a_end"))
+    first, last = F.greatest(turned(0), a_start), F.when(in_a, turned(0)).otherwise(a_end)
     stops = (
         lookup_join(members, sides, ["node"])
-        .withColumn("_first", F.explode(F.sequence(first, last)))
-        .groupBy("a", "b", "_first", turned(1).alias("_second"))
+        .where(first <= last)
+        .withColumn("first", F.explode(F.sequence(first, last)))
+        .groupBy("a", "b", "first", turned(1).alias("second"))
         .agg(
             F.max(F.when(in_a, turned(2))).alias("front_a"),
             F.min(F.when(~in_a, turned(2))).alias("rear_b"),
         )
     )
-    swept = with_running(stops, ["a", "b", "_first"], ["_second"], F.min, rear_b=F.col("rear_b"))
+    swept = with_running(stops, ["a", "b", "first"], ["second"], F.min, rear_b=F.col("rear_b"))
     return swept.where(F.col("rear_b") <= F.col("front_a")).select("a", "b")

@@ -17,10 +17,19 @@ _BAR_DRINK = ("bar_id", "drink")
 _FILE_ORDER = ("source_row", "received_at")
 
 
+def menu_items(sales: DataFrame) -> DataFrame:
+    """Each drink that each bar sold, with the ``price`` and ``source_row`` of its first sale.
+
+    First is in file order. Sales with a price come before all without one.
+    """
+    priced = sales.select(*_BAR_DRINK, nan_to_null(F.col("price")).alias("price"), *_FILE_ORDER)
+    order = [F.col("price").isNull(), *_FILE_ORDER]
+    return first_per_key(priced, _BAR_DRINK, order).drop("received_at")
+
+
 def list_prices(sales: DataFrame) -> DataFrame:
-    """Each bar's first ``price`` for each drink in file order, and its ``source_row``."""
-    priced = sales.dropna(subset=["price"]).select(*_BAR_DRINK, "price", *_FILE_ORDER)
-    return first_per_key(priced, _BAR_DRINK, _FILE_ORDER).drop("received_at")
+    """The `menu_items` that ever had a price."""
+    return menu_items(sales.dropna(subset=["price"]))
 
 
 def first_prices(spark: SparkSession, data_dir: str) -> DataFrame:

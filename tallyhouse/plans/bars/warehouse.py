@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bars.catalog import first_hits
 from tallyhouse.plans.bars.loads import read_or_ingest_till_rows
-from tallyhouse.plans.bars.prices import list_prices
+from tallyhouse.plans.bars.prices import menu_items
 from tallyhouse.plans.bars.sales import drink_ids, quarantine_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import glass_ids, quarantine_inventory, stock_levels
 from tallyhouse.plans.bars.usage import REPORT_SCHEMA, beside_stock, daily_usage
@@ -94,46 +94,57 @@ def drink_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
     return linked.where(is_known).drop("glass_name")
 
 
+def _checked(name: str, rows: DataFrame) -> DataFrame:
+    table = TABLES[name]
+    rows = checkpoint(rows.select(*StructType.fromDDL(table.schema).names))
+    require_complete(rows, name)
+    require_unique(rows, name, table.primary_key)
+    return rows
+
+
 def warehouse_tables(
     till_rows: DataFrame, bar_sites: DataFrame, inventory: DataFrame, catalog: DataFrame
 ) -> dict[str, DataFrame]:
-    """Derive the rows of the six tables from the raw inputs."""
+    """Derive the six tables from the raw inputs; raises `ConstraintViolation` if one is unsound.
+
+    One pass reduces the till rows to the bars' menus, from which drinks and prices follow.
+    """
     spark = till_rows.sparkSession
     sales = valid_sales(till_rows)
-    drinks, glasses, prices = run_together(
-        spark,
-        lambda: drink_ids(sales),
-        lambda: glass_ids(inventory),
-        lambda: checkpoint(list_prices(sales)),
+    menus, glasses = run_together(
+        spark, lambda: checkpoint(menu_items(sales)), lambda: glass_ids(inventory)
     )
-    keyed = {
-        "drinks_dim": lambda: link_drinks(drinks, catalog, glasses).dropna(subset=["glass_id"]),
-        "prices": lambda: lookup_join(prices, drinks, ["drink"]),
-        "sales": lambda: lookup_join(sales, drinks, ["drink"]),
-        "stock": lambda: lookup_join(stock_levels(inventory, bar_sites), glasses, ["glass_name"]),
+    drinks = drink_ids(menus)
+
+    def drinks_dim() -> DataFrame:
+        return _checked("drinks_dim", link_drinks(drinks, catalog, glasses).dropna())
+
+    def prices() -> DataFrame:
+        return _checked("prices", lookup_join(menus.dropna(subset=["price"]), drinks, ["drink"]))
+
+    def keyed_sales() -> DataFrame:
+        # Every sale has a time and belongs to a menu item, so checking those spares a scan.
+        require_complete(menus["bar_id", "drink"], "sales")
+        return lookup_join(sales, drinks, ["drink"])
+
+    def stock() -> DataFrame:
+        levels = stock_levels(inventory, bar_sites)
+        return _checked("stock", lookup_join(levels, glasses, ["glass_name"]))
+
+    derivations = {
+        "glasses_dim": partial(_checked, "glasses_dim", glasses),
+        "drinks_dim": drinks_dim,
+        "bar_dim": partial(_checked, "bar_dim", bar_sites),
+        "prices": prices,
+        "sales": keyed_sales,
+        "stock": stock,
     }
-    tables = dict(zip(keyed, run_together(spark, *keyed.values())))
-    return {"glasses_dim": glasses, "bar_dim": bar_sites, **tables}
+    return dict(zip(derivations, run_together(spark, *derivations.values())))
 
 
 def store_tables(database: Database, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the six tables, unless one breaks a constraint: then none of them is touched."""
-
-    def checked(name: str) -> DataFrame:
-        table = TABLES[name]
-        rows = tables[name].select(*StructType.fromDDL(table.schema).names)
-        # Sales have no key and need no shuffle, so deriving them twice is cheaper than a copy.
-        if table.primary_key:
-            rows = checkpoint(rows)
-            require_unique(rows, name, table.primary_key)
-        require_complete(rows, name)
-        return rows
-
-    approved = run_together(database.spark, *(partial(checked, name) for name in TABLES))
-    writes = (
-        partial(database.replace, name, table.schema, rows)
-        for (name, table), rows in zip(TABLES.items(), approved)
-    )
+    """Replace the stored tables by those that `warehouse_tables` derived and checked."""
+    writes = (partial(database.replace, name, TABLES[name].schema, tables[name]) for name in TABLES)
     run_together(database.spark, *writes)
 
 
@@ -213,17 +224,19 @@ def sales_summary(database: Database) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from till feeds, inventory and catalog, and summarise its sales.
 
-    Besides the six tables and their quarantines, this replaces the report ``daily_usage`` and
-    ``orphans``. Orphans, such as sales of a drink with no known glass, stay in the fact tables.
+    Replaces ``glasses_dim``, ``drinks_dim``, ``bar_dim``, ``prices``, ``sales`` and ``stock``,
+    unless one has a missing value or a repeated key: then none is touched. Beside them go the
+    report ``daily_usage``, ``quarantined_till_rows``, ``quarantined_inventory`` and ``orphans``.
+    Orphans, such as sales of a drink with no known glass, stay in the fact tables.
     """
     outputs = Outputs(spark, output_dir)
     database = load_warehouse(spark, data_dir, outputs)
-    orphan_count, _ = run_together(
+    run_together(
         spark,
-        lambda: outputs.replace_table("orphans", find_orphans(database)).count(),
+        lambda: outputs.replace_table("orphans", find_orphans(database)),
         lambda: database.replace("daily_usage", REPORT_SCHEMA, usage_report(database)),
     )
-    log.info("Built the warehouse in %s; %d ids are orphans", outputs.folder, orphan_count)
+    log.info("Built the warehouse in %s as database %s", outputs.folder, database.name)
     return sales_summary(database)
 
 

@@ -1,4 +1,4 @@
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -34,26 +34,43 @@ def test_components_follow_chains_stars_and_cycles(spark, max_task_edges):
     assert all(component in nodes for component, nodes in found.items())
 
 
-@pytest.mark.parametrize("spread", [4, 7, 60], ids=["dense", "loose", "sparse"])
-def test_proximity_groups_are_those_found_by_comparing_all_pairs(spark, spread):
-    random = Random(spread)
-
-    def within(reaches):
-        return [random.randint(-axis.reach * reaches, axis.reach * reaches) for axis in AXES]
-
+def assert_grouped_as_by_comparing_all_pairs(spark, points):
     def are_near(one, other):
         gaps = (abs(a - b) for a, b in zip(one[2:], other[2:]))
         return one[1] == other[1] and all(gap <= axis.reach for gap, axis in zip(gaps, AXES))
 
-    places = [within(spread) for _ in range(250)]
-    places += [[a + b for a, b in zip(random.choice(places), within(2))] for _ in range(250)]
-    points = [(number, random.choice("aaab"), *place) for number, place in enumerate(places)]
+    points = [(number, *point) for number, point in enumerate(points)]
     links = [(one[0], other[0]) for one, other in combinations(points, 2) if are_near(one, other)]
     expected = [(node, max(nodes), len(nodes)) for nodes in linked_sets(links) for node in nodes]
     groups = proximity_groups(frame(spark, POINT, points), "id", ["kind"], AXES)
     assert rows_of(groups) == sorted(expected)
 
 
+@pytest.mark.parametrize("spread", [4, 7, 60], ids=["dense", "loose", "sparse"])
+def test_scattered_points_are_grouped_exactly(spark, spread):
+    random = Random(spread)
+
+    def within(reaches):
+        return [random.randint(-axis.reach * reaches, axis.reach * reaches) for axis in AXES]
+
+    places = [within(spread) for _ in range(250)]
+    places += [[a + b for a, b in zip(random.choice(places), within(2))] for _ in range(250)]
+    points = [(random.choice("aaab"), *place) for place in places]
+    assert_grouped_as_by_comparing_all_pairs(spark, points)
+
+
+def test_cells_that_meet_at_an_edge_or_corner_are_linked_only_by_near_points(spark):
+    random = Random(0)
+    diagonals = [step for step in product((-1, 0, 1), repeat=3) if step.count(0) < 2]
+    points = [
+        (str(kind), *(n * (a.reach + 1) + random.randint(0, a.reach) for n, a in zip(cell, AXES)))
+        for kind, step in enumerate(diagonals * 15)
+        for cell in [(0, 0, 0), step]
+        for _ in range(random.randint(1, 4))
+    ]
+    assert_grouped_as_by_comparing_all_pairs(spark, points)
+
+
 def test_a_crowd_is_grouped_without_listing_its_billion_pairs(spark):
     crowd = spark.range(50_000).selectExpr("id", "id % 5 AS t", "id % 13 AS x", "id % 11 AS y")
     groups = proximity_groups(crowd, "id", [], AXES).groupBy("group_id", "group_size").count()
