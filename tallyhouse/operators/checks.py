@@ -28,22 +28,23 @@ def complete_rows(df: DataFrame) -> DataFrame:
     return df.where(reduce(and_, (~is_missing(df, column) for column in df.columns)))
 
 
-def missing_value_counts(df: DataFrame, converted: Mapping[str, Column]) -> DataFrame:
-    """Count the missing and unreadable values of some columns in one pass.
+def missing_value_counts(df: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+    """Count the missing and unreadable values of every column in one pass.
 
-    `converted` maps each column to its conversion, which gives null for an unreadable value.
+    A value is unreadable if its column has one of the `conversions` and that gives null.
     Returns ``column_name``, ``row_count``, ``null_count`` and ``unreadable_count``.
     """
-    reports = [
-        F.struct(
+
+    def report(column: str) -> Column:
+        missing, converted = is_missing(df, column), conversions.get(column, F.col(column))
+        return F.struct(
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(is_missing(df, column)).alias("null_count"),
-            F.count_if(~is_missing(df, column) & value.isNull()).alias("unreadable_count"),
+            F.count_if(missing).alias("null_count"),
+            F.count_if(~missing & converted.isNull()).alias("unreadable_count"),
         )
-        for column, value in converted.items()
-    ]
-    return df.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+    return df.agg(F.array(*map(report, df.columns)).alias("reports")).select(F.inline("reports"))
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

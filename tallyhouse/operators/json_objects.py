@@ -36,8 +36,3 @@ def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFr
         .withColumn(name, once(F.when(is_single & well_formed, F.get(typed["items"], 0))))
         .drop("_typed")
     )
-
-
-def only_element(array: Column) -> Column:
-    """The element of an array that has exactly one, else null."""
-    return F.when(F.size(array) == 1, F.get(array, 0))

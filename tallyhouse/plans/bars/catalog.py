@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.operators.search import substring_join
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.arrivals import OPENING_BATCH, pending_batches
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable, hash_partition
@@ -53,6 +54,7 @@ def with_glass(till_rows: DataFrame, catalog: DataFrame, how: str = "inner") ->
 
 def catalog_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalog's entries under the letters a to z, numbered in catalog order."""
+    # The catalog is a menu of fixed size, so a letter's entries always fit one task.
     position = F.row_number().over(Window.partitionBy("letter").orderBy("catalog_order"))
     return (
         read_input(spark, data_dir, "drink_catalog")
@@ -65,9 +67,8 @@ def catalog_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and rank every catalog hit of every drink name keyed in at the tills."""
-    hits = catalog_hits(
-        read_input(spark, data_dir, "till_rows"), read_input(spark, data_dir, "drink_catalog")
-    )
+    catalog = read_input(spark, data_dir, "drink_catalog")
+    hits = catalog_hits(read_till_rows(spark, data_dir), catalog)
     # A term has at most as many hits as the catalog has entries, however many sales there are.
     hit_rank = F.row_number().over(Window.partitionBy("drink").orderBy(*_HIT_ORDER))
     return hits.select(
@@ -81,7 +82,7 @@ def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each drink keyed in the glass of its first hit, keeping drinks that have none."""
-    drinks = read_input(spark, data_dir, "till_rows").select("drink").dropna().distinct()
+    drinks = read_till_rows(spark, data_dir).select("drink").dropna().distinct()
     hits = first_hits(drinks, read_input(spark, data_dir, "drink_catalog"))
     return drinks.join(hits, "drink", "left").fillna(0, "hit_count")
 

@@ -15,6 +15,7 @@ from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.bars.catalog import with_glass
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
 from tallyhouse.plans.bars.sales import judge_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
@@ -115,7 +116,7 @@ def incremental_sales_load(
     returns the current version of every sale with the first and last week that sent it.
     """
     store = SalesStore(Outputs(spark, output_dir))
-    store.catch_up(read_input(spark, data_dir, "till_rows"))
+    store.catch_up(read_till_rows(spark, data_dir))
     return store.sales.read().drop("received_at")
 
 
@@ -159,7 +160,7 @@ def refresh_daily_usage(
     from then on. Returns the report rows that those rows inserted or changed.
     """
     report = running_usage_table(Outputs(spark, output_dir))
-    till_rows = read_input(spark, data_dir, "till_rows")
+    till_rows = read_till_rows(spark, data_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     stock = read_stock_levels(spark, data_dir)
     cutoff = (since - datetime(1970, 1, 1)) // timedelta(microseconds=1)

@@ -9,7 +9,7 @@ from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import parse_feed_lines, parse_unknown_lines
-from tallyhouse.sources.inputs import has_raw_files, has_table, read_input
+from tallyhouse.sources.inputs import has_input, has_raw_files, read_input
 from tallyhouse.sources.outputs import Outputs
 
 _SALE_COLUMNS = ("file_id", "bar_id", "source_row", "sold_at", "drink", "price")
@@ -57,12 +57,15 @@ def load_unknown_feed(
     return _store_feed(parsed, outputs, "line_no", "separator", "has_header", "day_first")
 
 
-def read_or_ingest_till_rows(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
-    """The data folder's till rows; if it has only raw feed files, those are ingested first."""
-    if has_table(spark, data_dir, "till_rows") or not has_raw_files(spark, data_dir, "feed_lines"):
+def read_till_rows(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """The data folder's table ``till_rows`` or, failing that, the sales in its feed files.
+
+    Feed files are ingested first, into `outputs` if given, and count as received when written.
+    """
+    if has_input(spark, data_dir, "till_rows") or not has_raw_files(spark, data_dir, "feed_lines"):
         return read_input(spark, data_dir, "till_rows")
     parsed = parse_feed_lines(_read_feed_lines(spark, data_dir))
-    return _store_feed(parsed, outputs, "landed_at").select(
+    return _store_feed(parsed, outputs or Outputs(spark), "landed_at").select(
         "bar_id",
         "source_row",
         F.col("sold_at").cast("string").alias("sale_time"),

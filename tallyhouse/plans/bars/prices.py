@@ -10,8 +10,8 @@ from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import value_runs
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.sales import valid_sales
-from tallyhouse.sources.inputs import read_input
 
 _BAR_DRINK = ("bar_id", "drink")
 _FILE_ORDER = ("source_row", "received_at")
@@ -34,7 +34,7 @@ def list_prices(sales: DataFrame) -> DataFrame:
 
 def first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price list: each bar's first recorded price for each drink."""
-    return list_prices(valid_sales(read_input(spark, data_dir, "till_rows")))
+    return list_prices(valid_sales(read_till_rows(spark, data_dir)))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A price that returns after another starts a new version.
     """
-    priced = valid_sales(read_input(spark, data_dir, "till_rows")).dropna(subset=["price"])
+    priced = valid_sales(read_till_rows(spark, data_dir)).dropna(subset=["price"])
     return value_runs(priced, _BAR_DRINK, ["sold_at", *_FILE_ORDER], "price").select(
         *_BAR_DRINK,
         F.col("run_no").alias("version"),
@@ -55,7 +55,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_takings_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each bar's daily takings with what its one-price-per-drink list would suggest."""
-    sales = valid_sales(read_input(spark, data_dir, "till_rows"))
+    sales = valid_sales(read_till_rows(spark, data_dir))
     listed = list_prices(sales).select(*_BAR_DRINK, F.col("price").alias("list_price"))
     charged = nan_to_null(F.col("price"))
 
@@ -89,7 +89,7 @@ def suspect_list_prices(spark: SparkSession, data_dir: str, factor: float = 2.0)
         too_low=listed * factor <= usual,
     )
     return (
-        valid_sales(read_input(spark, data_dir, "till_rows"))
+        valid_sales(read_till_rows(spark, data_dir))
         .dropna(subset=["price"])
         .groupBy(*_BAR_DRINK, "price")
         .agg(F.count("*").alias("sales"), first_sale)

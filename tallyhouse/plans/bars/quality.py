@@ -15,6 +15,7 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.search import edit_distance_join
 from tallyhouse.operators.sequences import missing_ranges
 from tallyhouse.plans.bars.catalog import first_hits, with_glass
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.sales import SALE_TIME_PATTERNS, judge_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels, tidy_counts
 from tallyhouse.sources.inputs import read_input
@@ -23,21 +24,15 @@ from tallyhouse.sources.inputs import read_input
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and unconvertible values in every column that the warehouse requires."""
     required = {
-        "till_rows": ("sale_time", "drink", "price"),
-        "glass_inventory": ("glass_type", "stock", "bar"),
-        "drink_catalog": ("drink_name", "glass_name"),
+        "till_rows": read_till_rows(spark, data_dir)["sale_time", "drink", "price"],
+        "glass_inventory": read_input(spark, data_dir, "glass_inventory"),
+        "drink_catalog": read_input(spark, data_dir, "drink_catalog")["drink_name", "glass_name"],
     }
     conversions = {
         "sale_time": parse_timestamp("sale_time", SALE_TIME_PATTERNS),
         "stock": leading_integer(F.col("stock")),
     }
-    counts = {
-        table: missing_value_counts(
-            read_input(spark, data_dir, table),
-            {column: conversions.get(column, F.col(column)) for column in columns},
-        )
-        for table, columns in required.items()
-    }
+    counts = {table: missing_value_counts(rows, conversions) for table, rows in required.items()}
     passed = F.col("null_count") + F.col("unreadable_count") == 0
     return stack("table_name", counts).withColumn("passed", passed)
 
@@ -50,10 +45,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         as_text = {key: F.col(key).cast("string") for key in keys.columns}
         return repeated_keys(keys, keys.columns).withColumns(as_text)
 
-    till_rows, inventory, catalog, trips = (
-        read_input(spark, data_dir, name)
-        for name in ("till_rows", "glass_inventory", "drink_catalog", "cab_trips")
-    )
+    till_rows = read_till_rows(spark, data_dir)
+    inventory = read_input(spark, data_dir, "glass_inventory")
+    catalog = read_input(spark, data_dir, "drink_catalog")
+    trips = read_input(spark, data_dir, "cab_trips")
     return stack(
         "table_name",
         {
@@ -67,10 +62,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find input values that name a bar, glass or drink missing from its dimension."""
-    till_rows, bar_sites, inventory, catalog = (
-        read_input(spark, data_dir, name)
-        for name in ("till_rows", "bar_sites", "glass_inventory", "drink_catalog")
-    )
+    till_rows = read_till_rows(spark, data_dir)
+    bar_sites = read_input(spark, data_dir, "bar_sites")
+    inventory = read_input(spark, data_dir, "glass_inventory")
+    catalog = read_input(spark, data_dir, "drink_catalog")
     known_bars = bar_sites.withColumnRenamed("bar_name", "bar")
     known_glasses = tidy_counts(inventory).select("glass_name").distinct()
     known_drinks = first_hits(till_rows, catalog).join(known_glasses, "glass_name", "left_semi")
@@ -88,7 +83,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every till row, by bar: it is reported, or the first reason why it is not."""
-    till_rows = read_input(spark, data_dir, "till_rows")
+    till_rows = read_till_rows(spark, data_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     rows = judge_till_rows(with_glass(till_rows, catalog, "left"))
     outcome = first_reason(
@@ -109,7 +104,7 @@ def reconcile_sales_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of each bar's row index that never arrived, to request them again."""
-    gaps = missing_ranges(read_input(spark, data_dir, "till_rows"), ["bar_id"], "source_row")
+    gaps = missing_ranges(read_till_rows(spark, data_dir), ["bar_id"], "source_row")
     return gaps.withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
 
 
@@ -121,7 +116,7 @@ def feed_delays(spark: SparkSession, data_dir: str, late_hours: int = 72) -> Dat
     """
     micros = epoch_micros(F.col("received_at")) - epoch_micros(F.col("sold_at"))
     micros_per_hour = HOUR * 1_000_000
-    delays = valid_sales(read_input(spark, data_dir, "till_rows")).select(
+    delays = valid_sales(read_till_rows(spark, data_dir)).select(
         "bar_id",
         floor_div(micros, micros_per_hour).alias("hours"),
         (micros > late_hours * micros_per_hour).alias("late"),
@@ -162,7 +157,7 @@ def name_fixes(typed: DataFrame, proper: DataFrame, max_distance: int) -> DataFr
 def suggest_name_fixes(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Propose catalog names for the misspelt drinks in the feeds and glasses in the inventory."""
     catalog = read_input(spark, data_dir, "drink_catalog")
-    drinks = read_input(spark, data_dir, "till_rows").select("drink")
+    drinks = read_till_rows(spark, data_dir).select("drink")
     glasses = read_input(spark, data_dir, "glass_inventory").select("glass_type")
     return stack(
         "kind",

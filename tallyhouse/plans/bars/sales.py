@@ -9,9 +9,9 @@ from tallyhouse.functions.evaluation import first_reason, once
 from tallyhouse.functions.times import parse_timestamp, week_start
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import surrogate_keys, with_running
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import LAYOUTS
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.outputs import Outputs
 
 SALE_TIME_PATTERNS = tuple(layout.time_pattern for layout in LAYOUTS.values())
@@ -52,7 +52,7 @@ def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Writes ``sales``, and the other till rows to ``quarantined_till_rows``.
     """
     outputs = Outputs(spark, output_dir)
-    till_rows = read_input(spark, data_dir, "till_rows")
+    till_rows = read_till_rows(spark, data_dir)
 
     def store_sales() -> DataFrame:
         sales = valid_sales(till_rows)
@@ -66,7 +66,7 @@ def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def drink_counts_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each bar's drinks by how often its feed names them, with each one's share."""
     counts = (
-        read_input(spark, data_dir, "till_rows")
+        read_till_rows(spark, data_dir)
         .where(F.col("drink").isNotNull())
         .groupBy("bar_id", "drink")
         .agg(F.count("*").alias("row_count"))
@@ -86,7 +86,7 @@ def approx_frequent_drinks(spark: SparkSession, data_dir: str) -> DataFrame:
     most_listed = F.lit(int(1 / BEST_SELLER_SHARE) + 1)
     top = F.call_function("approx_top_k", F.lower("drink"), most_listed, F.lit(_SKETCHED_DRINKS))
     return (
-        valid_sales(read_input(spark, data_dir, "till_rows"))
+        valid_sales(read_till_rows(spark, data_dir))
         .groupBy(week_start(F.col("sale_date")).alias("week_start"))
         .agg(F.count("*").alias("week_sales"), top.alias("top"))
         .select("week_start", "week_sales", F.inline("top").alias("drink", "estimated_count"))

@@ -40,7 +40,7 @@ def judge_counts(counts: DataFrame, bar_sites: DataFrame) -> DataFrame:
 
 def rejected_counts(counts: DataFrame, bar_sites: DataFrame) -> DataFrame:
     """The unusable inventory or recount rows, as they came, with a ``reason``."""
-    judged = judge_counts(counts, bar_sites)
+    judged = judge_counts(counts, bar_sites.dropDuplicates(["bar_name"]))
     return judged.where(F.col("reason").isNotNull()).select(*counts.columns, "reason")
 
 

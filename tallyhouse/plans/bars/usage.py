@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.sequences import join_as_of, with_streak
 from tallyhouse.plans.bars.catalog import with_glass
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.sales import valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels, valid_recounts
 from tallyhouse.scratch import checkpoint
@@ -30,7 +31,7 @@ _BAR_GROUPS = 8
 
 def read_glass_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose drink has a glass, with its ``glass_name``."""
-    till_rows = read_input(spark, data_dir, "till_rows")
+    till_rows = read_till_rows(spark, data_dir)
     return valid_sales(with_glass(till_rows, read_input(spark, data_dir, "drink_catalog")))
 
 

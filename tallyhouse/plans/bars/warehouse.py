@@ -16,7 +16,7 @@ from tallyhouse.operators.checks import orphan_keys, require_complete, require_u
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bars.catalog import first_hits
-from tallyhouse.plans.bars.loads import read_or_ingest_till_rows
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.prices import menu_items
 from tallyhouse.plans.bars.sales import drink_ids, quarantine_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import glass_ids, quarantine_inventory, stock_levels
@@ -84,7 +84,7 @@ def drink_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     drinks, glasses = run_together(
         spark,
-        lambda: drink_ids(valid_sales(read_input(spark, data_dir, "till_rows"))),
+        lambda: drink_ids(valid_sales(read_till_rows(spark, data_dir))),
         lambda: glass_ids(read_input(spark, data_dir, "glass_inventory")),
     )
     linked = link_drinks(drinks, read_input(spark, data_dir, "drink_catalog"), glasses)
@@ -159,7 +159,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> Database:
 
 def load_warehouse(spark: SparkSession, data_dir: str, outputs: Outputs) -> Database:
     """Replace the six tables from the inputs, quarantining the rows that cannot be loaded."""
-    till_rows = read_or_ingest_till_rows(spark, data_dir, outputs)
+    till_rows = read_till_rows(spark, data_dir, outputs)
     bar_sites = read_input(spark, data_dir, "bar_sites")
     inventory = read_input(spark, data_dir, "glass_inventory")
     catalog = read_input(spark, data_dir, "drink_catalog")

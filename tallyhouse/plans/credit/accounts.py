@@ -88,19 +88,11 @@ def account_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise balances and scores by bank and employment status, by bank, and in total."""
-    keys = ["level", "bank_name", "employment_status"]
-    balance = "outstanding_balance"
-
-    def group(level: str, *grouped: str) -> Column:
-        values = (F.col(key) if key in grouped else F.lit(None).cast("string") for key in keys[1:])
-        return F.struct(*(value.alias(key) for key, value in zip(keys, [F.lit(level), *values])))
-
-    levels = F.array(group("detail", *keys), group("bank", "bank_name"), group("total"))
-    members = _read_enriched(spark, data_dir).select(F.inline(levels), "doc_id", "score", balance)
-    # An empty member keeps the total row when no account has a report.
-    members = members.unionByName(
-        spark.range(1).select(F.lit("total").alias("level")), allowMissingColumns=True
-    )
+    groups, balance = ["bank_name", "employment_status"], "outstanding_balance"
+    pairs = checkpoint(_read_enriched(spark, data_dir).select("doc_id", "score", balance, *groups))
+    # A row of nulls keeps the total row when no account has a report.
+    overall = pairs.drop(*groups).unionByName(spark.range(1).select(), allowMissingColumns=True)
+    levels = {"detail": pairs, "bank": pairs.drop("employment_status"), "total": overall}
     subtotals = (
         F.count("doc_id").alias("accounts"),
         F.count("score").alias("scores"),
@@ -108,8 +100,8 @@ def bank_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total_balance = F.sum(F.col(balance).cast("decimal(18,0)") * F.col(VALUE_COUNT))
     return (
-        value_ranks(members, keys, balance, *subtotals)
-        .groupBy(*keys)
+        value_ranks(stack("level", levels), ["level", *groups], balance, *subtotals)
+        .groupBy("level", *groups)
         .agg(
             F.sum("accounts").alias("account_count"),
             total_balance.try_cast("long").alias("total_balance"),

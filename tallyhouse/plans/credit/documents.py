@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.times import from_epoch_millis, parse_timestamp
-from tallyhouse.operators.json_objects import only_element, with_json_object
+from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_input, read_stored
 from tallyhouse.sources.outputs import Outputs
 
 ACCOUNT_PATHS = "accounts/*.json"
@@ -97,19 +97,16 @@ def parse_reports(report_docs: DataFrame) -> DataFrame:
     document = F.col("json")
     blocks = document["report"]["ScoreBlock"]["Delphi"]
     block_count = F.coalesce(F.array_size(blocks), F.lit(0))
+    first_score = parse_integer(F.get_json_object(F.get(blocks, 0), "$.Score"))
     bank = document["report"]["Summary"]["Payment_Profiles"]["CPA"]["Bank"]
-
-    def score_of(block: Column) -> Column:
-        return parse_integer(F.get_json_object(block, "$.Score"))
-
     return _parse(
         report_docs,
         REPORT_PATHS,
         REPORT_FIELDS,
         account_id=parse_integer(document["account-id"]),
         pulled_at=parse_timestamp("json.`pulled-timestamp`", PULLED_PATTERNS),
-        score=score_of(only_element(blocks)),
-        first_score=score_of(F.get(blocks, 0)),
+        score=F.when(block_count == 1, first_score),
+        first_score=first_score,
         score_blocks=block_count,
         score_warning=block_count != 1,
         active_accounts=parse_integer(bank[_ACTIVE_ACCOUNTS]),
@@ -128,12 +125,16 @@ def invalid(parsed: DataFrame) -> DataFrame:
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid account documents of a data folder."""
+    """The valid account documents of a data folder, or those that the loader stored in it."""
+    if (stored := read_stored(spark, data_dir, "account_table", "account_docs")) is not None:
+        return stored
     return valid(parse_accounts(read_input(spark, data_dir, "account_docs")))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid credit reports of a data folder."""
+    """The valid credit reports of a data folder, or those that the loader stored in it."""
+    if (stored := read_stored(spark, data_dir, "report_table", "report_docs")) is not None:
+        return stored
     return valid(parse_reports(read_input(spark, data_dir, "report_docs")))
 
 
@@ -150,31 +151,22 @@ def quarantine_invalid(
     return valid(parsed).select(*columns)
 
 
+def _store(parsed: DataFrame, outputs: Outputs, table: str, quarantine: str) -> DataFrame:
+    documents = quarantine_invalid(parsed, valid(parsed).columns, outputs, quarantine)
+    return outputs.replace_table(table, documents)
+
+
 def load_account_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the account files into a flat typed table, keeping only each account's user part.
 
     Writes ``account_table``, and the files that are not JSON objects to ``quarantined_accounts``.
+    The stored table also has the load order and version columns that later jobs need.
     """
-    outputs = Outputs(spark, output_dir)
-    columns = (
-        "file_path",
-        "uuid",
-        "account_id",
-        "created_at",
-        "updated_at",
-        "user_id",
-        "first_name",
-        "last_name",
-        "employment_status",
-        "bank_name",
-        "salary_amount",
-        "address_count",
-    )
     parsed = parse_accounts(read_input(spark, data_dir, "account_docs"))
-    accounts = quarantine_invalid(parsed, columns, outputs, "quarantined_accounts")
-    return outputs.replace_table("account_table", accounts)
+    stored = _store(parsed, Outputs(spark, output_dir), "account_table", "quarantined_accounts")
+    return stored.drop("doc_id", "landed_at", "version", "is_deleted")
 
 
 def load_report_documents(
@@ -183,18 +175,8 @@ def load_report_documents(
     """Load the credit reports into a narrow typed table, flagging those without a single score.
 
     Writes ``report_table``, and the files that are not JSON objects to ``quarantined_reports``.
+    The stored table also has the load order and first score that later jobs need.
     """
-    outputs = Outputs(spark, output_dir)
-    columns = (
-        "file_path",
-        "account_id",
-        "pulled_at",
-        "score",
-        "score_blocks",
-        "score_warning",
-        "active_accounts",
-        "outstanding_balance",
-    )
     parsed = parse_reports(read_input(spark, data_dir, "report_docs"))
-    reports = quarantine_invalid(parsed, columns, outputs, "quarantined_reports")
-    return outputs.replace_table("report_table", reports)
+    stored = _store(parsed, Outputs(spark, output_dir), "report_table", "quarantined_reports")
+    return stored.drop("doc_id", "landed_at", "first_score")

@@ -24,6 +24,7 @@ from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.trips.loads import read_trips
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
+from tallyhouse.sources.inputs import read_stored
 from tallyhouse.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -114,8 +115,9 @@ def cleaned(raw: DataFrame, limits: TripLimits = LIMITS) -> DataFrame:
 
 
 def read_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `cleaned` trips of a data folder."""
-    return cleaned(read_trips(spark, data_dir))
+    """The `cleaned` trips of a data folder, or those that `clean_trips` stored in it."""
+    stored = read_stored(spark, data_dir, "clean_trips", "cab_trips", "trip_lines")
+    return cleaned(read_trips(spark, data_dir)) if stored is None else stored
 
 
 def cleaning_funnel(raw: DataFrame, latest: DataFrame, limits: TripLimits = LIMITS) -> DataFrame:

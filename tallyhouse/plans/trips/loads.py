@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.headed_csv import infer_column_types, parse_by_header
-from tallyhouse.sources.inputs import TRIP_FIELDS, has_raw_files, has_table, read_input
+from tallyhouse.sources.inputs import TRIP_FIELDS, has_input, has_raw_files, read_input
 from tallyhouse.sources.outputs import Outputs
 
 # A row's number is its file's number followed by this many bits of line number.
@@ -27,7 +27,7 @@ def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = Non
     For files, ``row_no`` follows their names and lines, and with `outputs` the lines that cannot
     be read are stored in ``quarantined_trip_lines``.
     """
-    if has_table(spark, data_dir, "cab_trips") or not has_raw_files(spark, data_dir, "trip_lines"):
+    if has_input(spark, data_dir, "cab_trips") or not has_raw_files(spark, data_dir, "trip_lines"):
         return read_input(spark, data_dir, "cab_trips")
     parsed = parse_by_header(read_input(spark, data_dir, "trip_lines"), TRIP_FIELDS)
     if outputs:

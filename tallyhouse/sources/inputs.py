@@ -42,16 +42,28 @@ RAW_FOLDERS = {
 }
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder holds the input as a Parquet or CSV table."""
-    return any(files.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "csv"))
-
-
 def has_raw_files(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the input as a subfolder of raw files."""
     return name in RAW_FOLDERS and files.exists(spark, f"{data_dir}/{RAW_FOLDERS[name]}")
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the input in any form."""
+    is_table = any(files.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "csv"))
+    return is_table or has_raw_files(spark, data_dir, name)
+
+
+def read_stored(spark: SparkSession, data_dir: str, table: str, *made_of: str) -> DataFrame | None:
+    """The table that an earlier job stored, if `data_dir` is that job's output folder.
+
+    It is passed over if the folder also holds an input that it is `made_of`, which may be newer.
+    """
+    if any(has_input(spark, data_dir, name) for name in made_of):
+        return None
+    folder = f"{data_dir}/{table}"
+    return spark.read.parquet(folder) if files.is_complete(spark, folder) else None
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input from ``<name>.parquet``, ``<name>.csv`` or its folder of raw files.
 

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.plans.bars.catalog import with_glass
 from tallyhouse.plans.bars.increments import running_usage_table
+from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
 from tallyhouse.plans.bars.sales import valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
@@ -232,30 +233,39 @@ class HourlySalesStream:
 def stream_daily_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the till rows into the daily usage report, counting resent rows once."""
+    """Stream the till rows into the daily usage report, counting resent rows once.
+
+    Keeps and returns table ``running_usage``.
+    """
     outputs = Outputs(spark, output_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     job = DailyUsageStream(outputs, catalog, read_stock_levels(spark, data_dir))
-    replay(read_input(spark, data_dir, "till_rows"), "received_at", job.writer, outputs)
+    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
     return job.current()
 
 
 def stream_runout_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the till rows, raising one alert when a day's sales in a glass pass its stock."""
+    """Stream the till rows, raising one alert when a day's sales in a glass pass its stock.
+
+    Keeps and returns table ``runout_alerts``; an alert describes the sale that found no glass.
+    """
     outputs = Outputs(spark, output_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     job = RunoutAlertStream(outputs, catalog, read_stock_levels(spark, data_dir))
-    replay(read_input(spark, data_dir, "till_rows"), "received_at", job.writer, outputs)
+    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
     return job.current()
 
 
 def stream_hourly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the till rows into hourly counts per bar, setting aside those over three days late."""
+    """Stream the till rows into hourly counts per bar, setting aside those over three days late.
+
+    Keeps and returns table ``hourly_sales``. The late sales go to ``late_sales``.
+    """
     outputs = Outputs(spark, output_dir)
     job = HourlySalesStream(outputs)
-    replay(read_input(spark, data_dir, "till_rows"), "received_at", job.writer, outputs)
+    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
     return job.current()

@@ -50,8 +50,13 @@ class EnrichedAccountStream:
         )
 
     def writer(self, report_docs: DataFrame) -> DataStreamWriter:
+        """The query that feeds a stream of report documents into the tables."""
         return parse_reports(report_docs).writeStream.foreachBatch(self._process)
 
+    def current(self) -> DataFrame:
+        """The enriched accounts as of the last batch."""
+        return self.enriched.read().drop("report_id")
+
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
         parsed = checkpoint(parsed)
         latest = latest_reports(valid(parsed)).withColumn("report_id", F.col("doc_id"))
@@ -61,14 +66,15 @@ class EnrichedAccountStream:
             lambda: self.quarantine.append(batch_id, invalid(parsed)),
         )
 
-    def current(self) -> DataFrame:
-        return self.enriched.read().drop("report_id")
-
 
 def stream_enriched_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the credit reports, keeping each account's bank data and score current."""
+    """Stream the credit reports, keeping each account's bank data and score current.
+
+    Keeps and returns table ``enriched_accounts``. Invalid documents go to ``quarantined_accounts``
+    and ``quarantined_report_batches``.
+    """
     outputs = Outputs(spark, output_dir)
     parsed = parse_accounts(read_input(spark, data_dir, "account_docs"))
     accounts = quarantine_invalid(parsed, ACCOUNT_COLUMNS, outputs, "quarantined_accounts")

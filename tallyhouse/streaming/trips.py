@@ -44,11 +44,13 @@ class CleanTripStream:
         )
 
     def writer(self, raw_trips: DataFrame) -> DataStreamWriter:
+        """The query that feeds a stream of raw trips into the table."""
         # A row with an unreadable pickup time is no clean trip, and no copy of one.
         copies = typed_trips(raw_trips).where(F.col("pickup_datetime").isNotNull())
         return copies.writeStream.foreachBatch(lambda rows, batch: self.trips.merge(batch, rows))
 
     def current(self) -> DataFrame:
+        """The clean trips as of the last batch."""
         return self.trips.read().where(~F.col("withdrawn")).drop("unreadable_pickup", "withdrawn")
 
 
@@ -71,6 +73,7 @@ class PickupWindowStream:
         )
 
     def writer(self, raw_trips: DataFrame) -> DataStreamWriter:
+        """The query that feeds a stream of raw trips into the table."""
         is_outside = ~CITY.contains(*map(F.col, PICKUP)).eqNullSafe(True)
         totals = (
             raw_trips.withColumn("pickup", once(parse_timestamp("pickup_datetime")))
@@ -84,13 +87,17 @@ class PickupWindowStream:
         )
 
     def current(self) -> DataFrame:
+        """All windows as of the last batch."""
         return self.windows.read()
 
 
 def stream_clean_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the raw trips into the clean table; later copies replace or withdraw earlier ones."""
+    """Stream the raw trips into the clean table; later copies replace or withdraw earlier ones.
+
+    Keeps table ``current_trips``, and returns each clean trip with the number of its copies.
+    """
     outputs = Outputs(spark, output_dir)
     job = CleanTripStream(outputs)
     replay(read_trips(spark, data_dir), "row_no", job.writer, outputs)
@@ -102,8 +109,12 @@ def stream_clean_trips(
 def stream_pickup_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the raw trips into sliding hourly counts per vendor, with those outside the city."""
+    """Stream the raw trips into sliding hourly counts per vendor, with those outside the city.
+
+    Keeps and returns table ``pickup_windows``.
+    """
     outputs = Outputs(spark, output_dir)
     job = PickupWindowStream(outputs)
-    replay(read_trips(spark, data_dir), "row_no", job.writer, outputs)
+    pickups = read_trips(spark, data_dir).select("row_no", "vendor_id", "pickup_datetime", *PICKUP)
+    replay(pickups, "row_no", job.writer, outputs)
     return job.current()

@@ -101,7 +101,7 @@ def test_a_second_run_of_the_script_replaces_what_the_first_left(spark, tmp_path
     ]
 
 
-def test_the_warehouse_can_be_built_from_raw_files_alone(spark, tmp_path, out):
+def test_the_warehouse_and_the_reports_need_only_raw_files(spark, tmp_path, out):
     texts = {
         "bar_sites.csv": "bar_id,bar_name,layout\n1,london,tab\n2,budapest,comma_mdy\n",
         "glass_inventory.csv": "glass_type,stock,bar\nflute,1,london\nflute,3 pcs,budapest\n",
@@ -121,6 +121,8 @@ def test_the_warehouse_can_be_built_from_raw_files_alone(spark, tmp_path, out):
     assert found == [("budapest", 4.0, 3, 1), ("london", 5.5, 1, 2)]
     reasons = stored_rows(out / "quarantined_feed_lines", "reason")
     assert reasons == [("field_count",), ("unknown_layout",)]
+    plan = bars.glass_transfer_plan(spark, str(tmp_path))
+    assert rows_of(plan, "bar_id", "to_send", "to_receive") == [(1, 0, 1), (2, 1, 0)]
 
 
 def test_one_bars_report_can_be_read_on_its_own(spark, data_dir, out):
@@ -148,6 +150,7 @@ def test_inventory_rows_are_quarantined_with_their_first_fault(spark, tmp_path,
     ]
     inventory = [("flute", "007", "london"), ("flute", "2", "london")]
     inventory += [row[:-1] for row in rejected]
-    data_dir = write_bar_inputs(tmp_path, [], glass_inventory=inventory)
-    assert rows_of(bars.stock_fact(spark, data_dir, str(out))) == [(1, 0, 7, 2)]
+    namesakes = [(1, "london", "tab"), (2, "london", "tab")]
+    data_dir = write_bar_inputs(tmp_path, [], glass_inventory=inventory, bar_sites=namesakes)
+    assert rows_of(bars.stock_fact(spark, data_dir, str(out))) == [(1, 0, 7, 2), (2, 0, 7, 2)]
     assert stored_rows(out / "quarantined_inventory") == rejected

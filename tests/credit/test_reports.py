@@ -86,6 +86,13 @@ def test_the_loaders_store_valid_documents_and_quarantine_the_rest(spark, data_d
     assert stored_rows(out / "quarantined_reports", "file_path") == [(REPORTS[-1][1],)]
 
 
+def test_later_jobs_can_start_from_the_loaded_tables(spark, odd_inputs, out):
+    credit.load_account_documents(spark, odd_inputs, str(out))
+    credit.load_report_documents(spark, odd_inputs, str(out))
+    for job in (credit.bank_exposure_summary, credit.score_chunk_ranges):
+        assert_matches_definition(job(spark, str(out)), job.__name__, odd_inputs)
+
+
 def test_an_older_version_neither_overwrites_nor_revives_an_account(spark, tmp_path, out):
     exports = account_docs(
         account_json(1, {"bankName": "new"}, updatedTimestamp=20),

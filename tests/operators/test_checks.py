@@ -20,9 +20,8 @@ def test_nan_is_missing_and_empty_text_is_not(items):
 
 
 def test_unreadable_values_are_counted_apart_from_missing_ones(items):
-    converted = {"amount": leading_integer(F.col("amount")), "price": F.col("price")}
-    counts = checks.missing_value_counts(items, converted)
-    assert rows_of(counts) == [("amount", 5, 1, 2), ("price", 5, 2, 0)]
+    counts = checks.missing_value_counts(items, {"amount": leading_integer(F.col("amount"))})
+    assert rows_of(counts) == [("amount", 5, 1, 2), ("id", 5, 2, 0), ("price", 5, 2, 0)]
 
 
 def test_null_keys_are_neither_repeats_nor_orphans(spark, items):

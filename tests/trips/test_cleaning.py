@@ -2,7 +2,7 @@ import math
 
 from tallyhouse.plans import trips
 from tallyhouse.plans.trips.cleaning import TripLimits
-from tests.compare import rows_of, stored_rows
+from tests.compare import assert_matches_definition, rows_of, stored_rows
 from tests.tables import trip, write_inputs
 
 RANK = {"pickup_longitude": -73.95, "pickup_latitude": 40.8}
@@ -82,3 +82,12 @@ def test_insights_replace_the_tables_behind_all_plots(spark, small_sample, tmp_p
     assert stored_rows(out / "pickup_grid") == [(47, 82, 2)]
     assert stored_rows(out / "dropoff_grid") == [(104, 99, 1)]
     assert stored_rows(out / "band_samples", "row_no", "band_start") == [(1, 8)]
+
+
+def test_later_jobs_can_start_from_the_stored_clean_trips(spark, odd_inputs, out):
+    trips.clean_trips(spark, odd_inputs, str(out))
+    for job in (trips.trip_insights, trips.resent_trip_groups):
+        assert_matches_definition(job(spark, str(out)), job.__name__, odd_inputs)
+
+    with_newer_raw_trips = write_inputs(out, cab_trips=[trip(1, trip_duration=5)])
+    assert rows_of(trips.check_trip_duration(spark, with_newer_raw_trips), "row_no") == [(1,)]
