@@ -99,6 +99,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch())
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """The UTC wall clock at an epoch time in milliseconds; null outside the years 1 to 9999."""
     in_calendar = F.when(millis.between(*_CALENDAR_MILLIS), millis)

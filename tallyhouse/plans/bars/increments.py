@@ -22,7 +22,7 @@ from tallyhouse.plans.bars.stock import read_stock_levels
 from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock, daily_usage
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import arrival_number, arrived_after, pending_batches
+from tallyhouse.sources.arrivals import arrival_number, arrived_after, arrived_by, pending_batches
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable
 from tallyhouse.sources.inputs import SCHEMAS, read_input
 from tallyhouse.sources.outputs import Outputs
@@ -165,7 +165,7 @@ def refresh_daily_usage(
     stock = read_stock_levels(spark, data_dir)
     cutoff = (since - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
-    earlier = till_rows.where(arrival_number(till_rows, "received_at") < cutoff)
+    earlier = till_rows.where(arrived_by(till_rows, "received_at", cutoff - 1))
     add_new_sales(report, earlier, catalog, stock)
     add_new_sales(report, till_rows, catalog, stock)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tallyhouse.functions.times import epoch_micros
+from tallyhouse.functions.times import epoch_micros, from_epoch_micros
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources import files
 
@@ -24,16 +24,24 @@ OPENING_BATCH = -(2**63)
 _LEAST_ROWS_PER_FILE = 20_000
 
 
+def _is_time(rows: DataFrame, arrival: str) -> bool:
+    return isinstance(rows.schema[arrival].dataType, TimestampNTZType)
+
+
 def arrival_number(rows: DataFrame, arrival: str) -> Column:
     """Column `arrival` as an integer: itself, or its microseconds if it is a time."""
-    if isinstance(rows.schema[arrival].dataType, TimestampNTZType):
-        return epoch_micros(F.col(arrival))
-    return F.col(arrival)
+    return epoch_micros(F.col(arrival)) if _is_time(rows, arrival) else F.col(arrival)
+
+
+def arrived_by(rows: DataFrame, arrival: str, mark: int) -> Column:
+    """Whether a row is within a high-water mark, as a plain comparison that a source can apply."""
+    limit = from_epoch_micros(F.lit(mark)) if _is_time(rows, arrival) else F.lit(mark)
+    return F.col(arrival) <= limit
 
 
 def arrived_after(rows: DataFrame, arrival: str, mark: int | None) -> DataFrame:
     """The rows beyond a high-water mark; all rows if there is none yet."""
-    return rows if mark is None else rows.where(arrival_number(rows, arrival) > mark)
+    return rows if mark is None else rows.where(~arrived_by(rows, arrival, mark))
 
 
 def even_marks(rows: DataFrame, arrival: str, batches: int) -> list[int]:
@@ -54,8 +62,7 @@ def stage_batches(
     """
     if not marks:
         return {}
-    number = arrival_number(rows, arrival)
-    batch = F.coalesce(*(F.when(number <= mark, mark) for mark in marks))
+    batch = F.coalesce(*(F.when(arrived_by(rows, arrival, mark), mark) for mark in marks))
     # Rows that arrived together lie together, so a batch is cut into a file for each core.
     file_count = len(marks) * rows.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(rows.count() // file_count + 1, _LEAST_ROWS_PER_FILE)

@@ -39,10 +39,12 @@ class Database:
 
     def declare(self, table: str, schema: str) -> None:
         """Enter a table in the catalog with the given columns, over any files that it has."""
+        folder = f"{self.folder}/{table}"
+        files.make_folder(self.spark, folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table)}")
         self.spark.sql(
             f"CREATE TABLE {self._identifier(table)} ({schema}) USING parquet LOCATION :folder",
-            {"folder": f"{self.folder}/{table}"},
+            {"folder": folder},
         )
 
     def replace(self, table: str, schema: str, rows: DataFrame | None = None) -> None:

@@ -61,14 +61,15 @@ def read_lines(
 
 
 def read_documents(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
-    """Read every file under ``root/subfolder`` as one document.
+    """Read every JSON file under ``root/subfolder`` as one document.
 
     Returns ``doc_id`` (from 1, in path order), ``file_path`` (relative to `root`), ``landed_at``
     and the text as ``doc``. The files are opened once, however often the result is used.
     """
-    scan = spark.read.text(f"{root}/{subfolder}", wholetext=True, recursiveFileLookup=True)
-    documents = scan.select(
-        files.path_below(spark, root).alias("file_path"), _landed_at(), F.col("value").alias("doc")
+    scan = spark.read.text(
+        f"{root}/{subfolder}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    numbered = with_position(checkpoint(documents), ["file_path"], "doc_id", start=1)
-    return numbered.select("doc_id", *documents.columns)
+    path = files.path_below(spark, root).alias("file_path")
+    documents = checkpoint(scan.select(path, _landed_at(), F.col("value").alias("doc")))
+    ids = number_files(documents.select("file_path")).withColumnRenamed("file_id", "doc_id")
+    return lookup_join(documents, ids, ["file_path"]).select("doc_id", *documents.columns)

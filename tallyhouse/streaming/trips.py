@@ -115,6 +115,9 @@ def stream_pickup_windows(
     """
     outputs = Outputs(spark, output_dir)
     job = PickupWindowStream(outputs)
-    pickups = read_trips(spark, data_dir).select("row_no", "vendor_id", "pickup_datetime", *PICKUP)
+    # Spark keeps a state store for each shuffle partition, and this small state needs few.
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    pickups = read_trips(narrow, data_dir).select("row_no", "vendor_id", "pickup_datetime", *PICKUP)
     replay(pickups, "row_no", job.writer, outputs)
     return job.current()
