@@ -39,8 +39,9 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of `facts` over all shuffle partitions.
 
-    Only the lookup rows of hot keys are copied. A fact's salt is the number of its input
-    partition, which unlike a random number is the same when a lost task runs again.
+    A first pass over the facts finds the hot keys, and only their lookup rows are copied. A
+    fact's salt is the number of its input partition, which unlike a random number is the same
+    when a lost task runs again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")

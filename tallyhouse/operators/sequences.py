@@ -94,13 +94,14 @@ def value_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     Returns the keys, ``run_no`` from 1, the value, ``row_count``, and ``run_start`` and
     ``next_start``: the leading order column where this run and the next one begin.
     """
+    counted_copies = df.groupBy(*keys, *order, value).agg(F.count("*").alias("_rows"))
     # Sorting a slice by value moves all rows of a run, and no others with its value, equally far.
     pieces = checkpoint(
-        in_slices(df.select(*keys, *order, value), [*keys, *order])
+        in_slices(counted_copies, [*keys, *order])
         .sortWithinPartitions(*keys, value, ROW)
         .withColumn("_moved", F.monotonically_increasing_id() - F.col(ROW))
         .groupBy(*keys, SLICE, value, "_moved")
-        .agg(F.min(ROW).alias(ROW), F.min(order[0]).alias("_start"), F.count("*").alias("_rows"))
+        .agg(F.min(ROW).alias(ROW), F.min(order[0]).alias("_start"), F.sum("_rows").alias("_rows"))
     )
 
     # A run that crosses a slice boundary comes in pieces, which must share a number.

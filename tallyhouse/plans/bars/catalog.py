@@ -18,6 +18,7 @@ from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.operators.search import substring_join
 from tallyhouse.plans.bars.loads import read_till_rows
+from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.arrivals import OPENING_BATCH, pending_batches
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable, hash_partition
@@ -82,7 +83,7 @@ def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each drink keyed in the glass of its first hit, keeping drinks that have none."""
-    drinks = read_till_rows(spark, data_dir).select("drink").dropna().distinct()
+    drinks = checkpoint(read_till_rows(spark, data_dir).select("drink").dropna().distinct())
     hits = first_hits(drinks, read_input(spark, data_dir, "drink_catalog"))
     return drinks.join(hits, "drink", "left").fillna(0, "hit_count")
 

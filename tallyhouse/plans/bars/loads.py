@@ -28,7 +28,7 @@ def _store_feed(parsed: DataFrame, outputs: Outputs, *extra_columns: str) -> Dat
     stored, _ = run_together(
         outputs.spark,
         lambda: outputs.replace_table("feed_sales", sales),
-        lambda: outputs.replace_table("quarantined_feed_lines", rejected),
+        lambda: outputs.set_aside("quarantined_feed_lines", rejected),
     )
     return stored
 

@@ -38,7 +38,7 @@ def valid_sales(till_rows: DataFrame) -> DataFrame:
 def quarantine_till_rows(till_rows: DataFrame, outputs: Outputs) -> None:
     """Store the rows that are no sales, as they came, in table ``quarantined_till_rows``."""
     rejected = judge_till_rows(till_rows).where(F.col("reason").isNotNull())
-    outputs.replace_table("quarantined_till_rows", rejected.drop("sold_at"))
+    outputs.set_aside("quarantined_till_rows", rejected.drop("sold_at"))
 
 
 def drink_ids(sales: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ daily_usage AS (
     GROUP BY ALL
 ),
 stocked_sales AS (
-    SELECT * FROM sales JOIN drink_glasses USING (drink) JOIN stock_levels USING (bar_id, glass_name)
+    SELECT *
+    FROM sales
+    JOIN drink_glasses USING (drink)
+    JOIN stock_levels USING (bar_id, glass_name)
 ),
 purchase_plan AS (
     SELECT bar_id, glass_name, stock, max(glass_count) AS peak_daily_count,
@@ -90,8 +93,9 @@ purchase_plan AS (
     GROUP BY bar_id, glass_name, stock
 ),
 replies AS (
-    SELECT *, if(json_type(reply) = 'OBJECT', coalesce(json_array_length(reply, '$.drinks'), 0), NULL)::INT
-        AS hit_count
+    SELECT *, CASE json_type(reply)
+        WHEN 'OBJECT' THEN coalesce(json_array_length(reply, '$.drinks'), 0)::INT
+    END AS hit_count
     FROM (SELECT *, if(json_valid(body), body, NULL) AS reply FROM catalog_responses)
 ),
 reply_hits AS (

@@ -46,7 +46,7 @@ def rejected_counts(counts: DataFrame, bar_sites: DataFrame) -> DataFrame:
 
 def quarantine_inventory(inventory: DataFrame, bar_sites: DataFrame, outputs: Outputs) -> None:
     """Replace table ``quarantined_inventory`` by the `rejected_counts` of the inventory."""
-    outputs.replace_table("quarantined_inventory", rejected_counts(inventory, bar_sites))
+    outputs.set_aside("quarantined_inventory", rejected_counts(inventory, bar_sites))
 
 
 def valid_recounts(recounts: DataFrame, bar_sites: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.intervals import load_at_events
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.sequences import join_as_of, with_streak
 from tallyhouse.plans.bars.catalog import with_glass
@@ -134,17 +133,20 @@ def glass_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_glasses_in_use(spark: SparkSession, data_dir: str, minutes_held: int = 60) -> DataFrame:
     """Find how many glasses of a type each bar has out at once, and how many orders find none.
 
-    A glass is back on the shelf `minutes_held` after its sale.
+    A glass is back on the shelf `minutes_held` after its sale. ``peak_at`` is when the peak was
+    first reached.
     """
     sales = read_glass_sales(spark, data_dir)
-    loads = load_at_events(sales, BAR_GLASS, "sold_at", minutes_held * MINUTE)
-    short_sales = F.when(F.col("load") > F.col("stock"), F.col("event_count")).otherwise(0)
+    short_sales = F.when(F.col("load") > F.col("stock"), F.col("sales")).otherwise(0)
     return (
-        lookup_join(loads, read_stock_levels(spark, data_dir).drop("bar_name"), BAR_GLASS)
+        load_at_events(sales, BAR_GLASS, "sold_at", minutes_held * MINUTE)
+        .groupBy(*BAR_GLASS, "load")
+        .agg(F.sum("event_count").alias("sales"), F.min("sold_at").alias("first_at"))
+        .join(read_stock_levels(spark, data_dir), BAR_GLASS)
         .groupBy(*BAR_GLASS, "stock")
         .agg(
             F.max("load").alias("peak_in_use"),
-            F.min_by("sold_at", F.struct(-F.col("load"), "sold_at")).alias("peak_at"),
+            F.max_by("first_at", "load").alias("peak_at"),
             F.sum(short_sales).alias("short_sales"),
         )
     )

@@ -46,7 +46,9 @@ def employment_counts(accounts: DataFrame) -> DataFrame:
 
 
 def _read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(read_accounts(spark, data_dir), latest_reports(read_reports(spark, data_dir)))
+    # A salted join reads the accounts twice, and their JSON should be parsed only once.
+    accounts = checkpoint(read_accounts(spark, data_dir).select(*ACCOUNT_COLUMNS))
+    return enrich(accounts, latest_reports(read_reports(spark, data_dir)))
 
 
 def enrich_bank_data(

@@ -147,7 +147,7 @@ def quarantine_invalid(
     """
     needed = dict.fromkeys((*_FILE_COLUMNS, *columns, "is_valid", "doc"))
     parsed = checkpoint(parsed.select(*needed))
-    outputs.replace_table(quarantine, invalid(parsed))
+    outputs.set_aside(quarantine, invalid(parsed))
     return valid(parsed).select(*columns)
 
 

@@ -1,5 +1,5 @@
 SELECT
-    CASE grouping(bank_name, employment_status) WHEN 0 THEN 'detail' WHEN 1 THEN 'bank' ELSE 'total' END
+    ['detail', 'bank', 'total'][1 + grouping(bank_name) + grouping(employment_status)]
         AS level,
     bank_name, employment_status, count(*) AS account_count,
     sum(outstanding_balance)::BIGINT AS total_balance,

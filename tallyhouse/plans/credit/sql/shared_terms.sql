@@ -83,7 +83,8 @@ document_values AS (
             UNION ALL SELECT 'reports', * FROM report_objects
         )
         UNION ALL
-        SELECT source, doc_id, landed_at, list_append(keys, child.key), coalesce(child.value, 'null')
+        SELECT source, doc_id, landed_at,
+            list_append(keys, child.key), coalesce(child.value, 'null')
         FROM (
             SELECT *, unnest(map_entries(json_transform(value, '"MAP(VARCHAR, JSON)"'))) AS child
             FROM tree

@@ -171,8 +171,8 @@ def clean_trips(
         spark,
         lambda: outputs.replace_table("clean_trips", trips),
         lambda: outputs.replace_table("cleaning_funnel", rows_left).collect(),
-        lambda: outputs.replace_table("duration_mismatches", duration_mismatches(trips)),
-        lambda: outputs.replace_table("quarantined_trips", unreadable_trips(raw)),
+        lambda: outputs.set_aside("duration_mismatches", duration_mismatches(trips)),
+        lambda: outputs.set_aside("quarantined_trips", unreadable_trips(raw)),
     )
     for stage in sorted(stages):
         log.info("Rows left at stage %s: %d", stage.stage, stage.rows_left)

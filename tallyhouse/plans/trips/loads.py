@@ -18,7 +18,7 @@ _LINE_BITS = 36
 
 def _quarantine(parsed: DataFrame, outputs: Outputs) -> None:
     rejected = parsed.where(F.col("reason").isNotNull())["file_id", "line_no", "line", "reason"]
-    outputs.replace_table("quarantined_trip_lines", rejected)
+    outputs.set_aside("quarantined_trip_lines", rejected)
 
 
 def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ WITH summary AS (
 )
 SELECT statistic, value, printf('%.6f', value) AS value_text,
     CASE WHEN statistic = 'max' AND longest >= 0 THEN
-        CASE longest // 86400 WHEN 0 THEN '' WHEN 1 THEN '1 day, ' ELSE longest // 86400 || ' days, ' END
+        CASE longest // 86400
+            WHEN 0 THEN '' WHEN 1 THEN '1 day, ' ELSE longest // 86400 || ' days, '
+        END
         || printf('%d:%02d:%02d', longest % 86400 // 3600, longest % 3600 // 60, longest % 60)
     END AS clock_text
 FROM summary

@@ -33,7 +33,8 @@ grid_points AS (
         least(floor((x + 74.025) / 0.105 * 199), 198)::INT AS ix,
         least(floor((y - 40.7) / 0.12 * 199), 198)::INT AS iy
     FROM (
-        SELECT hour_of_day, pickup_longitude AS x, pickup_latitude AS y, true AS is_pickup FROM trips
+        SELECT hour_of_day, pickup_longitude AS x, pickup_latitude AS y, true AS is_pickup
+        FROM trips
         UNION ALL SELECT hour_of_day, dropoff_longitude, dropoff_latitude, false FROM trips
     )
     WHERE x BETWEEN -74.025 AND -73.92 AND y BETWEEN 40.7 AND 40.82

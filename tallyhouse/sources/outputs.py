@@ -31,6 +31,10 @@ class Outputs:
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Store rows sifted from a large input, in a few files rather than one for each split."""
+        self.replace_table(name, rows.hint("rebalance"))
+
     def replace_csv(
         self,
         name: str,
