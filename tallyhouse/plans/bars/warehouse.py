@@ -24,7 +24,7 @@ from tallyhouse.plans.bars.usage import REPORT_SCHEMA, beside_stock, daily_usage
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import has_stored, read_input
 from tallyhouse.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -243,8 +243,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 def run_report_script(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the warehouse, run the analysts' SQL script on it, and read back its three tables."""
-    database = load_warehouse(spark, data_dir, Outputs(spark, output_dir))
+    """Run the analysts' SQL script on the warehouse, and read back its three usage tables.
+
+    If `data_dir` is a built warehouse, the script runs there. Otherwise the warehouse's six
+    tables are first loaded from the inputs in it.
+    """
+    if has_stored(spark, data_dir, "bar_dim", "bar_sites"):
+        database = open_warehouse(spark, data_dir)
+    else:
+        database = load_warehouse(spark, data_dir, Outputs(spark, output_dir))
     database.run_script((resources.files(__package__) / "bar_reports.sql").read_text("utf-8"))
     reports = {
         name: database.query("SELECT * FROM IDENTIFIER(:name)", name=name)

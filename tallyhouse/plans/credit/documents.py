@@ -17,7 +17,7 @@ from tallyhouse.functions.times import from_epoch_millis, parse_timestamp
 from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.inputs import read_input, read_stored
+from tallyhouse.sources.inputs import has_stored, read_input
 from tallyhouse.sources.outputs import Outputs
 
 ACCOUNT_PATHS = "accounts/*.json"
@@ -126,15 +126,15 @@ def invalid(parsed: DataFrame) -> DataFrame:
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid account documents of a data folder, or those that the loader stored in it."""
-    if (stored := read_stored(spark, data_dir, "account_table", "account_docs")) is not None:
-        return stored
+    if has_stored(spark, data_dir, "account_table", "account_docs"):
+        return spark.read.parquet(f"{data_dir}/account_table")
     return valid(parse_accounts(read_input(spark, data_dir, "account_docs")))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid credit reports of a data folder, or those that the loader stored in it."""
-    if (stored := read_stored(spark, data_dir, "report_table", "report_docs")) is not None:
-        return stored
+    if has_stored(spark, data_dir, "report_table", "report_docs"):
+        return spark.read.parquet(f"{data_dir}/report_table")
     return valid(parse_reports(read_input(spark, data_dir, "report_docs")))
 
 

@@ -24,7 +24,7 @@ from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.trips.loads import read_trips
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import read_stored
+from tallyhouse.sources.inputs import has_stored
 from tallyhouse.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -103,21 +103,27 @@ def latest_copies(typed: DataFrame) -> DataFrame:
     return last_per_key(typed, TRIP_KEY, ["row_no"], copy_count=F.sum("copy_count"))
 
 
-def plausible(latest: DataFrame, limits: TripLimits = LIMITS) -> DataFrame:
-    """The `latest_copies` within the limits, with the pickup's weekday (Monday 0) and hour."""
+def _with_calendar(trips: DataFrame) -> DataFrame:
     features = {"weekday": F.weekday("pickup_datetime"), "hour_of_day": F.hour("pickup_datetime")}
-    return latest.where(limits.all_met()).withColumns(features).select(*CLEAN_COLUMNS)
+    return trips.withColumns(features).select(*CLEAN_COLUMNS)
 
 
 def cleaned(raw: DataFrame, limits: TripLimits = LIMITS) -> DataFrame:
-    """Clean raw trips in one shuffle, which carries only the columns that are used afterwards."""
-    return plausible(latest_copies(typed_trips(raw)), limits)
+    """The `latest_copies` within the limits, with the pickup's weekday (Monday 0) and hour.
+
+    This takes one shuffle, which carries each row's verdict and only the columns used afterwards.
+    """
+    # All copies of a trip start at the same place, so those outside the city can go at once.
+    in_city = typed_trips(raw).where(limits.city.contains(*map(F.col, PICKUP)))
+    latest = latest_copies(in_city.withColumn("is_plausible", limits.all_met()))
+    return _with_calendar(latest.where("is_plausible"))
 
 
 def read_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `cleaned` trips of a data folder, or those that `clean_trips` stored in it."""
-    stored = read_stored(spark, data_dir, "clean_trips", "cab_trips", "trip_lines")
-    return cleaned(read_trips(spark, data_dir)) if stored is None else stored
+    if has_stored(spark, data_dir, "clean_trips", "cab_trips", "trip_lines"):
+        return spark.read.parquet(f"{data_dir}/clean_trips")
+    return cleaned(read_trips(spark, data_dir))
 
 
 def cleaning_funnel(raw: DataFrame, latest: DataFrame, limits: TripLimits = LIMITS) -> DataFrame:
@@ -166,7 +172,8 @@ def clean_trips(
     outputs = Outputs(spark, output_dir)
     raw = read_trips(spark, data_dir, outputs)
     latest = checkpoint(latest_copies(typed_trips(raw)))
-    trips, rows_left = plausible(latest, limits), cleaning_funnel(raw, latest, limits)
+    trips = _with_calendar(latest.where(limits.all_met()))
+    rows_left = cleaning_funnel(raw, latest, limits)
     stored, stages, *_ = run_together(
         spark,
         lambda: outputs.replace_table("clean_trips", trips),

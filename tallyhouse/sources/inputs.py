@@ -53,15 +53,13 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return is_table or has_raw_files(spark, data_dir, name)
 
 
-def read_stored(spark: SparkSession, data_dir: str, table: str, *made_of: str) -> DataFrame | None:
-    """The table that an earlier job stored, if `data_dir` is that job's output folder.
+def has_stored(spark: SparkSession, data_dir: str, table: str, *made_of: str) -> bool:
+    """Whether to start from a table that an earlier job stored in what is now the data folder.
 
     It is passed over if the folder also holds an input that it is `made_of`, which may be newer.
     """
-    if any(has_input(spark, data_dir, name) for name in made_of):
-        return None
-    folder = f"{data_dir}/{table}"
-    return spark.read.parquet(folder) if files.is_complete(spark, folder) else None
+    is_superseded = any(has_input(spark, data_dir, name) for name in made_of)
+    return not is_superseded and files.is_complete(spark, f"{data_dir}/{table}")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from datetime import date
 
 import pytest
@@ -83,9 +84,15 @@ def test_a_catalog_that_has_forgotten_the_warehouse_can_open_it(spark, built):
 )
 def test_a_violation_leaves_all_tables_as_they_were(spark, built, tmp_path, sites, complaint):
     faulty = write_bar_inputs(tmp_path, TILL_ROWS[3:], bar_sites=sites)
+    warehouse = shutil.copytree(built, tmp_path / "warehouse")
     with pytest.raises(ConstraintViolation, match=f"bar_dim.*{complaint}"):
-        bars.build_warehouse(spark, faulty, str(built))
-    assert tables_in(built) == WAREHOUSE
+        bars.build_warehouse(spark, faulty, str(warehouse))
+    assert tables_in(warehouse) == WAREHOUSE
+
+
+def test_the_script_runs_on_a_built_warehouse_without_its_inputs(spark, built, out):
+    tables = bars.run_report_script(spark, str(shutil.copytree(built, out)))
+    assert rows_of(tables.drop("table_name")) == [row[:-1] for row in REPORT]
 
 
 def test_a_second_run_of_the_script_replaces_what_the_first_left(spark, tmp_path, out):

@@ -102,5 +102,5 @@ def small_sample() -> str:
 
 @pytest.fixture(scope="session")
 def medium_sample() -> str:
-    """Sample tables that are large enough to judge models and estimates on."""
+    """Sample tables that are large enough to measure models and estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
