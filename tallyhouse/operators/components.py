@@ -66,15 +66,21 @@ def _rename(df: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each edge's higher root under its lower one until both ends of all edges agree."""
     pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not pairs:
         return
     nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
+    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add edges to a forest within one task, in which node ``i`` has the root ``root[i]``.
+
+    Each edge's higher root is hooked under its lower one until both ends of all edges agree.
+    """
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+    return root
