@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from tallyhouse.jobs import JOBS
@@ -22,28 +22,28 @@ _READERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, then store its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
 
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    stores_tables = "output_dir" in inspect.signature(JOBS[name]).parameters
+    stores_tables = "output_dir" in inspect.signature(jobs[name]).parameters
     if stores_tables:
         options["output_dir"] = output_dir
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, options.pop("data_dir"), **options)
     if output_dir is None:
         result.show(truncate=False)
     elif not stores_tables:
         Outputs(spark, output_dir).replace_table(name, result)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)

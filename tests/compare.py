@@ -4,29 +4,50 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import definition_sql, with_shared_terms
-from tallyhouse.sources.inputs import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Case(NamedTuple):
+    """Input tables, and the sorted rows that a job must return for them.
+
+    If given, `where` and `columns` narrow the result down to what the case is about.
+    """
+
+    tables: Mapping[str, Iterable]
+    expected: list[tuple]
+    columns: str = ""
+    where: str = "true"
+
+    def check(self, result: DataFrame) -> None:
+        """Require the expected rows, up to floating-point noise."""
+        _assert_same_rows(rows_of(result.where(self.where), *self.columns.split()), self.expected)
+
+
+def side_by_side(check: Callable, subjects: Iterable) -> dict[object, Future]:
+    """The outcome of a check for each subject. Jobs on so few rows mostly wait, so they overlap."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {subject: pool.submit(check, subject) for subject in subjects}
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each Parquet input in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            # Parquet statistics leave NaN out, so DuckDB must not settle comparisons by them.
-            scan = f"read_parquet('{files}', can_have_nan = true)"
-            connection.execute(f"CREATE VIEW {table} AS FROM {scan}")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        # Parquet statistics leave NaN out, so DuckDB must not settle comparisons by them.
+        scan = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
     return connection
 
 
@@ -88,7 +109,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         expected_columns = list(zip(relation.columns, types))
         expected = in_order(relation.fetchall())
     assert result.dtypes == expected_columns, (result.dtypes, expected_columns)
-    actual = rows_of(result)
+    _assert_same_rows(rows_of(result), expected)
+
+
+def _assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same, got, wanted)), (got, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))

@@ -43,6 +43,14 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_part(folder: Path, table: str, part: str, rows: Iterable[Sequence]) -> Path:
+    """Add a file to an input table that is a folder of parts, and return the file's path."""
+    path = folder / f"{table}.parquet" / f"{part}.parquet"
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
+    return path
+
+
 def till_row(
     source_row: int,
     drink: str | None = "Fizz",
@@ -92,6 +100,12 @@ def trip(row_no: int, **changes: object) -> tuple:
     return row_no, *{**fields, **changes}.values()
 
 
+def trip_file(trips: Iterable[Sequence]) -> str:
+    """The text of a CSV file of `trip` rows, with a header and every text in quotes."""
+    header = [field.split()[0] for field in SCHEMAS["cab_trips"].split(",")]
+    return "".join(",".join(map(json.dumps, row[1:])) + "\n" for row in [header, *trips])
+
+
 def account_json(account_id: object, user: object, **fields: object) -> str:
     """The text of an account document."""
     return json.dumps({"accountId": account_id, "account": {"user": user}, **fields})
