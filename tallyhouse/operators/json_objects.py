@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# A key that no document can know, and so cannot use to pass for the end of its wrapping.
+_GUARD = f"guard_{uuid.uuid4().hex}"
+
 
 def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Parse column `text` into a struct of the declared `fields`, such as ``"id: string"``.
@@ -22,17 +27,34 @@ def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFr
     ``array<string>``, which takes elements of any type.
     """
     # from_json ignores whatever follows the first value. In a list, it has to read to the end.
-    listed = F.concat(F.lit('{"items":['), F.col(text), F.lit(",null]}"))
+    listed = F.concat(F.lit(f'{{"{_GUARD}":['), F.col(text), F.lit(f',{{"{_GUARD}":true}}]}}'))
 
     def parse(item_type: str) -> Column:
-        return F.from_json(listed, f"items array<{item_type}>, flawed string", _STRICT)
+        return F.from_json(listed, f"{_GUARD} array<{item_type}>, flawed string", _STRICT)
 
     typed = F.col("_typed")
+    items = typed[_GUARD]
     # A field of another type counts as a flaw too, so flawed texts get a second, untyped reading.
     well_formed = typed["flawed"].isNull() | parse("string")["flawed"].isNull()
-    is_single = (F.size(typed["items"]) == 2) & F.get(typed["items"], 1).isNull()
+    is_single = (F.size(items) == 2) & F.get(items, 1)[_GUARD]
+    document = F.when(is_single & well_formed, F.get(items, 0).dropFields(_GUARD))
     return (
-        df.withColumn("_typed", once(parse(f"struct<{fields}>")))
-        .withColumn(name, once(F.when(is_single & well_formed, F.get(typed["items"], 0))))
+        df.withColumn("_typed", once(parse(f"struct<{fields}, {_GUARD}: boolean>")))
+        .withColumn(name, once(document))
         .drop("_typed")
     )
+
+
+def without_strings(elements: Column, text: str, path: str) -> Column:
+    """Blank those `elements` of the array at `path` in `text` that only spell an object.
+
+    Read as ``array<string>``, an object and a string that holds its text look alike. Such a string
+    needs escapes or single quotes, so only texts with those are read again for their types.
+    """
+    types = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
+
+    def unless_string(element: Column, typed: Column) -> Column:
+        return F.when(~F.schema_of_variant(typed).eqNullSafe("STRING"), element)
+
+    is_doubtful = F.col(text).contains("\\") | F.col(text).contains("'")
+    return F.coalesce(F.when(is_doubtful, F.zip_with(elements, types, unless_string)), elements)

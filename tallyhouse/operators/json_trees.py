@@ -2,7 +2,7 @@
 
 Spark's JSON functions need a fixed depth, and its variant type respells numbers (``1.0`` comes
 back as ``1``). These operators therefore decode each document in Python, in Arrow batches.
-Text that is not a valid JSON object gives no row.
+Nesting is not limited. Text that is not a valid JSON object gives no row, unless stated otherwise.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Callable, Collection, Iterable, Iterator
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -29,13 +30,15 @@ _SHAPE = pa.schema({"shape": pa.string()})
 _PRUNED = pa.schema(
     {"removed_count": pa.int32(), "kept_sections": pa.string(), "pruned_doc": pa.string()}
 )
+_BY_PATH = pa.map_(pa.string(), pa.string())
+_FIELDS = pa.schema({"kinds": _BY_PATH, "values": _BY_PATH, "_invalid": pa.string()})
 
 
-class _Number(str):
-    """A JSON number, as written."""
+class _Verbatim(str):
+    """JSON text that is kept as written: in a decoded document, a number."""
 
 
-_KINDS = {str: "string", _Number: "number", bool: "boolean", list: "array", type(None): "null"}
+_KINDS = {str: "string", _Verbatim: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
 def json_leaves(df: DataFrame, text: str, promote: tuple[str, str] | None = None) -> DataFrame:
@@ -46,9 +49,8 @@ def json_leaves(df: DataFrame, text: str, promote: tuple[str, str] | None = None
     """
 
     def rows(document: dict) -> Iterator[tuple]:
-        if promote and promote[0] in document:
-            outer = document[promote[0]]
-            document[promote[0]] = outer.get(promote[1]) if isinstance(outer, dict) else None
+        if promote:
+            promote_child(document, *promote)
         for path, value in _walk(document):
             kind = _KINDS[type(value)]
             if kind == "array":
@@ -85,32 +87,68 @@ def drop_sections(df: DataFrame, text: str, parent: str, names: Collection[str])
     Replaces column `text` by ``removed_count``, ``kept_sections`` (the other children's names,
     sorted and joined by commas) and ``pruned_doc``.
     """
-    unwanted = frozenset(names)
 
     def rows(document: dict) -> Iterator[tuple]:
-        sections = document[parent] if isinstance(document.get(parent), dict) else {}
-        removed = [sections.pop(name) for name in unwanted.intersection(sections)]
-        yield len(removed), ",".join(sorted(sections)), _encode(document)
+        removed, kept = drop_children(document, parent, names)
+        yield removed, ",".join(sorted(kept)), _encode(document)
 
     return _expand(df, text, rows, _PRUNED)
 
 
+def json_fields(df: DataFrame, text: str, edit: Callable[[dict], None]) -> DataFrame:
+    """Add two maps from each dotted path of the edited document: ``kinds`` and ``values``.
+
+    A string is its own value, and any other value its JSON text; arrays stay whole. The maps are
+    null for a text that is no JSON object, and only such a text stays in its column.
+    """
+
+    def rows(document: dict) -> Iterator[tuple]:
+        edit(document)
+        leaves = dict(_walk(document)).items()
+        kinds = [(path, _KINDS[type(value)]) for path, value in leaves]
+        texts = [(path, _encode(it) if isinstance(it, (bool, list)) else it) for path, it in leaves]
+        yield kinds, texts, None
+
+    flat = _expand(df, text, rows, _FIELDS, invalid=lambda source: [(None, None, source)])
+    return flat.withColumnRenamed("_invalid", text)
+
+
+def value_at(node: Any, *keys: str) -> Any:
+    """The value that the keys lead to through nested objects, or None."""
+    for key in keys:
+        node = node.get(key) if isinstance(node, dict) else None
+    return node
+
+
+def promote_child(document: dict, key: str, child: str) -> None:
+    """Replace a top-level key's value, if it is there, by its `child` or else by null."""
+    if key in document:
+        document[key] = value_at(document, key, child)
+
+
+def drop_children(document: dict, parent: str, names: Collection[str]) -> tuple[int, list[str]]:
+    """Remove children of a top-level key. Returns how many went, and the names of the others."""
+    children = document[parent] if isinstance(document.get(parent), dict) else {}
+    removed = [children.pop(name) for name in names if name in children]
+    return len(removed), list(children)
+
+
 def _expand(
-    df: DataFrame, text: str, rows_of: Callable[[dict], Iterable[tuple]], added: pa.Schema
+    df: DataFrame,
+    text: str,
+    rows_of: Callable[[dict], Iterable[tuple]],
+    added: pa.Schema,
+    invalid: Callable[[str | None], Iterable[tuple]] = lambda source: (),
 ) -> DataFrame:
     """Replace column `text` by the `added` columns of every row made from its document."""
     kept = df.drop(text).schema
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
         for batch in batches:
             origins, rows = [], []
             for origin, source in enumerate(batch[text].to_pylist()):
-                try:
-                    document = decoder.decode(source or "")
-                    made = list(rows_of(document)) if isinstance(document, dict) else []
-                except (ValueError, RecursionError):
-                    continue
+                document = _decode(source or "")
+                made = list(rows_of(document) if isinstance(document, dict) else invalid(source))
                 origins += [origin] * len(made)
                 rows += made
             if rows:
@@ -121,6 +159,21 @@ def _expand(
     return df.mapInArrow(expand, StructType([*kept, *from_arrow_schema(added)]))
 
 
+def _decode(source: str) -> Any:
+    """The JSON value in a text, however deeply it nests; None if there is none."""
+    decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse)
+    try:
+        try:
+            return decoder.decode(source)
+        except RecursionError:
+            # The slower scanner recurses on the heap, so its limit can be raised safely.
+            sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * len(source) + 1000))
+            decoder.scan_once = py_make_scanner(decoder)
+            return decoder.decode(source)
+    except ValueError:
+        return None
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -137,16 +190,32 @@ def _walk(document: dict) -> Iterator[tuple[str, Any]]:
 
 
 def _encode(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{json.dumps(k)}:{_encode(v)}" for k, v in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_encode, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value)
+    parts, pending = [], [value]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            brackets, members = "{}", [(f"{json.dumps(key)}:", it) for key, it in node.items()]
+        elif isinstance(node, list):
+            brackets, members = "[]", [("", it) for it in node]
+        else:
+            parts.append(node if isinstance(node, _Verbatim) else json.dumps(node))
+            continue
+        parts.append(brackets[0])
+        pending.append(_Verbatim(brackets[1]))
+        for place, (label, member) in reversed(list(enumerate(members))):
+            pending += [member, _Verbatim(f",{label}" if place else label)]
+    return "".join(parts)
 
 
 def _to_arrow(values: tuple, data_type: pa.DataType) -> pa.Array:
     try:
         return pa.array(values, data_type)
     except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark writes "?" too.
-        return pa.array([text and text.encode(errors="replace") for text in values], data_type)
+        return pa.array(_encodable(values), data_type)
+
+
+def _encodable(value: Any) -> Any:
+    """JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark writes "?" too."""
+    if isinstance(value, (list, tuple)):
+        return type(value)(map(_encodable, value))
+    return value.encode(errors="replace") if isinstance(value, str) else value

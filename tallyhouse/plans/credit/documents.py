@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.times import from_epoch_millis, parse_timestamp
-from tallyhouse.operators.json_objects import with_json_object
+from tallyhouse.operators.json_objects import with_json_object, without_strings
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.inputs import has_stored, read_input
@@ -97,7 +97,8 @@ def parse_reports(report_docs: DataFrame) -> DataFrame:
     document = F.col("json")
     blocks = document["report"]["ScoreBlock"]["Delphi"]
     block_count = F.coalesce(F.array_size(blocks), F.lit(0))
-    first_score = parse_integer(F.get_json_object(F.get(blocks, 0), "$.Score"))
+    first_block = F.get(without_strings(blocks, "doc", "$.report.ScoreBlock.Delphi"), 0)
+    first_score = parse_integer(F.get_json_object(first_block, "$.Score"))
     bank = document["report"]["Summary"]["Payment_Profiles"]["CPA"]["Bank"]
     return _parse(
         report_docs,

@@ -27,8 +27,12 @@ NOT_OBJECTS = [
     '{"a": 1}{"a": 2}',
     '{"a": 1},{"a": 2}',
     '{"a": 1}]',
+    '{"a": 2},null],"x":[1',
+    '{"a": 2},{}],"x":[1',
+    '{"a": ' + "[" * 50_000,
     "<html></html>",
 ]
+NESTS = [("[", "]"), ('{"a":', "}")]
 
 
 @pytest.fixture
@@ -86,3 +90,9 @@ def test_only_the_named_children_of_the_parent_are_dropped(documents):
     first, second = rows_of(pruned)
     assert first == (0, 2, "K,a", '{"A":1,"p":{"a":1.10,"K":{"A":"1"}}}')
     assert (*second[:3], json.loads(second[3])) == (1, 0, "", {"p": [{"A": 1}]})
+
+
+def test_no_document_is_nested_too_deeply(documents):
+    texts = ['{"p":' + left * 20_000 + "1" + right * 20_000 + "}" for left, right in NESTS]
+    pruned = drop_sections(documents(*texts), "doc", "p", ["A"])
+    assert rows_of(pruned, "id", "pruned_doc") == list(enumerate(texts))
