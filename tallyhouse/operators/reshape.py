@@ -1,13 +1,15 @@
-"""Changing the form of tables: stacking them, flattening nested columns, dealing out rows."""
+"""Changing the form of tables: making small ones, stacking them, dealing out rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -16,6 +18,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of names or settings that are at hand, sent to Spark without a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables by column name, tagging each row with its part's name in column `label`.
 
@@ -25,24 +34,6 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tagged)
 
 
-def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
-    """Replace struct columns by their leaves, named by their paths. Arrays stay whole."""
-
-    def leaves(value: Column, path: str, data_type: DataType) -> Iterator[Column]:
-        if not isinstance(data_type, StructType):
-            yield value.alias(path)
-            return
-        for field in data_type:
-            yield from leaves(value[field.name], f"{path}{separator}{field.name}", field.dataType)
-
-    def column(name: str) -> Column:
-        return F.col("`" + name.replace("`", "``") + "`")
-
-    return df.select(
-        *(leaf for f in df.schema for leaf in leaves(column(f.name), f.name, f.dataType))
-    )
-
-
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a scan that has far fewer splits than there are cores, ahead of costly parsing.
 

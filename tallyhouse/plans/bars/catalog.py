@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import descending, first_per_key, last_per_key
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.json_objects import with_json_object
+from tallyhouse.operators.json_objects import with_json_object, without_strings
 from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.operators.search import substring_join
 from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import OPENING_BATCH, pending_batches
-from tallyhouse.sources.batch_tables import AppendTable, MergeTable, hash_partition
-from tallyhouse.sources.inputs import SCHEMAS, read_input
+from tallyhouse.sources.arrivals import OPENING_BATCH, Intake
+from tallyhouse.sources.batch_tables import AppendTable, MergeTable
+from tallyhouse.sources.inputs import SCHEMAS, Source, read_input
 from tallyhouse.sources.outputs import Outputs
 
 _HIT_ORDER = ("is_partial", "catalog_order")
@@ -98,10 +98,11 @@ def response_hits(responses: DataFrame) -> DataFrame:
     hit_count = F.when(
         F.col("reply").isNotNull(), F.coalesce(F.array_size("reply.drinks"), F.lit(0))
     )
+    hits = without_strings(F.col("reply.drinks"), "body", "$.drinks")
     return (
         parse_responses(responses)
         .withColumn("hit_count", hit_count)
-        .select("*", F.posexplode_outer("reply.drinks").alias("place", "hit"))
+        .select("*", F.posexplode_outer(hits).alias("place", "hit"))
         .select(
             "response_id",
             F.coalesce(F.col("place") + 1, F.lit(0)).alias("position"),
@@ -143,7 +144,6 @@ def upsert_drink_catalog(
         outputs.path("catalog"),
         """drink_key string, glass_name string, fetched_at timestamp_ntz, response_id bigint,
         position int, in_snapshot boolean, snapshot_glass string""",
-        hash_partition("drink_key"),
         _newest_glass,
     )
     quarantine = AppendTable(
@@ -154,21 +154,20 @@ def upsert_drink_catalog(
     catalog = read_input(spark, data_dir, "drink_catalog").dropna(subset=["drink_name"])
     snapshot = first_per_key(catalog.withColumns(names), ["drink_key"], ["catalog_order"])
     as_stored = {"in_snapshot": F.lit(True), "snapshot_glass": F.col("glass_name")}
-    table.merge(OPENING_BATCH, snapshot.withColumns(as_stored))
-
-    responses = read_input(spark, data_dir, "catalog_responses")
-    logged_after = partial(pending_batches, responses, "response_id", batches=1)
-
-    def merge_hits() -> None:
-        for batch_id, batch in logged_after(table.last_batch()):
-            hits = response_hits(batch).withColumns(names)
-            table.merge(batch_id, hits.dropna(subset=list(names)))
-
-    def set_aside_invalid() -> None:
-        for batch_id, batch in logged_after(quarantine.last_batch()):
-            quarantine.append(batch_id, parse_responses(batch).where(F.col("reply").isNull()))
-
-    run_together(spark, merge_hits, set_aside_invalid)
+    intake = Intake(outputs)
+    run_together(
+        spark,
+        lambda: table.merge(OPENING_BATCH, snapshot.withColumns(as_stored)),
+        lambda: intake.receive(Source(data_dir, "catalog_responses")),
+    )
+    for batch_id, responses in intake.batches(table, quarantine):
+        hits = response_hits(responses).withColumns(names).dropna(subset=list(names))
+        invalid = parse_responses(responses).where(F.col("reply").isNull())
+        run_together(
+            spark,
+            partial(table.merge, batch_id, hits),
+            partial(quarantine.append, batch_id, invalid),
+        )
     action = (
         F.when(F.col("in_snapshot").isNull(), "inserted")
         .when(F.col("glass_name").eqNullSafe(F.col("snapshot_glass")), "unchanged")

@@ -1,11 +1,9 @@
-"""Keeping sales and the usage report current at the cost of the new rows, not of a rebuild.
-
-Both stores remember the last ``received_at`` that they loaded and take up the rows after it.
-"""
+"""Keeping sales and the usage report current at the cost of the new rows, not of a rebuild."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +13,17 @@ from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.bars.catalog import with_glass
-from tallyhouse.plans.bars.loads import read_till_rows
-from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
+from tallyhouse.plans.bars.loads import till_source
 from tallyhouse.plans.bars.sales import judge_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
-from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock, daily_usage
-from tallyhouse.scratch import checkpoint
+from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import arrival_number, arrived_after, arrived_by, pending_batches
+from tallyhouse.sources.arrivals import OPENING_BATCH, Intake
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable
-from tallyhouse.sources.inputs import SCHEMAS, read_input
+from tallyhouse.sources.inputs import SCHEMAS, Source, read_input
 from tallyhouse.sources.outputs import Outputs
 
-_WEEK_OF_REFRESH = datetime(2023, 3, 13)
+_WEEK_OF_REFRESH = date(2023, 3, 13)
 
 
 def _newest_version(sales: DataFrame) -> DataFrame:
@@ -35,76 +31,68 @@ def _newest_version(sales: DataFrame) -> DataFrame:
     return last_per_key(sales, key, ["received_at"], first_batch=F.min("first_batch"))
 
 
+def _by_week(till_rows: DataFrame) -> DataFrame:
+    week = week_start(F.col("received_at"))
+    weeks_since_year_one = F.coalesce(F.date_diff(week, F.lit("0001-01-01")) / 7, F.lit(0))
+    return judge_till_rows(till_rows).withColumns({"batch": week, "batch_no": weeks_since_year_one})
+
+
 class SalesStore:
     """A drink dimension whose ids never change, and sales in which a resent row is a correction.
 
-    A batch is a week of arrivals. Sales are partitioned by the batch that first sent them, so a
-    load rewrites its own week and only those earlier weeks that it may correct.
+    A batch is what one run finds of a week's arrivals. It stores only its own rows, so a resent
+    sale rewrites no other.
     """
 
     def __init__(self, outputs: Outputs) -> None:
         spark, path = outputs.spark, outputs.path
+        self.intake = Intake(outputs)
         self.drinks = AppendTable(spark, path("drinks"), "drink_id bigint, drink string")
         self.sales = MergeTable(
             spark,
             path("current_sales"),
             """bar_id bigint, source_row bigint, sold_at timestamp_ntz, drink_id bigint,
             price double, first_batch date, last_batch date, received_at timestamp_ntz""",
-            F.col("first_batch"),
             _newest_version,
         )
         self.quarantine = AppendTable(
             spark, path("quarantined_batches"), f"{SCHEMAS['till_rows']}, reason string"
         )
-        self.loaded = AppendTable(spark, path("loaded_batches"), f"batch date, {RANGE_FIELDS}")
+        self.loaded = AppendTable(spark, path("loaded_batches"), "batch date, row_count bigint")
 
-    def catch_up(self, till_rows: DataFrame) -> None:
-        """Load the rows received since the last load, one week at a time.
+    def catch_up(self, till_rows: Source) -> None:
+        """Load the rows that no earlier run has, one week at a time.
 
-        A week is recorded as loaded last of all. After a stop it is therefore offered again, and
-        the tables that already have it are left alone.
+        After a stop a week is offered again, and the tables that already have it are left alone.
         """
-        spark = till_rows.sparkSession
-        pending = arrived_after(till_rows, "received_at", self.loaded.last_batch())
-        pending = pending.withColumn("batch", week_start(F.col("received_at")))
-        last_arrival = F.max(arrival_number(pending, "received_at")).alias("mark")
-        staged, ranges = run_together(
-            spark,
-            lambda: Outputs(spark).replace_table("pending", judge_till_rows(pending), ["batch"]),
-            lambda: checkpoint(row_ranges(pending, last_arrival)),
-        )
-        marks = dict(ranges.groupBy("batch").agg(F.max("mark")).collect())
-        if not marks:
+        self.intake.receive(till_rows, _by_week)
+        self._add_drinks()
+        for batch_id, rows in self.intake.batches(self.sales, self.quarantine, self.loaded):
+            size = rows.groupBy("batch").agg(F.count("*").alias("row_count"))
+            run_together(
+                rows.sparkSession,
+                partial(self._merge_sales, batch_id, rows.where("reason IS NULL")),
+                partial(self.quarantine.append, batch_id, rows.where("reason IS NOT NULL")),
+                partial(self.loaded.append, batch_id, size),
+            )
+
+    def _add_drinks(self) -> None:
+        """Number the new drinks of all waiting batches, by their first week and then by name."""
+        waiting = self.intake.staged(after=self.drinks.last_batch() or OPENING_BATCH)
+        if not waiting:
             return
-
-        is_sale = F.col("reason").isNull()
-        corrected_weeks, *_ = run_together(
-            spark,
-            lambda: overlapping_batches(ranges, self.loaded.read().union(ranges.drop("mark"))),
-            lambda: self._add_drinks(max(marks.values()), staged.where(is_sale)),
-            lambda: self._set_aside(max(marks.values()), staged.where(~is_sale)),
-        )
-        for week, batch_id in sorted(marks.items()):
-            in_week = F.col("batch") == week
-            touched = [week, *corrected_weeks.get(week, ())]
-            self._merge_sales(batch_id, staged.where(in_week & is_sale), touched)
-            self.loaded.append(batch_id, ranges.where(in_week))
-
-    def _add_drinks(self, batch_id: int, sales: DataFrame) -> None:
-        known = self.drinks.read()
+        rows = self.intake.spark.read.parquet(*waiting.values(), recursiveFileLookup=True)
+        sales = rows.where("reason IS NULL")
         first_seen = sales.groupBy("drink").agg(F.min("batch").alias("batch"))
+        known = self.drinks.read()
         new_drinks = first_seen.join(known, "drink", "left_anti")
         numbered = with_position(new_drinks, ["batch", "drink"], "drink_id", start=known.count())
-        self.drinks.append(batch_id, numbered)
+        self.drinks.append(max(waiting), numbered)
 
-    def _set_aside(self, batch_id: int, rejected: DataFrame) -> None:
-        unseen = arrived_after(rejected, "received_at", self.quarantine.last_batch())
-        self.quarantine.append(batch_id, unseen)
-
-    def _merge_sales(self, batch_id: int, sales: DataFrame, touched: list[date]) -> None:
+    def _merge_sales(self, batch_id: int, sales: DataFrame) -> None:
         facts = lookup_join(sales, self.drinks.read(), ["drink"])
         weeks = {"first_batch": F.col("batch"), "last_batch": F.col("batch")}
-        self.sales.merge(batch_id, facts.withColumns(weeks), [str(week) for week in touched])
+        self.sales.merge(batch_id, facts.withColumns(weeks))
 
 
 def incremental_sales_load(
@@ -116,67 +104,55 @@ def incremental_sales_load(
     returns the current version of every sale with the first and last week that sent it.
     """
     store = SalesStore(Outputs(spark, output_dir))
-    store.catch_up(read_till_rows(spark, data_dir))
+    store.catch_up(till_source(spark, data_dir))
     return store.sales.read().drop("received_at")
 
 
-def _add_counts(report: DataFrame) -> DataFrame:
-    totals = report.groupBy(*DATE_BAR_GLASS).agg(
-        F.sum("glass_count").alias("glass_count"), F.max("max_stock").alias("max_stock")
-    )
-    return totals.withColumn("over_stock", F.col("glass_count") > F.col("max_stock"))
-
+def _add_counts(counts: DataFrame) -> DataFrame:
+    keys = counts.drop("glass_count").columns
+    return counts.groupBy(*keys).agg(F.sum("glass_count").alias("glass_count"))
 
-def running_usage_table(outputs: Outputs) -> MergeTable:
-    """The stored usage report, to whose counts each batch is added. It is partitioned by date."""
-    return MergeTable(
-        outputs.spark,
-        outputs.path("running_usage"),
-        """sale_date date, bar_id bigint, glass_name string, glass_count bigint, max_stock bigint,
-        over_stock boolean""",
-        F.col("sale_date"),
-        _add_counts,
-    )
 
+def running_usage_table(outputs: Outputs, *further_keys: str) -> MergeTable:
+    """The stored counts behind the usage report, to which each batch is added.
 
-def add_new_sales(
-    report: MergeTable, till_rows: DataFrame, catalog: DataFrame, stock: DataFrame
-) -> None:
-    """Count the till rows that the report has not seen yet, whenever they were sold."""
-    for batch_id, batch in pending_batches(till_rows, "received_at", report.last_batch(), 1):
-        usage = daily_usage(valid_sales(with_glass(batch, catalog)))
-        report.merge(batch_id, beside_stock(usage, stock))
+    Stock is not stored with them: `beside_stock` adds it as it stands when the report is read.
+    """
+    fields = ["sale_date date, bar_id bigint, glass_name string, glass_count bigint", *further_keys]
+    return MergeTable(outputs.spark, outputs.path("running_usage"), ", ".join(fields), _add_counts)
 
 
 def refresh_daily_usage(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: datetime = _WEEK_OF_REFRESH,
+    since: date = _WEEK_OF_REFRESH,
 ) -> DataFrame:
     """Bring the stored usage report up to date with new and late sales, and show what changed.
 
-    Table ``running_usage`` is first brought up to `since`, then refreshed with the rows received
-    from then on. Returns the report rows that those rows inserted or changed.
+    Table ``running_usage`` first takes the unread rows received before `since`, and then the
+    others. Returns the report rows that rows received from that day on inserted or changed,
+    beside the present stock; an early enough `since` gives the whole report.
     """
-    report = running_usage_table(Outputs(spark, output_dir))
-    till_rows = read_till_rows(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
+    intake, counts = Intake(outputs), running_usage_table(outputs, "received_on date")
     catalog = read_input(spark, data_dir, "drink_catalog")
-    stock = read_stock_levels(spark, data_dir)
-    cutoff = (since - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-
-    earlier = till_rows.where(arrived_by(till_rows, "received_at", cutoff - 1))
-    add_new_sales(report, earlier, catalog, stock)
-    add_new_sales(report, till_rows, catalog, stock)
-
-    rewritten = [day for day, _ in report.partitions().items() - report.partitions(cutoff).items()]
-    previous = report.read(cutoff, rewritten).select(
-        *DATE_BAR_GLASS, F.col("glass_count").alias("previous_count")
-    )
-    return (
-        report.read(partitions=rewritten)
-        .join(previous, DATE_BAR_GLASS, "left")
-        .fillna(0, "previous_count")
-        .where(F.col("glass_count") != F.col("previous_count"))
-        .select(*DATE_BAR_GLASS, "previous_count", "glass_count", "max_stock", "over_stock")
-    )
+    is_recent = F.coalesce(F.col("received_on") >= since, F.lit(True))
+
+    def count_drinks(till_rows: DataFrame) -> DataFrame:
+        received_on = F.col("received_at").cast("date").alias("received_on")
+        drinks = valid_sales(till_rows).groupBy("sale_date", "bar_id", "drink", received_on)
+        return drinks.agg(F.count("*").alias("glass_count")).withColumn("batch_no", is_recent)
+
+    intake.receive(till_source(spark, data_dir), count_drinks)
+    for batch_id, drinks in intake.batches(counts):
+        counts.merge(batch_id, with_glass(drinks, catalog))
+
+    count = F.col("glass_count")
+    totals = counts.read().groupBy(*DATE_BAR_GLASS)
+    changed = totals.agg(
+        F.sum(F.when(is_recent, 0).otherwise(count)).alias("previous_count"),
+        F.sum(count).alias("glass_count"),
+    ).where("glass_count > previous_count")
+    report = beside_stock(changed, read_stock_levels(spark, data_dir), "previous_count")
+    return report.select(*changed.columns, "max_stock", "over_stock")

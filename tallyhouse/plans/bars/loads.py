@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reshape import use_all_cores
+from tallyhouse.operators.reshape import stack, use_all_cores
 from tallyhouse.scratch import checkpoint
-from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import parse_feed_lines, parse_unknown_lines
-from tallyhouse.sources.inputs import has_input, has_raw_files, read_input
+from tallyhouse.sources.feeds import parse_feed_lines
+from tallyhouse.sources.inputs import Source, has_input, has_raw_files, read_input
 from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.unknown_feeds import parse_unknown_lines
 
 _SALE_COLUMNS = ("file_id", "bar_id", "source_row", "sold_at", "drink", "price")
+_QUARANTINED_COLUMNS = ("input", "file_id", "file_path", "line_no", "bar_id", "line", "reason")
 
 
-def _read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_input(spark, data_dir, "feed_lines"))
+def _accepted(parsed: DataFrame, outputs: Outputs | None) -> DataFrame:
+    """The lines that are sales; the others go to ``quarantined_feed_lines``."""
+    is_accepted = F.col("reason").isNull()
+    parsed = checkpoint(parsed.withColumn("line", F.when(~is_accepted, F.col("line"))))
+    if outputs:
+        shown = [name for name in _QUARANTINED_COLUMNS if name in parsed.columns]
+        outputs.set_aside("quarantined_feed_lines", parsed.where(~is_accepted)[shown])
+    return parsed.where(is_accepted).drop("line", "reason")
 
 
-def _store_feed(parsed: DataFrame, outputs: Outputs, *extra_columns: str) -> DataFrame:
-    """Write accepted lines to ``feed_sales`` and the others to ``quarantined_feed_lines``."""
-    accepted = F.col("reason").isNull()
-    parsed = checkpoint(parsed.withColumn("line", F.when(~accepted, F.col("line"))))
-    sales = parsed.where(accepted).select(*_SALE_COLUMNS, *extra_columns)
-    rejected = parsed.where(~accepted).select("file_id", "line_no", "bar_id", "line", "reason")
-    stored, _ = run_together(
-        outputs.spark,
-        lambda: outputs.replace_table("feed_sales", sales),
-        lambda: outputs.set_aside("quarantined_feed_lines", rejected),
-    )
-    return stored
+def feed_sales(lines: DataFrame, outputs: Outputs | None = None) -> DataFrame:
+    """The sales in feed lines of declared layouts. Other lines are set aside in `outputs`."""
+    return _accepted(parse_feed_lines(use_all_cores(lines)), outputs)
 
 
 def ingest_feed_files(
@@ -40,32 +38,44 @@ def ingest_feed_files(
 
     Writes ``feed_sales``, and each rejected line with its text to ``quarantined_feed_lines``.
     """
-    lines = _read_feed_lines(spark, data_dir)
-    return _store_feed(parse_feed_lines(lines), Outputs(spark, output_dir))
+    outputs = Outputs(spark, output_dir)
+    sales = feed_sales(read_input(spark, data_dir, "feed_lines"), outputs)
+    return outputs.replace_table("feed_sales", sales[_SALE_COLUMNS])
 
 
 def load_unknown_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load feeds without a declared layout, guessing separator, header and time formats.
+    """Load feeds without a declared layout, guessing separator, header, columns and time formats.
 
-    Writes the same tables as `ingest_feed_files`. Each sale also shows its ``line_no`` and what
-    was guessed for its file, so that the guess can be checked before a layout is declared.
+    Takes ``feed_lines``, ignoring their layouts, and ``unknown_feed_lines``, whichever are there.
+    Writes the same tables as `ingest_feed_files`. Each sale also shows its ``input`` and
+    ``line_no`` and what was guessed for its file, to be checked before a layout is declared.
     """
-    parsed = parse_unknown_lines(_read_feed_lines(spark, data_dir).drop("layout"))
     outputs = Outputs(spark, output_dir)
-    return _store_feed(parsed, outputs, "line_no", "separator", "has_header", "day_first")
+    names = [it for it in ("feed_lines", "unknown_feed_lines") if has_input(spark, data_dir, it)]
+    inputs = {name: read_input(spark, data_dir, name) for name in names or ["feed_lines"]}
+    lines = use_all_cores(stack("input", inputs).drop("layout"))
+    sales = _accepted(parse_unknown_lines(lines, ("input", "file_id")), outputs)
+    guesses = "input", "line_no", "separator", "has_header", "day_first"
+    return outputs.replace_table("feed_sales", sales.select(*_SALE_COLUMNS, *guesses))
+
+
+def till_source(spark: SparkSession, data_dir: str) -> Source:
+    """The data folder's table ``till_rows`` or, failing that, the sales in its feed files."""
+    if has_input(spark, data_dir, "till_rows") or not has_raw_files(spark, data_dir, "feed_lines"):
+        return Source(data_dir, "till_rows")
+    return Source(data_dir, "feed_lines", _lines_as_till_rows)
 
 
 def read_till_rows(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
-    """The data folder's table ``till_rows`` or, failing that, the sales in its feed files.
+    """All rows of the `till_source`."""
+    return till_source(spark, data_dir).read(spark, outputs)
 
-    Feed files are ingested first, into `outputs` if given, and count as received when written.
-    """
-    if has_input(spark, data_dir, "till_rows") or not has_raw_files(spark, data_dir, "feed_lines"):
-        return read_input(spark, data_dir, "till_rows")
-    parsed = parse_feed_lines(_read_feed_lines(spark, data_dir))
-    return _store_feed(parsed, outputs or Outputs(spark), "landed_at").select(
+
+def _lines_as_till_rows(lines: DataFrame, outputs: Outputs | None) -> DataFrame:
+    """A feed file's sales count as received when it was written."""
+    return feed_sales(lines, outputs).select(
         "bar_id",
         "source_row",
         F.col("sold_at").cast("string").alias("sale_time"),

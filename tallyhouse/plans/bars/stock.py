@@ -13,9 +13,9 @@ from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import surrogate_keys, with_position
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import OPENING_BATCH, pending_batches
-from tallyhouse.sources.batch_tables import AppendTable, MergeTable, hash_partition
-from tallyhouse.sources.inputs import SCHEMAS, read_input
+from tallyhouse.sources.arrivals import OPENING_BATCH, Intake
+from tallyhouse.sources.batch_tables import AppendTable, MergeTable
+from tallyhouse.sources.inputs import SCHEMAS, Source, read_input
 from tallyhouse.sources.outputs import Outputs
 
 # Known misspellings of whole glass names.
@@ -95,8 +95,8 @@ def stock_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Writes ``stock``, and the inventory rows left out to ``quarantined_inventory``.
     """
     outputs = Outputs(spark, output_dir)
-    inventory = read_input(spark, data_dir, "glass_inventory")
-    bar_sites = read_input(spark, data_dir, "bar_sites")
+    inventory = read_input(spark, data_dir, "glass_inventory", outputs)
+    bar_sites = read_input(spark, data_dir, "bar_sites", outputs)
 
     def store_stock() -> DataFrame:
         levels = stock_levels(inventory, bar_sites)
@@ -127,26 +127,28 @@ def upsert_stock_recounts(
         outputs.path("current_stock"),
         """bar_id bigint, glass_name string, stock bigint, opening_stock bigint,
         counted_at timestamp_ntz, recount_id bigint""",
-        hash_partition("bar_id", "glass_name"),
         _newest_count,
     )
     quarantine = AppendTable(
         spark, outputs.path("quarantined_recounts"), f"{SCHEMAS['stock_recounts']}, reason string"
     )
-    recounts = read_input(spark, data_dir, "stock_recounts")
-    bar_sites = read_input(spark, data_dir, "bar_sites")
-
-    def merge_counts() -> None:
-        opening = read_stock_levels(spark, data_dir).withColumn("opening_stock", F.col("stock"))
-        table.merge(OPENING_BATCH, opening)
-        for batch_id, batch in pending_batches(recounts, "recount_id", table.last_batch()):
-            table.merge(batch_id, valid_recounts(batch, bar_sites))
+    bar_sites, intake = read_input(spark, data_dir, "bar_sites"), Intake(outputs)
+    opening = read_stock_levels(spark, data_dir).withColumn("opening_stock", F.col("stock"))
+    run_together(
+        spark,
+        lambda: table.merge(OPENING_BATCH, opening),
+        lambda: intake.receive_in_order(Source(data_dir, "stock_recounts"), "recount_id"),
+    )
 
-    def set_aside_unusable() -> None:
-        for batch_id, batch in pending_batches(recounts, "recount_id", quarantine.last_batch(), 1):
-            quarantine.append(batch_id, rejected_counts(batch, bar_sites))
+    def load(batch_id: int, recounts: DataFrame) -> None:
+        run_together(
+            spark,
+            lambda: table.merge(batch_id, valid_recounts(recounts, bar_sites)),
+            lambda: quarantine.append(batch_id, rejected_counts(recounts, bar_sites)),
+        )
 
-    run_together(spark, merge_counts, set_aside_unusable)
+    for batch in intake.batches(table, quarantine):
+        load(*batch)
     action = (
         F.when(F.col("opening_stock").isNull(), "inserted")
         .when(F.col("stock") != F.col("opening_stock"), "updated")

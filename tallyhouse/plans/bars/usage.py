@@ -39,7 +39,7 @@ def daily_usage(glass_sales: DataFrame) -> DataFrame:
     return glass_sales.groupBy(*DATE_BAR_GLASS).agg(F.count("*").alias("glass_count"))
 
 
-def beside_stock(usage: DataFrame, stock: DataFrame) -> DataFrame:
+def beside_stock(usage: DataFrame, stock: DataFrame, *carried: str) -> DataFrame:
     """Turn daily usage into report rows. Glasses that a bar has no stock row for drop out."""
     return usage.join(stock, BAR_GLASS).select(
         *DATE_BAR_GLASS,
@@ -47,6 +47,7 @@ def beside_stock(usage: DataFrame, stock: DataFrame) -> DataFrame:
         F.col("stock").alias("max_stock"),
         "glass_count",
         (F.col("glass_count") > F.col("stock")).alias("over_stock"),
+        *carried,
     )
 
 

@@ -14,9 +14,9 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.credit.documents import parse_accounts, read_accounts, read_reports, valid
 from tallyhouse.plans.credit.scores import latest_reports
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.arrivals import pending_batches
-from tallyhouse.sources.batch_tables import MergeTable, hash_partition
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.arrivals import Intake
+from tallyhouse.sources.batch_tables import MergeTable
+from tallyhouse.sources.inputs import Source
 from tallyhouse.sources.outputs import Outputs
 
 ACCOUNT_COLUMNS = ("doc_id", "account_id", "user_id", "employment_status", "bank_name")
@@ -152,15 +152,16 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     Merges the documents that landed since the last run into ``current_accounts``. A deleted
     account stays there, marked, so that an older version landing later cannot revive it.
     """
+    outputs = Outputs(spark, output_dir)
     table = MergeTable(
         spark,
-        Outputs(spark, output_dir).path("current_accounts"),
+        outputs.path("current_accounts"),
         """account_id bigint, doc_id bigint, updated_at timestamp_ntz, employment_status string,
         bank_name string, version bigint, is_deleted boolean""",
-        hash_partition("account_id"),
         _current_version,
     )
-    docs = read_input(spark, data_dir, "account_docs")
-    for batch_id, batch in pending_batches(docs, "landed_at", table.last_batch()):
+    intake = Intake(outputs)
+    intake.receive_in_order(Source(data_dir, "account_docs"), "landed_at")
+    for batch_id, batch in intake.batches(table):
         table.merge(batch_id, valid(parse_accounts(batch)).dropna(subset=["account_id", "version"]))
     return table.read().where(~F.col("is_deleted")).drop("version", "is_deleted")

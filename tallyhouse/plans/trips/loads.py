@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.headed_csv import infer_column_types, parse_by_header
-from tallyhouse.sources.inputs import TRIP_FIELDS, has_input, has_raw_files, read_input
+from tallyhouse.sources.inputs import TRIP_FIELDS, Source, has_input, has_raw_files, read_input
 from tallyhouse.sources.outputs import Outputs
 
 # A row's number is its file's number followed by this many bits of line number.
@@ -21,15 +21,24 @@ def _quarantine(parsed: DataFrame, outputs: Outputs) -> None:
     outputs.set_aside("quarantined_trip_lines", rejected)
 
 
-def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def trip_source(spark: SparkSession, data_dir: str) -> Source:
     """The data folder's raw trips: table ``cab_trips`` or, failing that, its trip CSV files.
 
-    For files, ``row_no`` follows their names and lines, and with `outputs` the lines that cannot
-    be read are stored in ``quarantined_trip_lines``.
+    For files, whose fields may be quoted, ``row_no`` follows their ids and lines, and the lines
+    that cannot be read are set aside in ``quarantined_trip_lines``.
     """
     if has_input(spark, data_dir, "cab_trips") or not has_raw_files(spark, data_dir, "trip_lines"):
-        return read_input(spark, data_dir, "cab_trips")
-    parsed = parse_by_header(read_input(spark, data_dir, "trip_lines"), TRIP_FIELDS)
+        return Source(data_dir, "cab_trips")
+    return Source(data_dir, "trip_lines", _lines_as_trips)
+
+
+def read_trips(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """All rows of the `trip_source`."""
+    return trip_source(spark, data_dir).read(spark, outputs)
+
+
+def _lines_as_trips(lines: DataFrame, outputs: Outputs | None) -> DataFrame:
+    parsed = parse_by_header(lines, TRIP_FIELDS, quoted=True)
     if outputs:
         _quarantine(parsed, outputs)
     row_no = F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")

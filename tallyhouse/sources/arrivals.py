@@ -1,87 +1,181 @@
-"""Cutting a table into batches in order of arrival.
+"""Handing a job the input rows that it has not taken yet, as numbered batches.
 
-A batch's id is the greatest arrival number in it. The id of a table's last loaded batch is thus
-its high-water mark, and a later run takes up the rows beyond it.
+What was taken is recorded, not inferred from times or ids, so a row is found whatever it is
+stamped with and whatever its file is called. Each run that finds changes adds one *delivery*:
+
+- ``files`` logs the files that appeared, changed or vanished, each with a lasting id. Unchanged
+  files are never opened again.
+- ``fingerprints`` has a hash of every row read. When files are rewritten or compacted, the rows
+  that they held before are told from the new ones by these.
+- ``rows`` holds the new rows in batches until the job has loaded them.
+
+A delivery is renamed into place once it is complete, so a stop neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tallyhouse.functions.times import epoch_micros, from_epoch_micros
-from tallyhouse.scratch import new_folder
+from tallyhouse.functions.times import epoch_micros
+from tallyhouse.operators.dedupe import last_per_key
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.reshape import empty_table, small_table
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
+from tallyhouse.sources.batch_tables import BatchTable
+from tallyhouse.sources.inputs import Selection, Source, locate_input, read_input, row_fingerprint
+from tallyhouse.sources.outputs import Outputs
 
-DEFAULT_BATCHES = 3
-
-# The id of the batch that fills a table before anything arrives.
-OPENING_BATCH = -(2**63)
-
-_LEAST_ROWS_PER_FILE = 20_000
-
-
-def _is_time(rows: DataFrame, arrival: str) -> bool:
-    return isinstance(rows.schema[arrival].dataType, TimestampNTZType)
+Result = TypeVar("Result")
 
+BACKFILL_BATCHES = 3
 
-def arrival_number(rows: DataFrame, arrival: str) -> Column:
-    """Column `arrival` as an integer: itself, or its microseconds if it is a time."""
-    return epoch_micros(F.col(arrival)) if _is_time(rows, arrival) else F.col(arrival)
-
-
-def arrived_by(rows: DataFrame, arrival: str, mark: int) -> Column:
-    """Whether a row is within a high-water mark, as a plain comparison that a source can apply."""
-    limit = from_epoch_micros(F.lit(mark)) if _is_time(rows, arrival) else F.lit(mark)
-    return F.col(arrival) <= limit
-
-
-def arrived_after(rows: DataFrame, arrival: str, mark: int | None) -> DataFrame:
-    """The rows beyond a high-water mark; all rows if there is none yet."""
-    return rows if mark is None else rows.where(~arrived_by(rows, arrival, mark))
-
-
-def even_marks(rows: DataFrame, arrival: str, batches: int) -> list[int]:
-    """High-water marks that cut `rows` into at most `batches` batches of about equal size."""
-    number = arrival_number(rows, arrival)
+# The id of the batch that fills a table before anything arrives.
+OPENING_BATCH = 0
+
+# A batch's id is its delivery's number, from 1, times this plus its number within the delivery.
+_IDS_PER_DELIVERY = 1_000_000
+
+_FILE_LOG = "origin string, version string, file_id bigint, delivery bigint"
+_FINGERPRINTS = "origin string, fingerprint struct<high: bigint, low: int>"
+
+
+def _one_batch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(0))
+
+
+class Intake:
+    """The record of what one job has taken from one input, in folder ``deliveries``."""
+
+    def __init__(self, outputs: Outputs) -> None:
+        self.spark = outputs.spark
+        self.folder = outputs.path("deliveries")
+        self._made_here: set[int] = set()
+
+    def take(self, source: Source, use: Callable[[DataFrame, Outputs], Result]) -> Result | None:
+        """Pass any unread rows of the input to `use`, and record them as read once it returns.
+
+        What `use` stores in the outputs that it is given becomes part of the delivery.
+        """
+        number = max(self._deliveries(), default=0) + 1
+        changes, next_ids = self._changed_files(source)
+        present = [change.origin for change in changes if change.version]
+        if not present:
+            return None
+        entries = [(it.origin, it.version, it.file_id or next(next_ids), number) for it in changes]
+        log = small_table(self.spark, _FILE_LOG, entries)
+        delivery = Outputs(self.spark, f"{self.folder}/unfinished-{uuid.uuid4().hex}")
+        changed = Selection(present, log)
+        rows = read_input(self.spark, source.data_dir, source.name, delivery, changed)
+        rows = rows.withColumn("fingerprint", row_fingerprint(self.spark, source))
+        unread = self._without_known(rows, [change for change in changes if change.known_version])
+        result, *_ = run_together(
+            self.spark,
+            lambda: use(unread.drop("origin", "fingerprint"), delivery),
+            lambda: delivery.replace_table("fingerprints", rows["origin", "fingerprint"]),
+            lambda: delivery.replace_table("files", log.coalesce(1)),
+        )
+        files.publish(self.spark, delivery.folder, f"{self.folder}/{number}")
+        self._made_here.add(number)
+        return result
+
+    def receive(self, source: Source, cut: Callable[[DataFrame], DataFrame] = _one_batch) -> None:
+        """Stage the source's unread rows; `cut` gives each a ``batch_no`` below a million."""
+        first_id = (max(self._deliveries(), default=0) + 1) * _IDS_PER_DELIVERY
+
+        def stage(rows: DataFrame, delivery: Outputs) -> None:
+            numbered = cut(source.convert(rows, delivery))
+            batches = numbered.withColumn("batch_id", first_id + F.col("batch_no").cast("long"))
+            delivery.replace_table("rows", batches.drop("batch_no"), ["batch_id"])
+
+        self.take(source, stage)
+
+    def receive_in_order(self, source: Source, arrival: str) -> None:
+        """Stage a backfill as a few batches by column `arrival`, and later additions as one."""
+        backfill = partial(cut_evenly, arrival=arrival, batches=BACKFILL_BATCHES)
+        self.receive(source, _one_batch if self._deliveries() else backfill)
+
+    def staged(self, after: int = OPENING_BATCH) -> dict[int, str]:
+        """The folder of each staged batch with an id above `after`, oldest first."""
+        recent = [number for number in self._deliveries() if number >= after // _IDS_PER_DELIVERY]
+        found = {
+            int(name.removeprefix("batch_id=")): f"{self.folder}/{number}/rows/{name}"
+            for number in recent
+            for name in files.list_names(self.spark, f"{self.folder}/{number}/rows")
+            if name.startswith("batch_id=")
+        }
+        return {batch_id: found[batch_id] for batch_id in sorted(found) if batch_id > after}
+
+    def batches(self, *tables: BatchTable) -> Iterator[tuple[int, DataFrame]]:
+        """Each staged batch that one of the tables lacks. Load it before asking for the next."""
+        loaded = min(table.last_batch() or OPENING_BATCH for table in tables)
+        for batch_id, folder in self.staged(loaded).items():
+            yield batch_id, self.spark.read.parquet(folder)
+            self.release(batch_id, folder)
+
+    def release(self, batch_id: int, folder: str) -> None:
+        """Remove the staged copy of a loaded batch, if it was this run that staged it."""
+        if batch_id // _IDS_PER_DELIVERY in self._made_here:
+            files.remove_own(self.spark, folder)
+
+    def _deliveries(self) -> list[int]:
+        return [int(name) for name in files.list_names(self.spark, self.folder) if name.isdigit()]
+
+    def _read(self, deliveries: list[int], table: str, schema: str) -> DataFrame:
+        if not deliveries:
+            return empty_table(self.spark, schema)
+        folders = (f"{self.folder}/{number}/{table}" for number in deliveries)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _changed_files(self, source: Source) -> tuple[list[Row], Iterator[int]]:
+        """The files that differ from the log, in path order, and the ids that are still free.
+
+        Like the listing behind any scan, this list of paths is held where the job is planned.
+        """
+        place = locate_input(self.spark, source.data_dir, source.name)
+        log = self._read(self._deliveries(), "files", _FILE_LOG)
+        known = last_per_key(log, ["origin"], ["delivery"])
+        compared = files.list_versions(self.spark, source.data_dir, place).join(
+            known.withColumnRenamed("version", "known_version"), "origin", "full"
+        )
+        changes = compared.where(~F.col("version").eqNullSafe(F.col("known_version"))).collect()
+        last_id = log.agg(F.max("file_id")).first()[0] if changes and self._deliveries() else 0
+        return sorted(changes, key=lambda change: change.origin), count(last_id + 1)
+
+    def _without_known(self, rows: DataFrame, replaced: list[Row]) -> DataFrame:
+        """Take away as many copies of each row as the replaced files held."""
+        if not replaced:
+            return rows
+        origins = small_table(self.spark, "origin string", [(it.origin,) for it in replaced])
+        held = self._read(list({it.delivery for it in replaced}), "fingerprints", _FINGERPRINTS)
+        known = held.groupBy("origin", "fingerprint").count().join(origins, "origin", "left_semi")
+        known = known.groupBy("fingerprint").agg(F.sum("count").alias("known"))
+        compared = lookup_join(rows, known, ["fingerprint"], "left")
+        surplus = F.sequence(F.col("known") + 1, "copies")
+        more_copies = (
+            compared.where(F.col("known").isNotNull())
+            .groupBy("fingerprint", "known")
+            .agg(F.count("*").alias("copies"), F.max(F.struct(*rows.columns)).alias("row"))
+            .where("copies > known")
+            .select("row", F.explode(surplus))
+        )
+        unknown = compared.where(F.col("known").isNull()).select(*rows.columns)
+        return unknown.union(more_copies.select("row.*"))
+
+
+def cut_evenly(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
+    """Add a ``batch_no`` for at most `batches` of about equal size, never splitting a tie."""
+    is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
+    number = epoch_micros(F.col(arrival)) if is_time else F.col(arrival)
     shares = [share / batches for share in range(1, batches)]
-    inner_cuts = F.percentile_approx(number, shares, 100) if shares else F.array()
-    cuts, last = rows.agg(inner_cuts, F.max(number)).first()
-    return [] if last is None else sorted({last, *(cut for cut in cuts if cut < last)})
-
-
-def stage_batches(
-    rows: DataFrame, arrival: str, marks: Sequence[int], folder: str
-) -> dict[int, str]:
-    """Split `rows` at ascending marks into Parquet folders inside the new `folder`, in one pass.
-
-    The last mark must be the greatest arrival number. Returns the folder of each batch with rows.
-    """
-    if not marks:
-        return {}
-    batch = F.coalesce(*(F.when(arrived_by(rows, arrival, mark), mark) for mark in marks))
-    # Rows that arrived together lie together, so a batch is cut into a file for each core.
-    file_count = len(marks) * rows.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(rows.count() // file_count + 1, _LEAST_ROWS_PER_FILE)
-    writer = rows.withColumn("batch_id", batch).write.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder, partitionBy="batch_id")
-    folders = {mark: f"{folder}/batch_id={mark}" for mark in marks}
-    return {mark: path for mark, path in folders.items() if files.exists(rows.sparkSession, path)}
-
-
-def pending_batches(
-    rows: DataFrame, arrival: str, mark: int | None, batches: int = DEFAULT_BATCHES
-) -> Iterator[tuple[int, DataFrame]]:
-    """The rows beyond a high-water mark, as about equal batches with their ids."""
-    spark = rows.sparkSession
-    pending = arrived_after(rows, arrival, mark)
-    marks = even_marks(pending, arrival, batches)
-    if len(marks) == 1:
-        yield marks[0], pending
-        return
-    staged = stage_batches(pending, arrival, marks, new_folder(spark, "batches"))
-    for batch_id, folder in staged.items():
-        yield batch_id, spark.read.schema(rows.schema).parquet(folder)
+    marks = rows.agg(F.percentile_approx(number, shares, 100)).first()[0] or []
+    marks_passed = (F.when(number > mark, 1).otherwise(0) for mark in marks)
+    return rows.withColumn("batch_no", sum(marks_passed, F.lit(0)))

@@ -2,7 +2,7 @@
 
 Each batch is one Spark write into a new folder, which counts only once Spark has marked it
 complete. Nothing is overwritten: a load that stops leaves the table as it was, a batch that is
-offered again is ignored, and the table can be read as it stood after any batch.
+offered again is ignored, and the table can be read as it stood before a batch.
 
 Batch ids are integers that ascend. A table has one writer at a time.
 """
@@ -13,21 +13,20 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.reshape import empty_table
-from tallyhouse.scratch import checkpoint_and_measure
 from tallyhouse.sources import files
 
-_BATCH_FOLDER = re.compile(r"batch_(-?\d+)_[0-9a-f]+")
-_PART = "part"
+_BATCH_FOLDER = re.compile(r"batch_(-?\d+)_level_(\d+)_[0-9a-f]+\Z")
 
-# Beyond this many partitions, a shuffle costs less than every task writing a file to each.
-_MOST_FILES_PER_TASK = 16
+# A `MergeTable` compacts so many folders of one level into one of the next.
+FOLDERS_PER_LEVEL = 8
 
 
-class _BatchTable:
+class BatchTable:
+    """What the two kinds of table share: a folder of complete batches."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -48,6 +47,12 @@ class _BatchTable:
         """The id of the newest loaded batch, if there is one."""
         return max(self.batches(), default=None)
 
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        if not paths:
+            return self._empty
+        return self.spark.read.schema(self._empty.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _is_complete(self, folder: str) -> bool:
         if folder not in self._complete and files.is_complete(self.spark, folder):
             self._complete.add(folder)
@@ -59,42 +64,40 @@ class _BatchTable:
             raise ValueError(f"batch {batch_id} is older than batch {max(loaded)} of {self.folder}")
         return batch_id in loaded
 
-    def _commit(self, batch_id: int, writer: DataFrameWriter) -> None:
-        attempt = f"{self.folder}/batch_{batch_id}_{uuid.uuid4().hex[:12]}"
-        writer.parquet(attempt)
+    def _commit(self, batch_id: int, rows: DataFrame, level: int = 0) -> None:
+        attempt = f"{self.folder}/batch_{batch_id}_level_{level}_{uuid.uuid4().hex[:12]}"
+        rows.to(self._empty.schema).write.parquet(attempt)
         if not self._is_complete(attempt):
             raise RuntimeError("batch tables need an output committer that writes _SUCCESS files")
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self._empty
-        reader = self.spark.read.schema(self._empty.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
 
-class AppendTable(_BatchTable):
+class AppendTable(BatchTable):
     """A table to which each batch adds rows."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch unless it is loaded already. Columns match by name; absent ones are null."""
         if not self._is_loaded(batch_id):
-            self._commit(batch_id, rows.to(self._empty.schema).write)
+            self._commit(batch_id, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they stood before the batch with id `before`."""
-        return self._read(self.batches(before).values())
+        return self.read_paths(self.batches(before).values())
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows that some loaded batches added."""
         loaded = self.batches()
-        return self._read([loaded[batch_id] for batch_id in batch_ids])
+        return self.read_paths([loaded[batch_id] for batch_id in batch_ids])
 
 
-class MergeTable(_BatchTable):
-    """A keyed table into which each batch is merged, rewriting only the partitions it touches.
+class MergeTable(BatchTable):
+    """A keyed table into which a batch is merged at the cost of its own rows.
 
-    `combine` reduces rows of the table's schema to one per key. `partition` is a date or integer
-    that never changes for a stored key. Keys are never dropped: mark a deleted one in a column.
+    `combine` reduces rows of the table's schema to one per key, in any grouping. A batch stores
+    its reduced rows, and reading combines them. Every `FOLDERS_PER_LEVEL`-th batch also takes in
+    the ones before it, like a carry in counting, so both the folders to read and the times that
+    a row is rewritten grow only with the logarithm of the number of batches.
+
+    Keys are never dropped: mark a deleted one in a column.
     """
 
     def __init__(
@@ -102,61 +105,36 @@ class MergeTable(_BatchTable):
         spark: SparkSession,
         folder: str,
         schema: str,
-        partition: Column,
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         super().__init__(spark, folder, schema)
-        self.partition = partition.cast("string")
         self.combine = combine
-        self._written: dict[str, dict[str, str]] = {}
-
-    def merge(self, batch_id: int, rows: DataFrame, touched: Collection[str] | None = None) -> None:
-        """Merge a batch unless it is loaded already. Columns match by name; absent ones are null.
 
-        `touched` names every partition that holds or gains one of the batch's keys. It can be
-        left out if the partition follows from the key alone.
-        """
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge a batch unless it is loaded. Columns match by name; absent ones are null."""
         if self._is_loaded(batch_id):
             return
-        rows = rows.to(self._empty.schema)
-        if touched is None:
-            rows, measured = checkpoint_and_measure(rows, touched=F.collect_set(self.partition))
-            touched = measured["touched"]
-        merged = self.combine(self.read(partitions=touched).unionByName(rows))
-        merged = merged.select(*rows.columns, self.partition.alias(_PART))
-        if len(touched) > _MOST_FILES_PER_TASK:
-            merged = merged.hint("rebalance", _PART)
-        self._commit(batch_id, merged.write.partitionBy(_PART))
-
-    def read(
-        self, before: int | None = None, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """The table's rows, now or before a batch; with `partitions`, only those are opened."""
-        stored = self.partitions(before)
-        wanted = stored if partitions is None else stored.keys() & set(partitions)
-        return self._read([stored[partition] for partition in wanted])
-
-    def partitions(self, before: int | None = None) -> dict[str, str]:
-        """The folder that holds each partition, now or before the batch with id `before`."""
-        versions = map(self._written_by, self.batches(before).values())
-        return {partition: folder for written in versions for partition, folder in written.items()}
+        live, level = self._live(), 0
+        while list(live.values()).count(level) >= FOLDERS_PER_LEVEL - 1:
+            level += 1
+        taken_in = self.read_paths([folder for folder in live if live[folder] < level])
+        self._commit(batch_id, self.combine(taken_in.union(rows.to(self._empty.schema))), level)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, now or before a batch. Filters on its keys reach the files."""
+        live = self._live(before)
+        rows = self.read_paths(live)
+        return self.combine(rows).select(*rows.columns) if len(live) > 1 else rows
 
     def superseded_folders(self) -> list[str]:
-        """Partition versions that later batches replaced, for a retention job to expire."""
-        current = set(self.partitions().values())
-        versions = map(self._written_by, self.batches().values())
-        return [path for written in versions for path in written.values() if path not in current]
-
-    def _written_by(self, batch_folder: str) -> dict[str, str]:
-        if batch_folder not in self._written:
-            self._written[batch_folder] = {
-                name.removeprefix(f"{_PART}="): f"{batch_folder}/{name}"
-                for name in files.list_names(self.spark, batch_folder)
-                if name.startswith(f"{_PART}=")
-            }
-        return self._written[batch_folder]
-
-
-def hash_partition(*keys: str, partitions: int = 8) -> Column:
-    """Partition a `MergeTable` whose batches touch keys at random."""
-    return F.pmod(F.xxhash64(*keys), F.lit(partitions))
+        """What a retention job may expire: folders that even a repeated last batch cannot need."""
+        needed = self._live() | self._live(self.last_batch())
+        return [folder for folder in self.batches().values() if folder not in needed]
+
+    def _live(self, before: int | None = None) -> dict[str, int]:
+        """The level of each folder that no later one of a higher level has taken in."""
+        live: dict[str, int] = {}
+        for folder in self.batches(before).values():
+            level = int(_BATCH_FOLDER.search(folder)[2])
+            live = {it: live[it] for it in live if live[it] >= level} | {folder: level}
+        return live

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.evaluation import first_reason, once
 from tallyhouse.functions.numbers import parse_decimal, parse_serial
 from tallyhouse.functions.times import parse_timestamp
-from tallyhouse.operators.dedupe import last_per_key
-from tallyhouse.operators.joins import lookup_join
 
 FEED_FIELDS = "source_row string, sale_time string, drink string, price string"
 
@@ -35,17 +33,8 @@ LAYOUTS = {
     "comma_mdy": Layout(",", quoted=True, has_header=True, time_pattern="MM-dd-yyyy HH:mm"),
 }
 
-# Separators that a feed of unknown layout may use, and whether its fields may then be quoted.
-GUESSED_SEPARATORS = {",": True, ";": True, "|": True, "\t": False}
 
-# A date in numbers with the year first or last, then optionally a time on a 24 or 12-hour clock.
-_ANY_TIME = (
-    r"(?i)\A(\d{4}[-/.]\d\d[-/.]\d\d|\d{4}[-/.]\d\d?[-/.]\d\d?(?=[ T])|\d\d?[-/.]\d\d?[-/.]\d{4})"
-    r"([ T]\d\d?:\d\d(:[0-5]\d)?| (0?[1-9]|1[0-2]):\d\d(:[0-5]\d)? ?[AP]M)?\z"
-)
-
-
-def _split(separator: str, quoted: bool, schema: str = FEED_FIELDS) -> Column:
+def _split(separator: str, quoted: bool, schema: str) -> Column:
     """The fields of column ``line``; null unless it has exactly those of the schema.
 
     The test comes first because Spark's CSV parser stops the job at a line with too many fields.
@@ -58,7 +47,7 @@ def _split(separator: str, quoted: bool, schema: str = FEED_FIELDS) -> Column:
     return F.when(F.col("line").rlike(rf"\A{whole_line}\z"), fields)
 
 
-def _judge(lines: DataFrame, has_layout: Column, sold_at: Column, *kept: str) -> DataFrame:
+def judge_fields(lines: DataFrame, has_layout: Column, sold_at: Column, *kept: str) -> DataFrame:
     """Type the split ``fields`` of each line, and give a ``reason`` if the line is unusable."""
     fields = F.col("fields")
     typed = F.struct(
@@ -92,78 +81,11 @@ def parse_feed_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     has_header = by_layout(lambda it: F.lit(it.has_header))
     fields = by_layout(lambda it: _split(it.separator, it.quoted, it.schema))
     sold_at = by_layout(lambda it: parse_timestamp("fields.sale_time", [it.time_pattern]))
-    split = _records(lines, has_header).withColumn("fields", once(fields))
-    return _judge(split, has_header.isNotNull(), sold_at, *lines.columns)
+    split = without_headers(lines, has_header).withColumn("fields", once(fields))
+    return judge_fields(split, has_header.isNotNull(), sold_at, *lines.columns)
 
 
-def _records(lines: DataFrame, has_header: Column) -> DataFrame:
+def without_headers(lines: DataFrame, has_header: Column) -> DataFrame:
+    """Drop empty lines, and the first line of each file that has a header."""
     is_header = (F.col("line_no") == 1) & has_header.eqNullSafe(True)
     return lines.where((F.col("line") != "") & ~is_header)
-
-
-def guess_layouts(lines: DataFrame) -> DataFrame:
-    """Guess each file's ``separator``, ``has_header`` and ``day_first`` by a vote of its lines.
-
-    The separator is the one that splits the most lines into four fields. The first line is a
-    header if it has four fields but neither a time nor a price. Dates such as 03-04-2023 are read
-    month first, unless more of the file's times make sense day first.
-    """
-    fields = F.col("fields")
-    reads = {order: _guess_time(F.lit(order)).isNotNull() for order in (False, True)}
-    is_data = reads[False] | reads[True] | parse_decimal(fields["price"]).isNotNull()
-    votes = (
-        lines.withColumn("separator", F.explode(F.lit(list(GUESSED_SEPARATORS))))
-        .where(F.col("line").contains(F.col("separator")))
-        .transform(_split_as_guessed)
-        .groupBy("file_id", "separator")
-        .agg(
-            F.count(fields).alias("fitting"),
-            F.bool_or((F.col("line_no") == 1) & fields.isNotNull() & ~is_data).alias("has_header"),
-            (F.count_if(reads[True]) > F.count_if(reads[False])).alias("day_first"),
-        )
-    )
-    return last_per_key(votes, ["file_id"], ["fitting", "separator"]).drop("fitting")
-
-
-def parse_unknown_lines(lines: DataFrame) -> DataFrame:
-    """Like `parse_feed_lines` for files of no declared layout; also adds what was guessed."""
-    guessed = lookup_join(lines, guess_layouts(lines), ["file_id"], "left")
-    split = _split_as_guessed(_records(guessed, F.col("has_header")))
-    sold_at = _guess_time(F.col("day_first"))
-    return _judge(split, F.col("separator").isNotNull(), sold_at, *guessed.columns)
-
-
-def _split_as_guessed(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, split at column ``separator``, and ``numbers``, those of the time text."""
-    splits = (
-        F.when(F.col("separator") == separator, _split(separator, quoted))
-        for separator, quoted in GUESSED_SEPARATORS.items()
-    )
-    text = F.col("fields.sale_time")
-    numbers = F.regexp_extract_all(text, F.lit(r"\d+"), 0).cast("array<int>")
-    return lines.withColumn("fields", once(F.coalesce(*splits))).withColumn(
-        "numbers", once(F.when(text.rlike(_ANY_TIME), numbers))
-    )
-
-
-def _guess_time(day_first: Column) -> Column:
-    first, second, third, hour, minute, seconds = (
-        F.coalesce(F.get("numbers", position), F.lit(0)) for position in range(6)
-    )
-    half_day = F.substring("fields.sale_time", -2, 1)
-    hour = (
-        F.when(half_day.isin("a", "A"), hour % 12)
-        .when(half_day.isin("p", "P"), hour % 12 + 12)
-        .otherwise(hour)
-    )
-
-    def time(year: Column, month: Column, day: Column) -> Column:
-        # The range test spares Spark an exception for every date read in the wrong order.
-        plausible = (year > 0) & month.between(1, 12)
-        return F.when(plausible, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
-
-    return (
-        F.when(first > 99, time(first, second, third))
-        .when(day_first, time(third, second, first))
-        .otherwise(time(third, first, second))
-    )

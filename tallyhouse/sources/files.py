@@ -1,8 +1,11 @@
-"""File listings on whichever file system Spark is configured for: local, HDFS or object store."""
+"""Files and folders on any file system that Spark can reach: local, HDFS or object store."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import re
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,6 +52,40 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not publish {staged} as {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller made in this very run."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def literally(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def list_versions(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files at or below ``folder/name``, unopened: their ``origin`` in `folder`, and a
+    ``version`` that changes whenever one is written.
+    """
+    listing = spark.read.load(f"{folder}/{name}", "binaryFile", recursiveFileLookup=True)
+    version = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+    return listing.select(path_below(spark, folder).alias("origin"), version.alias("version"))
+
+
 def path_below(spark: SparkSession, folder: str) -> Column:
     """In a scan of files under `folder`, the path of each row's file relative to it."""
     depth = len(_locate(spark, folder)[1].toUri().getPath().rstrip("/").split("/"))

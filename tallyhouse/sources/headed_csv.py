@@ -1,4 +1,4 @@
-"""Unquoted CSV files whose headers differ from file to file.
+"""CSV files whose headers differ from file to file.
 
 Spark's CSV reader applies one column order to all files, so reading these with it would take a
 scan per header. Here each file's header is joined to its lines, and one pass reads them all.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from tallyhouse.functions.evaluation import first_reason, once
+from tallyhouse.functions.fields import split_quoted
 from tallyhouse.functions.numbers import is_decimal, is_integer, parse_decimal, parse_integer
 from tallyhouse.operators.joins import lookup_join
 
@@ -19,26 +20,33 @@ _PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal, StringType()
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).withColumn("names", F.split("line", ","))
+def _split(quoted: bool) -> Column:
+    return split_quoted(F.col("line")) if quoted else F.split("line", ",")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") > 1).withColumn("fields", once(F.split("line", ",")))
+def _headers(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).withColumn("names", once(_split(quoted)))
 
 
-def parse_by_header(lines: DataFrame, schema: str, file: str = "file_id") -> DataFrame:
+def _records(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    return lines.where(F.col("line_no") > 1).withColumn("fields", once(_split(quoted)))
+
+
+def parse_by_header(
+    lines: DataFrame, schema: str, file: str = "file_id", quoted: bool = False
+) -> DataFrame:
     """Read the columns of `schema` from each line, wherever and in whichever case it has them.
 
     Of a repeated name the first counts; absent columns and empty fields are null. Headers and
     empty lines are dropped. Every other line gains the columns and a ``reason``, which is null
-    if the line is accepted. Column `file` says which lines share a header.
+    if the line is accepted. Column `file` says which lines share a header. Unless fields may be
+    `quoted`, a double quote is plain text.
     """
     columns = StructType.fromDDL(schema)
     lower_names = F.transform("names", lambda name: F.lower(name))
     places = [F.array_position(lower_names, name.lower()).cast("int") - 1 for name in columns.names]
-    layouts = _headers(lines).select(
-        file, F.size("names").alias("width"), F.array(*places).alias("places")
+    layouts = _headers(lines, quoted).select(
+        file, F.array_size("names").alias("width"), F.array(*places).alias("places")
     )
 
     def text(number: int) -> Column:
@@ -49,6 +57,7 @@ def parse_by_header(lines: DataFrame, schema: str, file: str = "file_id") -> Dat
     )
     reason = first_reason(
         no_header=F.col("width").isNull(),
+        open_quote=F.col("fields").isNull(),
         field_count=F.size("fields") != F.col("width"),
         **{
             f"bad_{name}": text(number).isNotNull() & F.col("typed")[name].isNull()
@@ -56,12 +65,19 @@ def parse_by_header(lines: DataFrame, schema: str, file: str = "file_id") -> Dat
         },
     )
     return (
-        lookup_join(_records(lines.where(F.col("line") != "")), layouts, [file], "left")
+        lookup_join(_records(lines.where(F.col("line") != ""), quoted), layouts, [file], "left")
         .withColumn("typed", once(typed))
         .select(*lines.columns, "typed.*", reason.alias("reason"))
     )
 
 
+def narrowest_type(column: str) -> Column:
+    """The aggregate that names the narrowest of bigint, double and string for a column's texts."""
+    text = F.col(column)
+    needed = F.when(is_integer(text), 0).when(is_decimal(text), 1).when(text != "", 2)
+    return F.coalesce(F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(needed)), F.lit("string"))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Infer each file's column types from all lines that are as wide as its header.
 
@@ -70,8 +86,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     headers = _headers(lines)
     widths = headers.select("file_id", F.size("names").alias("width"))
-    value = F.col("value")
-    type_needed = F.when(is_integer(value), 0).when(is_decimal(value), 1).when(value != "", 2)
     observed = (
         lookup_join(_records(lines), widths, ["file_id"])
         .where(F.size("fields") == F.col("width"))
@@ -79,20 +93,20 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "place")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(value == "").alias("empty_count"),
-            F.max(type_needed).alias("type_needed"),
+            F.count_if(F.col("value") == "").alias("empty_count"),
+            narrowest_type("value").alias("inferred_type"),
         )
     )
     return (
         headers.select("file_id", F.posexplode("names").alias("place", "column_name"))
         .join(observed, ["file_id", "place"], "left")
-        .fillna({"row_count": 0, "empty_count": 0, "type_needed": _TYPES_BY_WIDTH.index("string")})
+        .fillna({"row_count": 0, "empty_count": 0, "inferred_type": "string"})
         .select(
             "file_id",
             (F.col("place") + 1).alias("position"),
             "column_name",
             "row_count",
             "empty_count",
-            F.lit(list(_TYPES_BY_WIDTH))[F.col("type_needed")].alias("inferred_type"),
+            "inferred_type",
         )
     )

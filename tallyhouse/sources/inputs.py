@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.scratch import checkpoint_and_measure
 from tallyhouse.sources import files
-from tallyhouse.sources.text_files import read_documents, read_lines
+from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.text_files import number_files, read_documents, read_lines
+
+log = logging.getLogger(__name__)
 
 TRIP_FIELDS = """
     id string, vendor_id bigint, pickup_datetime string, dropoff_datetime string,
@@ -20,6 +29,7 @@ SCHEMAS = {
         bar_id bigint, source_row bigint, sale_time string, drink string, price double,
         received_at timestamp_ntz""",
     "feed_lines": "file_id bigint, line_no bigint, bar_id bigint, layout string, line string",
+    "unknown_feed_lines": "file_id bigint, line_no bigint, bar_id bigint, line string",
     "feed_files": "file_id bigint, file_name string, bar_id bigint, layout string",
     "bar_sites": "bar_id bigint, bar_name string, layout string",
     "glass_inventory": "glass_type string, stock string, bar string",
@@ -42,6 +52,31 @@ RAW_FOLDERS = {
 }
 
 
+class Source(NamedTuple):
+    """An input of a data folder, and how its rows become those that a job works on.
+
+    `convert` may set rows that it cannot use aside in the outputs that it is given.
+    """
+
+    data_dir: str
+    name: str
+    convert: Callable[[DataFrame, Outputs | None], DataFrame] = lambda rows, outputs: rows
+
+    def read(self, spark: SparkSession, outputs: Outputs | None = None) -> DataFrame:
+        """All of the input, converted."""
+        return self.convert(read_input(spark, self.data_dir, self.name, outputs), outputs)
+
+
+class Selection(NamedTuple):
+    """Some of an input's files, by their ``origin``: their path within the data folder.
+
+    `ids` is a table that gives each of them its ``file_id``.
+    """
+
+    origins: Sequence[str]
+    ids: DataFrame
+
+
 def has_raw_files(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the input as a subfolder of raw files."""
     return name in RAW_FOLDERS and files.exists(spark, f"{data_dir}/{RAW_FOLDERS[name]}")
@@ -62,36 +97,85 @@ def has_stored(spark: SparkSession, data_dir: str, table: str, *made_of: str) ->
     return not is_superseded and files.is_complete(spark, f"{data_dir}/{table}")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input from ``<name>.parquet``, ``<name>.csv`` or its folder of raw files.
-
-    A table may be one file or a folder of parts. A CSV table's header must name the declared
-    columns in order, and a value of the wrong type stops the job instead of becoming null.
-    """
-    reader = spark.read.schema(SCHEMAS[name])
-    table = f"{data_dir}/{name}"
-    if files.exists(spark, f"{table}.parquet"):
-        return reader.parquet(f"{table}.parquet")
-    if files.exists(spark, f"{table}.csv"):
-        return reader.csv(
-            f"{table}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-        )
-    if has_raw_files(spark, data_dir, name):
-        return _read_raw(spark, data_dir, name)
+def locate_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The input's place in the data folder: ``<name>.parquet``, ``<name>.csv`` or its raw files."""
+    for place in (f"{name}.parquet", f"{name}.csv", RAW_FOLDERS.get(name)):
+        if place and files.exists(spark, f"{data_dir}/{place}"):
+            return place
     raise FileNotFoundError(f"input {name} is not in {data_dir}")
 
 
-def _read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    subfolder = RAW_FOLDERS[name]
-    if name in ("account_docs", "report_docs"):
-        return read_documents(spark, data_dir, subfolder)
-    if name == "trip_lines":
-        return read_lines(spark, f"{data_dir}/{subfolder}")
+def read_input(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    outputs: Outputs | None = None,
+    only: Selection | None = None,
+) -> DataFrame:
+    """Read an input with its declared types; with `only`, just those files, adding ``origin``.
 
-    def with_sender(paths: DataFrame) -> DataFrame:
+    A table may be one file or a folder of parts. A CSV table's header must name the declared
+    columns in order, or the job stops. A line that does not fit them is left out with a warning,
+    and with `outputs` its text is stored in table ``quarantined_<name>_csv``.
+    """
+    place = locate_input(spark, data_dir, name)
+    paths = [files.literally(f"{data_dir}/{it}") for it in (only.origins if only else [place])]
+    if place in RAW_FOLDERS.values():
+        return _read_raw(spark, data_dir, name, paths, only)
+    origin = [files.path_below(spark, data_dir).alias("origin")] if only else []
+    reader = spark.read
+    if only and place not in only.origins:
+        # The table's folder tells Spark which parts of the paths are partition columns.
+        reader = reader.option("basePath", f"{data_dir}/{place}")
+    if place.endswith(".parquet"):
+        return reader.schema(SCHEMAS[name]).parquet(*paths).select("*", *origin)
+
+    reader = reader.schema(f"{SCHEMAS[name]}, unfit_line string")
+    lines = reader.csv(
+        paths, header=True, escape='"', enforceSchema=False, columnNameOfCorruptRecord="unfit_line"
+    )
+    # Parsed once and whole, a line is judged alike whichever of its columns a job goes on to use.
+    lines, found = checkpoint_and_measure(lines.select("*", *origin), unfit=F.count("unfit_line"))
+    if found["unfit"]:
+        log.warning("Left out %d lines of %s that do not fit its columns", found["unfit"], place)
+    if outputs:
+        unfit = lines.select(F.col("unfit_line").alias("line")).dropna()
+        outputs.set_aside(f"quarantined_{name}_csv", unfit)
+    return lines.where(F.col("unfit_line").isNull()).drop("unfit_line")
+
+
+def row_fingerprint(spark: SparkSession, source: Source) -> Column:
+    """A hash by which a row of the input is known again after its file has been rewritten."""
+    names = StructType.fromDDL(SCHEMAS[source.name]).names
+    if locate_input(spark, source.data_dir, source.name) in RAW_FOLDERS.values():
+        names = ["file_path", *(name for name in names if name in ("line_no", "line", "doc"))]
+    # The hash functions pass over nulls, so these are hashed by their places.
+    values = [*names, *map(F.isnull, names)]
+    hashes = F.struct(F.xxhash64(*values).alias("high"), F.hash(*values).alias("low"))
+    # A header has none: the new lines of a grown file cannot be read without it.
+    return F.when(F.col("line_no") != 1, hashes) if source.name == "trip_lines" else hashes
+
+
+def _read_raw(
+    spark: SparkSession, data_dir: str, name: str, paths: list[str], only: Selection | None
+) -> DataFrame:
+    subfolder, has_documents = RAW_FOLDERS[name], SCHEMAS[name] == _DOCUMENT_FIELDS
+    origin = F.concat(F.lit("" if has_documents else f"{subfolder}/"), "file_path")
+
+    def with_id(found: DataFrame) -> DataFrame:
+        if not only:
+            return number_files(found)
+        return found.join(only.ids, origin == F.col("origin")).select("file_path", "file_id")
+
+    def with_sender(found: DataFrame) -> DataFrame:
         """Table feed_files says whose feed each file, or folder of files, is."""
-        named = paths.withColumn("file_name", F.substring_index("file_path", "/", 1))
+        named = found.withColumn("file_name", F.substring_index("file_path", "/", 1))
         senders = read_input(spark, data_dir, "feed_files")
         return named.join(senders, "file_name", "left").drop("file_name")
 
-    return read_lines(spark, f"{data_dir}/{subfolder}", with_sender)
+    label = with_sender if name == "feed_lines" else with_id
+    if has_documents:
+        rows = read_documents(spark, data_dir, subfolder, label, paths)
+    else:
+        rows = read_lines(spark, f"{data_dir}/{subfolder}", label, paths)
+    return rows.withColumn("origin", origin) if only else rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from tallyhouse.operators.ordering import with_position
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources import files
 
+# Adds columns to a table of distinct ``file_path`` values.
+Label = Callable[[DataFrame], DataFrame]
+
 
 def _landed_at() -> Column:
     modified = F.unix_millis("_metadata.file_modification_time")
@@ -25,15 +28,15 @@ def number_files(paths: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, label: Callable[[DataFrame], DataFrame] = number_files
+    spark: SparkSession, folder: str, label: Label = number_files, paths: Sequence[str] = ()
 ) -> DataFrame:
-    """Read all text files under `folder`, gzipped or not, keeping the order of their lines.
+    """Read the text files under `folder`, or its `paths`, gzipped or not, keeping line order.
 
     Returns ``file_path`` (relative to the folder), ``landed_at`` (when the file was last written,
     in UTC), ``line``, ``line_no`` from 1, and whatever `label` adds to the table of file paths.
     Large plain files are read in splits by many tasks.
     """
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    scan = spark.read.text(list(paths) or folder, lineSep="\n", recursiveFileLookup=True)
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = checkpoint(
@@ -60,16 +63,21 @@ def read_lines(
     )
 
 
-def read_documents(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
-    """Read every JSON file under ``root/subfolder`` as one document.
+def read_documents(
+    spark: SparkSession,
+    root: str,
+    subfolder: str,
+    label: Label = number_files,
+    paths: Sequence[str] = (),
+) -> DataFrame:
+    """Read every JSON file under ``root/subfolder``, or each of its `paths`, as one document.
 
-    Returns ``doc_id`` (from 1, in path order), ``file_path`` (relative to `root`), ``landed_at``
+    Returns ``doc_id`` (the label's ``file_id``), ``file_path`` (relative to `root`), ``landed_at``
     and the text as ``doc``. The files are opened once, however often the result is used.
     """
-    scan = spark.read.text(
-        f"{root}/{subfolder}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    scan = reader.text(list(paths) or f"{root}/{subfolder}", wholetext=True)
     path = files.path_below(spark, root).alias("file_path")
     documents = checkpoint(scan.select(path, _landed_at(), F.col("value").alias("doc")))
-    ids = number_files(documents.select("file_path")).withColumnRenamed("file_id", "doc_id")
+    ids = label(documents.select("file_path")).withColumnRenamed("file_id", "doc_id")
     return lookup_join(documents, ids, ["file_path"]).select("doc_id", *documents.columns)

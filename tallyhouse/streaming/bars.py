@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import HOUR, floor_time, week_start
+from tallyhouse.functions.times import HOUR, epoch_micros, floor_time
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.plans.bars.catalog import with_glass
 from tallyhouse.plans.bars.increments import running_usage_table
-from tallyhouse.plans.bars.loads import read_till_rows
-from tallyhouse.plans.bars.row_ranges import RANGE_FIELDS, overlapping_batches, row_ranges
+from tallyhouse.plans.bars.loads import till_source
 from tallyhouse.plans.bars.sales import valid_sales
 from tallyhouse.plans.bars.stock import read_stock_levels
 from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, beside_stock, daily_usage
 from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 from tallyhouse.session import run_together
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import SCHEMAS, read_input
 from tallyhouse.sources.outputs import Outputs
+from tallyhouse.streaming.counted_sales import CountedSales
 from tallyhouse.streaming.replay import replay
 
 _SALE_KEY = ["bar_id", "source_row"]
+_ARRIVAL = ["received_at", "source_row"]
 _BAR_HOUR = ["bar_id", "hour_start"]
 
 
@@ -31,53 +35,37 @@ class DailyUsageStream:
     """Keeps table ``running_usage`` current, counting a resent sale once however late it comes.
 
     With no bound on lateness, Spark's own de-duplication state could never be dropped. The sales
-    counted so far go to table ``counted_sales`` instead, and table ``counted_ranges`` tells which
-    of its batches have to be read to find the earlier versions of new rows.
+    counted so far are kept as `CountedSales` instead.
     """
 
     def __init__(self, outputs: Outputs, catalog: DataFrame, stock: DataFrame) -> None:
-        spark, path = outputs.spark, outputs.path
         self.catalog = catalog
-        self.stock = checkpoint(stock)
-        self.report = running_usage_table(outputs)
-        self.counted = AppendTable(
-            spark,
-            path("counted_sales"),
-            """bar_id bigint, source_row bigint, received_at timestamp_ntz, sale_date date,
-            glass_name string, weight int""",
-        )
-        self.ranges = AppendTable(spark, path("counted_ranges"), f"batch bigint, {RANGE_FIELDS}")
+        self.stock = stock
+        self.usage = running_usage_table(outputs)
+        self.counted = CountedSales(outputs)
 
     def writer(self, till_rows: DataFrame) -> DataStreamWriter:
         """The query that feeds a stream of till rows into the tables."""
         return valid_sales(till_rows).writeStream.foreachBatch(self._process)
 
     def current(self) -> DataFrame:
-        """The report as of the last batch."""
-        return self.report.read().where(F.col("glass_count") > 0)
+        """The report as of the last batch, beside the stock as it stands now."""
+        usage = self.usage.read().where("glass_count > 0")
+        return beside_stock(usage, self.stock).select(*usage.columns, "max_stock", "over_stock")
 
     def _process(self, sales: DataFrame, batch_id: int) -> None:
         glass_sales, earlier_versions = run_together(
             sales.sparkSession,
             lambda: with_glass(sales, self.catalog, "left"),
-            lambda: self._earlier_versions(sales, batch_id),
+            lambda: self.counted.near(sales, before=batch_id),
         )
-        self.counted.append(batch_id, self._entries(glass_sales, earlier_versions))
-        changes = (
-            self.counted.read_batches([batch_id])
-            .groupBy(*DATE_BAR_GLASS)
-            .agg(F.sum("weight").alias("glass_count"))
+        entries = self.counted.append(batch_id, self._entries(glass_sales, earlier_versions))
+        changes = entries.dropna(subset=["glass_name"]).withColumnRenamed("weight", "glass_count")
+        run_together(
+            sales.sparkSession,
+            lambda: self.usage.merge(batch_id, changes),
+            lambda: self.counted.index_batch(batch_id),
         )
-        self.report.merge(batch_id, beside_stock(changes, self.stock))
-
-    def _earlier_versions(self, sales: DataFrame, batch_id: int) -> DataFrame:
-        """The counted sales that lie within the batch's row ranges, and so may be sent again."""
-        self.ranges.append(batch_id, row_ranges(sales.withColumn("batch", F.lit(batch_id))))
-        own, earlier = self.ranges.read_batches([batch_id]), self.ranges.read(before=batch_id)
-        to_search = overlapping_batches(own, earlier).get(batch_id, ())
-        counted = self.counted.read_batches(to_search)
-        in_range = F.col("source_row").between(F.col("first_row"), F.col("last_row"))
-        return lookup_join(counted, own, ["bar_id"]).where(in_range).select(*counted.columns)
 
     @staticmethod
     def _entries(sales: DataFrame, earlier_versions: DataFrame) -> DataFrame:
@@ -100,19 +88,24 @@ class DailyUsageStream:
 class RunoutAlertStream:
     """Appends to table ``runout_alerts`` the sale that takes a day's use of a glass past stock.
 
-    Each day's counts so far are kept in table ``running_usage``. Till rows must come in order
-    of ``received_at`` from one batch to the next.
+    Each day's counts so far are kept in table ``running_usage``, and the sales in ``served``.
+    Those are read again only if a batch has rows stamped no later than some already seen; if such
+    a row shows that an earlier sale found no glass, the alert is corrected.
     """
 
     def __init__(self, outputs: Outputs, catalog: DataFrame, stock: DataFrame) -> None:
+        spark, path = outputs.spark, outputs.path
+        sale = """sale_date date, bar_id bigint, glass_name string, source_row bigint,
+            sold_at timestamp_ntz, received_at timestamp_ntz"""
         self.catalog = catalog
         self.stock = checkpoint(stock)
         self.usage = running_usage_table(outputs)
-        self.alerts = AppendTable(
-            outputs.spark,
-            outputs.path("runout_alerts"),
-            """sale_date date, bar_id bigint, glass_name string, source_row bigint,
-            sold_at timestamp_ntz, received_at timestamp_ntz, stock bigint""",
+        self.served = AppendTable(spark, path("served"), f"{sale}, arrival bigint")
+        self.alerts = MergeTable(
+            spark,
+            path("runout_alerts"),
+            f"{sale}, stock bigint",
+            lambda alerts: first_per_key(alerts, DATE_BAR_GLASS, _ARRIVAL),
         )
 
     def writer(self, till_rows: DataFrame) -> DataStreamWriter:
@@ -124,35 +117,37 @@ class RunoutAlertStream:
         return self.alerts.read()
 
     def _process(self, sales: DataFrame, batch_id: int) -> None:
-        sales = with_glass(sales, self.catalog)
-        added, touched = checkpoint_and_measure(
-            beside_stock(daily_usage(sales), self.stock), dates=F.collect_set(self.usage.partition)
-        )
-        earlier = self.usage.read(before=batch_id, partitions=touched["dates"])
-        run_together(
+        # As an integer, the time of arrival lets Parquet skip the files of earlier batches.
+        arrival = epoch_micros(F.col("received_at"))
+        self.served.append(batch_id, with_glass(sales, self.catalog).withColumn("arrival", arrival))
+        added = self.served.read_batches([batch_id])
+        (first_arrival, first_date), _ = run_together(
             sales.sparkSession,
-            lambda: self.alerts.append(batch_id, self._alerts(sales, added, earlier)),
-            lambda: self.usage.merge(batch_id, added, touched["dates"]),
+            added.agg(F.min("arrival"), F.min("sale_date")).first,
+            lambda: self.usage.merge(batch_id, daily_usage(added)),
         )
-
-    @staticmethod
-    def _alerts(sales: DataFrame, added: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Rank the batch's sales only in the groups that it takes past their stock."""
-        used = earlier.select(*DATE_BAR_GLASS, F.col("glass_count").alias("used"))
-        glasses_left = F.col("max_stock") - F.coalesce("used", F.lit(0))
+        is_recent = F.col("sale_date") >= first_date
+        latest = self.served.read().where(F.col("arrival") >= first_arrival)
+        raised = self.alerts.read(before=batch_id).where(is_recent)
+        alerts = self._alerts(latest, self.usage.read().where(is_recent))
+        self.alerts.merge(batch_id, alerts.join(raised, [*DATE_BAR_GLASS, *_ARRIVAL], "left_anti"))
+
+    def _alerts(self, latest: DataFrame, usage: DataFrame) -> DataFrame:
+        """Rank the latest sales to arrive, but only in the groups that they take past stock."""
+        added = daily_usage(latest).withColumnRenamed("glass_count", "added")
+        glasses_left = F.col("max_stock") - (F.col("glass_count") - F.col("added"))
         running_out = (
-            added.join(used, DATE_BAR_GLASS, "left")
-            .where(glasses_left.between(0, F.col("glass_count") - 1))
+            beside_stock(added.join(usage, DATE_BAR_GLASS), self.stock, "added")
+            .where(F.col("over_stock") & (glasses_left >= 0))
             .select(*DATE_BAR_GLASS, F.col("max_stock").alias("stock"), glasses_left.alias("left"))
         )
-        arrival = ["received_at", "source_row"]
         queue = (
-            lookup_join(sales, running_out, DATE_BAR_GLASS)
-            .groupBy(*running_out.columns, *arrival, "sold_at")
+            lookup_join(latest, running_out, DATE_BAR_GLASS)
+            .groupBy(*running_out.columns, *_ARRIVAL, "sold_at")
             .agg(F.count("*").alias("copies"))
         )
         served = F.col("served")
-        return with_running(queue, DATE_BAR_GLASS, arrival, served=F.col("copies")).where(
+        return with_running(queue, DATE_BAR_GLASS, _ARRIVAL, served=F.col("copies")).where(
             F.col("left").between(served - F.col("copies"), served - 1)
         )
 
@@ -176,7 +171,6 @@ class HourlySalesStream:
             spark,
             path("hourly_sales"),
             "bar_id bigint, hour_start timestamp_ntz, sale_count bigint, drink_count bigint",
-            week_start(F.col("hour_start")),
             _add_hourly_counts,
         )
         self.drinks = AppendTable(
@@ -215,11 +209,8 @@ class HourlySalesStream:
 
     def _count(self, batch_id: int, sales: DataFrame) -> None:
         key = [*_BAR_HOUR, "sale_date", "drink"]
-        sold, span = checkpoint_and_measure(
-            sales.groupBy(*key).count(),
-            first_date=F.min("sale_date"),
-            weeks=F.collect_set(self.hours.partition),
-        )
+        sold = sales.groupBy(*key).count()
+        sold, span = checkpoint_and_measure(sold, first_date=F.min("sale_date"))
         # No sale is days old, so this filter skips all but the latest files of the table.
         seen = self.drinks.read(before=batch_id).where(F.col("sale_date") >= span["first_date"])
         self.drinks.append(batch_id, sold.join(seen, key, "left_anti"))
@@ -227,7 +218,13 @@ class HourlySalesStream:
         more_sales = sold.withColumnRenamed("count", "sale_count")
         more_drinks = self.drinks.read_batches([batch_id]).withColumn("drink_count", F.lit(1))
         changes = more_sales.unionByName(more_drinks, allowMissingColumns=True)
-        self.hours.merge(batch_id, changes, span["weeks"])
+        self.hours.merge(batch_id, changes)
+
+
+def _replay_till_rows(
+    data_dir: str, job: Callable[[DataFrame], DataStreamWriter], outputs: Outputs
+) -> None:
+    replay(till_source(outputs.spark, data_dir), SCHEMAS["till_rows"], "received_at", job, outputs)
 
 
 def stream_daily_usage(
@@ -240,7 +237,7 @@ def stream_daily_usage(
     outputs = Outputs(spark, output_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     job = DailyUsageStream(outputs, catalog, read_stock_levels(spark, data_dir))
-    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
+    _replay_till_rows(data_dir, job.writer, outputs)
     return job.current()
 
 
@@ -254,7 +251,7 @@ def stream_runout_alerts(
     outputs = Outputs(spark, output_dir)
     catalog = read_input(spark, data_dir, "drink_catalog")
     job = RunoutAlertStream(outputs, catalog, read_stock_levels(spark, data_dir))
-    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
+    _replay_till_rows(data_dir, job.writer, outputs)
     return job.current()
 
 
@@ -267,5 +264,5 @@ def stream_hourly_sales(
     """
     outputs = Outputs(spark, output_dir)
     job = HourlySalesStream(outputs)
-    replay(read_till_rows(spark, data_dir), "received_at", job.writer, outputs)
+    _replay_till_rows(data_dir, job.writer, outputs)
     return job.current()

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.dedupe import descending, last_per_key
 from tallyhouse.plans.credit.accounts import ACCOUNT_COLUMNS, enrich
 from tallyhouse.plans.credit.documents import (
     invalid,
@@ -18,32 +16,28 @@ from tallyhouse.plans.credit.documents import (
 from tallyhouse.plans.credit.scores import latest_reports
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
-from tallyhouse.sources.batch_tables import AppendTable, MergeTable, hash_partition
-from tallyhouse.sources.inputs import SCHEMAS, read_input
+from tallyhouse.sources.batch_tables import AppendTable, MergeTable
+from tallyhouse.sources.inputs import SCHEMAS, Source, read_input
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.replay import replay
 
 
-def _newest_report(enriched: DataFrame) -> DataFrame:
-    return last_per_key(enriched, ["doc_id"], ["pulled_at", descending("report_id")])
-
-
 class EnrichedAccountStream:
-    """Upserts into table ``enriched_accounts`` the accounts for which a newer report has landed.
+    """Upserts into table ``account_standings`` the accounts for which a newer report has landed.
 
-    Reports that are not valid JSON objects go to ``quarantined_report_batches``.
+    The table holds each account's latest score and bank totals. They meet the account documents
+    when it is read, so a document that lands after its report is enriched too. Reports that are
+    not valid JSON objects go to ``quarantined_report_batches``.
     """
 
     def __init__(self, outputs: Outputs, accounts: DataFrame) -> None:
         self.accounts = accounts
-        self.enriched = MergeTable(
+        self.standings = MergeTable(
             outputs.spark,
-            outputs.path("enriched_accounts"),
-            """doc_id bigint, account_id bigint, employment_status string, bank_name string,
-            pulled_at timestamp_ntz, score bigint, active_accounts bigint,
-            outstanding_balance bigint, report_id bigint""",
-            hash_partition("doc_id"),
-            _newest_report,
+            outputs.path("account_standings"),
+            """account_id bigint, doc_id bigint, pulled_at timestamp_ntz, score bigint,
+            active_accounts bigint, outstanding_balance bigint""",
+            latest_reports,
         )
         self.quarantine = AppendTable(
             outputs.spark, outputs.path("quarantined_report_batches"), SCHEMAS["report_docs"]
@@ -55,14 +49,13 @@ class EnrichedAccountStream:
 
     def current(self) -> DataFrame:
         """The enriched accounts as of the last batch."""
-        return self.enriched.read().drop("report_id")
+        return enrich(self.accounts, self.standings.read())
 
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
         parsed = checkpoint(parsed)
-        latest = latest_reports(valid(parsed)).withColumn("report_id", F.col("doc_id"))
         run_together(
             parsed.sparkSession,
-            lambda: self.enriched.merge(batch_id, enrich(self.accounts, latest)),
+            lambda: self.standings.merge(batch_id, valid(parsed)),
             lambda: self.quarantine.append(batch_id, invalid(parsed)),
         )
 
@@ -72,12 +65,13 @@ def stream_enriched_accounts(
 ) -> DataFrame:
     """Stream the credit reports, keeping each account's bank data and score current.
 
-    Keeps and returns table ``enriched_accounts``. Invalid documents go to ``quarantined_accounts``
-    and ``quarantined_report_batches``.
+    Keeps table ``account_standings`` and returns the enriched accounts. Invalid documents go to
+    ``quarantined_accounts`` and ``quarantined_report_batches``.
     """
     outputs = Outputs(spark, output_dir)
     parsed = parse_accounts(read_input(spark, data_dir, "account_docs"))
     accounts = quarantine_invalid(parsed, ACCOUNT_COLUMNS, outputs, "quarantined_accounts")
     job = EnrichedAccountStream(outputs, accounts)
-    replay(read_input(spark, data_dir, "report_docs"), "landed_at", job.writer, outputs)
+    reports = Source(data_dir, "report_docs")
+    replay(reports, SCHEMAS["report_docs"], "landed_at", job.writer, outputs)
     return job.current()

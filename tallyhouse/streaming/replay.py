@@ -1,46 +1,45 @@
-"""Replaying a stored table through a streaming job, to backfill it or to rehearse it."""
+"""Replaying a stored input through a streaming job, to backfill it or to rehearse it."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources import files
-from tallyhouse.sources.arrivals import DEFAULT_BATCHES, arrived_after, even_marks, stage_batches
+from tallyhouse.sources.arrivals import Intake
+from tallyhouse.sources.inputs import Source
 from tallyhouse.sources.outputs import Outputs
 
 
 def replay(
-    rows: DataFrame,
+    source: Source,
+    schema: str,
     arrival: str,
     job: Callable[[DataFrame], DataStreamWriter],
     outputs: Outputs,
-    deliveries: int = DEFAULT_BATCHES,
 ) -> None:
-    """Feed `rows` to a streaming `job` in several deliveries, in order of column `arrival`.
+    """Feed a streaming `job` the source's rows that it has not had, in order of `arrival`.
 
-    Deliveries land one at a time in an inbox folder that the job reads as a file stream; each
-    is named after its last arrival. The inbox and the stream's checkpoint are kept in `outputs`,
-    so a second replay finishes what a stopped one began and then delivers only newer rows.
+    Batches land one at a time in an ``inbox`` folder that the job reads as a file stream, and
+    leave it once they are processed. The record of what was read and the stream's checkpoint are
+    kept in `outputs`, so a second replay first finishes what a stopped one began. Whatever is
+    still in the inbox after a replay has ended well can be expired.
     """
-    spark = rows.sparkSession
-    inbox = outputs.path("inbox")
+    spark, inbox, intake = outputs.spark, outputs.path("inbox"), Intake(outputs)
     files.make_folder(spark, inbox)
-    delivered = max(map(int, files.list_names(spark, inbox)), default=None)
-    rows = arrived_after(rows, arrival, delivered)
-    outbox = outputs.path(f"outbox/{uuid.uuid4().hex}")
-    staged = stage_batches(rows, arrival, even_marks(rows, arrival, deliveries), outbox)
-
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    query = job(stream).option("checkpointLocation", outputs.path("checkpoint")).start()
-    try:
-        if delivered is not None:
-            query.processAllAvailable()
-        for mark, folder in staged.items():
-            files.publish(spark, folder, f"{inbox}/{mark}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    intake.receive_in_order(source, arrival)
+
+    stream = spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    writer = job(stream).trigger(availableNow=True)
+
+    def process_inbox() -> None:
+        writer.start(checkpointLocation=outputs.path("checkpoint")).awaitTermination()
+
+    if files.list_names(spark, inbox):
+        process_inbox()
+    for batch_id, folder in intake.staged().items():
+        files.publish(spark, folder, f"{inbox}/{batch_id}")
+        process_inbox()
+        intake.release(batch_id, f"{inbox}/{batch_id}")

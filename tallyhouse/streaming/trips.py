@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.evaluation import once
-from tallyhouse.functions.times import parse_timestamp, week_start
+from tallyhouse.functions.times import parse_timestamp
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.plans.trips.cleaning import (
     CITY,
@@ -17,8 +17,9 @@ from tallyhouse.plans.trips.cleaning import (
     latest_copies,
     typed_trips,
 )
-from tallyhouse.plans.trips.loads import read_trips
+from tallyhouse.plans.trips.loads import trip_source
 from tallyhouse.sources.batch_tables import MergeTable
+from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.replay import replay
 
@@ -39,7 +40,6 @@ class CleanTripStream:
             pickup_latitude double, dropoff_longitude double, dropoff_latitude double,
             store_and_fwd_flag int, trip_duration bigint, copy_count bigint,
             unreadable_pickup string, withdrawn boolean""",
-            week_start(F.col("pickup_datetime")),
             lambda copies: latest_copies(copies).withColumn("withdrawn", ~limits.all_met()),
         )
 
@@ -68,7 +68,6 @@ class PickupWindowStream:
             outputs.spark,
             outputs.path("pickup_windows"),
             "window_start timestamp_ntz, vendor_id bigint, trip_count bigint, outside_count bigint",
-            week_start(F.col("window_start")),
             lambda totals: last_per_key(totals, ["window_start", "vendor_id"], ["trip_count"]),
         )
 
@@ -100,7 +99,7 @@ def stream_clean_trips(
     """
     outputs = Outputs(spark, output_dir)
     job = CleanTripStream(outputs)
-    replay(read_trips(spark, data_dir), "row_no", job.writer, outputs)
+    replay(trip_source(spark, data_dir), SCHEMAS["cab_trips"], "row_no", job.writer, outputs)
     return job.current().select(
         "row_no", "pickup_datetime", "passenger_count", "trip_duration", "copy_count"
     )
@@ -118,6 +117,6 @@ def stream_pickup_windows(
     # Spark keeps a state store for each shuffle partition, and this small state needs few.
     narrow = spark.newSession()
     narrow.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    pickups = read_trips(narrow, data_dir).select("row_no", "vendor_id", "pickup_datetime", *PICKUP)
-    replay(pickups, "row_no", job.writer, outputs)
+    trips = trip_source(spark, data_dir)
+    replay(trips, SCHEMAS["cab_trips"], "row_no", job.writer, Outputs(narrow, outputs.folder))
     return job.current()

@@ -46,8 +46,8 @@ def test_later_runs_keep_ids_apply_corrections_and_repeat_nothing(spark, tmp_pat
 
     store = SalesStore(Outputs(spark, str(out)))
     assert_all_loaded_once(store)
-    rewritten = [folder.rpartition("=")[2] for folder in store.sales.superseded_folders()]
-    assert rewritten == [str(WEEKS[1])]
+    *_, last_written = store.sales.batches().values()
+    assert stored_rows(last_written, "source_row") == [(3,), (4,)]
 
 
 @pytest.mark.parametrize(
@@ -69,8 +69,8 @@ def test_a_refresh_rewrites_only_the_dates_with_new_sales(spark, tmp_path, out):
     changes = bars.refresh_daily_usage(spark, write_bar_inputs(tmp_path, TILL_ROWS), str(out))
     assert rows_of(changes) == [(date(2023, 3, 5), 1, "copper mug", 1, 2, 34, False)]
     report = running_usage_table(Outputs(spark, str(out)))
-    assert sorted(report.partitions()) == ["2023-03-01", "2023-03-05"]
-    assert [folder.rpartition("=")[2] for folder in report.superseded_folders()] == ["2023-03-05"]
+    written = [stored_rows(folder, "sale_date") for folder in report.batches().values()]
+    assert [{day.day for (day,) in days} for days in written] == [{1, 5}, {5}]
 
 
 def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_inputs, out, stop_at):
@@ -80,7 +80,8 @@ def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_inputs,
     for _ in range(2):
         changes = bars.refresh_daily_usage(spark, odd_inputs, str(out))
         assert_matches_definition(changes, "refresh_daily_usage", odd_inputs)
-    refreshed = running_usage_table(Outputs(spark, str(out))).read()
+    refreshed = bars.refresh_daily_usage(spark, odd_inputs, str(out), since=date(1900, 1, 1))
+    refreshed = refreshed.drop("previous_count")
     rebuilt = bars.daily_usage_vs_stock(spark, odd_inputs)
     assert rows_of(refreshed) == rows_of(rebuilt, *refreshed.columns)
 

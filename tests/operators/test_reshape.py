@@ -1,4 +1,4 @@
-from tallyhouse.operators.reshape import empty_table, flatten_structs, stack, use_all_cores
+from tallyhouse.operators.reshape import empty_table, stack, use_all_cores
 from tests.compare import rows_of
 from tests.tables import frame
 
@@ -12,12 +12,6 @@ def test_stacking_keeps_repeats_and_fills_absent_columns(spark):
     assert rows_of(stack("part", parts)) == [("new", 2, "x"), ("old", 1, None), ("old", 1, None)]
 
 
-def test_structs_flatten_to_their_paths_and_arrays_stay_whole(spark):
-    nested = spark.sql("SELECT struct(struct(1 AS `c-d`) AS b, array(2) AS list) AS a, 3 AS `x.y`")
-    assert flatten_structs(nested).first().asDict() == {"a.b.c-d": 1, "a.list": [2], "x.y": 3}
-    assert flatten_structs(nested, "_").columns == ["a_b_c-d", "a_list", "x.y"]
-
-
 def test_only_a_scan_that_would_leave_cores_idle_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, 1, 2 * cores)

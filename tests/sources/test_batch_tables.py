@@ -1,13 +1,14 @@
-from datetime import date, timedelta
+import shutil
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.arrivals import pending_batches
+from tallyhouse.sources import batch_tables
 from tallyhouse.sources.batch_tables import AppendTable, MergeTable
-from tests.compare import rows_of
-from tests.tables import at, frame
+from tests.compare import rows_of, stored_rows
+from tests.tables import frame
 
 SCHEMA = "day date, visits bigint"
 MONDAY, TUESDAY = date(2023, 3, 6), date(2023, 3, 7)
@@ -25,7 +26,7 @@ def open_totals(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("visits").alias("visits"))
 
-    return lambda: MergeTable(spark, str(tmp_path), SCHEMA, F.col("day"), add_up)
+    return lambda: MergeTable(spark, str(tmp_path), SCHEMA, add_up)
 
 
 def test_appended_columns_land_by_name_and_each_batch_counts_once(spark, tmp_path, visits):
@@ -50,14 +51,12 @@ def test_a_batch_that_was_skipped_cannot_be_slipped_in_later(open_totals, visits
         open_totals().merge(4, visits((MONDAY, 1)))
 
 
-def test_only_touched_partitions_are_rewritten(open_totals, visits):
+def test_a_batch_stores_only_its_own_rows(open_totals, visits):
     table = open_totals()
     table.merge(1, visits((MONDAY, 1), (TUESDAY, 1)))
-    first = table.partitions()
-    table.merge(2, visits((TUESDAY, 2)))
+    table.merge(2, visits((TUESDAY, 1), (TUESDAY, 1)))
     table.merge(3, visits())
-    assert table.partitions()[str(MONDAY)] == first[str(MONDAY)]
-    assert table.superseded_folders() == [first[str(TUESDAY)]]
+    assert stored_rows(table.batches()[2]) == [(TUESDAY, 2)]
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
     assert rows_of(table.read(before=2)) == [(MONDAY, 1), (TUESDAY, 1)]
 
@@ -74,28 +73,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(open_totals, visits):
     assert rows_of(open_totals().read()) == [(MONDAY, 3)]
 
 
-def test_a_backfill_of_many_partitions_writes_one_file_to_each(open_totals, visits, tmp_path):
-    rows = [(MONDAY + timedelta(days=number), number) for number in range(40)]
-    open_totals().merge(1, visits(*rows))
-    assert rows_of(open_totals().read()) == rows
-    assert len(list(tmp_path.rglob("*.parquet"))) == len(rows)
-
-
-def test_batches_follow_arrival_and_never_split_a_tie(spark):
-    arrivals = [*range(30), *[12] * 30]
-    rows = frame(spark, "arrival bigint", zip(arrivals))
-    batches = {mark: rows_of(batch) for mark, batch in pending_batches(rows, "arrival", None)}
-    assert len(batches) > 1
-    assert [arrival for batch in batches.values() for (arrival,) in batch] == sorted(arrivals)
-    assert all(batch[-1] == (mark,) for mark, batch in batches.items())
-
-
-def test_a_high_water_mark_tells_microseconds_apart(spark):
-    times = [at("2023-03-12 02:30:00.000001"), at("2023-03-12 02:30:00.000002")]
-    earlier = frame(spark, "arrival timestamp_ntz", zip(times[:1]))
-    ((mark, _),) = pending_batches(earlier, "arrival", None)
-    assert list(pending_batches(earlier, "arrival", mark)) == []
-
-    both = frame(spark, "arrival timestamp_ntz", zip(times))
-    ((_, batch),) = pending_batches(both, "arrival", mark)
-    assert rows_of(batch) == [(times[1],)]
+def test_compaction_leaves_few_folders_and_the_others_can_expire(open_totals, visits, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_LEVEL", 3)
+    for batch_id in range(1, 11):
+        open_totals().merge(batch_id, visits((MONDAY, 1)))
+        for folder in open_totals().superseded_folders():
+            shutil.rmtree(folder)
+        if batch_id % 3 == 0:
+            assert rows_of(open_totals().read(before=batch_id)) == [(MONDAY, batch_id - 1)]
+    assert list(open_totals().batches()) == [9, 10]
+    assert rows_of(open_totals().read()) == [(MONDAY, 10)]

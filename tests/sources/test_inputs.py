@@ -4,8 +4,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.text_files import read_lines
-from tests.compare import rows_of
+from tests.compare import rows_of, stored_rows
 
 
 def test_a_csv_table_is_read_with_its_declared_types(spark, tmp_path):
@@ -15,11 +16,18 @@ def test_a_csv_table_is_read_with_its_declared_types(spark, tmp_path):
     assert rows_of(inventory) == [("flute", None, None), ('mug, "big"', "007", "london")]
 
 
-@pytest.mark.parametrize(
-    "text", ["bar_name,bar_id,layout\n1,2,tab\n", "bar_id,bar_name,layout\none,london,tab\n"]
-)
-def test_a_csv_table_that_breaks_its_schema_stops_the_job(spark, tmp_path, text):
-    (tmp_path / "bar_sites.csv").write_text(text)
+def test_lines_that_do_not_fit_a_csv_table_are_set_aside(spark, tmp_path, out, caplog):
+    unfit = ["2,paris,tab,extra", "3,rome", "one,london,tab"]
+    lines = ["bar_id,bar_name,layout", *unfit, "4,b,tab"]
+    (tmp_path / "bar_sites.csv").write_text("\n".join(lines))
+    sites = read_input(spark, str(tmp_path), "bar_sites", Outputs(spark, str(out)))
+    assert rows_of(sites, "bar_name") == [("b",)]
+    assert stored_rows(out / "quarantined_bar_sites_csv") == list(zip(unfit))
+    assert "Left out 3 lines of bar_sites.csv" in caplog.text
+
+
+def test_a_csv_table_with_the_wrong_header_stops_the_job(spark, tmp_path):
+    (tmp_path / "bar_sites.csv").write_text("bar_name,bar_id,layout\n1,2,tab\n")
     with pytest.raises(Py4JJavaError, match="bar_sites.csv"):
         read_input(spark, str(tmp_path), "bar_sites").collect()
 

@@ -52,7 +52,7 @@ def deliver(spark, tmp_path):
     [
         (streaming.stream_clean_trips, "current_trips"),
         (streaming.stream_daily_usage, "running_usage"),
-        (streaming.stream_enriched_accounts, "enriched_accounts"),
+        (streaming.stream_enriched_accounts, "account_standings"),
         (streaming.stream_hourly_sales, "hourly_sales"),
         (streaming.stream_pickup_windows, "pickup_windows"),
         (streaming.stream_runout_alerts, "runout_alerts"),
@@ -84,6 +84,17 @@ def test_a_resent_sale_counts_as_its_earliest_version(outputs, catalog_and_stock
     assert counts_after(till_row(0, "mule", received="2023-03-01")) == [("copper mug", 1)]
 
 
+def test_a_resent_sale_is_looked_up_in_the_one_file_that_holds_it(
+    spark, outputs, catalog_and_stock, deliver
+):
+    job = DailyUsageStream(outputs, *catalog_and_stock)
+    deliver(job, "till_rows", till_row(0), till_row(9000))
+    deliver(job, "till_rows", till_row(5000), till_row(0, bar_id=2))
+    found = job.counted.near(tables.frame(spark, SCHEMAS["till_rows"], [till_row(5001)]), before=2)
+    assert rows_of(found, "bar_id", "source_row") == [(1, 5000)]
+    assert len(found.inputFiles()) == 1
+
+
 def test_one_alert_is_raised_by_the_batch_that_passes_the_stock(
     outputs, catalog_and_stock, deliver
 ):
