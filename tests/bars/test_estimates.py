@@ -71,12 +71,21 @@ def test_drink_suggestions_are_those_found_by_trying_every_name(spark, request,
 def test_guessing_layouts_loads_the_same_sales_as_declaring_them(spark, medium_sample, tmp_path):
     declared = bars.ingest_feed_files(spark, medium_sample, str(tmp_path / "declared"))
     guessed = bars.load_unknown_feed(spark, medium_sample, str(tmp_path / "guessed"))
-    assert rows_of(guessed, *declared.columns) == rows_of(declared)
+    assert rows_of(guessed.where("input = 'feed_lines'"), *declared.columns) == rows_of(declared)
 
     sql = "SELECT count(*) FROM feed_lines WHERE line <> '' AND (line_no > 1 OR layout = 'tab')"
-    for run in ("declared", "guessed"):
-        quarantined = stored_rows(tmp_path / run / "quarantined_feed_lines", "line")
-        assert [(declared.count() + len(quarantined),)] == query(medium_sample, sql)
+    rejected = len(stored_rows(tmp_path / "declared" / "quarantined_feed_lines"))
+    assert [(declared.count() + rejected,)] == query(medium_sample, sql)
+    inputs = stored_rows(tmp_path / "guessed" / "quarantined_feed_lines", "input")
+    assert inputs.count(("feed_lines",)) == rejected
+
+    # The new bars' files all cover one week, whichever way they write their dates.
+    new_bars = guessed.where("input = 'unknown_feed_lines'")
+    files = query(medium_sample, "SELECT DISTINCT file_id FROM unknown_feed_lines")
+    assert rows_of(new_bars.select("file_id").distinct()) == files
+    assert inputs.count(("unknown_feed_lines",)) < 0.03 * new_bars.count()
+    astray = new_bars.where("to_date(sold_at) NOT BETWEEN '2023-03-29' AND '2023-04-04'")
+    assert astray.count() < 0.005 * new_bars.count()
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_sample, out):

@@ -1,7 +1,8 @@
 import pytest
 
-from tallyhouse.sources.feeds import Layout, guess_layouts, parse_feed_lines, parse_unknown_lines
+from tallyhouse.sources.feeds import Layout, parse_feed_lines
 from tallyhouse.sources.inputs import SCHEMAS
+from tallyhouse.sources.unknown_feeds import parse_unknown_lines
 from tests.compare import rows_of
 from tests.tables import at, frame
 
@@ -53,11 +54,12 @@ def test_a_new_layout_can_be_declared(feed):
         (["no;when;what;cost", "1;20.03.2023 10:00;a|b;4"], (";", 1, 1)),
         (["|time|drink|price", "1|03-04-2023 10:00|Fizz|4"], ("|", 1, 0)),
         (["1,03-20-2023", "2,03-20-2023 10:00,Fizz,4"], (",", 0, 0)),
+        (["1,01/04/2023 10:00,Fizz,4", "2,03/04/2023 10:00,Fizz,4"], (",", 0, 1)),
     ],
 )
 def test_a_files_lines_vote_on_its_layout(feed, lines, guess):
-    guessed = guess_layouts(feed("unknown", *lines))
-    assert rows_of(guessed, "separator", "has_header", "day_first") == [guess]
+    guessed = parse_unknown_lines(feed("unknown", *lines))
+    assert set(rows_of(guessed, "separator", "has_header", "day_first")) == {guess}
 
 
 def test_each_time_in_an_unknown_feed_is_read_by_its_own_format(feed):
@@ -66,6 +68,11 @@ def test_each_time_in_an_unknown_feed_is_read_by_its_own_format(feed):
         "2023/3/4 9:00": at("2023-03-04 09:00"),
         "03-04-2023 12:30 AM": at("2023-03-04 00:30"),
         "3/20/2023 1:05:09pm": at("2023-03-20 13:05:09"),
+        "2023-03-01 20:00:00.123": at("2023-03-01 20:00:00.123"),
+        "1 Mar 2023 20:00": at("2023-03-01 20:00"),
+        "31 january 2023T12:05:01.5 PM": at("2023-01-31 12:05:01.500"),
+        "29.03.2023 10:00": at("2023-03-29 10:00"),
+        "31 Apr 2023 10:00": None,
         "2023.03.04": at("2023-03-04"),
         "2023-03-0": None,
         "2023-02-30 10:00": None,
@@ -74,3 +81,19 @@ def test_each_time_in_an_unknown_feed_is_read_by_its_own_format(feed):
     lines = [f"{number};{time};Fizz;4" for number, time in enumerate(times)]
     parsed = parse_unknown_lines(feed("unknown", *lines))
     assert rows_of(parsed, "source_row", "sold_at") == list(enumerate(times.values()))
+
+
+@pytest.mark.parametrize(
+    ("lines", "source_row"),
+    [
+        (["Price;DateTime;drink", '4,50;2023-03-20 10:00;"Gin; ""Dry"""'], 0),
+        (['"","DATETIME","TILL","DRINK","PRICE"', '7,2023-03-20 10:00,2,Gin; "Dry","4,5"'], 7),
+        (['2023-03-20 10:00\tGin; "Dry"\t4.5'], 0),
+    ],
+)
+def test_columns_are_found_by_name_and_the_index_may_be_absent(feed, lines, source_row):
+    parsed = parse_unknown_lines(feed("unknown", *lines, '8;"cut'))
+    assert rows_of(parsed, "reason", "source_row", "sold_at", "drink", "price") == [
+        (None, source_row, at("2023-03-20 10:00"), 'Gin; "Dry"', 4.5),
+        ("field_count", None, None, None, None),
+    ]
