@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tallyhouse.scratch import checkpoint_and_measure
+
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be stored have a missing value or a repeated primary key."""
@@ -53,25 +55,24 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def require_complete(df: DataFrame, table: str) -> None:
-    """Raise `ConstraintViolation` if any column has a missing value."""
-    missing = df.agg(*(F.count_if(is_missing(df, column)) for column in df.columns)).first()
-    if gaps := {column: count for column, count in zip(df.columns, missing) if count}:
+def checked(df: DataFrame, table: str, primary_key: Sequence[str] = ()) -> DataFrame:
+    """Compute a table's rows once; raises `ConstraintViolation` for a gap or a repeated key."""
+    counts = {f"gaps_{at}": F.count_if(is_missing(df, name)) for at, name in enumerate(df.columns)}
+    df, missing = checkpoint_and_measure(df, **counts)
+    if gaps := {name: missing[count] for name, count in zip(df.columns, counts) if missing[count]}:
         raise ConstraintViolation(f"{table} has missing values: {gaps}")
-
-
-def require_unique(df: DataFrame, table: str, primary_key: Sequence[str]) -> None:
-    """Raise `ConstraintViolation` if the primary key repeats."""
-    if repeated := repeated_keys(df, primary_key).first():
+    if primary_key and (repeated := repeated_keys(df, primary_key).first()):
         raise ConstraintViolation(f"{table} repeats its primary key: {repeated.asDict()}")
+    return df
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str, rows: Column | int = 1) -> DataFrame:
     """The non-null `key` values of `child` that `parent` lacks: ``missing_key``, ``child_rows``.
 
-    Children are counted before the join, so it sees each key once.
+    Children, each standing for so many `rows`, are counted first, so the join sees a key once.
     """
-    counts = complete_rows(child.select(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
+    keyed = child.where(~is_missing(child, key))
+    counts = keyed.groupBy(key).agg(F.sum(F.lit(rows)).alias("child_rows"))
     orphans = counts.join(parent.select(key), key, "left_anti")
     return orphans.select(F.col(key).cast("string").alias("missing_key"), "child_rows")
 

@@ -1,5 +1,6 @@
 """Jobs of a bar chain: a sales warehouse, and reports on glass usage, stock and prices."""
 
+from tallyhouse.plans.bars.appends import append_feeds_to_warehouse
 from tallyhouse.plans.bars.catalog import (
     catalog_by_initial,
     catalog_first_match,
@@ -26,6 +27,7 @@ from tallyhouse.plans.bars.quality import (
     suggest_name_fixes,
 )
 from tallyhouse.plans.bars.sales import approx_frequent_drinks, drink_counts_by_bar, sales_fact
+from tallyhouse.plans.bars.scripts import run_analyst_sql, run_report_script
 from tallyhouse.plans.bars.stock import glass_dimension, stock_fact, upsert_stock_recounts
 from tallyhouse.plans.bars.usage import (
     daily_usage_vs_stock,
@@ -35,9 +37,10 @@ from tallyhouse.plans.bars.usage import (
     shortage_streaks,
     usage_vs_stock_as_of,
 )
-from tallyhouse.plans.bars.warehouse import build_warehouse, drink_dimension, run_report_script
+from tallyhouse.plans.bars.warehouse import build_warehouse, drink_dimension
 
 __all__ = [
+    "append_feeds_to_warehouse",
     "approx_frequent_drinks",
     "build_warehouse",
     "catalog_by_initial",
@@ -65,6 +68,7 @@ __all__ = [
     "price_history",
     "reconcile_sales_to_report",
     "refresh_daily_usage",
+    "run_analyst_sql",
     "run_report_script",
     "sales_fact",
     "shortage_streaks",

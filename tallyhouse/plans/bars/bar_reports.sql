@@ -3,12 +3,22 @@
 
 DROP TABLE IF EXISTS usage_by_bar;
 CREATE TABLE usage_by_bar USING parquet AS
-WITH served AS (
-    SELECT CAST(sold_at AS DATE) AS sale_date, bar_id, bar_name, glass_id, COUNT(*) AS glass_count
+WITH flagships AS (
+    SELECT * FROM bar_dim WHERE bar_name IN ('london', 'budapest', 'new york')
+),
+-- The range reaches the scan, which skips the other bars; counting first leaves no hot key to join.
+sold AS (
+    SELECT CAST(sold_at AS DATE) AS sale_date, bar_id, drink_id, COUNT(*) AS sale_count
     FROM sales
-    JOIN bar_dim USING (bar_id)
+    WHERE bar_id >= (SELECT MIN(bar_id) FROM flagships)
+        AND bar_id <= (SELECT MAX(bar_id) FROM flagships)
+    GROUP BY ALL
+),
+served AS (
+    SELECT sale_date, bar_id, bar_name, glass_id, SUM(sale_count) AS glass_count
+    FROM sold
+    JOIN flagships USING (bar_id)
     JOIN drinks_dim USING (drink_id)
-    WHERE bar_name IN ('london', 'budapest', 'new york')
     GROUP BY ALL
 )
 SELECT sale_date, bar_id, glass_name, bar_name, stock AS max_stock, glass_count

@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import value_runs
 from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.sales import valid_sales
+from tallyhouse.scratch import checkpoint
 
 _BAR_DRINK = ("bar_id", "drink")
 _FILE_ORDER = ("source_row", "received_at")
@@ -55,21 +56,27 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_takings_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each bar's daily takings with what its one-price-per-drink list would suggest."""
-    sales = valid_sales(read_till_rows(spark, data_dir))
-    listed = list_prices(sales).select(*_BAR_DRINK, F.col("price").alias("list_price"))
-    charged = nan_to_null(F.col("price"))
+    first_sale = F.min(F.struct(*_FILE_ORDER)).alias("first_sale")
+    price, sales = F.col("price"), F.col("sales")
+    takings = checkpoint(
+        valid_sales(read_till_rows(spark, data_dir))
+        .groupBy(*_BAR_DRINK, "sale_date", nan_to_null(price).alias("price"))
+        .agg(F.count("*").alias("sales"), first_sale)
+    )
+    priced = takings.where(price.isNotNull()).groupBy(*_BAR_DRINK)
+    listed = priced.agg(F.min_by(price, "first_sale").alias("list_price"))
 
-    def total(price: Column) -> Column:
-        return F.round(F.coalesce(F.sum(price), F.lit(0.0)), 2)
+    def total(each: Column) -> Column:
+        return F.round(F.coalesce(F.sum(each * sales), F.lit(0.0)), 2)
 
     return (
-        lookup_join(sales, listed, _BAR_DRINK, "left")
+        lookup_join(takings, listed, _BAR_DRINK, "left")
         .groupBy("bar_id", "sale_date")
         .agg(
-            F.count("*").alias("sale_count"),
-            total(charged).alias("charged_total"),
+            F.sum(sales).alias("sale_count"),
+            total(price).alias("charged_total"),
             total(F.col("list_price")).alias("list_total"),
-            F.count_if(charged != F.col("list_price")).alias("off_list_count"),
+            F.sum(F.when(price != F.col("list_price"), sales).otherwise(0)).alias("off_list_count"),
         )
     )
 

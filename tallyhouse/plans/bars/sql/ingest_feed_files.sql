@@ -1,34 +1 @@
-WITH comma_parts AS (
-    SELECT *, regexp_extract(
-        line,
-        format('^({0}),({0}),({0}),({0})$', '"(?:[^"]|"")*"|[^",][^,]*|'),
-        ['a', 'b', 'c', 'd']
-    ) AS parts
-    FROM feed_lines
-    WHERE layout IN ('comma_ymd', 'comma_mdy') AND line_no <> 1
-),
-split AS (
-    SELECT file_id, bar_id, layout, string_split(line, chr(9)) AS fields
-    FROM feed_lines
-    WHERE layout = 'tab'
-    UNION ALL
-    SELECT file_id, bar_id, layout, [
-        if(part LIKE '"%', replace(part[2:-2], '""', '"'), part)
-        FOR part IN [parts.a, parts.b, parts.c, parts.d]
-    ]
-    FROM comma_parts
-)
-SELECT file_id, bar_id, try_cast(fields[1] AS BIGINT) AS source_row,
-    try_strptime(fields[2], ['%Y-%m-%d %H:%M:%S', '%Y/%m/%d %H:%M:%S', '%m-%d-%Y %H:%M'])
-        AS sold_at,
-    fields[3] AS drink, try_cast(fields[4] AS DOUBLE) AS price
-FROM split
-WHERE len(fields) = 4
-    AND regexp_full_match(fields[1], '[0-9]{1,18}')
-    AND fields[2] = CASE layout
-        WHEN 'tab' THEN strftime(sold_at, '%Y-%m-%d %H:%M:%S')
-        WHEN 'comma_ymd' THEN strftime(sold_at, '%Y/%m/%d %H:%M:%S')
-        WHEN 'comma_mdy' THEN strftime(sold_at, '%m-%d-%Y %H:%M')
-    END
-    AND fields[3] <> ''
-    AND regexp_full_match(fields[4], '(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?)?')
+SELECT * EXCLUDE (line_no) FROM feed_sales

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.checks import orphan_keys, require_complete, require_unique
+from tallyhouse.operators.checks import checked, orphan_keys
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bars.catalog import first_hits
-from tallyhouse.plans.bars.loads import read_till_rows
+from tallyhouse.plans.bars.loads import read_till_rows, till_source
 from tallyhouse.plans.bars.prices import menu_items
 from tallyhouse.plans.bars.sales import drink_ids, quarantine_till_rows, valid_sales
 from tallyhouse.plans.bars.stock import glass_ids, quarantine_inventory, stock_levels
-from tallyhouse.plans.bars.usage import REPORT_SCHEMA, beside_stock, daily_usage
+from tallyhouse.plans.bars.usage import DATE_BAR_GLASS, REPORT_SCHEMA, beside_stock
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
+from tallyhouse.sources import files
+from tallyhouse.sources.arrivals import Intake
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.inputs import has_stored, read_input
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -64,8 +66,13 @@ TABLES = {
     ),
 }
 
-# The tables that the analysts' script, bar_reports.sql, rebuilds.
-BAR_REPORT_TABLES = ("overStockLondon", "overStockBudapest", "overStockNY")
+# Beside them, every drink's id is kept, also where the drink has no glass and so no dimension row.
+_SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {
+    "drink_ids": "drink_id bigint, drink string"
+}
+
+# The file that names the last finished build. It is empty while tables are being replaced.
+_BUILD_ID = "build_id.txt"
 
 
 def link_drinks(drinks: DataFrame, catalog: DataFrame, glasses: DataFrame) -> DataFrame:
@@ -94,12 +101,10 @@ def drink_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
     return linked.where(is_known).drop("glass_name")
 
 
-def _checked(name: str, rows: DataFrame) -> DataFrame:
+def checked_table(name: str, rows: DataFrame) -> DataFrame:
+    """The columns of `rows` that belong in a table, once they have passed its constraints."""
     table = TABLES[name]
-    rows = checkpoint(rows.select(*StructType.fromDDL(table.schema).names))
-    require_complete(rows, name)
-    require_unique(rows, name, table.primary_key)
-    return rows
+    return checked(rows.select(*StructType.fromDDL(table.schema).names), name, table.primary_key)
 
 
 def warehouse_tables(
@@ -117,88 +122,121 @@ def warehouse_tables(
     drinks = drink_ids(menus)
 
     def drinks_dim() -> DataFrame:
-        return _checked("drinks_dim", link_drinks(drinks, catalog, glasses).dropna())
+        return checked_table("drinks_dim", link_drinks(drinks, catalog, glasses).dropna())
 
     def prices() -> DataFrame:
-        return _checked("prices", lookup_join(menus.dropna(subset=["price"]), drinks, ["drink"]))
+        priced = menus.dropna(subset=["price"])
+        return checked_table("prices", lookup_join(priced, drinks, ["drink"]))
 
     def keyed_sales() -> DataFrame:
         # Every sale has a time and belongs to a menu item, so checking those spares a scan.
-        require_complete(menus["bar_id", "drink"], "sales")
-        return lookup_join(sales, drinks, ["drink"])
+        checked(menus["bar_id", "drink"], "sales")
+        # In order of bar, a query for a few bars skips most pages of every file.
+        return lookup_join(sales, drinks, ["drink"]).sortWithinPartitions("bar_id")
 
     def stock() -> DataFrame:
         levels = stock_levels(inventory, bar_sites)
-        return _checked("stock", lookup_join(levels, glasses, ["glass_name"]))
+        return checked_table("stock", lookup_join(levels, glasses, ["glass_name"]))
 
     derivations = {
-        "glasses_dim": partial(_checked, "glasses_dim", glasses),
+        "glasses_dim": partial(checked_table, "glasses_dim", glasses),
         "drinks_dim": drinks_dim,
-        "bar_dim": partial(_checked, "bar_dim", bar_sites),
+        "bar_dim": partial(checked_table, "bar_dim", bar_sites),
         "prices": prices,
         "sales": keyed_sales,
         "stock": stock,
     }
-    return dict(zip(derivations, run_together(spark, *derivations.values())))
+    return dict(zip(derivations, run_together(spark, *derivations.values())), drink_ids=drinks)
 
 
-def store_tables(database: Database, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the stored tables by those that `warehouse_tables` derived and checked."""
-    writes = (partial(database.replace, name, TABLES[name].schema, tables[name]) for name in TABLES)
-    run_together(database.spark, *writes)
+def open_warehouse(spark: SparkSession, folder: str, script_folder: str | None = None) -> Database:
+    """Make a built warehouse, and the tables that scripts have added, available to this session."""
+    database = Database(spark, folder, script_folder)
+    for name, schema in {**_SCHEMAS, "daily_usage": REPORT_SCHEMA}.items():
+        database.declare(name, schema)
+    return database
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Database:
-    """Make a warehouse that an earlier session built available to this one."""
-    database = Database(spark, folder)
-    for name, table in TABLES.items():
-        database.declare(name, table.schema)
-    database.declare("daily_usage", REPORT_SCHEMA)
-    return database
+def appends_of(outputs: Outputs, build_id: str | None = None) -> Outputs | None:
+    """Where a build, by default the last, records the feed files that it holds; None if unbuilt."""
+    if not build_id and files.exists(outputs.spark, outputs.path(_BUILD_ID)):
+        build_id = files.read_text(outputs.spark, outputs.path(_BUILD_ID))
+    return Outputs(outputs.spark, outputs.path(f"appends/{build_id}")) if build_id else None
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, outputs: Outputs) -> Database:
+def load_warehouse(
+    spark: SparkSession, data_dir: str, outputs: Outputs, till_rows: DataFrame | None = None
+) -> Database:
     """Replace the six tables from the inputs, quarantining the rows that cannot be loaded."""
-    till_rows = read_till_rows(spark, data_dir, outputs)
-    bar_sites = read_input(spark, data_dir, "bar_sites")
-    inventory = read_input(spark, data_dir, "glass_inventory")
-    catalog = read_input(spark, data_dir, "drink_catalog")
+    if till_rows is None:
+        till_rows = read_till_rows(spark, data_dir, outputs)
+    bar_sites, inventory, catalog = (
+        read_input(spark, data_dir, name, outputs)
+        for name in ("bar_sites", "glass_inventory", "drink_catalog")
+    )
     database = Database(spark, outputs.folder)
+
+    def store_tables() -> None:
+        tables = warehouse_tables(till_rows, bar_sites, inventory, catalog)
+        files.write_text(spark, outputs.path(_BUILD_ID), "")
+        writes = (partial(database.replace, it, _SCHEMAS[it], rows) for it, rows in tables.items())
+        run_together(spark, *writes)
+
     run_together(
         spark,
-        lambda: store_tables(database, warehouse_tables(till_rows, bar_sites, inventory, catalog)),
+        store_tables,
         lambda: quarantine_till_rows(till_rows, outputs),
         lambda: quarantine_inventory(inventory, bar_sites, outputs),
     )
     return database
 
 
-def find_orphans(database: Database) -> DataFrame:
+def count_sales(
+    database: Database, sales: DataFrame, drinks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, reduce sales to the bars' menus and to the daily usage of each glass.
+
+    A menu row has a bar's ``sale_count`` of a drink and when it was ``last_sold_at``.
+    """
+    served_in = drinks.join(database.table("glasses_dim"), "glass_id")["drink_id", "glass_name"]
+    menu_key = ["bar_id", "drink_id"]
+    counts = checkpoint(
+        lookup_join(sales, served_in, ["drink_id"], "left")
+        .withColumn("sale_date", F.col("sold_at").cast("date"))
+        .groupingSets([menu_key, DATE_BAR_GLASS], *DATE_BAR_GLASS, "drink_id")
+        .agg(F.count("*").alias("sale_count"), F.max("sold_at").alias("last_sold_at"))
+    )
+    menus = counts.select(*menu_key, "sale_count", "last_sold_at")
+    usage = counts.select(*DATE_BAR_GLASS, F.col("sale_count").alias("glass_count"))
+    return menus.dropna(), usage.dropna()
+
+
+def find_orphans(database: Database, menus: DataFrame) -> DataFrame:
     """The stored ids that their dimension lacks, by ``relation`` such as ``sales.drink_id``."""
+
+    def orphans(name: str, key: str, parent: str) -> DataFrame:
+        if name == "sales":
+            return orphan_keys(menus, database.table(parent), key, F.col("sale_count"))
+        return orphan_keys(database.table(name), database.table(parent), key)
+
     relations = {
-        f"{name}.{key}": orphan_keys(database.table(name), database.table(parent), key)
+        f"{name}.{key}": orphans(name, key, parent)
         for name, table in TABLES.items()
         for key, parent in table.parents.items()
     }
     return stack("relation", relations)
 
 
-def usage_report(database: Database) -> DataFrame:
-    """Daily glass usage beside stock, from the stored tables."""
-    glasses, bars = database.table("glasses_dim"), database.table("bar_dim")
-    served_in = database.table("drinks_dim").join(glasses, "glass_id")["drink_id", "glass_name"]
-    sales = database.table("sales").withColumn("sale_date", F.col("sold_at").cast("date"))
-    stock = database.table("stock").join(glasses, "glass_id").join(bars, "bar_id")
-    return beside_stock(daily_usage(lookup_join(sales, served_in, ["drink_id"])), stock)
+def usage_report(database: Database, usage: DataFrame) -> DataFrame:
+    """Daily glass usage beside the stored stock."""
+    stock = database.table("stock").join(database.table("glasses_dim"), "glass_id")
+    return beside_stock(usage, stock.join(database.table("bar_dim"), "bar_id"))
 
 
-def sales_summary(database: Database) -> DataFrame:
+def sales_summary(database: Database, menus: DataFrame) -> DataFrame:
     """One row per bar and drink sold, with all that the stored tables say about it."""
     return (
-        database.table("sales")
-        .groupBy("bar_id", "drink_id")
-        .agg(F.count("*").alias("sale_count"), F.max("sold_at").alias("last_sold_at"))
-        .join(database.table("prices"), ["bar_id", "drink_id"], "left")
+        menus.join(database.table("prices"), ["bar_id", "drink_id"], "left")
         .join(database.table("bar_dim"), "bar_id", "left")
         .join(
             database.table("drinks_dim").join(database.table("glasses_dim"), "glass_id"),
@@ -227,36 +265,22 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     Replaces ``glasses_dim``, ``drinks_dim``, ``bar_dim``, ``prices``, ``sales`` and ``stock``,
     unless one has a missing value or a repeated key: then none is touched. Beside them go the
     report ``daily_usage``, ``quarantined_till_rows``, ``quarantined_inventory`` and ``orphans``.
-    Orphans, such as sales of a drink with no known glass, stay in the fact tables.
+    Orphans, such as sales of a drink with no known glass, stay in the fact tables. Lines of a CSV
+    input that do not fit its columns go to ``quarantined_<input>_csv``.
     """
-    outputs = Outputs(spark, output_dir)
-    database = load_warehouse(spark, data_dir, outputs)
+    outputs, build_id = Outputs(spark, output_dir), uuid.uuid4().hex
+    source, till_rows = till_source(spark, data_dir), None
+    if source.name == "feed_lines":
+        # Record the files, so that they are not appended to this build later.
+        intake = Intake(appends_of(outputs, build_id))
+        till_rows = intake.take(source, lambda lines, _: source.convert(lines, outputs))
+    database = load_warehouse(spark, data_dir, outputs, till_rows)
+    menus, usage = count_sales(database, database.table("sales"), database.table("drinks_dim"))
     run_together(
         spark,
-        lambda: outputs.replace_table("orphans", find_orphans(database)),
-        lambda: database.replace("daily_usage", REPORT_SCHEMA, usage_report(database)),
+        lambda: outputs.replace_table("orphans", find_orphans(database, menus)),
+        lambda: database.replace("daily_usage", REPORT_SCHEMA, usage_report(database, usage)),
     )
+    files.write_text(spark, outputs.path(_BUILD_ID), build_id)
     log.info("Built the warehouse in %s as database %s", outputs.folder, database.name)
-    return sales_summary(database)
-
-
-def run_report_script(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the analysts' SQL script on the warehouse, and read back its three usage tables.
-
-    If `data_dir` is a built warehouse, the script runs there. Otherwise the warehouse's six
-    tables are first loaded from the inputs in it.
-    """
-    if has_stored(spark, data_dir, "bar_dim", "bar_sites"):
-        database = open_warehouse(spark, data_dir)
-    else:
-        database = load_warehouse(spark, data_dir, Outputs(spark, output_dir))
-    database.run_script((resources.files(__package__) / "bar_reports.sql").read_text("utf-8"))
-    reports = {
-        name: database.query("SELECT * FROM IDENTIFIER(:name)", name=name)
-        for name in BAR_REPORT_TABLES
-    }
-    return stack("table_name", reports).select(
-        "sale_date", "bar_id", "glass_name", "table_name", "bar_name", "max_stock", "glass_count"
-    )
+    return sales_summary(database, menus)

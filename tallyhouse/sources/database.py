@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.reshape import empty_table
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources import files
 
 # All threads of a session share its current database, so they take turns at changing it.
@@ -20,19 +23,43 @@ _current_database = threading.Lock()
 class Database:
     """A catalog database whose tables are the subfolders of `folder`.
 
-    The tables are external, so their files outlive a session that has no lasting metastore.
-    `name` defaults to one derived from the folder.
+    Tables that scripts create go to ``script_tables`` in `script_folder`, which defaults to
+    `folder`. Their definitions are stored with them, so they outlive a session that has no lasting
+    metastore, and any later one that opens the same folders can query or drop them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, script_folder: str | None = None) -> None:
         self.spark = spark
         self.folder = files.qualified(spark, folder)
-        self.name = name or f"tallyhouse_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
-        # Spark refuses to create a table over files that it has forgotten, so the tables that
-        # scripts create go to a place that is new whenever the database is new to the catalog.
-        script_tables = f"{self.folder}/script_tables/{spark.sparkContext.applicationId}"
-        create = f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :folder"
-        spark.sql(create, {"folder": script_tables})
+        self._script_tables = f"{files.qualified(spark, script_folder or folder)}/script_tables"
+        self._definitions = f"{self._script_tables}/definitions.json"
+        places = hashlib.sha256(f"{self.folder} {self._script_tables}".encode())
+        self.name = f"tallyhouse_{places.hexdigest()[:12]}"
+        if not spark.catalog.databaseExists(self.name):
+            self._create()
+
+    def _create(self) -> None:
+        """Enter the database in the catalog, with the tables that earlier scripts left.
+
+        Spark will not create a table that it owns over existing files, so each is created empty
+        in scratch space and then pointed at its files.
+        """
+        sql, spark = self.spark.sql, self.spark
+        sql(f"CREATE DATABASE `{self.name}` LOCATION :at", {"at": new_folder(spark, "database")})
+        is_recorded = files.exists(spark, self._definitions)
+        definitions = json.loads(is_recorded and files.read_text(spark, self._definitions) or "{}")
+        for table in self._script_table_names():
+            # A table that a killed script left undefined gets one stand-in column, to be dropped.
+            definition = definitions.get(table, "(unfinished BOOLEAN) USING parquet")
+            identifier, folder = self._identifier(table), f"{self._script_tables}/{table}"
+            sql(f"CREATE TABLE {identifier} {definition}")
+            sql(f"ALTER TABLE {identifier} SET LOCATION :at", {"at": folder})
+            if "\nPARTITIONED BY" in definition:
+                spark.catalog.recoverPartitions(identifier)
+        sql(f"ALTER DATABASE `{self.name}` SET LOCATION :at", {"at": self._script_tables})
+
+    def _script_table_names(self) -> list[str]:
+        return [it for it in files.list_names(self.spark, self._script_tables) if "." not in it]
 
     def _identifier(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
@@ -57,6 +84,13 @@ class Database:
         """Add rows, matching their columns to the table's by name in any order or case."""
         self._insert(table, rows, overwrite=False)
 
+    def adopt_files(self, table: str, folder: str) -> None:
+        """Add rows by moving a folder's Parquet files, which have the table's columns, into it."""
+        for name in files.list_names(self.spark, folder):
+            if name.endswith(".parquet"):
+                files.publish(self.spark, f"{folder}/{name}", f"{self.folder}/{table}/{name}")
+        self.spark.catalog.refreshTable(self._identifier(table))
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         by_name = rows.select(*self.table(table).columns)
         by_name.write.insertInto(self._identifier(table), overwrite=overwrite)
@@ -70,10 +104,30 @@ class Database:
         with self._as_current():
             return self.spark.sql(sql, parameters)
 
-    def run_script(self, script: str) -> None:
-        """Run SQL statements in order, each ended by a semicolon. An error stops the rest."""
-        with self._as_current():
-            self.spark.sql(f"BEGIN\n{script}\nEND")
+    def run_script(self, script: str) -> DataFrame:
+        """Run SQL statements in order, up to the first error, and return the last result."""
+        with self.keeping_tables(), self._as_current():
+            try:
+                return self.spark.sql(f"BEGIN\n{script}\nEND")
+            except ParseException:
+                # Nothing has run yet, and the last statement may only lack its semicolon.
+                if script.rstrip().endswith(";"):
+                    raise
+                return self.spark.sql(f"BEGIN\n{script}\n;END")
+
+    @contextmanager
+    def keeping_tables(self) -> Iterator[None]:
+        """Afterwards, store the definitions of the tables that statements have created."""
+        try:
+            yield
+        finally:
+            definitions = {}
+            for table in self._script_table_names():
+                if self.spark.catalog.tableExists(identifier := self._identifier(table)):
+                    shown = self.spark.sql(f"SHOW CREATE TABLE {identifier}").first()[0]
+                    definitions[table] = shown[shown.index("(") :]
+            if definitions:
+                files.write_text(self.spark, self._definitions, json.dumps(definitions, indent=1))
 
     @contextmanager
     def _as_current(self) -> Iterator[None]:

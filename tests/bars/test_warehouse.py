@@ -161,3 +161,20 @@ def test_inventory_rows_are_quarantined_with_their_first_fault(spark, tmp_path,
     data_dir = write_bar_inputs(tmp_path, [], glass_inventory=inventory, bar_sites=namesakes)
     assert rows_of(bars.stock_fact(spark, data_dir, str(out))) == [(1, 0, 7, 2), (2, 0, 7, 2)]
     assert stored_rows(out / "quarantined_inventory") == rejected
+
+
+def test_csv_lines_that_cannot_be_loaded_are_quarantined(spark, tmp_path, out):
+    bad_till_row, bad_count = "1,1,2023-03-01 20:00:00,Fizz,n/a,2023-03-02", "mug,1,200,london"
+    texts = {
+        "till_rows": "bar_id,source_row,sale_time,drink,price,received_at\n"
+        f"1,0,2023-03-01 20:00:00,Fizz,5,2023-03-02\n{bad_till_row}\n",
+        "glass_inventory": f"glass_type,stock,bar\n{bad_count}\nflute,2,london\n",
+        "bar_sites": "bar_id,bar_name,layout\n1,london,tab\n",
+        "drink_catalog": "catalog_order,drink_name,glass_name\n1,Fizz,Flute\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    summary = bars.build_warehouse(spark, str(tmp_path), str(out))
+    assert rows_of(summary, "drink_name", "stock", "sale_count") == [("Fizz", 2, 1)]
+    assert stored_rows(out / "quarantined_till_rows_csv") == [(bad_till_row,)]
+    assert stored_rows(out / "quarantined_glass_inventory_csv") == [(bad_count,)]

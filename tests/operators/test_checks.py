@@ -32,15 +32,14 @@ def test_null_keys_are_neither_repeats_nor_orphans(spark, items):
 
 def test_violations_name_the_table_and_what_is_wrong(items):
     with pytest.raises(checks.ConstraintViolation, match="items has missing values.*'price': 2"):
-        checks.require_complete(items, "items")
+        checks.checked(items, "items")
     with pytest.raises(checks.ConstraintViolation, match="items repeats.*'id': 1"):
-        checks.require_unique(items, "items", ["id"])
+        checks.checked(checks.complete_rows(items), "items", ["id"])
 
 
 def test_sound_rows_meet_their_constraints(items):
     sound = checks.complete_rows(items)
-    checks.require_complete(sound, "items")
-    checks.require_unique(sound, "items", ["id", "amount"])
+    assert rows_of(checks.checked(sound, "items", ["id", "amount"])) == rows_of(sound)
 
 
 def test_each_funnel_stage_applies_to_what_the_last_one_left(spark):
