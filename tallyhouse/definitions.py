@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("plans.bars", "plans.credit", "plans.trips", "streaming")
+_PACKAGES = ("plans.bars", "plans.credit", "plans.csv_files", "plans.trips", "streaming")
 _SHARED_TERMS = "shared_terms"
 
 

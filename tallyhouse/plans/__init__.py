@@ -1,4 +1,4 @@
-"""The batch jobs, by business: `bars`, `credit` and `trips`.
+"""The batch jobs, by business: `bars`, `credit` and `trips`; and `csv_files` for any.
 
 A job takes a session and a data folder and returns a DataFrame. One that stores tables or
 reports also takes an `output_dir`; without it they go to the session's shared scratch space.
