@@ -25,11 +25,13 @@ from tallyhouse.plans.credit.shapes import (
     flatten_account_documents,
     prune_report_sections,
 )
+from tallyhouse.plans.credit.wide import build_wide_document_tables
 
 __all__ = [
     "account_report_coverage",
     "approx_distinct_accounts",
     "bank_exposure_summary",
+    "build_wide_document_tables",
     "conflicting_reports",
     "credit_report_pack",
     "document_field_census",

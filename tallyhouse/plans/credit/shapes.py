@@ -27,23 +27,25 @@ UNUSED_SECTIONS = (
 )
 
 
-def _account_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unparsed files that lie where account documents belong."""
     return at_paths(read_input(spark, data_dir, "account_docs"), ACCOUNT_PATHS)
 
 
-def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unparsed files that lie where credit reports belong."""
     return at_paths(read_input(spark, data_dir, "report_docs"), REPORT_PATHS)
 
 
 def flatten_account_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten account documents to dotted field names, after replacing each account by its user."""
-    docs = _account_files(spark, data_dir).select("doc_id", "doc")
+    docs = account_files(spark, data_dir).select("doc_id", "doc")
     return json_leaves(docs, "doc", promote=("account", "user"))
 
 
 def prune_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the unused sections from every credit report and keep everything else."""
-    docs = _report_files(spark, data_dir).select("doc_id", "doc")
+    docs = report_files(spark, data_dir).select("doc_id", "doc")
     return drop_sections(docs, "doc", "report", UNUSED_SECTIONS)
 
 
@@ -51,7 +53,7 @@ def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of the documents with its types and when it appeared, to expose drift."""
     docs = stack(
         "source",
-        {"accounts": _account_files(spark, data_dir), "reports": _report_files(spark, data_dir)},
+        {"accounts": account_files(spark, data_dir), "reports": report_files(spark, data_dir)},
     )
     shapes = (
         json_shapes(docs.select("source", "landed_at", "doc"), "doc")
