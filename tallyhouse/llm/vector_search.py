@@ -68,8 +68,10 @@ def top_inner_products(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     tile = "query_block", "vector_block"
-    asked = queries.withColumns(dict(zip(tile, (own(query_blocks), every(vector_blocks)))))
-    offered = vectors.withColumns(dict(zip(tile, (every(query_blocks), own(vector_blocks)))))
+    # Naming the columns anew keeps the two sides apart when the queries are among the vectors.
+    names = *vectors.columns, *tile
+    asked = queries.select("*", own(query_blocks), every(vector_blocks)).toDF(*names)
+    offered = vectors.select("*", every(query_blocks), own(vector_blocks)).toDF(*names)
     hits = (
         asked.groupBy(*tile)
         .cogroup(offered.groupBy(*tile))
