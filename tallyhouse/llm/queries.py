@@ -52,7 +52,7 @@ RECORD_OVERHEAD_BYTES = 16
 def document_quality(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Measure each document's words, repeats and tokeniser fertility, and say whether to keep it."""
+    """Measure each document's words, repeats and tokeniser fertility, and judge it by them."""
     docs = read_table(spark, data_dir, "documents")
     return judge_quality(docs, QualityRules(tokenizer_dir=tokenizer_dir))
 
@@ -128,7 +128,8 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def ring_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Deal the documents into shards whose row counts are at most one apart.
 
-    ``law`` names that guarantee. Bounded loads make a shard depend on the other rows, so
+    ``law`` names that guarantee. The ring's key is the text, so equal texts stay together unless
+    their shard becomes full. Bounded loads make a shard depend on the other rows, so
     ``grown_shard``, a shard that the id alone would fix for a larger ring, is null.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -136,9 +137,12 @@ def ring_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFra
         "doc_id",
         (F.length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
     )
-    return assign_shards(docs, Ring(shards)).select(
-        *docs.columns,
+    return assign_shards(docs, Ring(shards), "text_hash", ["doc_id"]).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

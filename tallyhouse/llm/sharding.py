@@ -14,6 +14,7 @@ nodes, whatever the size of the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,18 +63,22 @@ class Ring:
         return [each + (shard < extra) for shard in range(self.shards)]
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, ring: Ring, key: str = "doc_id", order: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``shard``, its ``slot`` there, gapless from 0, and its key's ``home_shard``.
 
     Input columns of those names are replaced. All columns are shuffled, so pass narrow rows.
-    Every row is placed: null is a key like any other, and rows that repeat a key fill their
-    shard and overflow in no particular order among themselves. Otherwise the result depends
-    only on the keys and the ring.
+    Every row is placed, and null is a key like any other. Rows that share a key take neighbouring
+    slots in the `order` of those columns, and are parted only where a shard becomes full. The
+    result depends on nothing else, such as how the input is partitioned.
     """
     nodes = checkpoint(ring.nodes(rows.sparkSession)).coalesce(1)
     hashed = rows.select(whole_row(), ring.position(key).alias("position"))
-    ranked = with_running(_with_arcs(hashed, nodes, ring), ["arc"], ["position"], rank=F.lit(1))
-    counts = _with_arcs(hashed, nodes, ring).groupBy("arc").agg(F.count("*").alias("waiting"))
+    located = checkpoint(_with_arcs(hashed, nodes, ring))
+    queue = ["position", *(F.col("row")[name] for name in order)]
+    ranked = with_running(located, ["arc"], queue, rank=F.lit(1))
+    counts = located.groupBy("arc").agg(F.count("*").alias("waiting"))
     arcs, total = checkpoint_and_measure(
         nodes.join(F.broadcast(counts), "arc", "left").fillna(0), rows=F.sum("waiting")
     )
