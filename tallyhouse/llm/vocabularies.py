@@ -78,7 +78,7 @@ class Vocabulary:
         return is_start
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words in one call each, and tell the words apart by their tokens' sizes."""
+        """Encode runs of words in one call each, and tell the words apart by the tokens' sizes."""
         encoding, token_sizes = self._encoding()
         data, bounds = flat_bytes(words)
         breaks = [0, *bounds[~self._word_starts(data, bounds)[bounds]]]
