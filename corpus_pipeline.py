@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.llm.corpus import join_sparse, one_row_per_id, read_table
 from tallyhouse.llm.fertility import keep_quality
 from tallyhouse.llm.minhash import near_duplicate_classes
@@ -95,3 +96,7 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
