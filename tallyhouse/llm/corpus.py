@@ -62,7 +62,7 @@ def join_sparse(
     bitmap = facts.groupBy(word.alias("_word")).agg(F.bit_or(id_bit(key)).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_marked = F.coalesce(F.col("_bits").bitwiseAND(id_bit(key)), F.lit(0)) != 0
-    joined = marked.where(is_marked).drop("_word", "_bits").join(facts, key, how)
+    joined = marked.where(is_marked).drop("_word", "_bits").join(facts.hint("merge"), key, how)
     if how in ("inner", "left_semi"):
         return joined
     unmarked = marked.where(~is_marked).drop("_word", "_bits")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,21 @@ from tallyhouse.operators.components import connected_components, merge_roots
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 
-# Given the rows of some tiles, makes a function that tells which pairs of row numbers are linked.
-PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
-
 # In a ring of so many blocks, every block is next to every other.
 _BLOCKS_THAT_ALL_MEET = 3
 
 
+class PairTest(NamedTuple):
+    """How a task tells which documents are linked.
+
+    `prepare` turns the batches that arrive into those to test, keeping the order of their rows.
+    Given a batch of whole tiles, `bind` makes a function that judges pairs of its row numbers.
+    """
+
+    bind: Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+    prepare: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter
+
+
 def link_within_groups(members: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same documents as all links within the groups would.
 
@@ -93,7 +102,7 @@ def _stray_tiles(crowds: DataFrame) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
-    rows = tiles.join(details, "doc_id").repartition("tile")
+    rows = tiles.join(details.hint("merge"), "doc_id").repartition("tile")
     in_order = rows.sortWithinPartitions("tile", "component")
     return in_order.mapInArrow(partial(_spanning_forests, test=test), "a bigint, b bigint")
 
@@ -102,9 +111,9 @@ def _spanning_forests(
     batches: Iterable[pa.RecordBatch], test: PairTest
 ) -> Iterator[pa.RecordBatch]:
     """Try rows one, two, three... places apart in all tiles at once, skipping connected pairs."""
-    for rows in _whole_tiles(batches):
+    for rows in _whole_tiles(test.prepare(batches)):
         ids, tiles, components = (rows[it].to_numpy() for it in ("doc_id", "tile", "component"))
-        are_linked = test(rows)
+        are_linked = test.bind(rows)
         active = np.arange(len(rows))
         is_new = np.r_[True, (tiles[1:] != tiles[:-1]) | (components[1:] != components[:-1])]
         roots = np.maximum.accumulate(active * is_new)

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from tallyhouse.llm.corpus import join_sparse, later_copies, one_row_per_id
-from tallyhouse.llm.linking import link_within_groups
+from tallyhouse.llm.linking import PairTest, link_within_groups
 from tallyhouse.llm.words import RunHashes, Words, expand_ranges, flat_bytes, small_batches
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import salted_join
@@ -44,7 +44,8 @@ _HASHES_AT_ONCE = 1 << 18
 # A sketch is the lowest byte of each coordinate: enough to count collisions without missing one.
 _SKETCHED = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary()}
 _SIGNED = pa.schema(_SKETCHED | {"digest": pa.binary(), "signature": pa.list_(pa.int32())})
-_SHINGLED = pa.schema(_SKETCHED | {"shingles": pa.binary()})
+_SEATED = {"tile": pa.int64(), "component": pa.int64()}
+_SHINGLED = pa.schema(_SEATED | _SKETCHED | {"shingles": pa.large_binary()})
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,17 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     Null and repeated ids are settled by `one_row_per_id`; other columns are ignored.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    signed = checkpoint(_describe(docs, _SIGNED, settings))
+    sign = partial(_describe, schema=_SIGNED, settings=settings)
+    signed = checkpoint(docs.mapInArrow(sign, from_arrow_schema(_SIGNED)))
     worded = signed.where("n_shingles > 0")
     copies = later_copies(worded)
     families = _families(join_sparse(worded, copies, "left_anti"), settings)
 
-    shingled = _describe(join_sparse(docs, families, "left_semi"), _SHINGLED, settings)
-    links = link_within_groups(families, shingled, partial(_confirming_test, settings=settings))
+    confirm = PairTest(
+        partial(_confirming_test, settings=settings),
+        partial(_describe, schema=_SHINGLED, settings=settings),
+    )
+    links = link_within_groups(families, join_sparse(docs, families, "left_semi"), confirm)
     labels = connected_components(links.union(copies))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     classes = salted_join(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
@@ -108,7 +113,7 @@ def _families(signed: DataFrame, settings: MinHash) -> DataFrame:
     matches = link_within_groups(
         _prefix_postings(signed, settings).withColumn("load", one_document),
         signed.select(*_SKETCHED),
-        partial(_collision_test, settings=settings),
+        PairTest(partial(_collision_test, settings=settings)),
     )
     members = connected_components(matches).toDF("doc_id", "group").join(signed, "doc_id")
     load = F.greatest(one_document, F.col("n_shingles") / settings.block_shingles)
@@ -128,26 +133,23 @@ def _prefix_postings(signed: DataFrame, settings: MinHash) -> DataFrame:
     return checkpoint(ranked.where(F.col("rank") >= settings.min_matches).drop("rank"))
 
 
-def _describe(docs: DataFrame, schema: pa.Schema, settings: MinHash) -> DataFrame:
-    """Derive the columns of `schema` from each document's set of shingles."""
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = range(settings.coordinates)
-        multipliers = np.array([xxh32_intdigest(b"", seed) | 1 for seed in seeds], np.uint32)
-        for batch in small_batches(batches):
-            sets = _shingle_sets(batch["text"], settings.shingle_words)
-            signatures = [_signature(shingles, multipliers) for shingles in sets]
-            columns = {
-                "doc_id": batch["doc_id"].to_pylist(),
-                "n_shingles": map(len, sets),
-                "digest": map(xxh3_128_digest, sets),
-                "shingles": (shingles.tobytes() for shingles in sets),
-                "signature": signatures,
-                "sketch": (signature.astype(np.uint8).tobytes() for signature in signatures),
-            }
-            yield pa.record_batch([list(columns[name]) for name in schema.names], schema=schema)
-
-    return docs.mapInArrow(describe, from_arrow_schema(schema))
+def _describe(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, settings: MinHash
+) -> Iterator[pa.RecordBatch]:
+    """The columns of `schema`, derived from each text's set of shingles or else carried along."""
+    seeds = range(settings.coordinates)
+    multipliers = np.array([xxh32_intdigest(b"", seed) | 1 for seed in seeds], np.uint32)
+    for batch in small_batches(batches):
+        sets = _shingle_sets(batch["text"], settings.shingle_words)
+        signatures = [_signature(shingles, multipliers) for shingles in sets]
+        columns = batch.drop_columns("text").to_pydict() | {
+            "n_shingles": map(len, sets),
+            "digest": map(xxh3_128_digest, sets),
+            "shingles": (shingles.tobytes() for shingles in sets),
+            "signature": signatures,
+            "sketch": (signature.astype(np.uint8).tobytes() for signature in signatures),
+        }
+        yield pa.record_batch([list(columns[name]) for name in schema.names], schema=schema)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
