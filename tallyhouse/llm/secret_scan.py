@@ -6,6 +6,7 @@ trigrams, such as a run of hexadecimal digits, are tried on every document.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -64,8 +65,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
 
     Returns ``doc_id``, ``kind``, ``start`` and ``end``, in code points from 0 with the end
     exclusive. A rule's matches are the leftmost that do not overlap; those of different rules may
-    overlap or coincide. A null or empty text has none. Null and repeated ids are settled by
-    `one_row_per_id`.
+    overlap or coincide. A null or empty text has none, and neither has an empty table. Null and
+    repeated ids are settled by `one_row_per_id`.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each a kind of its own")
@@ -107,13 +108,14 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, mask: str = "<SECRET>") ->
         F.max("end").cast("int").alias("tail"),
     )
     marked = join_sparse(docs.select("doc_id", whole_row()), checkpoint(gaps), "left")
-    # Slicing an array of characters stays linear however many secrets a text holds.
+    # At four bytes for every character, cutting stays linear however many secrets a text holds.
     has_secrets = F.col("gaps").isNotNull()
-    marked = marked.withColumn("letters", once(F.when(has_secrets, F.split("row.text", ""))))
+    wide = F.encode(F.make_valid_utf8("row.text"), "UTF-32")
+    marked = marked.withColumn("wide", once(F.when(has_secrets, wide)))
 
     def masked_after(gap: Column) -> Column:
-        first, size = gap["from"].cast("int") + 1, (gap["to"] - gap["from"]).cast("int")
-        return F.concat(F.array_join(F.slice("letters", first, size), ""), F.lit(mask))
+        part = F.substr("wide", 4 * gap["from"] + 1, 4 * (gap["to"] - gap["from"]))
+        return F.concat(F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"), F.lit(mask))
 
     head = F.array_join(F.transform("gaps", masked_after), "")
     masked = F.concat(head, F.substr("row.text", F.col("tail") + 1))

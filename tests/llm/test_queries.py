@@ -7,7 +7,7 @@ from pyspark import RDD, SparkContext
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.definitions import definition_sql
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, side_by_side
 from tests.llm.corpora import DOCUMENTS, EMBEDDINGS, ODD_TEXTS, PAGES, edited, prose, table
 
 WITH_SQL = "archive_pages near_duplicates nearest_vectors repeated_passages url_verdicts".split()
@@ -51,6 +51,17 @@ def test_job_matches_its_definition(spark, request, job, inputs):
     assert_matches_sql(getattr(queries, job)(spark, data_dir), definition_sql(job), data_dir)
 
 
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name, schema in {"documents": DOCUMENTS, "embeddings": EMBEDDINGS, "pages": PAGES}.items():
+        table(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def run(job):
+        return getattr(queries, job)(spark, str(tmp_path)).collect()
+
+    results = {job: it.result() for job, it in side_by_side(run, queries.__all__).items()}
+    assert results == dict.fromkeys(queries.__all__, [])
+
+
 def test_quality_is_reported_for_every_document(spark, odd_corpus):
     verdicts = rows_of(queries.document_quality(spark, odd_corpus), "doc_id", "kept")
     assert verdicts == [(key, key >= len(TEXTS) - 2) for key in range(len(TEXTS))]
