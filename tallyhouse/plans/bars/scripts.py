@@ -65,7 +65,7 @@ def run_analyst_sql(
 
     `data_dir` is a built warehouse, or the inputs from which one is first built in `output_dir`.
     Created tables go to `output_dir`, or else beside the warehouse's, and later runs with the
-    same folders find them.
+    same folders find them. With `output_dir`, the rows are also stored as ``query_result``.
     """
     if not script and not query:
         text, query = _read_script(spark, None, "menu_review.sql"), "SELECT * FROM menu_review"
@@ -77,8 +77,11 @@ def run_analyst_sql(
         folder = Outputs(spark, output_dir).folder
         build_warehouse(spark, data_dir, folder)
         database = open_warehouse(spark, folder)
-    last_result = database.run_script(text) if text is not None else None
-    if not query:
-        return last_result
-    with database.keeping_tables():
-        return database.query(query)
+    if text is not None:
+        result = database.run_script(text)
+    if query:
+        with database.keeping_tables():
+            result = database.query(query)
+    if output_dir and result.columns:
+        return Outputs(spark, output_dir).replace_table("query_result", result)
+    return result

@@ -10,6 +10,7 @@ stamped with and whatever its file is called. Each run that finds changes adds o
 - ``rows`` holds the new rows in batches until the job has loaded them.
 
 A delivery is renamed into place once it is complete, so a stop neither loses nor repeats rows.
+Inputs only grow: a row that is edited counts as a new one, and one that is removed stays loaded.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ OPENING_BATCH = 0
 # A batch's id is its delivery's number, from 1, times this plus its number within the delivery.
 _IDS_PER_DELIVERY = 1_000_000
 
-_FILE_LOG = "origin string, version string, file_id bigint, delivery bigint"
+# A file that has vanished has no version; `read_in` still names the delivery of its fingerprints.
+_FILE_LOG = "origin string, version string, file_id bigint, read_in bigint, logged_in bigint"
 _FINGERPRINTS = "origin string, fingerprint struct<high: bigint, low: int>"
 
 
@@ -70,13 +72,17 @@ class Intake:
         present = [change.origin for change in changes if change.version]
         if not present:
             return None
-        entries = [(it.origin, it.version, it.file_id or next(next_ids), number) for it in changes]
-        log = small_table(self.spark, _FILE_LOG, entries)
+
+        def entry(file: Row) -> tuple:
+            read_in = number if file.version else file.read_in
+            return file.origin, file.version, file.file_id or next(next_ids), read_in, number
+
+        log = small_table(self.spark, _FILE_LOG, map(entry, changes))
         delivery = Outputs(self.spark, f"{self.folder}/unfinished-{uuid.uuid4().hex}")
         changed = Selection(present, log)
         rows = read_input(self.spark, source.data_dir, source.name, delivery, changed)
         rows = rows.withColumn("fingerprint", row_fingerprint(self.spark, source))
-        unread = self._without_known(rows, [change for change in changes if change.known_version])
+        unread = self._without_known(rows, [change for change in changes if change.read_in])
         result, *_ = run_together(
             self.spark,
             lambda: use(unread.drop("origin", "fingerprint"), delivery),
@@ -142,7 +148,7 @@ class Intake:
         """
         place = locate_input(self.spark, source.data_dir, source.name)
         log = self._read(self._deliveries(), "files", _FILE_LOG)
-        known = last_per_key(log, ["origin"], ["delivery"])
+        known = last_per_key(log, ["origin"], ["logged_in"])
         compared = files.list_versions(self.spark, source.data_dir, place).join(
             known.withColumnRenamed("version", "known_version"), "origin", "full"
         )
@@ -155,7 +161,7 @@ class Intake:
         if not replaced:
             return rows
         origins = small_table(self.spark, "origin string", [(it.origin,) for it in replaced])
-        held = self._read(list({it.delivery for it in replaced}), "fingerprints", _FINGERPRINTS)
+        held = self._read(list({it.read_in for it in replaced}), "fingerprints", _FINGERPRINTS)
         known = held.groupBy("origin", "fingerprint").count().join(origins, "origin", "left_semi")
         known = known.groupBy("fingerprint").agg(F.sum("count").alias("known"))
         compared = lookup_join(rows, known, ["fingerprint"], "left")

@@ -44,11 +44,15 @@ class Database:
         Spark will not create a table that it owns over existing files, so each is created empty
         in scratch space and then pointed at its files.
         """
-        sql, spark = self.spark.sql, self.spark
-        sql(f"CREATE DATABASE `{self.name}` LOCATION :at", {"at": new_folder(spark, "database")})
+        spark, tables = self.spark, self._script_table_names()
+        sql, home = spark.sql, {"at": self._script_tables}
+        first_home = {"at": new_folder(spark, "database")} if tables else home
+        sql(f"CREATE DATABASE `{self.name}` LOCATION :at", first_home)
+        if not tables:
+            return
         is_recorded = files.exists(spark, self._definitions)
-        definitions = json.loads(is_recorded and files.read_text(spark, self._definitions) or "{}")
-        for table in self._script_table_names():
+        definitions = json.loads(files.read_text(spark, self._definitions)) if is_recorded else {}
+        for table in tables:
             # A table that a killed script left undefined gets one stand-in column, to be dropped.
             definition = definitions.get(table, "(unfinished BOOLEAN) USING parquet")
             identifier, folder = self._identifier(table), f"{self._script_tables}/{table}"
@@ -56,7 +60,7 @@ class Database:
             sql(f"ALTER TABLE {identifier} SET LOCATION :at", {"at": folder})
             if "\nPARTITIONED BY" in definition:
                 spark.catalog.recoverPartitions(identifier)
-        sql(f"ALTER DATABASE `{self.name}` SET LOCATION :at", {"at": self._script_tables})
+        sql(f"ALTER DATABASE `{self.name}` SET LOCATION :at", home)
 
     def _script_table_names(self) -> list[str]:
         return [it for it in files.list_names(self.spark, self._script_tables) if "." not in it]

@@ -48,6 +48,7 @@ def test_an_analysts_file_writes_only_to_the_output_folder(spark, warehouse, tmp
     for _ in range(2):
         assert rows_of(bars.run_analyst_sql(spark, str(warehouse), str(out), str(script))) == [(2,)]
     assert stored_rows(out / "script_tables" / "busy") == [(1, 2), (2, 1)]
+    assert stored_rows(out / "query_result") == [(2,)]
     assert set(warehouse.rglob("*")) == before
 
 

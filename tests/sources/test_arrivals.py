@@ -38,13 +38,15 @@ def test_a_rewritten_file_gives_only_the_rows_and_copies_that_it_gained(tmp_path
         assert unread("till_rows") == expected
 
 
-def test_files_can_be_compacted_and_expired_without_repeating_rows(tmp_path, unread):
+def test_files_can_be_compacted_expired_and_restored_without_repeating_rows(tmp_path, unread):
     parts = [write_part(tmp_path, "till_rows", str(it), [till_row(it)]) for it in range(3)]
     unread("till_rows")
     for part in parts:
         part.unlink()
     write_part(tmp_path, "till_rows", "compacted", map(till_row, (1, 2, 3)))
     assert unread("till_rows") == [till_row(3)]
+    write_part(tmp_path, "till_rows", "0", [till_row(0)])
+    assert unread("till_rows") == []
 
 
 def test_a_csv_table_that_grows_gives_its_new_lines(tmp_path, unread):
