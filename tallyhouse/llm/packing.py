@@ -4,13 +4,14 @@ A sequence starts with the longest piece that is left. A subset-sum search over
 kept as a bitset, finds the combination that fills it best, and those pieces are removed (Fleszar
 and Hindi, "New heuristics for one-dimensional bin-packing", 2002).
 
-Pieces are dealt at random into pools of a fixed size, and each pool is packed by one task that
+Pieces are dealt at random into equal pools of a bounded size, and each is packed by one task that
 sees only lengths. A pool has the corpus's mix of lengths, so splitting costs about one partly
 filled sequence for each.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,7 +26,7 @@ from tallyhouse.llm.corpus import whole_row
 from tallyhouse.llm.vocabularies import Vocabulary
 from tallyhouse.llm.words import bounds_of, cut_bytes, expand_ranges, small_batches
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint_and_measure
 
 VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -79,7 +80,9 @@ def pack_pieces(
     partitioned, except that pieces equal in all three columns may swap places. A length that is
     null or outside 1 to `capacity` fails the job.
     """
-    numbered = checkpoint(pieces.select(F.monotonically_increasing_id().alias("key"), whole_row()))
+    numbered, total = checkpoint_and_measure(
+        pieces.select(F.monotonically_increasing_id().alias("key"), whole_row()), rows=F.count("*")
+    )
     sizes = numbered.select("key", "row.doc_id", "row.piece", "row.length")
     identity = "doc_id", "piece", "length"
     dealt = with_position(sizes, [F.xxhash64(*identity), *identity], "position")
@@ -87,10 +90,11 @@ def pack_pieces(
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("position")
         bins, offsets = place_in_bins(pool["length"].to_pylist(), capacity)
-        sequence_ids = bins + pool["position"][0].as_py()
+        # No other pool has these positions, so they can name this pool's sequences.
+        sequence_ids = pool["position"].take(bins)
         return pa.table({"key": pool["key"], "sequence_id": sequence_ids, "offset": offsets})
 
-    pool = F.floor(F.col("position") / pool_pieces).alias("pool")
+    pool = (F.col("position") % max(1, math.ceil(total["rows"] / pool_pieces))).alias("pool")
     pools = dealt.select(pool, "position", "key", "length").groupBy("pool")
     places = pools.applyInArrow(pack_pool, "key bigint, sequence_id bigint, offset bigint")
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
