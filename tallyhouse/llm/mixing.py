@@ -185,8 +185,7 @@ def _raffle_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     # Tickets are listed in two steps, so that a large source's are not all made by one task.
     carried, last = ("key", "source_size", "quota"), F.col("end") - 1
     firsts = F.sequence(F.col("end") - F.col("tickets"), last, F.lit(_TICKETS_PER_ROW))
-    books = drawing.withColumn("first", F.explode(firsts))
-    books = books.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    books = _dealt_out(drawing.withColumn("first", F.explode(firsts)))
     numbers = F.sequence("first", F.least(F.col("first") + _TICKETS_PER_ROW - 1, last))
     place = permuted(F.col("ticket"), F.lit(total["slots"] or 1), F.lit(recipe.seed))
     places = books.withColumn("ticket", F.explode(numbers)).withColumn("place", place)
@@ -202,9 +201,9 @@ def _raffle_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _with_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``block`` that each slot takes, and the words still ``wanted`` from its source by then."""
+    """The ``block`` that each slot takes, and the words still ``wanted`` from its source."""
     size, per_epoch = F.col("source_size"), _blocks_for(F.col("source_size"), recipe)
-    slots = slots.withColumns(
+    slots = _dealt_out(slots).withColumns(
         {"epoch": _div(F.col("draw"), per_epoch), "turn": F.col("draw") % per_epoch}
     )
     epoch, turn, full_blocks = F.col("epoch"), F.col("turn"), _div(size, recipe.block_words)
@@ -235,6 +234,11 @@ def _block_spans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows ahead of a permutation. They are so small that Spark would give them one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _part(words: Column, span: Column) -> Column:
     return F.slice(words, (span["start"] + 1).cast("int"), span["length"].cast("int"))
 
