@@ -27,6 +27,7 @@ from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 
 # In a ring of so many blocks, every block is next to every other.
 _BLOCKS_THAT_ALL_MEET = 3
+_LOAD_STEPS = 1 << 20
 
 
 class PairTest(NamedTuple):
@@ -46,6 +47,8 @@ def link_within_groups(members: DataFrame, details: DataFrame, test: PairTest) -
     `members` has ``group``, ``doc_id`` and ``load``, the share of a block that the document
     fills. `details` has one row per ``doc_id`` with the columns that `test` reads.
     """
+    # Binary fractions add up exactly, so a retried task cuts a group into the same blocks.
+    members = members.withColumn("load", F.ceil(F.col("load") * _LOAD_STEPS) / _LOAD_STEPS)
     sizes = (
         members.groupBy("group")
         .agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"))
