@@ -108,7 +108,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A null text is empty: it measures zero throughout and is too short. Text without letters
     counts as Latin. A null or unknown language takes its script's band. A measure on a band's
-    edge passes. Rows with a null or repeated id are judged like any other.
+    edge passes. Rows with a null or repeated id are judged like any other. A text of any length
+    is measured whole, and an empty table gives no rows.
     """
     measured = docs.select("doc_id", "lang", _measures(docs.sparkSession, rules))
     return measured.select(

@@ -81,7 +81,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
 
     Returns ``doc_id``, ``n_shingles``, ``component_id``, the smallest id in the class, and
     ``kept`` for that document. A null or blank text has no shingles and is linked with nothing.
-    Null and repeated ids are settled by `one_row_per_id`; other columns are ignored.
+    Null and repeated ids are settled by `one_row_per_id`; other columns are ignored. A text of any
+    length is shingled whole, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     sign = partial(_describe, schema=_SIGNED, settings=settings)

@@ -79,7 +79,8 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
 
     Null is a source of its own, numbered last. A null or blank text has size 0 and is never
     taken, and neither is a source whose weight is null or not positive. Null and repeated ids are
-    settled by `one_row_per_id`.
+    settled by `one_row_per_id`. A long text spans as many blocks as it needs, and a corpus without
+    words gives a mix without spans.
     """
     docs = one_row_per_id(docs.select("doc_id", "text", "source"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")

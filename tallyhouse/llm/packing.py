@@ -78,7 +78,7 @@ def pack_pieces(
     Other columns are carried along, but for those two names, which are replaced. Offsets are
     gapless from 0; sequence ids have gaps. The result does not depend on how the input is
     partitioned, except that pieces equal in all three columns may swap places. A length that is
-    null or outside 1 to `capacity` fails the job.
+    null or outside 1 to `capacity` fails the job. No pieces give no rows.
     """
     numbered, total = checkpoint_and_measure(
         pieces.select(F.monotonically_increasing_id().alias("key"), whole_row()), rows=F.count("*")

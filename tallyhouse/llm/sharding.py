@@ -71,7 +71,8 @@ def assign_shards(
     Input columns of those names are replaced. All columns are shuffled, so pass narrow rows.
     Every row is placed, and null is a key like any other. Rows that share a key take neighbouring
     slots in the `order` of those columns, and are parted only where a shard becomes full. The
-    result depends on nothing else, such as how the input is partitioned.
+    result depends on nothing else, such as how the input is partitioned. With fewer rows than
+    shards, or none, the last shards stay empty.
     """
     nodes = checkpoint(ring.nodes(rows.sparkSession)).coalesce(1)
     hashed = rows.select(whole_row(), ring.position(key).alias("position"))

@@ -60,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     Takes ``doc_id`` and ``text``, ignoring other columns. Returns ``doc_id``, ``n_words``,
     ``n_removed``, the ``removed`` spans of words (from 0, end exclusive) and the remaining
     ``text``, in which a removed word takes the white space after it along. A null text comes back
-    empty. Null and repeated ids are settled by `one_row_per_id`.
+    empty. Null and repeated ids are settled by `one_row_per_id`. A text of any length is searched
+    whole, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     suspects, shorter, length = docs, 0, math.ceil(window / 2**doublings)

@@ -41,7 +41,8 @@ def judge_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``. If no rule fits, the rule
     is null and the verdict `default`. A null URL, or one without ``://``, has an empty host and
     path. Rules that are null or lack a host are ignored, as are other columns. Null and repeated
-    page ids are settled by `one_row_per_id`.
+    page ids are settled by `one_row_per_id`. However long a URL is, it is expanded only to the
+    shapes that the rules have. No pages give no rows.
     """
     rules, depths, lengths = _hashed_rules(rules, prefix_bytes)
     url = F.coalesce("url", F.lit(""))

@@ -53,7 +53,8 @@ def top_inner_products(
 
     A null vector, or one with a null or non-finite component, takes no part. Shorter vectors,
     even empty ones, are padded with zeros. A score beyond the range of a long is returned as the
-    range's end. Null and repeated ids are settled by `one_row_per_id`.
+    range's end. Null and repeated ids are settled by `one_row_per_id`. If either table is empty,
+    so is the result.
     """
     columns = F.col("vec_id").cast("long"), "embedding"
     vectors, queries = (one_row_per_id(it.select(*columns), "vec_id") for it in (vectors, queries))

@@ -68,7 +68,8 @@ def write_archives(
 
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. Characters that a
     header cannot hold are percent-encoded. Null and repeated ids are settled by `one_row_per_id`,
-    and other columns are ignored.
+    and other columns are ignored. A page of any length is one record, and no pages give a folder
+    without records.
     """
     spark = pages.sparkSession
     pages = one_row_per_id(pages.select("page_id", "html", "url"), "page_id")
