@@ -22,6 +22,7 @@ from tallyhouse.llm.url_rules import judge_urls, rule_table
 from tallyhouse.llm.vector_search import Search, top_inner_products
 from tallyhouse.llm.vocabularies import Vocabulary, vocabulary_path
 from tallyhouse.llm.warc import page_id_of, read_archives, write_archives
+from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import new_folder
 
 __all__ = [
@@ -53,7 +54,7 @@ def document_quality(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Measure each document's words, repeats and tokeniser fertility, and judge it by them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
     return judge_quality(docs, QualityRules(tokenizer_dir=tokenizer_dir))
 
 
@@ -61,7 +62,7 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 2, similarity: float = 0.8
 ) -> DataFrame:
     """Give each document its class of near duplicates, and mark the first of each as kept."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
     return near_duplicate_classes(docs, MinHash(shingle_words, similarity))
 
 
@@ -94,7 +95,8 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Count each document's words in passages seen before, and digest the words that stay."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window)
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(docs, window)
     single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
@@ -189,5 +191,6 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents' tokens into few sequences, and list each piece's place and checksum."""
     vocabulary = Vocabulary(spark, vocabulary_path(VOCABULARY, tokenizer_dir))
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), vocabulary, sequence_tokens)
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    pieces = token_pieces(docs, vocabulary, sequence_tokens)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_tokens)
