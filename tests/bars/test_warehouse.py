@@ -2,6 +2,7 @@ import gzip
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.checks import ConstraintViolation
@@ -61,6 +62,12 @@ def test_the_build_stores_six_tables_and_the_report(built):
     assert stored_rows(built / "daily_usage") == REPORT
 
 
+def test_sales_are_stored_in_order_of_bar(spark, tmp_path, out):
+    mixed = [till_row(0, bar_id=bar_id) for bar_id in (2, 9, 1, 2, 1)]
+    bars.build_warehouse(spark, write_bar_inputs(tmp_path, mixed), str(out))
+    assert pq.read_table(out / "sales")["bar_id"].to_pylist() == [1, 1, 2, 2, 9]
+
+
 def test_orphans_are_reported_and_unloadable_rows_set_aside(built):
     assert stored_rows(built / "orphans") == [
         ("prices.bar_id", "9", 1),
