@@ -22,7 +22,9 @@ from tallyhouse.llm.mixing import cycling_weights, mixed_documents, plan_mix
 from tallyhouse.llm.packing import VOCABULARY, pack_pieces, token_pieces
 from tallyhouse.llm.secret_scan import find_secrets, mask_secrets
 from tallyhouse.llm.vocabularies import Vocabulary, vocabulary_path
+from tallyhouse.operators.reshape import use_all_cores
 from tallyhouse.scratch import checkpoint
+from tallyhouse.sources import files
 from tallyhouse.sources.outputs import Outputs
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -77,15 +79,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_after: str | None = None
+) -> DataFrame:
     """Take the folder's ``documents`` through all stages and return the packed pieces.
 
     Each stage is stored as a Parquet table of its name, in `output_dir` or the shared scratch
-    space, and read from there by the next.
+    space, and read from there by the next. To carry on from a stage that an earlier run finished,
+    name it in `resume_after`.
     """
-    outputs = Outputs(spark, output_dir)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    outputs, stages = Outputs(spark, output_dir), STAGES
+    if resume_after is None:
+        docs = use_all_cores(read_table(spark, sf_dir, "documents"))
+    elif files.is_complete(spark, outputs.path(resume_after)):
+        docs = spark.read.parquet(outputs.path(resume_after))
+        stages = STAGES[list(dict(STAGES)).index(resume_after) + 1 :]
+    else:
+        raise ValueError(f"{outputs.folder} holds no finished stage {resume_after}")
+    for name, stage in stages:
         docs = outputs.replace_table(name, stage(spark, docs, sf_dir))
     return docs
 
