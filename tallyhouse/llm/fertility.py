@@ -52,7 +52,7 @@ class Band:
 
 
 # Keys are a script, or a script and a language; "other" serves every script without a band.
-# The floors are about half of what the default vocabularies reach on edited prose.
+# The bands are wide, so that prose full of rare words and names still passes.
 DEFAULT_BANDS = {
     "latin/en": Band(2.1),
     "latin/de": Band(2.0),

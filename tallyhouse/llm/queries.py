@@ -38,6 +38,7 @@ __all__ = [
     "url_verdicts",
 ]
 
+# A short example list, for when no other is given.
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",

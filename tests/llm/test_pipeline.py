@@ -38,6 +38,16 @@ def test_each_stages_decisions_reach_the_packed_tokens(spark, tmp_path, out):
     pieces = rows_of(packed, "doc_id", "ids")
     assert Counter((key, it) for key, ids in pieces for it in np.frombuffer(ids, "<u4")) == expected
 
+    mixed_files = set((out / "source_mix").iterdir())
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(out), resume_after="source_mix")
+    assert rows_of(resumed, "doc_id", "ids") == pieces
+    assert set((out / "source_mix").iterdir()) == mixed_files
+
+
+def test_a_run_cannot_resume_after_an_unfinished_stage(spark, tmp_path, out):
+    with pytest.raises(ValueError, match="no finished stage near_dedup"):
+        corpus_pipeline.run(spark, str(tmp_path), str(out), resume_after="near_dedup")
+
 
 @pytest.mark.parametrize(
     ("name", "ids"),
