@@ -2,9 +2,10 @@
 
 Vectors are quantised to integers, so scores and ties are exact. Blocks of queries meet blocks of
 vectors in tiles of bounded size. A tile stores its vectors dimension by dimension and adds up
-scores one slab of dimensions at a time. After each slab, a candidate is dropped if even the mass
-that remains in its other dimensions cannot lift it to the k-th best score, and the survivors are
-compacted (de Vries et al., "Efficient k-NN search on vertically decomposed data", 2002).
+scores one slab of dimensions at a time, the query's largest first. After each slab, a candidate is
+dropped if even the mass that remains in its other dimensions cannot lift it to the k-th best score,
+and the survivors are compacted (de Vries et al., "Efficient k-NN search on vertically decomposed
+data", 2002).
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from tallyhouse.llm.words import expand_ranges
 
 _HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 _LONG_MAX = 2**63 - 1
-# Doubles hold every integer up to here, with room to spare for rounding in the norms.
+# While no squared length exceeds this, doubles hold every score and difference of scores exactly.
 _EXACT_IN_DOUBLES = 2.0**52
-_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -84,10 +84,7 @@ def top_inner_products(
 
 
 class VerticalBlock:
-    """The usable vectors of a table in order of id, quantised, with one row per dimension.
-
-    ``remaining[s]`` is each vector's length over the dimensions from slab ``s`` on.
-    """
+    """The usable vectors of a table in order of id, quantised, with one row per dimension."""
 
     def __init__(self, rows: pa.Table, search: Search) -> None:
         rows = rows.sort_by("vec_id")
@@ -95,25 +92,27 @@ class VerticalBlock:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         values = lists.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
         owners, dimensions = expand_ranges(np.zeros_like(lengths), lengths)
-        slabs = math.ceil(lengths.max(initial=1) / search.slab_dimensions)
-        columns = np.zeros((slabs * search.slab_dimensions, len(rows)))
+        columns = np.zeros((lengths.max(initial=0), len(rows)))
         columns[dimensions, owners] = np.floor(values * search.scale)
 
         usable = np.isfinite(columns).all(axis=0) & lists.is_valid().to_numpy(zero_copy_only=False)
         self.ids = rows["vec_id"].to_numpy()[usable]
         self.columns = columns.compress(usable, axis=1)
-        mass = np.square(self.columns).reshape(slabs, search.slab_dimensions, -1).sum(axis=1)
-        self.remaining = np.zeros((slabs + 1, len(self.ids)))
-        self.remaining[:-1] = np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1]) * _ROUNDING_MARGIN
+        self.mass = np.square(self.columns).sum(axis=0)
+
+    def use_integers(self) -> None:
+        """Switch to Python's unbounded integers, which are slow but never round."""
+        self.columns = np.frompyfunc(int, 1, 1)(self.columns)
+        self.mass = np.square(self.columns).sum(axis=0)
 
 
 def _search_tile(query_rows: pa.Table, vector_rows: pa.Table, search: Search) -> pa.Table:
     if not len(query_rows) or not len(vector_rows):
         return _HITS.empty_table()
     queries, block = VerticalBlock(query_rows, search), VerticalBlock(vector_rows, search)
-    if queries.remaining.max(initial=0) * block.remaining.max(initial=0) > _EXACT_IN_DOUBLES:
-        to_integers = np.frompyfunc(int, 1, 1)
-        queries.columns, block.columns = to_integers(queries.columns), to_integers(block.columns)
+    if max(queries.mass.max(initial=0), block.mass.max(initial=0)) > _EXACT_IN_DOUBLES:
+        queries.use_integers()
+        block.use_integers()
     hits = {name: [] for name in _HITS.names}
     for number, query_id in enumerate(queries.ids):
         survivors, scores = branch_and_bound(queries, number, block, search)
@@ -128,18 +127,21 @@ def branch_and_bound(
     queries: VerticalBlock, number: int, block: VerticalBlock, search: Search
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places and full scores of the vectors that no bound ruled out for query `number`."""
-    dimensions = min(len(queries.columns), len(block.columns))
-    query, columns = queries.columns[:dimensions, number], block.columns[:dimensions]
+    query, columns = queries.columns[: len(block.columns), number], block.columns
+    largest_first = np.argsort(-np.abs(query))
     alive = np.flatnonzero(block.ids != queries.ids[number])
-    scores = np.zeros(len(alive), columns.dtype)
-    for slab, start in enumerate(range(0, dimensions, search.slab_dimensions)):
-        if slab and len(alive) > search.k:
+    scores, mass_left = np.zeros(len(alive), columns.dtype), block.mass[alive]
+    for start in range(0, len(query), search.slab_dimensions):
+        rest = largest_first[start:]
+        if start and len(alive) > search.k:
             # Finishing the k current leaders gives a score that k candidates are sure to reach.
             leaders = np.argpartition(scores, -search.k)[-search.k :]
-            to_beat = (scores[leaders] + query[start:] @ columns[start:, alive[leaders]]).min()
-            reach = queries.remaining[slab, number] * block.remaining[slab, alive]
-            is_out = to_beat - scores > reach
-            alive, scores = alive[~is_out], scores[~is_out]
-        part = slice(start, start + search.slab_dimensions)
-        scores += query[part] @ columns[part].take(alive, axis=1)
+            finished = scores[leaders] + query[rest] @ columns[np.ix_(rest, alive[leaders])]
+            shortfall = np.maximum(finished.min() - scores, 0)
+            may_reach = shortfall * shortfall <= (query[rest] @ query[rest]) * mass_left
+            alive, scores, mass_left = alive[may_reach], scores[may_reach], mass_left[may_reach]
+        dimensions = rest[: search.slab_dimensions]
+        slab = np.stack([columns[dimension].take(alive) for dimension in dimensions])
+        scores += query[dimensions] @ slab
+        mass_left -= np.square(slab).sum(axis=0)
     return alive, scores

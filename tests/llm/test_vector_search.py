@@ -48,7 +48,7 @@ def test_few_candidates_repeated_ids_and_no_vectors(spark):
 
 
 def test_bounds_rule_out_most_candidates_before_the_last_slab():
-    values = np.random.default_rng(2).normal(size=(4000, 64)) / np.arange(1, 65)
+    values = np.random.default_rng(2).normal(size=(4000, 64))
     block = VerticalBlock(pa.table({"vec_id": range(4000), "embedding": values.tolist()}), Search())
     survivors, _ = branch_and_bound(block, 0, block, Search())
     assert 10 <= len(survivors) < 100
