@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Working arrays take some thirty times the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Odd multipliers with well-mixed bits; two bases give two independent hashes of a run.
 FIRST_BASE = 0x9E3779B97F4A7C15
