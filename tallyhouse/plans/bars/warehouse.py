@@ -276,11 +276,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
         till_rows = intake.take(source, lambda lines, _: source.convert(lines, outputs))
     database = load_warehouse(spark, data_dir, outputs, till_rows)
     menus, usage = count_sales(database, database.table("sales"), database.table("drinks_dim"))
-    run_together(
+    summary, *_ = run_together(
         spark,
+        lambda: checkpoint(sales_summary(database, menus)),
         lambda: outputs.replace_table("orphans", find_orphans(database, menus)),
         lambda: database.replace("daily_usage", REPORT_SCHEMA, usage_report(database, usage)),
     )
     files.write_text(spark, outputs.path(_BUILD_ID), build_id)
     log.info("Built the warehouse in %s as database %s", outputs.folder, database.name)
-    return sales_summary(database, menus)
+    return summary
