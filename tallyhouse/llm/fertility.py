@@ -85,11 +85,15 @@ class QualityRules:
     tokenizer_dir: str | None = None
 
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
-_RATES = ("chars_per_token", "fallback_share", "token_entropy")
-_MEASURES = pa.struct(
-    dict.fromkeys(_COUNTS, pa.int64()) | dict.fromkeys(_RATES, pa.float64()) | {"script": pa.utf8()}
-)
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_FERTILITY = {
+    "n_tokens": pa.int64(),
+    "chars_per_token": pa.float64(),
+    "fallback_share": pa.float64(),
+    "token_entropy": pa.float64(),
+    "script": pa.utf8(),
+}
+_MEASURES = pa.struct(dict.fromkeys(_COUNTS, pa.int64()) | _FERTILITY)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -100,11 +104,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``n_words``; ``word_chars``, the code points in words; ``n_symbols`` of `SYMBOLS`;
       ``n_dup_lines``, lines with a word that equal an earlier line; and ``n_repeat_words``,
       words in a three-word window that occurs twice or more;
+    - ``base_failed``, if the text is too short or too repetitive for its rates to matter;
+      ``kept``; and ``reason``, the first rule that failed;
     - ``n_tokens``, ``chars_per_token`` and ``token_entropy``; ``fallback_share``, the share of
       characters that are not white space and must be spelt in bytes; and the ``script`` of most
-      letters;
-    - ``base_failed``, if the text is too short or too repetitive for its rates to matter;
-      ``kept``; and ``reason``, the first rule that failed.
+      letters.
 
     A null text is empty: it measures zero throughout and is too short. Text without letters
     counts as Latin. A null or unknown language takes its script's band. A measure on a band's
@@ -114,10 +118,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     measured = docs.select("doc_id", "lang", _measures(docs.sparkSession, rules))
     return measured.select(
         "doc_id",
-        "measures.*",
+        *(f"measures.{name}" for name in _COUNTS),
         _base_failure(rules).isNotNull().alias("base_failed"),
         _rejection(rules).isNull().alias("kept"),
         _rejection(rules).alias("reason"),
+        *(f"measures.{name}" for name in _FERTILITY),
     )
 
 

@@ -43,6 +43,7 @@ def test_counts_equal_a_count_by_hand(spark):
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     expected = [(key, *counts_by_hand(text)) for key, text in enumerate(texts)]
     assert rows_of(judged, "doc_id", *counts) == expected
+    assert judged.columns[:8] == ["doc_id", *counts, "kept"]
     assert judged.where("base_failed AND kept").isEmpty()
 
 
