@@ -52,6 +52,13 @@ def test_an_analysts_file_writes_only_to_the_output_folder(spark, warehouse, tmp
     assert set(warehouse.rglob("*")) == before
 
 
+def test_a_single_statement_can_create_a_table_that_stays(spark, warehouse, tmp_path, out):
+    create = "CREATE TABLE sites AS SELECT bar_name FROM bar_dim"
+    bars.run_analyst_sql(spark, str(warehouse), str(out), query=create)
+    later = Database(spark, str(tmp_path / "elsewhere"), str(out))
+    assert rows_of(later.table("sites")) == [("budapest",), ("london",)]
+
+
 def test_a_table_comes_back_with_its_format_and_partitions(spark, tmp_path, out):
     Database(spark, str(tmp_path / "one"), str(out)).run_script(
         "CREATE TABLE notes USING csv PARTITIONED BY (day) AS SELECT 7L AS n, 'mon' AS day;"
