@@ -58,31 +58,37 @@ def join_sparse(
     move, never a wrong row. `facts` is read twice, so it should be checkpointed.
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    word = F.pmod(id_block(key), F.lit(BITMAP_WORDS))
-    bitmap = facts.groupBy(word.alias("_word")).agg(F.bit_or(id_bit(key)).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_marked = F.coalesce(F.col("_bits").bitwiseAND(id_bit(key)), F.lit(0)) != 0
-    joined = marked.where(is_marked).drop("_word", "_bits").join(facts.hint("merge"), key, how)
+    marked, unmarked = _split_by_bitmap(rows, facts, key)
+    joined = marked.join(facts.hint("merge"), key, how)
     if how in ("inner", "left_semi"):
         return joined
-    unmarked = marked.where(~is_marked).drop("_word", "_bits")
     return joined.unionByName(unmarked, allowMissingColumns=True)
 
 
+def _split_by_bitmap(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ids, and those that surely have none."""
+    word = F.pmod(id_block(key), F.lit(BITMAP_WORDS))
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(id_bit(key)).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.coalesce(F.col("_bits").bitwiseAND(id_bit(key)), F.lit(0)) != 0
+    marked, unmarked = (probed.where(it).drop("_word", "_bits") for it in (is_marked, ~is_marked))
+    return marked, unmarked
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Make `key` identify the rows, for operators whose results refer to rows by it.
 
     Rows without an id are left out. Of rows that share an id the greatest stays, comparing the
-    columns in order with null lowest. If no id repeats, only the id column is ever shuffled.
+    columns in order with null lowest. If no id repeats, only the id column is ever shuffled; an
+    id that many rows share shrinks to one row in each task before it moves.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
-    repeated = checkpoint(repeated)
-    rivals = join_sparse(rows, repeated, "left_semi", key).select(key, whole_row())
-    chosen = rivals.groupBy(key).agg(F.max("row").alias("row")).select("row.*")
-    return join_sparse(rows, repeated, "left_anti", key).unionByName(chosen)
+    rivals, others = _split_by_bitmap(rows, checkpoint(repeated), key)
+    chosen = rivals.select(key, whole_row()).groupBy(key).agg(F.max("row").alias("row"))
+    return others.unionByName(chosen.select("row.*"))
 
 
 def later_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:

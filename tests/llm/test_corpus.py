@@ -21,6 +21,16 @@ def test_an_id_keeps_its_greatest_row_and_rows_without_one_go(spark):
     assert rows_of(kept) == [(1, "b"), (2, None)]
 
 
+def test_a_hot_id_shrinks_before_it_moves_and_ids_on_its_bit_stay(spark, monkeypatch, capsys):
+    monkeypatch.setattr(corpus, "BITMAP_WORDS", 1)
+    rows = [*((5, f"{number:03}") for number in range(300)), (6, "apart"), (69, "same bit")]
+    kept = corpus.one_row_per_id(table(spark, "doc_id bigint, text string", rows))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "partial_max" in plan and "SortMergeJoin" not in plan
+    assert rows_of(kept) == [(5, "299"), (6, "apart"), (69, "same bit")]
+
+
 def test_a_literal_table_needs_no_python_worker(spark, capsys):
     rows = [("it's \"é\"\\", 1), (None, 2)]
     literal = corpus.literal_table(spark, rows, "name string, number int")
