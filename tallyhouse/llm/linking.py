@@ -5,8 +5,11 @@ small group is one tile. A large one is cut into blocks and takes two passes:
 
 1. Each block meets the next in a ring of tiles. That joins up a flood of near copies in linear
    time.
-2. The members left outside the group's largest component meet every block, so that no link is
-   lost. Members of the largest component never meet each other again.
+2. The *strays*, members left outside the group's largest component, meet every block, so that no
+   link is lost. Members of that component, the *core*, never meet each other again.
+
+The second pass is linear while the strays fill a few blocks. A group with more of them is *loose*,
+and the caller can name a way to link it that makes use of what the test means.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 
 # In a ring of so many blocks, every block is next to every other.
 _BLOCKS_THAT_ALL_MEET = 3
+_MOST_STRAY_BLOCKS = 3
 _LOAD_STEPS = 1 << 20
 
 
@@ -41,12 +45,56 @@ class PairTest(NamedTuple):
     prepare: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter
 
 
-def link_within_groups(members: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    details: DataFrame,
+    test: PairTest,
+    link_loose: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same documents as all links within the groups would.
 
     `members` has ``group``, ``doc_id`` and ``load``, the share of a block that the document
-    fills. `details` has one row per ``doc_id`` with the columns that `test` reads.
+    fills. `details` has one row per ``doc_id`` with the columns that `test` reads. `link_loose`
+    is given the members of loose groups, each with its ``component`` so far and its group's
+    ``core``, and returns the edges that they still need.
     """
+    members, most_blocks = _with_blocks(members)
+    own = _block_among(F.col("blocks"))
+    seats = members.withColumn("seat", F.explode(F.array_distinct(F.array(own, _next(own)))))
+    edges = _link_tiles(_seat_tiles(seats), details, test)
+    if most_blocks <= _BLOCKS_THAT_ALL_MEET:
+        return edges
+
+    edges = checkpoint(edges)
+    crowds = with_components(members.where(F.col("blocks") > _BLOCKS_THAT_ALL_MEET), edges)
+    plans, most = checkpoint_and_measure(_stray_plans(crowds), strays=F.max("stray_blocks"))
+    if not most["strays"]:
+        return edges
+    crowds = salted_join(crowds, plans, ["group"])
+    if link_loose and most["strays"] > _MOST_STRAY_BLOCKS:
+        is_loose = F.col("stray_blocks") > _MOST_STRAY_BLOCKS
+        edges = edges.unionByName(link_loose(checkpoint(crowds.where(is_loose))))
+        crowds = crowds.where(~is_loose)
+    return edges.unionByName(_link_tiles(_stray_tiles(crowds), details, test))
+
+
+def link_to_hubs(members: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
+    """Edges found by adding a large group's hub, whose id is its ``group``, to all its blocks."""
+    crowds = _with_blocks(members)[0].where(F.col("blocks") > _BLOCKS_THAT_ALL_MEET)
+    seats = crowds.select("group", _block_among(F.col("blocks")).alias("seat"), "doc_id")
+    with_hubs = seats.union(seats.withColumn("doc_id", F.col("group"))).distinct()
+    return _link_tiles(_seat_tiles(with_hubs), details, test)
+
+
+def with_components(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` that the edges give each ``doc_id``, named after a document in it."""
+    labels = connected_components(edges).withColumnRenamed("node", "doc_id")
+    labelled = members.join(labels, "doc_id", "left")
+    return checkpoint(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+
+
+def _with_blocks(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members that are not alone, with their group's ``blocks``; and the most of those."""
     # Binary fractions add up exactly, so a retried task cuts a group into the same blocks.
     members = members.withColumn("load", F.ceil(F.col("load") * _LOAD_STEPS) / _LOAD_STEPS)
     sizes = (
@@ -58,20 +106,12 @@ def link_within_groups(members: DataFrame, details: DataFrame, test: PairTest) -
     members, largest = checkpoint_and_measure(
         salted_join(members, sizes, ["group"]), blocks=F.max("blocks")
     )
-    own = _block_among(F.col("blocks"))
-    seats = members.withColumn("seat", F.explode(F.array_distinct(F.array(own, _next(own)))))
-    tiles = seats.select(
-        F.xxhash64("group", "seat").alias("tile"), "doc_id", F.col("doc_id").alias("component")
-    )
-    edges = _link_tiles(tiles, details, test)
-    if (largest["blocks"] or 0) <= _BLOCKS_THAT_ALL_MEET:
-        return edges
+    return members, largest["blocks"] or 0
 
-    edges = checkpoint(edges)
-    labels = connected_components(edges).withColumnRenamed("node", "doc_id")
-    crowds = members.where(F.col("blocks") > _BLOCKS_THAT_ALL_MEET).join(labels, "doc_id", "left")
-    crowds = checkpoint(crowds.withColumn("component", F.coalesce("component", "doc_id")))
-    return edges.unionByName(_link_tiles(_stray_tiles(crowds), details, test))
+
+def _seat_tiles(seats: DataFrame) -> DataFrame:
+    tile = F.xxhash64("group", "seat").alias("tile")
+    return seats.select(tile, "doc_id", F.col("doc_id").alias("component"))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -82,10 +122,10 @@ def _next(block: Column) -> Column:
     return (block + 1) % F.col("blocks")
 
 
-def _stray_tiles(crowds: DataFrame) -> DataFrame:
-    """Seat each block of strays with every block of its group, the strays' blocks coming first."""
+def _stray_plans(crowds: DataFrame) -> DataFrame:
+    """For each group with strays, its ``core`` and the blocks that core and strays fill."""
     components = crowds.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    plans = (
+    return (
         components.groupBy("group")
         .agg(
             F.max(F.struct("load", "component")).component.alias("core"),
@@ -94,11 +134,14 @@ def _stray_tiles(crowds: DataFrame) -> DataFrame:
         )
         .where("stray_blocks > 0")
     )
+
+
+def _stray_tiles(planned: DataFrame) -> DataFrame:
+    """Seat each block of strays with every block of its group, the strays' blocks coming first."""
     is_stray = F.col("component") != F.col("core")
     strays, cores = F.col("stray_blocks"), F.col("core_blocks")
     own = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(cores))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + cores).otherwise(strays) - 1)
-    planned = salted_join(crowds, checkpoint(plans), ["group"])
     tile = F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
     seats = planned.withColumn("partner", F.explode(partners))
     return seats.select(tile.alias("tile"), "doc_id", "component")

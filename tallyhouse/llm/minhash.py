@@ -11,7 +11,9 @@ of their shingle sets, so similar documents collide in at least `min_matches` co
    merging the skipped lists. Those at the threshold join into *families*.
 5. Within each family, pairs at the threshold are confirmed on their full shingle sets.
 
-Steps 4 and 5 yield spanning forests of bounded tiles, never all pairs; see `linking`.
+Steps 4 and 5 yield spanning forests of bounded tiles, never all pairs; see `linking`. A long list
+that does not join up in step 4 becomes one family, which leaves its collisions to step 5. A large
+family that does not join up there is split by its rare shingles; see `prefix_filter`.
 """
 
 from __future__ import annotations
@@ -21,18 +23,19 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from tallyhouse.llm.corpus import join_sparse, later_copies, one_row_per_id
 from tallyhouse.llm.linking import PairTest, link_within_groups
+from tallyhouse.llm.prefix_filter import link_by_rare_shingles, rank_shared_lists
 from tallyhouse.llm.words import RunHashes, Words, expand_ranges, flat_bytes, small_batches
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import salted_join
@@ -46,6 +49,7 @@ _SKETCHED = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary
 _SIGNED = pa.schema(_SKETCHED | {"digest": pa.binary(), "signature": pa.list_(pa.int32())})
 _SEATED = {"tile": pa.int64(), "component": pa.int64()}
 _SHINGLED = pa.schema(_SEATED | _SKETCHED | {"shingles": pa.large_binary()})
+_LISTED = pa.schema({"doc_id": pa.int64(), "hashes": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,11 @@ class MinHash:
     block_documents: int = 512
     block_shingles: int = 1_000_000
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as written, so that a pair exactly at it is judged without rounding."""
+        return Fraction(str(self.similarity))
+
     @property
     def min_matches(self) -> int:
         """The most collisions that can be asked of a pair within the miss rate."""
@@ -90,13 +99,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     worded = signed.where("n_shingles > 0")
     copies = later_copies(worded)
     families = _families(join_sparse(worded, copies, "left_anti"), settings)
-
-    confirm = PairTest(
-        partial(_confirming_test, settings=settings),
-        partial(_describe, schema=_SHINGLED, settings=settings),
-    )
-    links = link_within_groups(families, join_sparse(docs, families, "left_semi"), confirm)
-    labels = connected_components(links.union(copies))
+    labels = connected_components(_confirmed_links(families, docs, settings).union(copies))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     classes = salted_join(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("smallest", "doc_id")
@@ -115,22 +118,35 @@ def _families(signed: DataFrame, settings: MinHash) -> DataFrame:
         _prefix_postings(signed, settings).withColumn("load", one_document),
         signed.select(*_SKETCHED),
         PairTest(partial(_collision_test, settings=settings)),
+        link_loose=lambda lists: lists.select("component", "core").toDF("a", "b"),
     )
     members = connected_components(matches).toDF("doc_id", "group").join(signed, "doc_id")
     load = F.greatest(one_document, F.col("n_shingles") / settings.block_shingles)
     return checkpoint(members.select("group", "doc_id", F.least(load, F.lit(1.0)).alias("load")))
 
 
+def _confirmed_links(families: DataFrame, docs: DataFrame, settings: MinHash) -> DataFrame:
+    """Edges that connect the members of each family whose full sets are similar."""
+    confirm = PairTest(
+        partial(_confirming_test, settings=settings),
+        partial(_describe, schema=_SHINGLED, settings=settings),
+    )
+
+    def link_loose(crowds: DataFrame) -> DataFrame:
+        texts = join_sparse(docs, crowds, "left_semi")
+        listing = partial(_describe, schema=_LISTED, settings=settings)
+        sets = checkpoint(texts.mapInArrow(listing, from_arrow_schema(_LISTED)))
+        return link_by_rare_shingles(crowds, sets, texts, confirm, settings.threshold)
+
+    related = join_sparse(docs, families, "left_semi")
+    return link_within_groups(families, related, confirm, link_loose)
+
+
 def _prefix_postings(signed: DataFrame, settings: MinHash) -> DataFrame:
     """Each ``doc_id`` under the shared lists (``group``) of its prefix."""
     pair = F.col("value").cast("long") * settings.coordinates + F.col("coordinate")
     postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("doc_id", pair.alias("group"))
-    shared = postings.groupBy("group").count().where("count > 1")
-    longest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")
-    ranked = salted_join(postings, shared, ["group"]).select(
-        "group", "doc_id", F.row_number().over(longest_first).alias("rank")
-    )
+    ranked = rank_shared_lists(postings.select("doc_id", pair.alias("group")))
     return checkpoint(ranked.where(F.col("rank") >= settings.min_matches).drop("rank"))
 
 
@@ -147,6 +163,7 @@ def _describe(
             "n_shingles": map(len, sets),
             "digest": map(xxh3_128_digest, sets),
             "shingles": (shingles.tobytes() for shingles in sets),
+            "hashes": (shingles.view(np.int64) for shingles in sets),
             "signature": signatures,
             "sketch": (signature.astype(np.uint8).tobytes() for signature in signatures),
         }
@@ -183,7 +200,7 @@ def _collision_test(rows: pa.RecordBatch, settings: MinHash) -> Callable:
     """Pairs whose sizes allow the similarity and whose signatures collide often enough."""
     sizes = rows["n_shingles"].to_numpy()
     sketches = flat_bytes(rows["sketch"])[0].reshape(len(rows), settings.coordinates)
-    share, whole = Fraction(str(settings.similarity)).as_integer_ratio()
+    share, whole = settings.threshold.as_integer_ratio()
     min_matches = settings.min_matches
 
     def collide(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -200,15 +217,28 @@ def _confirming_test(rows: pa.RecordBatch, settings: MinHash) -> Callable:
     collide = _collision_test(rows, settings)
     data, bounds = flat_bytes(rows["shingles"])
     sets = np.split(data.view(np.uint64), bounds[1:-1] // 8)
-    share, whole = Fraction(str(settings.similarity)).as_integer_ratio()
+    sizes, shared = rows["n_shingles"].to_numpy(), _shared_in_tile(sets, rows["tile"].to_numpy())
+    share, whole = settings.threshold.as_integer_ratio()
 
     def are_similar(one: np.ndarray, other: np.ndarray) -> bool:
         common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
         return whole * common >= share * (len(one) + len(other) - common)
 
     def confirm(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        passed = collide(a, b)
+        passed = (whole + share) * np.minimum(shared[a], shared[b]) >= share * (sizes[a] + sizes[b])
+        passed[passed] = collide(a[passed], b[passed])
         passed[passed] = [are_similar(sets[i], sets[j]) for i, j in zip(a[passed], b[passed])]
         return passed
 
     return confirm
+
+
+def _shared_in_tile(sets: list[np.ndarray], tiles: np.ndarray) -> np.ndarray:
+    """How many of each set's shingles another set of its tile has too: a bound on any overlap."""
+    firsts = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1
+    shared = []
+    for start, end in pairwise([0, *firsts, len(sets)]):
+        tile = sets[start:end]
+        distinct, counts = np.unique(np.concatenate(tile), return_counts=True)
+        shared += [np.count_nonzero(counts[distinct.searchsorted(it)] > 1) for it in tile]
+    return np.array(shared)
