@@ -2,7 +2,8 @@
 
 A published vocabulary has learnt what ordinary text looks like. Text that it has to spell out in
 tiny tokens or raw bytes is markup, noise or badly decoded; text made of a few tokens over and over
-is spam. Each document is measured and held against the bands of its language or script.
+is spam, and text in which one token towers over the rest is a menu or a table. Each document is
+measured and held against the bands of its language or script.
 
 Documents are judged one by one, so nothing is shuffled and no verdict depends on the corpus.
 """
@@ -43,22 +44,23 @@ SCRIPT_RANGES = {
 
 @dataclass(frozen=True)
 class Band:
-    """The measures of acceptable text. Entropy is in bits per token."""
+    """The measures of acceptable text. Entropies are in bits per token."""
 
     min_chars_per_token: float
     max_chars_per_token: float = 8.0
     max_fallback_share: float = 0.1
     min_entropy: float = 5.0
+    min_collision_entropy: float = 0.0
 
 
 # Keys are a script, or a script and a language; "other" serves every script without a band.
 # The bands are wide, so that prose full of rare words and names still passes.
 DEFAULT_BANDS = {
-    "latin/en": Band(2.1),
-    "latin/de": Band(2.0),
-    "latin/es": Band(1.95),
-    "latin/fr": Band(1.95),
-    "latin": Band(1.6, max_fallback_share=0.2),
+    "latin/en": Band(2.1, min_collision_entropy=4.5),
+    "latin/de": Band(2.0, min_collision_entropy=4.5),
+    "latin/es": Band(1.95, min_collision_entropy=4.5),
+    "latin/fr": Band(1.95, min_collision_entropy=4.5),
+    "latin": Band(1.6, max_fallback_share=0.2, min_collision_entropy=4.0),
     "cyrillic": Band(1.5),
     "greek": Band(1.2),
     "hebrew": Band(1.0, min_entropy=4.5),
@@ -91,6 +93,7 @@ _FERTILITY = {
     "chars_per_token": pa.float64(),
     "fallback_share": pa.float64(),
     "token_entropy": pa.float64(),
+    "collision_entropy": pa.float64(),
     "script": pa.utf8(),
 }
 _MEASURES = pa.struct(dict.fromkeys(_COUNTS, pa.int64()) | _FERTILITY)
@@ -106,9 +109,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
       words in a three-word window that occurs twice or more;
     - ``base_failed``, if the text is too short or too repetitive for its rates to matter;
       ``kept``; and ``reason``, the first rule that failed;
-    - ``n_tokens``, ``chars_per_token`` and ``token_entropy``; ``fallback_share``, the share of
-      characters that are not white space and must be spelt in bytes; and the ``script`` of most
-      letters.
+    - ``n_tokens``, ``chars_per_token`` and ``token_entropy``; ``collision_entropy``, the Rényi
+      entropy of order 2, which a single dominant token lowers however long the text is;
+      ``fallback_share``, the share of characters that are not white space and must be spelt in
+      bytes; and the ``script`` of most letters.
 
     A null text is empty: it measures zero throughout and is too short. Text without letters
     counts as Latin. A null or unknown language takes its script's band. A measure on a band's
@@ -147,6 +151,7 @@ def _rejection(rules: QualityRules) -> Column:
         long_tokens=measures.chars_per_token > band.max_chars_per_token,
         byte_fallback=measures.fallback_share > band.max_fallback_share,
         low_entropy=measures.token_entropy < band.min_entropy,
+        dominant_token=measures.collision_entropy < band.min_collision_entropy,
     )
     return F.coalesce(_base_failure(rules), fertility_failure)
 
@@ -185,6 +190,7 @@ def _measure_texts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray)
         census = np.bincount(classes.take(points), minlength=2 * len(scripts) + 2).reshape(-1, 2)
         lines = [line for line in raw.split(b"\n") if line.strip()]
         tokens = ids[id_bounds[row] : id_bounds[row + 1]]
+        shares = np.unique(tokens, return_counts=True)[1] / len(tokens)
         yield {
             "n_words": words.counts[row],
             "word_chars": len(points) - _occurrences(raw, BLANKS),
@@ -194,7 +200,8 @@ def _measure_texts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray)
             "n_tokens": len(tokens),
             "chars_per_token": len(points) / max(len(tokens), 1),
             "fallback_share": census[:, 1].sum() / max(len(points), 1),
-            "token_entropy": _entropy(tokens),
+            "token_entropy": float(shares @ np.log2(1 / shares)),
+            "collision_entropy": float(np.log2(1 / (shares @ shares or 1))),
             "script": scripts[census[1:].sum(axis=1).argmax()],
         }
 
@@ -212,11 +219,6 @@ def _occurrences(raw: bytes, wanted: bytes) -> int:
     return len(raw) - len(raw.translate(None, wanted))
 
 
-def _entropy(tokens: np.ndarray) -> float:
-    shares = np.unique(tokens, return_counts=True)[1] / len(tokens)
-    return float(shares @ np.log2(1 / shares))
-
-
 def _character_classes(known: list[int]) -> np.ndarray:
     """For each code point, twice its script's number from 1, plus 1 if it falls back to bytes."""
     classes = np.ones(sys.maxunicode + 1, np.uint8)

@@ -58,6 +58,8 @@ def test_rates_agree_with_the_tokenisers_own_libraries(spark):
     assert spelt and row.fallback_share == len(spelt) / len(text)
     assert (row.n_tokens, row.chars_per_token) == (len(ids), len(text) / len(ids))
     assert row.token_entropy == pytest.approx(entropy)
+    equal_pairs = sum(one == other for one in ids for other in ids)
+    assert row.collision_entropy == pytest.approx(-math.log2(equal_pairs / len(ids) ** 2))
 
 
 def test_each_band_rejects_its_kind_of_junk(spark):
@@ -69,6 +71,7 @@ def test_each_band_rejects_its_kind_of_junk(spark):
         prose(200, 4): None,
         RUSSIAN: None,
         noise: "short_tokens",
+        " | ".join(prose(3, seed) for seed in range(150)): "dominant_token",
         " ".join(chance.choices([*long_words, *map(str.title, long_words)], k=60)): "long_tokens",
         f"{prose(200, 4)} {'ŉ' * 160}": "byte_fallback",
         " ".join(chance.choices("buy cheap now best deal here sale click".split(), k=60)): (
