@@ -2,16 +2,19 @@
 
 An archive starts with a skippable frame that holds a compression dictionary. One Zstandard frame
 follows for each record, so a record can be fetched by its offset. Spark's own readers and writers
-move the bytes, so any file system works and a lost task leaves no partial archive.
+move the bytes, so any file system works and a lost task leaves no partial archive. Only archives
+that are too large for one task are opened directly, to be read in ranges of frames.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import quote
+from itertools import pairwise
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import warc_format
 from tallyhouse.llm.corpus import join_sparse, later_copies, one_row_per_id
+from tallyhouse.llm.file_bytes import ARROW_SCHEMES, open_bytes
 from tallyhouse.llm.words import SLICE_BYTES, small_batches
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources import files
 
 SUFFIX = ".warc.zst"
+SPLIT_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _FIELDS = pa.map_(pa.utf8(), pa.utf8())
@@ -39,9 +44,12 @@ _RECORDS = pa.schema(
         "problem": pa.utf8(),
     }
 )
+_RANGES = pa.schema({"file": pa.utf8(), "uri": pa.utf8(), "start": pa.int64(), "stop": pa.int64()})
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 1 << 30, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Read and validate the ``.warc.zst`` files at or below `path`, one row for each record.
 
     Returns the ``file`` with the frame's ``offset`` and ``length``, the record's ``fields`` and
@@ -49,12 +57,28 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 3
     passes unseen: a stretch that cannot be decoded, expands beyond `max_record_bytes` or is no
     valid record gives a row with only its place and its ``problem``. An empty file has no rows.
 
-    A task holds one compressed archive at a time, which Spark limits to 2 GiB.
+    An archive of more than `split_bytes` is cut between frames and decoded by many tasks, with the
+    same result. That takes a file system among `ARROW_SCHEMES` to which the executors' Python has
+    access. On any other, a task holds each compressed archive whole, which Spark limits to 2 GiB.
     """
     reader = spark.read.format("binaryFile")
     archives = reader.load(path, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    decode = partial(_decode_archives, max_record_bytes=max_record_bytes)
-    return archives.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORDS))
+
+    def decoded(parts: DataFrame, opener: Callable) -> DataFrame:
+        decode = partial(_decode_parts, opener=opener, max_record_bytes=max_record_bytes)
+        return parts.mapInArrow(decode, from_arrow_schema(_RECORDS))
+
+    is_large = F.col("length") > split_bytes
+    can_seek = urlparse(files.qualified(spark, path)).scheme in ARROW_SCHEMES
+    large_bytes = can_seek and archives.where(is_large).agg(F.sum("length")).first()[0]
+    if not large_bytes:
+        return decoded(archives.select("path", "content"), _whole_archives)
+    large = archives.where(is_large).select("path", "_metadata.file_path")
+    cut = partial(_cut, split_bytes=split_bytes, max_record_bytes=max_record_bytes)
+    ranges = large.mapInArrow(cut, from_arrow_schema(_RANGES))
+    in_ranges = decoded(ranges.repartition(math.ceil(large_bytes / split_bytes)), _opened_ranges)
+    small = archives.where(~is_large).select("path", "content")
+    return in_ranges.union(decoded(small, _whole_archives))
 
 
 def write_archives(
@@ -94,13 +118,37 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
 
-def _decode_archives(
-    batches: Iterable[pa.RecordBatch], max_record_bytes: int
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([it.as_py() for it in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _cut(
+    batches: Iterable[pa.RecordBatch], split_bytes: int, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for file, uri in _rows(batches):
+        with open_bytes(uri) as archive:
+            points = warc_format.split_points(archive, split_bytes, max_record_bytes)
+        ranges = [(file, uri, *bounds) for bounds in pairwise(points)]
+        yield pa.record_batch(list(zip(*ranges)), schema=_RANGES)
+
+
+def _whole_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return ((file, content, 0, len(content)) for file, content in _rows(batches))
+
+
+def _opened_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for file, uri, start, stop in _rows(batches):
+        with open_bytes(uri) as archive:
+            yield file, archive, start, stop
+
+
+def _decode_parts(
+    batches: Iterable[pa.RecordBatch], opener: Callable, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    """The records of the parts, each a file's name, bytes and bounds, that `opener` finds."""
     rows, size = [], 0
-    for path, content in (archive for batch in batches for archive in zip(*batch.columns)):
-        file = path.as_py()
-        for start, end, found in warc_format.read_archive(content.as_py(), max_record_bytes):
+    for file, archive, *bounds in opener(batches):
+        for start, end, found in warc_format.read_archive(archive, max_record_bytes, *bounds):
             is_record = isinstance(found, warc_format.Record)
             row = found._asdict() if is_record else {"problem": str(found)}
             rows.append({"file": file, "offset": start, "length": end - start, **row})

@@ -10,6 +10,10 @@ from typing import NamedTuple
 
 import zstandard
 
+from tallyhouse.llm.file_bytes import FileBytes
+
+Archive = bytes | FileBytes
+
 # Magic numbers: skippable frames differ in their lowest four bits, and one holds the dictionary.
 SKIPPABLE_MAGIC = 0x184D2A50
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -21,6 +25,12 @@ _BLANK_LINE = b"\r\n\r\n"
 _SKIPPABLE_HEADER = "<II"
 _READ_BYTES = 4096
 
+# From the Zstandard frame format (RFC 8878).
+_LONGEST_FRAME_HEADER = 18
+_BLOCK_HEADER_BYTES = 3
+_CHECKSUM_BYTES = 4
+_REPEATED_BYTE_BLOCK = 1
+
 
 class ArchiveError(ValueError):
     """Part of an archive is damaged or breaks the format."""
@@ -60,30 +70,55 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 
 def read_archive(
-    archive: bytes, max_record_bytes: int
+    archive: Archive, max_record_bytes: int, start: int = 0, stop: int | None = None
 ) -> Iterator[tuple[int, int, Record | ArchiveError]]:
     """The start, end and record of each frame, or what is wrong with that stretch of bytes.
 
     After a frame that cannot be decoded, reading resumes where the next one seems to begin.
+    `start` and `stop` confine the reading to the frames between two of the `split_points`.
     """
+    stop = len(archive) if stop is None else stop
     try:
         decompressor = _load_dictionary(archive, max_record_bytes)
     except ArchiveError as error:
-        yield 0, len(archive), ArchiveError(f"dictionary: {error}")
+        yield start, stop, ArchiveError(f"dictionary: {error}")
         return
-    start = 0
-    while start < len(archive):
+    while start < stop:
         end = None
         try:
             if not (end := _skippable_end(archive, start)):
                 content, end = _decode_frame(decompressor, archive, start, max_record_bytes)
                 yield start, end, parse_record(content)
         except ArchiveError as error:
-            end = end or max(archive.find(zstandard.FRAME_HEADER, start + 1), 0) or len(archive)
+            end = end or _next_frame(archive, start)
             yield start, end, error
         start = end
 
 
+def split_points(archive: Archive, split_bytes: int, max_record_bytes: int) -> list[int]:
+    """Starts of frames about `split_bytes` apart, with both ends of the archive.
+
+    Frames are stepped over by their block sizes, and decoded only if that leads to no other frame.
+    A search for the magic number would also stop inside a record that holds another archive.
+    """
+    try:
+        decompressor = _load_dictionary(archive, max_record_bytes)
+    except ArchiveError:
+        return [0, len(archive)]
+    points, start = [0], 0
+    while start < len(archive):
+        try:
+            end = _skippable_end(archive, start) or _frame_end(archive, start)
+            end = end or _decode_frame(decompressor, archive, start, max_record_bytes)[1]
+        except ArchiveError:
+            end = _next_frame(archive, start)
+        else:
+            if start - points[-1] >= split_bytes:
+                points.append(start)
+        start = end
+    return [*points, len(archive)]
+
+
 def parse_record(content: bytes) -> Record:
     """Split one record, checking its version, mandatory fields, length and digests."""
     head, _, rest = content.partition(_BLANK_LINE)
@@ -113,7 +148,7 @@ def parse_record(content: bytes) -> Record:
     return Record(fields, http_fields, payload)
 
 
-def _load_dictionary(archive: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _load_dictionary(archive: Archive, max_bytes: int) -> zstandard.ZstdDecompressor:
     """The leading frame may hold a dictionary, as it is or compressed."""
     plain = zstandard.ZstdDecompressor()
     if int.from_bytes(archive[:4], "little") != DICTIONARY_MAGIC:
@@ -127,12 +162,12 @@ def _load_dictionary(archive: bytes, max_bytes: int) -> zstandard.ZstdDecompress
         raise ArchiveError(str(error)) from error
 
 
-def _skippable_end(archive: bytes, start: int) -> int | None:
+def _skippable_end(archive: Archive, start: int) -> int | None:
     """Where the skippable frame at `start` ends, or None if there is none."""
     content_start = start + struct.calcsize(_SKIPPABLE_HEADER)
     if content_start > len(archive):
         raise ArchiveError("cut off")
-    magic, size = struct.unpack_from(_SKIPPABLE_HEADER, archive, start)
+    magic, size = struct.unpack(_SKIPPABLE_HEADER, archive[start:content_start])
     if magic & ~0xF != SKIPPABLE_MAGIC:
         return None
     if content_start + size > len(archive):
@@ -140,8 +175,34 @@ def _skippable_end(archive: bytes, start: int) -> int | None:
     return content_start + size
 
 
+def _frame_end(archive: Archive, start: int) -> int | None:
+    """Where the frame at `start` ends by the sizes of its blocks, if another begins there."""
+    head = archive[start : start + _LONGEST_FRAME_HEADER]
+    try:
+        has_checksum = zstandard.get_frame_parameters(head).has_checksum
+        end = start + zstandard.frame_header_size(head)
+    except zstandard.ZstdError as error:
+        raise ArchiveError(str(error)) from error
+    is_last = False
+    while not is_last:
+        block = int.from_bytes(archive[end : end + _BLOCK_HEADER_BYTES], "little")
+        is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+        end += _BLOCK_HEADER_BYTES + (1 if kind == _REPEATED_BYTE_BLOCK else size)
+        if end > len(archive):
+            return None
+    end += _CHECKSUM_BYTES * has_checksum
+    magic = int.from_bytes(archive[end : end + 4], "little")
+    return end if magic == zstandard.MAGIC_NUMBER or magic & ~0xF == SKIPPABLE_MAGIC else None
+
+
+def _next_frame(archive: Archive, start: int) -> int:
+    """Where a frame next seems to begin after `start`, or else the archive's end."""
+    found = archive.find(zstandard.FRAME_HEADER, start + 1)
+    return len(archive) if found < 0 else found
+
+
 def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, archive: bytes, start: int, max_bytes: int
+    decompressor: zstandard.ZstdDecompressor, archive: Archive, start: int, max_bytes: int
 ) -> tuple[bytes, int]:
     """The content and the end of the frame at `start`. Zstandard checks its size and checksum."""
     content, end = bytearray(), start

@@ -1,14 +1,20 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 from datetime import UTC, datetime
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tallyhouse.llm import warc_format
+from tallyhouse.llm.file_bytes import FileBytes
 from tallyhouse.llm.warc import read_archives, write_archives
 from tests.compare import rows_of
 from tests.llm.corpora import PAGES, prose, table, with_clashing_columns
@@ -65,6 +71,38 @@ def test_any_decompressor_reads_an_archive_and_single_records_by_offset(spark, f
     assert whole.startswith(b"WARC/1.1\r\n")
 
 
+def test_an_archive_too_large_for_spark_is_read_in_ranges(spark, folder, tmp_path, configure):
+    largest = max(folder.glob("*.warc.zst"), key=lambda it: it.read_bytes().count(b"(\xb5/\xfd"))
+    (tmp_path / "a 100% é+.warc.zst").write_bytes(largest.read_bytes())
+    (tmp_path / "small.warc.zst").write_bytes(compress(RECORD))
+    whole = sorted(read_archives(spark, str(tmp_path)).collect())
+    configure("spark.sql.sources.binaryFile.maxLength", 4000)
+    split = read_archives(spark, str(tmp_path), split_bytes=4000)
+    assert split.rdd.getNumPartitions() > 3
+    assert sorted(split.collect()) == whole
+
+
+@settings(deadline=None)
+@given(split_bytes=st.integers(1, 600), at=st.integers(0, 9000), lost=st.integers(0, 200))
+def test_ranges_read_as_the_whole_despite_nested_archives_and_damage(split_bytes, at, lost):
+    noise = random.Random(0).randbytes
+    nested = noise(3000) + compress(RECORD) + noise(3000)
+    blocks = [b"", nested, bytes(300_000), *[b"hello"] * 15]
+    frames = [compress(warc_format.format_record(FIELDS, block)) for block in blocks]
+    assert compress(RECORD) in frames[1]
+    # Some bytes are cut out on purpose, for the test.
+    archive = (warc_format.skippable_header(1) + b"\n").join(frames)
+    archive = archive[:at] + archive[at + lost :]
+
+    def described(source, *bounds):
+        found = warc_format.read_archive(source, 10**6, *bounds)
+        return [(start, end, repr(it)) for start, end, it in found]
+
+    view = FileBytes(pa.BufferReader(archive), window_bytes=700)
+    ranges = pairwise(warc_format.split_points(view, split_bytes, 10**6))
+    assert [it for bounds in ranges for it in described(view, *bounds)] == described(archive)
+
+
 def test_an_existing_folder_is_not_overwritten_and_no_pages_give_no_records(spark, folder, out):
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(table(spark, PAGES, []), str(folder))
