@@ -80,6 +80,7 @@ class Database:
 
     def replace(self, table: str, schema: str, rows: DataFrame | None = None) -> None:
         """Recreate a table with the given columns, holding `rows` or else empty."""
+        files.require_replaceable(self.spark, f"{self.folder}/{table}")
         self.declare(table, schema)
         rows = empty_table(self.spark, schema) if rows is None else rows
         self._insert(table, rows, overwrite=True)

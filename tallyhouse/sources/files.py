@@ -8,6 +8,9 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What Spark puts in a table's folder: parts, partition folders, and hidden markers and checksums.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+-|\w+=|[._]")
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,6 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if `folder` holds anything but Spark's output, which replacing it would destroy."""
+    for name in list_names(spark, folder):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"will not replace {folder}: {name} is not a job's output")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents unless they exist."""
     file_system, located = _locate(spark, folder)

@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.scratch import new_folder
+from tallyhouse.sources import files
 
 
 class Outputs:
     """Where a job stores its results. A rerun replaces each named output and nothing else.
 
-    Without `folder`, results go to a new folder in the session's shared scratch space.
+    Without `folder`, results go to a new folder in the session's shared scratch space. Other files
+    that are in an output's place stop the job instead of being overwritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -27,6 +29,7 @@ class Outputs:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store `rows` as a Parquet table and return the stored table."""
+        files.require_replaceable(self.spark, self.path(name))
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
@@ -47,6 +50,7 @@ class Outputs:
         The report is a folder of standard UTF-8 CSV parts, each with the header; a small report
         has one part. With `order`, the parts are in order of their names.
         """
+        files.require_replaceable(self.spark, self.path(name))
         if order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:

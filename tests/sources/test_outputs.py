@@ -19,6 +19,21 @@ def test_a_rerun_replaces_its_own_table_and_nothing_else(spark, configure, tmp_p
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("own_file", ["names", "names/ledger.csv", "names/2023/ledger.csv"])
+def test_someone_elses_file_in_the_place_of_an_output_stops_the_write(spark, tmp_path, own_file):
+    (tmp_path / own_file).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / own_file).write_text("keep")
+    outputs, rows = Outputs(spark, str(tmp_path)), frame(spark, SCHEMA, [(1, "a")])
+    for write in (
+        lambda: outputs.replace_table("names", rows),
+        lambda: outputs.replace_csv("names", rows, {"name": "Name"}),
+        lambda: Database(spark, str(tmp_path)).replace("names", SCHEMA, rows),
+    ):
+        with pytest.raises(FileExistsError, match="not a job's output"):
+            write()
+    assert (tmp_path / own_file).read_text() == "keep"
+
+
 def test_awkward_text_survives_a_csv_report(spark, tmp_path):
     names = ['Bank, "the"', " Crédit ", "back\\slash", "two\nlines", None]
     headers = {"name": "Bank Name", "id": "no. of accounts"}
