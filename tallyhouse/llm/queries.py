@@ -157,11 +157,12 @@ def ring_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFra
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds credentials, as ``kind:start:end`` joined by commas.
 
-    Spans are in order of start and then of rule. Those of the three base rules are also counted
-    by kind and digested.
+    Spans are in order of start and then of rule. Those of the three base rules cover their whole
+    match, so an assignment starts at its name; they are also counted by kind and digested.
     """
     docs = read_table(spark, data_dir, "documents")
-    kinds, base_kinds = ([rule.kind for rule in rules] for rules in (DEFAULT_RULES, BASE_RULES))
+    rules = [rule._replace(whole_match=rule in BASE_RULES) for rule in DEFAULT_RULES]
+    kinds, base_kinds = ([rule.kind for rule in it] for it in (rules, BASE_RULES))
     kind = F.col("kind")
     label = F.concat_ws(":", kind, "start", "end").alias("label")
     span = F.struct("start", F.array_position(F.lit(kinds), kind), label)
@@ -170,7 +171,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(spans)).label, ",")
 
     found = (
-        find_secrets(docs)
+        find_secrets(docs, rules)
         .groupBy("doc_id")
         .agg(
             *(F.count_if(kind == name).alias(f"n_{name}") for name in base_kinds),

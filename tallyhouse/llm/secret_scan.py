@@ -23,13 +23,15 @@ class SecretRule(NamedTuple):
     """A Java regular expression, which must not match an empty text, for one kind of secret.
 
     The secret is `group` of a match and must reach to the match's end; look ahead for anything
-    that has to follow it. A match whose secret is shorter than `min_length` is dropped.
+    that has to follow it. A match whose secret is shorter than `min_length` is dropped. The span
+    that is listed is the secret's, or with `whole_match` that of all that the pattern matched.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -87,7 +89,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
     matches = by_rule.select("doc_id", "kind", "min_length", each)
     end = F.sum("match.advance").over(Window.partitionBy("doc_id", "kind").orderBy("nth"))
     return (
-        matches.withColumns({"start": end - F.col("match.length"), "end": end})
+        matches.withColumns({"start": end - F.col("match.width"), "end": end})
         .where(F.col("match.length") >= F.col("min_length"))
         .select("doc_id", "kind", "start", "end")
     )
@@ -124,7 +126,10 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, mask: str = "<SECRET>") ->
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match in ``text``, the secret's ``length`` and the ``advance`` from the last end."""
+    """Each match in ``text``: its ``advance`` from the last end, and the sizes of its parts.
+
+    ``length`` is that of the secret, and ``width`` that of the span to list.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -134,6 +139,7 @@ def _matches(rule: SecretRule) -> Column:
 
     def measure(part: Column) -> Column:
         advance = F.length(part["gap"]) + F.length(part["whole"])
-        return F.struct(advance.alias("advance"), F.length(part["secret"]).alias("length"))
+        width = F.length(part["whole" if rule.whole_match else "secret"]).alias("width")
+        return F.struct(advance.alias("advance"), F.length(part["secret"]).alias("length"), width)
 
     return F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measure)

@@ -73,10 +73,26 @@ def test_a_null_text_is_packed_as_its_end_token(spark, odd_corpus):
     assert described == [(0, 0, 1, zlib.crc32(bytes(4)))]
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ('😀 "Api_Key" : "abcdef"', (1, 0, 0), "assign:3:21"),
+        ("password=abcde passwd:abcdef", (1, 0, 0), "assign:15:28"),
+        ("token=token = abcdefgh", (0, 0, 0), ""),
+        (f"{'0' * 23}apikey=AKIA{'B' * 16}", (1, 1, 1), "hex:0:24,assign:23:50,access:30:50"),
+    ]
+    rows = [(key, text, None, None, None) for key, (text, *_) in enumerate(cases)]
+    table(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (key, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for key, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 @pytest.mark.usefixtures("without_python_workers")
 class TestJobsThatStayInTheJvm:
     def test_spans_are_listed_by_start_and_then_by_rule(self, spark, odd_corpus):
-        base = "assign:8:32,hex:8:32,access:33:53"
+        base = "assign:2:32,hex:8:32,access:33:53"
         digests = [hashlib.sha256(it.encode()).hexdigest() for it in (base, "")]
         assert rows_of(queries.secret_spans(spark, odd_corpus)) == [
             (0, 1, 1, 1, digests[0], f"{base},url_password:64:70"),
