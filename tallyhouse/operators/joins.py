@@ -47,15 +47,27 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    # Unlike an empty IN list, an empty array is not optimised away: all inputs take the same steps.
+    is_hot = F.array_contains(F.lit(_hot_values(facts, key_hash)).cast("array<bigint>"), key_hash)
 
     salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    with_last_salt = lookup.withColumn(_SALT, F.when(is_hot, salts - 1).otherwise(0))
+    copied = with_last_salt.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _SALT)))
     return salted.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that hold `HOT_SHARE` of the rows, by a sketch of bounded size.
+
+    A sketch also retains rare values, so its counts decide. With four times the room that the
+    hot values need, a count is off by less than half of that share.
+    """
+    most = round(1 / HOT_SHARE)
+    commonest = F.call_function("approx_top_k", value, F.lit(most), F.lit(4 * most))
+    counted, total = rows.agg(commonest, F.count("*")).first()
+    return sorted(item for item, count in counted if count >= HOT_SHARE * total)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """The size of a row in a broadcast hash table: an entry, a slot per column, and the text."""
     varying = (StringType, BinaryType, ArrayType, MapType, StructType)
