price_history: stop reshuffling rows while finding runs

Symptom: price_history wrote 344 MB of shuffle and read 479 MB for 0.03 GB of till rows.
Evidence: Counting copies before the range sort wrote 135 MB, read it twice and removed under 1% of the rows. Another 59 MB went on joining up runs across slices, also for keys that lie within one slice.
Fix: value_runs sorts the rows directly, and joins up runs only for the keys that open a slice. Only those keys and their summaries, at most two rows per slice, are broadcast. Hot keys and floods of copies still spread over slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 708 s, shuffle 3.83 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 672 -> 806 MB; at 6 GB of input CPU 4203 -> 2391 s, shuffle 23.07 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.83 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1095 -> 816 s, shuffle 4.26 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.63 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 772 -> 906 MB.

@@ -92,18 +92,40 @@ def value_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     """Collapse each key's consecutive rows with an equal, non-null `value` into runs.
 
     Returns the keys, ``run_no`` from 1, the value, ``row_count``, and ``run_start`` and
-    ``next_start``: the leading order column where this run and the next one begin.
+    ``next_start``: the leading order column where this run and the next one begin. Rows with a
+    null key are left out, and rows that tie in the order are taken by value.
+
+    The rows are shuffled once. To choose the slices, Spark reads `df` one more time.
     """
-    counted_copies = df.groupBy(*keys, *order, value).agg(F.count("*").alias("_rows"))
+    rows = df.select(*keys, value, *order)
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
     # Sorting a slice by value moves all rows of a run, and no others with its value, equally far.
     pieces = checkpoint(
-        in_slices(counted_copies, [*keys, *order])
+        in_slices(rows, [*keys, *order, value])
         .sortWithinPartitions(*keys, value, ROW)
         .withColumn("_moved", F.monotonically_increasing_id() - F.col(ROW))
         .groupBy(*keys, SLICE, value, "_moved")
-        .agg(F.min(ROW).alias(ROW), F.min(order[0]).alias("_start"), F.sum("_rows").alias("_rows"))
+        .agg(F.min(ROW).alias(ROW), F.min(order[0]).alias("_start"), F.count("*").alias("_rows"))
+    )
+
+    # One key opens each slice. Every other key lies within one slice, so its pieces are its runs.
+    openers = F.broadcast(pieces.where(F.col(ROW) == 0).select(*keys))
+    within = Window.partitionBy(*keys).orderBy(ROW)
+    whole = pieces.join(openers, list(keys), "left_anti").select(
+        *keys,
+        F.row_number().over(within).cast("long").alias("run_no"),
+        value,
+        F.col("_rows").alias("row_count"),
+        F.col("_start").alias("run_start"),
+        F.lead("_start").over(within).alias("next_start"),
     )
+    cut = pieces.join(openers, list(keys), "left_semi")
+    return whole.unionByName(_runs_across_slices(cut, keys, value))
+
 
+def _runs_across_slices(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `value_runs` of the keys that open a slice; a slice holds at most two of them."""
     # A run that crosses a slice boundary comes in pieces, which must share a number.
     across = Window.partitionBy(*keys).orderBy(SLICE)
     continued = F.col("_opening").eqNullSafe(F.lag("_closing").over(across)).cast("int")
@@ -127,7 +149,7 @@ def value_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
     within = Window.partitionBy(*keys, SLICE).orderBy(ROW)
     return (
-        pieces.join(slices, [*keys, SLICE])
+        pieces.join(F.broadcast(slices), [*keys, SLICE])
         .withColumns(
             {
                 "run_no": F.col("_runs_before") + F.row_number().over(within),
