daily_takings_vs_list_price: shuffle a small bar's sales only once

Symptom: daily_takings_vs_list_price wrote and read 142 MB of shuffle for 0.03 GB of till rows, and broadcast a 46 MB price list that grows with the number of bars.
Evidence: Counting by bar, drink, day and price left 2.4 of 4.1 million rows, which then moved on three different keys (78, 46 and 18 MB). Once the list is too large to broadcast they move a fourth time.
Fix: Shuffle small bars once by bar, and find their list prices and totals in that task. A first pass sizes the partitions and finds the busy bars, which are still counted first and joined, as all bars are where sales repeat a lot.
Effect: at 1 GB of input CPU 838 -> 714 s, shuffle 2.17 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.92 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3557 -> 2233 s, shuffle 15.51 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 5.51 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 889 -> 724 s, shuffle 2.20 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.90 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_reason
@@ -12,11 +14,16 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import value_runs
 from tallyhouse.plans.bars.loads import read_till_rows
 from tallyhouse.plans.bars.sales import valid_sales
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, checkpoint_and_measure
 
 _BAR_DRINK = ("bar_id", "drink")
 _FILE_ORDER = ("source_row", "received_at")
 
+# Counted sales move to be merged, to find the list prices and to be added up by day.
+_SHUFFLES_OF_COUNTS = 3
+# So few sales, about 10 MB, are not worth dividing among tasks.
+_SMALL_PARTITION_ROWS = 100_000
+
 
 def menu_items(sales: DataFrame) -> DataFrame:
     """Each drink that each bar sold, with the ``price`` and ``source_row`` of its first sale.
@@ -55,29 +62,77 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_takings_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bar's daily takings with what its one-price-per-drink list would suggest."""
-    first_sale = F.min(F.struct(*_FILE_ORDER)).alias("first_sale")
-    price, sales = F.col("price"), F.col("sales")
-    takings = checkpoint(
-        valid_sales(read_till_rows(spark, data_dir))
-        .groupBy(*_BAR_DRINK, "sale_date", nan_to_null(price).alias("price"))
-        .agg(F.count("*").alias("sales"), first_sale)
+    """Compare each bar's daily takings with what its one-price-per-drink list would suggest.
+
+    A small bar's sales are shuffled once, to a task that finds its list prices and its totals.
+    A busy bar's sales are counted before they move, and are then joined to its list prices.
+    """
+    till_rows = read_till_rows(spark, data_dir)
+    sales = valid_sales(till_rows).withColumn("price", nan_to_null(F.col("price")))
+    is_busy, partitions = _split_bars(till_rows)
+    small = _gathered_and_listed(sales.where(~is_busy), partitions)
+    busy = _counted_and_listed(sales.where(is_busy))
+    return _daily_totals(small.unionByName(busy, allowMissingColumns=True))
+
+
+def _split_bars(till_rows: DataFrame) -> tuple[Column, int]:
+    """A test for the busy bars, and a number of partitions for the others. Both only affect cost.
+
+    A bar is busy if it would fill a quarter of a partition, and all are if counting shrinks the
+    rows enough to pay for its shuffles. Rows without a bar go with them, and join no list price.
+    """
+    group = F.xxhash64("drink", "price", F.substring_index("sale_time", " ", 1))
+    sizes = till_rows.groupBy("bar_id").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(group, rsd=0.3).alias("groups")
+    )
+    sizes, total = checkpoint_and_measure(sizes, rows=F.sum("rows"), groups=F.sum("groups"))
+    if not total["rows"] or total["rows"] >= _SHUFFLES_OF_COUNTS * total["groups"]:
+        return F.lit(True), 1
+
+    # With so many partitions, one holds no more sales than it would otherwise hold counts.
+    most = _SHUFFLES_OF_COUNTS * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, math.ceil(total["rows"] / _SMALL_PARTITION_ROWS))
+    busy = sizes.where(F.col("rows") > total["rows"] / partitions / 4).dropna().collect()
+    return F.col("bar_id").isNull() | F.col("bar_id").isin([it.bar_id for it in busy]), partitions
+
+
+def _gathered_and_listed(sales: DataFrame, partitions: int) -> DataFrame:
+    """Gather each bar's sales in one partition, and give each its ``list_price`` there."""
+    in_file_order = (
+        Window.partitionBy(*_BAR_DRINK)
+        .orderBy(*_FILE_ORDER, F.desc("sale_date"), F.desc("price"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    priced = takings.where(price.isNotNull()).groupBy(*_BAR_DRINK)
-    listed = priced.agg(F.min_by(price, "first_sale").alias("list_price"))
+    list_price = F.first("price", ignorenulls=True).over(in_file_order)
+    return (
+        sales.select("bar_id", "sale_date", "received_at", "source_row", "price", "drink")
+        .repartition(partitions, "bar_id")
+        .withColumns({"sales": F.lit(1), "list_price": list_price})
+    )
+
+
+def _counted_and_listed(sales: DataFrame) -> DataFrame:
+    """Count the ``sales`` of each bar, drink, day and price, and join their ``list_price``."""
+    first_sale = F.min(F.struct(*_FILE_ORDER)).alias("first_sale")
+    groups = sales.groupBy(*_BAR_DRINK, "sale_date", "price")
+    takings = checkpoint(groups.agg(F.count("*").alias("sales"), first_sale))
+    priced = takings.where(F.col("price").isNotNull()).groupBy(*_BAR_DRINK)
+    listed = priced.agg(F.min_by("price", "first_sale").alias("list_price"))
+    return lookup_join(takings, listed, _BAR_DRINK, "left")
+
+
+def _daily_totals(takings: DataFrame) -> DataFrame:
+    """Add up each bar's day from numbers of ``sales`` at a ``price`` and a ``list_price``."""
+    price, listed, sales = F.col("price"), F.col("list_price"), F.col("sales")
 
     def total(each: Column) -> Column:
         return F.round(F.coalesce(F.sum(each * sales), F.lit(0.0)), 2)
 
-    return (
-        lookup_join(takings, listed, _BAR_DRINK, "left")
-        .groupBy("bar_id", "sale_date")
-        .agg(
-            F.sum(sales).alias("sale_count"),
-            total(price).alias("charged_total"),
-            total(F.col("list_price")).alias("list_total"),
-            F.sum(F.when(price != F.col("list_price"), sales).otherwise(0)).alias("off_list_count"),
-        )
+    return takings.groupBy("bar_id", "sale_date").agg(
+        F.sum(sales).alias("sale_count"),
+        total(price).alias("charged_total"),
+        total(listed).alias("list_total"),
+        F.sum(F.when(price != listed, sales).otherwise(0)).alias("off_list_count"),
     )
 
 
